@@ -1,0 +1,43 @@
+"""Small operations on whichever file system a path names, through Spark's Hadoop configuration."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder on a local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file in one step, so that nobody sees half of it. It must not exist yet."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(f"{self.uri} was written by someone else.")
