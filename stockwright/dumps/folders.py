@@ -35,7 +35,7 @@ def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     splits = lines.groupBy("path", "split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-    numbered = lookup(lines, running_total(splits, "path", "split", "size", "last_line"), ["path", "split"])
+    numbered = lookup(lines, running_total(splits, ["path"], "split", "size", "last_line"), ["path", "split"])
 
     folder = F.regexp_extract("path", r"\A(.*)/", 1)
     number = F.when(folder.rlike(r"\A(0|[1-9]\d*)\z"), folder.try_cast("bigint"))

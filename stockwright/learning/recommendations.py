@@ -72,7 +72,7 @@ def _ranked_products(tables: Tables, owned: DataFrame) -> DataFrame:
     overall = number_rows(
         products.withColumn("buyers", or_zero("buyers")), [F.desc("buyers"), "product_id"], "overall_rank"
     )
-    return running_total(overall.withColumn("one", F.lit(1)), "category_id", "overall_rank", "one", "category_rank")
+    return running_total(overall.withColumn("one", F.lit(1)), ["category_id"], "overall_rank", "one", "category_rank")
 
 
 def _tastes(owned: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What products cost to make and sell for, from labor and the bill of materials."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.joins import lookup
@@ -37,14 +37,18 @@ def with_cost_and_price(products: DataFrame) -> DataFrame:
     return products.withColumns({"production_cost": cost, "current_price": cost * F.coalesce("margin", F.lit(1.0))})
 
 
+def frozen_price() -> Column:
+    """The price that a new line is stored with: its own, or `current_price` if that is 0."""
+    return F.coalesce(F.when(F.col("unit_price") == 0, F.col("current_price")), F.col("unit_price"))
+
+
 def snapshot_line_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Freeze today's price into new lines that are priced 0. Other prices stay as they are.
 
     `prices` holds `current_price` and the columns that identify a product.
     """
     keys = [name for name in prices.columns if name != "current_price"]
-    frozen = F.coalesce(F.when(F.col("unit_price") == 0, F.col("current_price")), F.col("unit_price"))
-    return lookup(lines, prices, keys, "left").withColumn("unit_price", frozen).select(lines.columns)
+    return lookup(lines, prices, keys, "left").withColumn("unit_price", frozen_price()).select(lines.columns)
 
 
 @job

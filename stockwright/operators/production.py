@@ -185,7 +185,7 @@ def capacity_schedule(spark: SparkSession, source: Source, *, capacity: int = po
         .where((F.col("quantity") > 0) & (F.col("production_time_hours") > 0))
         .select("company_order_id", "order_date", "total_hours")
     )
-    queued = running_total(work, "order_date", "company_order_id", "total_hours", "booked_so_far")
+    queued = running_total(work, ["order_date"], "company_order_id", "total_hours", "booked_so_far")
     finish = F.col("opening_backlog") + F.col("booked_so_far")
     return lookup(queued, _with_opening_backlog(load_by_day(work), capacity), "order_date").select(
         "company_order_id",

@@ -31,6 +31,11 @@ def flag_known(rows: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFram
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two frames of distinct rows hold the same ones."""
+    return one.unionByName(other).groupBy(one.columns).count().where(F.col("count") == 1).isEmpty()
+
+
 def _with_key_types_of(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
     """Equal numbers of different widths hash differently, so both sides need the same key types."""
     wanted, found = rows.schema, per_key.schema

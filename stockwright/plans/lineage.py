@@ -51,3 +51,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps that each run Spark actions."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -40,20 +40,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return blocks.withColumn(name, number).drop(BLOCK, POSITION)
 
 
-def running_total(rows: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+def running_total(rows: DataFrame, key: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the rows of the same key, up to and including each row."""
-    blocks = ordered_blocks(rows, [key, order])
-    earlier_blocks = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = ordered_blocks(rows, [*key, order])
+    earlier_blocks = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.groupBy(key, BLOCK)
+        blocks.groupBy(*key, BLOCK)
         .agg(F.sum(value).alias("_block_total"))
-        .select(key, BLOCK, F.sum("_block_total").over(earlier_blocks).alias("_carried"))
+        .select(*key, BLOCK, F.sum("_block_total").over(earlier_blocks).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = Window.partitionBy(key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     # Only a block's first key can continue an earlier block, so `carried` has at most one row per block.
     return (
-        blocks.join(F.broadcast(carried), [key, BLOCK], "left")
+        blocks.join(F.broadcast(carried), [*key, BLOCK], "left")
         .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0)))
         .drop(BLOCK, POSITION, "_carried")
     )

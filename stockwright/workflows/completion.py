@@ -19,7 +19,7 @@ def decide_completions(tables: Tables, requests: DataFrame) -> Decision:
         .agg(F.min("seq").alias("seq"))
         .join(tables.keyed("company_orders", "product_id", "quantity"), "company_order_id")
     )
-    closed = running_total(closing, "product_id", "seq", "quantity", "units_so_far")
+    closed = running_total(closing, ["product_id"], "seq", "quantity", "units_so_far")
     shelved = lookup(closed, tables.keyed("products", "current_stock"), "product_id", "left").select(
         "seq", "product_id", "quantity", (F.col("current_stock") + F.col("units_so_far")).alias("stock_after")
     )
