@@ -23,9 +23,9 @@ from stockwright.sources.tables import Source, Tables, open_tables
 # Orders from this day on are kept back, so that suggestions can be checked against them.
 LEARN_BEFORE = date(2025, 10, 1)
 # Everybody's taste weighs as much as this many of the customer's own purchases.
-_SMOOTHING = 8
+SMOOTHING = 8
 # A customer's places in a ranking are listed in runs of at most this many.
-_RUN_LENGTH = 1000
+RUN_LENGTH = 1000
 
 
 @job
@@ -44,7 +44,7 @@ def recommend_products(
 
     # Owned products join the candidates as rows that veto their pair.
     pair = ["customer_id", "product_id"]
-    common_taste = _SMOOTHING / max(owned.count(), 1)
+    common_taste = SMOOTHING / max(owned.count(), 1)
     candidates = (
         by_taste.select(*pair, (F.col("buyers") * (F.col("taste") + common_taste)).alias("score"))
         .union(by_popularity.select(*pair, F.col("buyers") * common_taste))
@@ -85,5 +85,5 @@ def _tastes(owned: DataFrame) -> DataFrame:
 def _places(rows: DataFrame, top: int, rank: str) -> DataFrame:
     """Repeat each row for ranks 1 to `owned + top`, which are sure to hold `top` products not owned."""
     last = F.col("owned") + top
-    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN_LENGTH))))
-    return runs.withColumn(rank, F.explode(F.sequence("first", F.least(F.col("first") + _RUN_LENGTH - 1, last))))
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
+    return runs.withColumn(rank, F.explode(F.sequence("first", F.least(F.col("first") + RUN_LENGTH - 1, last))))
