@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.plans.files import SharedPath
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 from stockwright.plans.ordered import running_total
-from stockwright.sources.files import SharedPath
 from stockwright.sources.schemas import table_path
 from stockwright.sources.tables import Source, open_tables
 

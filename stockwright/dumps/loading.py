@@ -5,7 +5,9 @@ All dumps are loaded side by side; `dump_id` keeps their databases apart in the
 holds are passed over, so a rerun finishes a stopped load and loads no row twice.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from stockwright.dumps.syntax import FILE, LINE, dump_rows, parse_lines, table_l
 from stockwright.functions.rules import first_that_applies
 from stockwright.operators.costing import snapshot_line_prices, with_cost_and_price
 from stockwright.plans.joins import lookup
-from stockwright.plans.lineage import materialize, materialize_by
+from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.registry import job
 from stockwright.sources.changes import Change, append
 from stockwright.sources.store import Store, open_output
@@ -44,18 +46,7 @@ def load_insert_dumps(
     written `load_report` also says why each file failed.
     """
     store = open_output(spark, output, "dump_load")
-    if (lines := _unseen_dumps(store, source)) is not None:
-        parsed = materialize_by(parse_lines(lines).drop("line_text"), "table_name")
-        files = materialize(_file_statuses(lines, parsed))
-        imported = files.where(F.col("status") == "imported").select(FILE)
-        tables = _typed_tables(lookup(parsed, imported, FILE, "left_semi"), as_of)
-        price_totals = (
-            tables["OrderDetails"]
-            .groupBy("dump_id", F.lit("OrderDetails").alias("table_name"))
-            .agg(F.sum("unit_price").alias("price_total"))
-        )
-        report = files.join(price_totals, FILE, "left")
-        _commit_dumps(store, lines, *map(append, tables, tables.values()), append(LOAD_REPORT, report))
+    _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of))
     return store.read(LOAD_REPORT).select(*FILE, "status", "rows_loaded", "price_total")
 
 
@@ -69,13 +60,7 @@ def load_dumps_with_quarantine(
     depend on it. What is loaded satisfies every rule of the schema.
     """
     store = open_output(spark, output, "dump_load")
-    if (lines := _unseen_dumps(store, source)) is not None:
-        parsed = materialize_by(parse_lines(lines), "table_name")
-        rejected = _rejected_lines(parsed)
-        tables = _typed_tables(parsed.join(rejected, LINE, "left_anti"), as_of)
-        quarantine = parsed.join(rejected, LINE).select(*LINE, "line_text", "fault.outcome", "fault.columns")
-        _commit_dumps(store, lines, *map(append, tables, tables.values()), append(QUARANTINE, quarantine))
-
+    _load_unseen_dumps(store, source, partial(_load_rows, as_of=as_of))
     result = store.read(QUARANTINE).select("line_id", *FILE, "outcome", F.lit(None).cast("double").alias("line_price"))
     for name in DUMP_TABLES:
         price = F.col("unit_price") if name == "OrderDetails" else F.lit(None)
@@ -90,30 +75,52 @@ def import_products_with_defaults(spark: SparkSession, source: Source, output: s
     Omitted columns get their defaults, which `defaults_used` counts. An explicit null stays null.
     """
     store = open_output(spark, output, IMPORTED_PRODUCTS)
-    if (lines := _unseen_dumps(store, source)) is not None:
-        table = DUMP_TABLES["Products"]
-        with_default = F.lit([column.name for column in table.columns if column.default is not None])
-        products = dump_rows(lines, [table]).select(
-            "line_id",
-            "dump_id",
-            *map(typed_value, table.columns),
-            F.size(F.array_except(with_default, F.map_keys("cells"))).alias("defaults_used"),
-        )
-        _commit_dumps(store, lines, append(IMPORTED_PRODUCTS, products.withColumnRenamed("id", "product_id")))
+    _load_unseen_dumps(store, source, _import_products)
     return store.read(IMPORTED_PRODUCTS)
 
 
-def _unseen_dumps(store: Store, source: Source) -> DataFrame | None:
-    """The lines of the dumps that the store does not hold yet, or None if it is up to date."""
-    lines = open_dumps(store.spark, source)
-    if SEEN_DUMPS not in store:
-        return lines
-    unseen = lookup(lines, store.read(SEEN_DUMPS), "dump_id", "left_anti")
-    return None if unseen.isEmpty() else unseen
+def _load_unseen_dumps(store: Store, source: Source, load: Callable[[DataFrame], list[Change]]) -> None:
+    """Commit what `load` makes of the lines of all dumps that the store does not hold yet."""
+    with scratch_space(store.spark):
+        lines = open_dumps(store.spark, source)
+        if SEEN_DUMPS in store:
+            lines = lookup(lines, store.read(SEEN_DUMPS), "dump_id", "left_anti")
+            if lines.isEmpty():
+                return
+        store.commit([*load(lines), append(SEEN_DUMPS, lines.select("dump_id").distinct())])
+
+
+def _load_files(lines: DataFrame, as_of: datetime) -> list[Change]:
+    parsed = materialize(parse_lines(lines).drop("line_text"), "table_name")
+    files = materialize(_file_statuses(lines, parsed))
+    imported = files.where(F.col("status") == "imported").select(FILE)
+    tables = _typed_tables(lookup(parsed, imported, FILE, "left_semi"), as_of)
+    price_totals = (
+        tables["OrderDetails"]
+        .groupBy("dump_id", F.lit("OrderDetails").alias("table_name"))
+        .agg(F.sum("unit_price").alias("price_total"))
+    )
+    return [*map(append, tables, tables.values()), append(LOAD_REPORT, files.join(price_totals, FILE, "left"))]
+
 
+def _load_rows(lines: DataFrame, as_of: datetime) -> list[Change]:
+    parsed = materialize(parse_lines(lines), "table_name")
+    rejected = _rejected_lines(parsed)
+    tables = _typed_tables(parsed.join(rejected, LINE, "left_anti"), as_of)
+    quarantine = parsed.join(rejected, LINE).select(*LINE, "line_text", "fault.outcome", "fault.columns")
+    return [*map(append, tables, tables.values()), append(QUARANTINE, quarantine)]
 
-def _commit_dumps(store: Store, lines: DataFrame, *changes: Change) -> None:
-    store.commit([*changes, append(SEEN_DUMPS, lines.select("dump_id").distinct())])
+
+def _import_products(lines: DataFrame) -> list[Change]:
+    table = DUMP_TABLES["Products"]
+    with_default = F.lit([column.name for column in table.columns if column.default is not None])
+    products = dump_rows(lines, [table]).select(
+        "line_id",
+        "dump_id",
+        *map(typed_value, table.columns),
+        F.size(F.array_except(with_default, F.map_keys("cells"))).alias("defaults_used"),
+    )
+    return [append(IMPORTED_PRODUCTS, products.withColumnRenamed("id", "product_id"))]
 
 
 def _faults(findings: DataFrame, outcome: Column | str, columns: Column) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockwright import policy
 from stockwright.functions.periods import days_until
 from stockwright.operators.customers import customer_activity
-from stockwright.plans.lineage import concurrently, materialize
+from stockwright.plans.lineage import checkpoint
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.sources.tables import Source, open_tables
 
@@ -31,7 +32,7 @@ def segment_customers(
     Segments are numbered from 0 by rising spending.
     """
     tables = open_tables(spark, source)
-    customers = materialize(
+    customers = checkpoint(
         customer_activity(tables)
         .join(tables.keyed("customers"), "customer_id")
         .select("customer_id", days_until(as_of, "last_order_date").alias("recency_days"), "order_count", "total_spent")

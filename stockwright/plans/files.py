@@ -41,3 +41,17 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} was written by someone else.")
+
+
+class ScratchFolder(SharedPath):
+    """A new, uniquely named folder for intermediate results. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/stockwright-scratch-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

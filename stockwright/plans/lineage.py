@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.plans.files import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_CONCURRENT_ACTIONS = 8
+
+_current_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,34 +28,44 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="stockwright-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/stockwright/{label}-{uuid.uuid4().hex}"
-
+    return f"{shared_folder(spark)}/stockwright-{label}-{uuid.uuid4().hex}"
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and return them without their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside the block as soon as the block ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    token = _current_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _current_scratch.reset(token)
+        folder.discard()
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `materialize`, for rows that are then read one value of `column` at a time."""
-    folder = fresh_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(column).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and return that table.
 
-def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply a Spark action to independent items side by side, so that small ones share the cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+    Besides cutting the lineage, this tells Spark the true size of the rows, and lets each reader
+    skip the columns and partitions that it does not need. Outside a `scratch_space` the table
+    lasts until the application ends.
+    """
+    spark = reader or rows.sparkSession
+    folder = _current_scratch.get()
+    if folder is None:
+        folder = ScratchFolder(spark, shared_folder(spark))
+        folder.discard_at_exit()
+    path = f"{folder.uri}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(list(partition_by)).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """The results of independent steps that each run Spark actions."""
-    return concurrently(spark, lambda step: step(), steps)
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeps the partitions and the order within them exactly as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

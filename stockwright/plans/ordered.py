@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.plans.lineage import materialize
+from stockwright.plans.lineage import checkpoint
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -22,7 +22,7 @@ def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     retry of a lost task, must see the same ones. `order` has to identify a row.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
+    return checkpoint(
         in_order.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     )
 

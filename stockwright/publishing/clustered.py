@@ -13,7 +13,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.plans.lineage import concurrently
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.sources.changes import Change, replace
 from stockwright.sources.store import open_output

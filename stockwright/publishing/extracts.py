@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.access import ROLES, is_allowed
 from stockwright.operators.costing import priced_products
-from stockwright.plans.lineage import concurrently, fresh_folder
+from stockwright.plans.lineage import fresh_folder
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.sources.changes import replace
 from stockwright.sources.schemas import EXPORTED_TABLES

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import line_net
 from stockwright.operators.sales import dated_lines, period_columns, sums, units_and_revenue
 from stockwright.plans.joins import lookup
-from stockwright.plans.lineage import materialize
+from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.registry import job
 from stockwright.sources.changes import append, replace, upsert
 from stockwright.sources.requests import CANCEL_ORDER
@@ -76,10 +76,11 @@ def refresh_monthly_sales(spark: SparkSession, source: Source, output: str | Non
     orders = tables["customer_orders"]
     if REMOVED_ORDERS in store:
         orders = orders.join(store.read(REMOVED_ORDERS), "id", "left_anti")
-    cancelled = materialize(lookup(orders, named, "id", "left_semi").select("id", "customer_id", "order_date"))
-    if MONTHLY_CHANGES not in store or not cancelled.isEmpty():
-        remaining = lookup(orders, named, "id", "left_anti")
-        _merge_removal(store, tables.replacing(customer_orders=cancelled), tables.replacing(customer_orders=remaining))
+    remaining = tables.replacing(customer_orders=orders.join(named, "id", "left_anti"))
+    with scratch_space(spark):
+        cancelled = materialize(orders.join(named, "id").select("id", "customer_id", "order_date"))
+        if MONTHLY_CHANGES not in store or not cancelled.isEmpty():
+            _merge_removal(store, tables.replacing(customer_orders=cancelled), remaining)
     return store.read(MONTHLY_CHANGES)
 
 

@@ -10,7 +10,8 @@ from stockwright import policy
 from stockwright.functions.rules import first_that_applies
 from stockwright.operators.costing import frozen_price, priced_elements, with_cost_and_price
 from stockwright.plans.joins import flag_known, lookup, same_rows
-from stockwright.plans.lineage import concurrently, materialize, side_by_side
+from stockwright.plans.lineage import materialize, scratch_space
+from stockwright.plans.threads import concurrently, side_by_side
 from stockwright.registry import job
 from stockwright.replay import deletions
 from stockwright.replay.history import Guess, History, flag_alive, follow, lifespans
@@ -72,8 +73,10 @@ def replay_request_log(
     if REPLAY_LEDGER in store:
         log = lookup(log, store.read(REPLAY_LEDGER), "seq", "left_anti")
     if REPLAY_LEDGER not in store or not log.isEmpty():
-        for part in cut_log(log, slice_size):
-            _replay_slice(store, part, capacity)
+        with scratch_space(spark):
+            for part in cut_log(log, slice_size):
+                with scratch_space(spark):
+                    _replay_slice(store, part, capacity)
     return store.read(REPLAY_LEDGER)
 
 

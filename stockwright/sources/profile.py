@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.plans.lineage import concurrently, materialize
+from stockwright.plans.lineage import materialize
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.sources.schemas import EXPORTED_TABLES, table_path
 from stockwright.sources.tables import scan_table

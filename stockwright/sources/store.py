@@ -5,7 +5,7 @@
 
 A commit writes new folders first and the version file last, so readers never see a half-written
 table and a stopped job leaves nothing that counts. Unchanged data, including the export that the
-store started from, is pointed at and not copied. Nothing is ever overwritten or deleted. One
+store started from, is pointed at and not copied. Nothing in it is ever overwritten or deleted. One
 writer at a time is assumed; a second one fails on commit.
 """
 
@@ -18,9 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.plans.lineage import concurrently, fresh_folder
+from stockwright.plans.files import SharedPath
+from stockwright.plans.lineage import fresh_folder
+from stockwright.plans.threads import concurrently
 from stockwright.sources.changes import Change, overlay
-from stockwright.sources.files import SharedPath
 from stockwright.sources.schemas import INPUT_TABLES, schema_of, table_path
 
 # This many increments of one tier are rewritten as one of the next tier, which keeps the number of

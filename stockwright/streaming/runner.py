@@ -5,15 +5,14 @@ batch's number is committed together with its changes, so a batch that is replay
 recognised and passed over.
 """
 
-import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.plans.lineage import materialize, shared_folder
+from stockwright.plans.files import SharedPath
+from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.sources.changes import Change
-from stockwright.sources.files import SharedPath
 from stockwright.sources.schemas import schema_of, table_path
 from stockwright.sources.store import Store
 
@@ -50,13 +49,14 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Commit `changes_for(batch)` for every micro-batch of `rows`, until the stream ends."""
-    shared_folder(store.spark)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch is computed in full, because that is what advances Spark's state.
-        batch = _moved_to(store.spark, materialize(batch))
-        if batch_id > store.marks.get(name, -1):
-            store.commit(changes_for(batch), **{name: batch_id})
+        with scratch_space(store.spark):
+            # Even a replayed batch is computed in full, because that is what advances Spark's state.
+            # It is read back in the main session: a stateful stream's own has adaptive execution off.
+            batch = materialize(batch, reader=store.spark)
+            if batch_id > store.marks.get(name, -1):
+                store.commit(changes_for(batch), **{name: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -73,16 +73,3 @@ def run_stream(
     if name not in store.marks:
         # No file has arrived yet. Readers still get tables, empty ones.
         store.commit(changes_for(store.spark.createDataFrame([], rows.schema)), **{name: -1})
-
-
-def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """The batch in the main session.
-
-    A stateful stream's own session has adaptive execution off, and with it the splitting of hot keys.
-    """
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.plans.lineage import scratch_space
 from stockwright.sources.changes import Change, append, upsert
 from stockwright.sources.requests import RequestKind
 from stockwright.sources.schemas import schema_of
@@ -67,8 +68,9 @@ def request_log(spark: SparkSession, source: str, requests: str | None) -> DataF
 def run(spark: SparkSession, source: str, output: str | None, requests: str | None, *workflows: Workflow) -> Store:
     """Apply workflows as one new version of `output`, which starts from `source` if it is new."""
     store = open_output(spark, output, workflows[-1].ledger).start_from(source)
-    if changes := plan_changes(store, request_log(spark, source, requests), *workflows):
-        store.commit(changes)
+    with scratch_space(spark):
+        if changes := plan_changes(store, request_log(spark, source, requests), *workflows):
+            store.commit(changes)
     return store
 
 

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from stockwright import Store
 from stockwright.dumps import checks, loading
 from stockwright.dumps.folders import read_dump_folders

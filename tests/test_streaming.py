@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockwright import Store
 from stockwright.crosschecks import crosscheck_sql
-from stockwright.sources.files import SharedPath
+from stockwright.plans.files import SharedPath
 from stockwright.sources.schemas import table_path
 from stockwright.streaming import requests, totals
 from stockwright.streaming.runner import Pace

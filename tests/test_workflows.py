@@ -7,7 +7,7 @@ import pytest
 
 from stockwright import Store, open_tables
 from stockwright.operators.orders import order_value
-from stockwright.sources.files import SharedPath
+from stockwright.plans.files import SharedPath
 from stockwright.workflows.cancellation import RETAINED_PAYMENTS, cancel_orders
 from stockwright.workflows.catalogue import add_products, delete_categories
 from stockwright.workflows.completion import complete_production
