@@ -1,127 +1,129 @@
 """The constraints of the dump schema, as checks that list the offending lines.
 
-Each check looks at all well-formed lines, whatever other rules they break. The rules are joined to
-the rows as a small table, so one pass covers all 14 tables.
+Each check looks at all well-formed lines, whatever other rules they break, and covers all 14 tables
+in one pass.
 """
 
-from dataclasses import asdict
+from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.dumps.schema import DUMP_TABLES
-from stockwright.dumps.syntax import FILE, LINE, dump_rows
+from stockwright.dumps.folders import open_dumps
+from stockwright.dumps.schema import DECLARATIONS, DUMP_TABLES, DumpColumn, DumpTable
+from stockwright.dumps.syntax import FILE, LINE, dump_rows, in_tables
 from stockwright.functions.text import match_key
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 from stockwright.registry import job
-from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.tables import Source
 
-# Keys as (table, columns).
-PRIMARY_KEYS = [(name, ("id",)) for name in DUMP_TABLES]
-UNIQUE_KEYS = [(table.name, key) for table in DUMP_TABLES.values() for key in table.unique_keys]
+# Keys by their columns, with the tables that have them.
+PRIMARY_KEYS = {("id",): list(DUMP_TABLES)}
+UNIQUE_KEYS = {
+    key: [holder.name for holder in DUMP_TABLES.values() if key in holder.unique_keys]
+    for table in DUMP_TABLES.values()
+    for key in table.unique_keys
+}
 
-_FINDING = ["line_id", "column_name", "dump_id", "table_name"]
+# For each column that a rule applies to, the condition under which its value breaks the rule.
+Breaches = dict[DumpColumn, Column]
 
 
-def _with_rules(rows: DataFrame, rules: list[dict]) -> DataFrame:
-    """Pair each row with its table's rules. Those come from the schema, so there are only dozens."""
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(rules))), "table_name")
+def missing_values() -> Breaches:
+    """Required columns that are null once defaults have been filled in."""
+    return _where_declared({column: F.col(column.name).isNull() for column in DECLARATIONS if column.required})
 
 
-def declared_cells(rows: DataFrame) -> DataFrame:
-    """One row per parsed row and declared column, with its `value` and the column's rules."""
-    rules = [
-        asdict(column) | {"table_name": table.name, "column_name": column.name, "default": column.default is not None}
-        for table in DUMP_TABLES.values()
-        for column in table.columns
-    ]
-    name = F.col("column_name")
-    return _with_rules(rows, rules).withColumns(
-        {"value": F.col("cells")[name], "given": F.map_contains_key("cells", name)}
-    )
+def overlong_texts() -> Breaches:
+    limited = [column for column in DECLARATIONS if column.max_length]
+    return _where_declared({column: F.length(column.name) > column.max_length for column in limited})
 
 
-def is_missing() -> Column:
-    """A required cell that is null, or omitted without a default."""
-    return F.col("required") & F.col("value").isNull() & (F.col("given") | ~F.col("default"))
+def values_out_of_range() -> Breaches:
+    bounded = [column for column in DECLARATIONS if column.bounds]
+    return _where_declared({column: ~F.col(column.name).between(*column.bounds) for column in bounded})
 
 
-def is_too_long() -> Column:
-    return F.length("value") > F.col("max_length")
+def _where_declared(conditions: Breaches) -> Breaches:
+    return {column: broken & in_tables(DECLARATIONS[column]) for column, broken in conditions.items()}
 
 
-def is_out_of_range() -> Column:
-    number = F.when(F.col("lowest").isNotNull(), F.col("value").cast("int"))
-    return (number < F.col("lowest")) | (number > F.col("highest"))
+def _findings(rows: DataFrame, breaches: Breaches, **details: Callable[[DumpColumn], object]) -> DataFrame:
+    """One row per line and column for which the condition holds, with some details about that column."""
+    found = [
+        F.when(
+            broken,
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                *(F.lit(detail(column)).alias(name) for name, detail in details.items()),
+            ),
+        )
+        for column, broken in breaches.items()
+    ]
+    offenders = rows.where(reduce(or_, breaches.values()))
+    return _each_present(offenders, found).select("line_id", "column_name", *FILE, *details)
 
 
-def key_values(rows: DataFrame, keys: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+def _each_present(rows: DataFrame, structs: list[Column]) -> DataFrame:
+    """For each line, the fields of those structs that are not null."""
+    entries = rows.select(*LINE, F.explode(F.array(*structs)).alias("entry"))
+    return entries.where(F.col("entry").isNotNull()).select(*LINE, "entry.*")
+
+
+def key_values(rows: DataFrame, keys: dict[tuple[str, ...], list[str]]) -> DataFrame:
     """Each row's `key_value` for each of its table's keys, in comparable form; null if part of it is."""
-    rules = [
-        {
-            "table_name": table,
-            "parts": list(key),
-            "is_text": any(c.name in key and c.data_type == "string" for c in DUMP_TABLES[table].columns),
-        }
-        for table, key in keys
-    ]
+    texts = {column.name for column in DECLARATIONS if column.data_type == "string"}
 
-    def comparable(name: Column) -> Column:
-        value = F.col("cells")[name]
-        return F.when(F.col("is_text"), match_key(value)).otherwise(value.cast("bigint").cast("string"))
+    def entry(key: tuple[str, ...]) -> Column:
+        complete = reduce(and_, (F.col(name).isNotNull() for name in key))
+        value = F.concat_ws(",", *(match_key(name) if name in texts else name for name in key))
+        return F.struct(F.lit(",".join(key)).alias("key_columns"), F.when(complete, value).alias("key_value"))
 
-    complete = F.forall("parts", lambda name: F.col("cells")[name].isNotNull())
-    key_value = F.when(complete, F.array_join(F.transform("parts", comparable), ","))
-    return _with_rules(rows, rules).select(
-        *LINE, F.array_join("parts", ",").alias("key_columns"), key_value.alias("key_value")
-    )
+    return _each_present(rows, [F.when(in_tables(tables), entry(key)) for key, tables in keys.items()])
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """The `key_values` that an earlier line of the same file holds too, with that `first_line_id`."""
+    """The `key_values` that an earlier line of the same file holds too, with that `first_line_id`.
+
+    Clashes are usually few. Once Spark knows that, it finds their lines without a second shuffle.
+    """
     key = [*FILE, "key_columns", "key_value"]
-    clashes = keyed.groupBy(key).agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("holders"))
-    return lookup(keyed, clashes.where(F.col("holders") > 1), key).where(F.col("line_id") > F.col("first_line_id"))
+    holders = keyed.groupBy(key).agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("holders"))
+    clashes = materialize(holders.where(F.col("holders") > 1))
+    return lookup(keyed, clashes, key).where(F.col("line_id") > F.col("first_line_id"))
 
 
 def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:
     """The foreign keys in `children` whose `missing_id` is not an id among `parents` in the same dump."""
-    wanted = (
-        declared_cells(children)
-        .where(F.col("parent").isNotNull() & F.col("value").isNotNull())
-        .select(
-            *LINE,
-            "column_name",
-            F.col("parent").alias("parent_table"),
-            F.col("value").try_cast("bigint").alias("missing_id"),
-        )
+    pointers = {column: F.col(column.name).isNotNull() for column in DECLARATIONS if column.parent}
+    wanted = _findings(
+        children, pointers, parent_table=lambda column: column.parent, missing_id=lambda column: F.col(column.name)
     )
-    parent_names = sorted({parent.name for table in DUMP_TABLES.values() for parent in table.parents})
-    held = parents.where(F.col("table_name").isin(parent_names)).select(
-        "dump_id", F.col("table_name").alias("parent_table"), F.col("cells")["id"].cast("bigint").alias("missing_id")
-    )
-    return lookup(wanted, held.distinct(), held.columns, "left_anti")
+    held = parents.where(in_tables(column.parent for column in pointers)).select(*FILE, "id").distinct()
+    key = ["dump_id", "parent_table", "missing_id"]
+    return lookup(wanted, held.toDF(*key), key, "left_anti").select(wanted.columns)
 
 
-def _rows(spark: SparkSession, source: Source, relevant=lambda table: True) -> DataFrame:
+def _rows(spark: SparkSession, source: Source, relevant: Callable[[DumpTable], object] = bool) -> DataFrame:
     """Well-formed rows. Files of tables that a check has no rule for are not even parsed."""
-    return dump_rows(open_tables(spark, source)["dump_lines"], filter(relevant, DUMP_TABLES.values()))
+    return dump_rows(open_dumps(spark, source), list(filter(relevant, DUMP_TABLES.values()))).where("well_formed")
 
 
 @job
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped rows whose id is missing, or already held by an earlier line of the same file."""
-    ids = materialize(key_values(_rows(spark, source), PRIMARY_KEYS))
-    duplicates = repeated_keys(ids).select(
+    ids = materialize(_rows(spark, source).select(*LINE, "id"))
+    duplicates = repeated_keys(key_values(ids, PRIMARY_KEYS)).select(
         "line_id",
         *FILE,
         F.lit("duplicate_id").alias("problem"),
         F.col("key_value").cast("bigint").alias("row_id"),
         "first_line_id",
     )
-    missing = ids.where(F.col("key_value").isNull()).select(*LINE, F.lit("missing_id").alias("problem"))
+    missing = ids.where(F.col("id").isNull()).select(*LINE, F.lit("missing_id").alias("problem"))
     return duplicates.unionByName(missing, allowMissingColumns=True)
 
 
@@ -135,31 +137,34 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 @job
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped rows that refer to a parent row which their dump does not hold."""
-    ids_only = F.map_filter("cells", lambda name, _: name.endswith("id"))
-    rows = materialize(_rows(spark, source).withColumn("cells", ids_only))
-    return orphans(rows, rows).select(*_FINDING, "parent_table", "missing_id")
+    foreign_keys = [column.name for column in DECLARATIONS if column.parent]
+    rows = materialize(_rows(spark, source).select(*LINE, "id", *foreign_keys))
+    return orphans(rows, rows)
 
 
 @job
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Required values that dumped rows give as null, or omit although there is no default."""
-    problem = F.when(F.col("given"), "explicit_null").otherwise("omitted")
-    return declared_cells(_rows(spark, source)).where(is_missing()).select(*_FINDING, problem.alias("problem"))
+
+    def problem(column: DumpColumn) -> Column:
+        return F.when(F.array_contains("column_names", column.name), "explicit_null").otherwise("omitted")
+
+    return _findings(_rows(spark, source), missing_values(), problem=problem)
 
 
 @job
 def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped ratings, discounts and order quantities outside their allowed ranges."""
-    rows = _rows(spark, source, lambda table: any(column.lowest is not None for column in table.columns))
-    bad_value = F.col("value").cast("int").alias("bad_value")
-    return declared_cells(rows).where(is_out_of_range()).select(*_FINDING, bad_value)
+    rows = _rows(spark, source, lambda table: any(column.bounds for column in table.columns))
+    return _findings(rows, values_out_of_range(), bad_value=lambda column: F.col(column.name))
 
 
 @job
 def check_string_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped texts with more code points than their column allows."""
-    return (
-        declared_cells(_rows(spark, source, lambda table: any(column.max_length for column in table.columns)))
-        .where(is_too_long())
-        .select(*_FINDING, F.length("value").alias("actual_length"), F.col("max_length").cast("int"))
+    return _findings(
+        _rows(spark, source, lambda table: any(column.max_length for column in table.columns)),
+        overlong_texts(),
+        actual_length=lambda column: F.length(column.name),
+        max_length=lambda column: column.max_length,
     )

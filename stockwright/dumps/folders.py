@@ -8,14 +8,18 @@ from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 from stockwright.plans.ordered import running_total
 from stockwright.sources.schemas import table_path
-from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.store import Store
+from stockwright.sources.tables import Source, Tables, open_tables
 
 
 def open_dumps(spark: SparkSession, source: Source) -> DataFrame:
     """The `dump_lines` table of `source` if it has one, or else the lines of its text files."""
-    if isinstance(source, str) and not SharedPath(spark, table_path(source, "dump_lines")).exists():
-        return read_dump_folders(spark, source)
-    return open_tables(spark, source)["dump_lines"]
+    has_table = (
+        isinstance(source, Tables)
+        or SharedPath(spark, table_path(source, "dump_lines")).exists()
+        or "dump_lines" in Store(spark, source)
+    )
+    return open_tables(spark, source)["dump_lines"] if has_table else read_dump_folders(spark, source)
 
 
 def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from stockwright import policy
 from stockwright.dumps import checks
 from stockwright.dumps.folders import open_dumps
 from stockwright.dumps.schema import DUMP_TABLES
-from stockwright.dumps.syntax import FILE, LINE, dump_rows, parse_lines, table_lines, typed_rows, typed_value
+from stockwright.dumps.syntax import FILE, LINE, dump_rows, in_tables, table_lines
 from stockwright.functions.rules import first_that_applies
 from stockwright.operators.costing import snapshot_line_prices, with_cost_and_price
 from stockwright.plans.joins import lookup
@@ -91,10 +91,10 @@ def _load_unseen_dumps(store: Store, source: Source, load: Callable[[DataFrame],
 
 
 def _load_files(lines: DataFrame, as_of: datetime) -> list[Change]:
-    parsed = materialize(parse_lines(lines).drop("line_text"), "table_name")
+    parsed = materialize(dump_rows(lines, as_of=as_of).drop("line_text", "column_names"), "table_name")
     files = materialize(_file_statuses(lines, parsed))
     imported = files.where(F.col("status") == "imported").select(FILE)
-    tables = _typed_tables(lookup(parsed, imported, FILE, "left_semi"), as_of)
+    tables = _typed_tables(lookup(parsed, imported, FILE, "left_semi"))
     price_totals = (
         tables["OrderDetails"]
         .groupBy("dump_id", F.lit("OrderDetails").alias("table_name"))
@@ -104,9 +104,9 @@ def _load_files(lines: DataFrame, as_of: datetime) -> list[Change]:
 
 
 def _load_rows(lines: DataFrame, as_of: datetime) -> list[Change]:
-    parsed = materialize(parse_lines(lines), "table_name")
+    parsed = materialize(dump_rows(lines, as_of=as_of).drop("column_names"), "table_name")
     rejected = _rejected_lines(parsed)
-    tables = _typed_tables(parsed.join(rejected, LINE, "left_anti"), as_of)
+    tables = _typed_tables(parsed.join(rejected, LINE, "left_anti"))
     quarantine = parsed.join(rejected, LINE).select(*LINE, "line_text", "fault.outcome", "fault.columns")
     return [*map(append, tables, tables.values()), append(QUARANTINE, quarantine)]
 
@@ -114,40 +114,40 @@ def _load_rows(lines: DataFrame, as_of: datetime) -> list[Change]:
 def _import_products(lines: DataFrame) -> list[Change]:
     table = DUMP_TABLES["Products"]
     with_default = F.lit([column.name for column in table.columns if column.default is not None])
-    products = dump_rows(lines, [table]).select(
+    products = dump_rows(lines, [table]).where("well_formed").select(
         "line_id",
         "dump_id",
-        *map(typed_value, table.columns),
-        F.size(F.array_except(with_default, F.map_keys("cells"))).alias("defaults_used"),
+        *table.column_names,
+        F.size(F.array_except(with_default, "column_names")).alias("defaults_used"),
     )
     return [append(IMPORTED_PRODUCTS, products.withColumnRenamed("id", "product_id"))]
 
 
-def _faults(findings: DataFrame, outcome: Column | str, columns: Column) -> DataFrame:
-    """Findings as lines with a `fault`, a struct that sorts by precedence."""
-    outcome = F.lit(outcome)
-    fault = F.struct(
-        F.array_position(F.lit(_FAULTS), outcome).alias("rank"), outcome.alias("outcome"), columns.alias("columns")
-    )
-    return findings.where(outcome.isNotNull()).select(*LINE, fault.alias("fault"))
+def _fault(outcome: str, columns: Column | str = "") -> Column:
+    """What is wrong with a line and in which columns, as a struct that sorts by precedence."""
+    fields = {"rank": _FAULTS.index(outcome), "outcome": outcome, "columns": columns}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def _own_faults(parsed: DataFrame) -> DataFrame:
     """Everything wrong with lines that can be told without looking at another file."""
-    rows = parsed.where(F.col("cells").isNotNull())
-    bad_cell = first_that_applies(
-        missing_value=checks.is_missing(), too_long=checks.is_too_long(), out_of_range=checks.is_out_of_range()
-    )
-    repeats = checks.repeated_keys(checks.key_values(rows, checks.PRIMARY_KEYS + checks.UNIQUE_KEYS))
-    return (
-        _faults(parsed.where(F.col("cells").isNull()), "malformed", F.lit(None).cast("string"))
-        .union(_faults(checks.declared_cells(rows), bad_cell, F.col("column_name")))
-        .union(_faults(repeats, "duplicate_key", F.col("key_columns")))
-    )
+    rows = parsed.where("well_formed")
+    rules = {
+        "missing_value": checks.missing_values(),
+        "too_long": checks.overlong_texts(),
+        "out_of_range": checks.values_out_of_range(),
+    }
+    fault = F.when(~F.col("well_formed"), _fault("malformed"))
+    for outcome, breaches in rules.items():
+        for column, broken in breaches.items():
+            fault = fault.when(broken, _fault(outcome, column.name))
+    repeats = checks.repeated_keys(checks.key_values(rows, checks.PRIMARY_KEYS | checks.UNIQUE_KEYS))
+    in_line = parsed.select(*LINE, fault.alias("fault")).where(F.col("fault").isNotNull())
+    return in_line.union(repeats.select(*LINE, _fault("duplicate_key", F.col("key_columns"))))
 
 
 def _missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
-    return _faults(checks.orphans(children, parents), "missing_parent", F.col("column_name"))
+    return checks.orphans(children, parents).select(*LINE, _fault("missing_parent", F.col("column_name")))
 
 
 def _rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -164,16 +164,16 @@ def _rejected_lines(parsed: DataFrame) -> DataFrame:
     for depth in sorted({table.depth for table in DUMP_TABLES.values()} - {0}):
         level = [table for table in DUMP_TABLES.values() if table.depth == depth]
         surviving = parsed.join(rejected, LINE, "left_anti")
-        children = surviving.where(F.col("table_name").isin([table.name for table in level]))
-        parents = surviving.where(F.col("table_name").isin([p.name for table in level for p in table.parents]))
+        children = surviving.where(in_tables(table.name for table in level))
+        parents = surviving.where(in_tables(parent.name for table in level for parent in table.parents))
         rejected = first_per_line(rejected.union(_missing_parents(children, parents)))
     return rejected
 
 
 def _file_statuses(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """`status`, `rows_loaded` and the `reason` for failure, for all 14 tables of each dump."""
-    rows = parsed.where(F.col("cells").isNotNull())
-    reason = F.concat_ws(" ", F.lit("line"), "line_id", "fault.outcome", "fault.columns")
+    rows = parsed.where("well_formed")
+    reason = F.rtrim(F.concat_ws(" ", F.lit("line"), "line_id", "fault.outcome", "fault.columns"))
     first_faults = (
         _own_faults(parsed)
         .union(_missing_parents(rows, rows))
@@ -202,9 +202,12 @@ def _file_statuses(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_tables(loaded: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def _typed_tables(loaded: DataFrame) -> dict[str, DataFrame]:
     """The 14 tables from the rows that load. Order lines priced 0 get their product's price."""
-    tables = {name: typed_rows(loaded, table, as_of) for name, table in DUMP_TABLES.items()}
+    tables = {
+        name: loaded.where(F.col("table_name") == name).select("line_id", "dump_id", *table.column_names)
+        for name, table in DUMP_TABLES.items()
+    }
     product = ["dump_id", "product_id"]
     components = tables["Components"].select("dump_id", F.col("id").alias("component_id"), "unit_price")
     components_cost = (

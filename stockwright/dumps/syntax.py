@@ -1,26 +1,29 @@
 """Reads insert statements into names and values with regular expressions, line by line in the JVM."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import policy
-from stockwright.dumps.schema import DUMP_TABLES, NOW, DumpColumn, DumpTable
+from stockwright.dumps.folders import open_dumps
+from stockwright.dumps.schema import DECLARATIONS, DUMP_TABLES, NOW, DumpColumn, DumpTable
 from stockwright.registry import job
-from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.tables import Source
 
 # These identify a line, and its file.
 FILE = ["dump_id", "table_name"]
 LINE = [*FILE, "line_id"]
 
 # All repetition is possessive: nothing backtracks, so texts of any length match in constant stack.
-_LITERAL = r"(?:'[^']*+(?:''[^']*+)*+'|-?\d++(?:\.\d++)?+|(?i:null))"
-_HEAD = r"(?i)\Ainsert ++into ++\w++ *+\( *+\w++ *+(?:, *+\w++ *+)*+\) *+values"
-_BODY = rf"\A *+\( *+{_LITERAL} *+(?:, *+{_LITERAL} *+)*+\) *+;\z"
-_SKIPPED = r"(?i)\A(?:\z|--|use )"
+_LITERAL = r"(?:('[^']*+(?:''[^']*+)*+'|-?\d++(?:\.\d++)?+)|(?i:null))"
+_HEAD = r"(?i)\A *+insert ++into ++\w++ *+\( *+\w++ *+(?:, *+\w++ *+)*+\) *+values"
+_BODY = rf"\A *+\( *+{_LITERAL} *+(?:, *+{_LITERAL} *+)*+\) *+; *+\z"
+_SKIPPED = r"(?i)\A *+(?:\z|--|use ++[^ ])"
 _MONTH_FIRST_DATE = r"\A'(\d\d?)/(\d\d?)/((?!0000)\d{4})'\z"
+# What the group in `_LITERAL` captures of a bare null.
+_NULL = ""
 
 
 def table_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values()) -> DataFrame:
@@ -33,7 +36,7 @@ def table_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
         "dump_id",
         F.substring_index("file_name", ".", 1).alias("table_name"),
         "line_text",
-        F.trim("line_text").rlike(_SKIPPED).alias("skipped"),
+        F.col("line_text").rlike(_SKIPPED).alias("skipped"),
     )
 
 
@@ -43,79 +46,87 @@ def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
     `cells` is null for a malformed line. Values are text: unquoted strings, numbers as written and
     dates as yyyy-MM-dd.
     """
-    text = F.trim("line_text")
-    body = F.substr(text, F.length("head") + 1)
+    body = F.substr("line_text", F.length("head") + 1)
     tokens = (
         table_lines(dump_lines, tables)
         .where(~F.col("skipped"))
-        .withColumn("head", F.regexp_extract(text, _HEAD, 0))
-        .withColumns(
-            {
-                "words": F.regexp_extract_all(F.lower("head"), F.lit(r"\w+"), 0),
-                "literals": F.when(body.rlike(_BODY), F.regexp_extract_all(body, F.lit(_LITERAL), 0)),
-                "types": _declared_types()[F.col("table_name")],
-            }
+        .withColumn("head", F.regexp_extract("line_text", _HEAD, 0))
+        .transform(
+            _computed_once,
+            words=F.regexp_extract_all(F.lower("head"), F.lit(r"\w++"), 0),
+            literals=F.when(body.rlike(_BODY), F.regexp_extract_all(body, F.lit(_LITERAL), 1)),
+            declared=_declared(lambda column: column.data_type),
         )
         # The words are "insert", "into", the table, its columns and "values".
         .withColumn("names", F.slice("words", 4, F.greatest(F.size("words") - 4, F.lit(0))))
-        .withColumn("values", F.zip_with("names", "literals", _read_value))
+        .withColumn("types", F.transform("names", lambda name: F.col("declared")[name]))
+        .withColumn("values", F.zip_with("types", "literals", _read_value))
     )
     well_formed = (
         (F.get("words", 2) == F.lower("table_name"))
         & (F.size("names") == F.array_size("literals"))
         & (F.size("names") == F.size(F.array_distinct("names")))
-        & ~F.array_contains("values.fits", False)
+        & F.forall("types", lambda data_type: data_type.isNotNull())
+        & (F.array_size(F.array_compact("values")) == F.array_size(F.array_remove("literals", _NULL)))
     )
-    cells = F.when(well_formed, F.map_from_arrays("names", "values.value"))
-    # A generator keeps later filters from being pushed below it, where each would parse the line again.
-    return tokens.select(*LINE, "line_text", F.explode(F.array(cells)).alias("cells"))
+    cells = F.when(well_formed, F.map_from_arrays("names", "values"))
+    return _computed_once(tokens, cells=cells).select(*LINE, "line_text", "cells")
 
 
-def dump_rows(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values()) -> DataFrame:
-    """The well-formed lines, whatever constraints they break."""
-    return parse_lines(dump_lines, tables).where(F.col("cells").isNotNull()).drop("line_text")
+def dump_rows(
+    dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values(), as_of: datetime = policy.AS_OF
+) -> DataFrame:
+    """Each line that is not skipped as one wide typed row, with defaults in the columns that it omits.
 
-
-def typed_rows(rows: DataFrame, table: DumpTable, as_of: datetime = policy.AS_OF) -> DataFrame:
-    """One table's parsed rows in its declared columns and types, with defaults for omitted columns."""
-    return rows.where(F.col("table_name") == table.name).select(
-        "line_id", "dump_id", *(typed_value(column, as_of) for column in table.columns)
+    There is a column for every name in the schema, null in the rows of tables that lack it. That
+    lets one plan serve all tables, and Parquet stores the gaps for next to nothing.
+    """
+    cells = F.col("cells")
+    defaults = _declared(lambda column: as_of if column.default == NOW else column.default)
+    filled = F.map_concat(cells, F.map_filter(defaults, lambda name, _: ~F.map_contains_key(cells, name)))
+    # One cast of the whole row. A cast per column would generate a method too large for the JIT compiler.
+    types = {column.name: column.data_type for column in DECLARATIONS}
+    typed = F.to_variant_object(filled).cast(f"struct<{','.join(map(':'.join, types.items()))}>")
+    return parse_lines(dump_lines, tables).select(
+        *LINE,
+        "line_text",
+        cells.isNotNull().alias("well_formed"),
+        F.map_keys(cells).alias("column_names"),
+        F.inline(F.array(typed)),
     )
 
 
-def typed_value(column: DumpColumn, as_of: datetime = policy.AS_OF) -> Column:
-    """A declared column of a parsed row."""
-    value = F.col("cells")[column.name]
-    if column.default is not None:
-        default = str(as_of if column.default == NOW else column.default)
-        value = F.when(F.map_contains_key("cells", column.name), value).otherwise(default)
-    return value.cast(column.data_type).alias(column.name)
+def in_tables(names: Iterable[str]) -> Column:
+    """Whether a line belongs to one of the named tables."""
+    return F.expr(f"table_name IN ({', '.join(map(repr, names))})")
 
 
-def _declared_types() -> Column:
-    """A constant map from table name to a map from column name to type."""
+def _declared(fact: Callable[[DumpColumn], object]) -> Column:
+    """For the line's table, a map from column name to some fact about the column, as text."""
     entries = []
     for table in DUMP_TABLES.values():
-        types = ",".join(f"{column.name}:{column.data_type}" for column in table.columns)
-        entries.append(f"'{table.name}', str_to_map('{types}')")
-    return F.expr(f"map({', '.join(entries)})")
+        facts = ",".join(f"{column.name}={fact(column)}" for column in table.columns if fact(column) is not None)
+        entries += [f"'{table.name}'", f"str_to_map('{facts}', ',', '=')" if facts else "map()"]
+    return F.expr(f"map({', '.join(entries)})[table_name]")
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which stops Spark from copying them into each later use."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def _read_value(name: Column, literal: Column) -> Column:
-    """A literal's `value`, and whether it `fits` a declared column."""
-    data_type = F.col("types")[name]
+def _read_value(data_type: Column, literal: Column) -> Column:
+    """A literal's value; null if it is null or does not fit the type."""
     unquoted = F.replace(literal.substr(F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
     day = F.regexp_replace(literal, _MONTH_FIRST_DATE, "$3-$1-$2").try_cast("date").cast("string")
-    value = (
-        F.when(data_type == "bigint", F.when(literal.try_cast("bigint").isNotNull(), literal))
+    return (
+        F.when(literal == _NULL, None)
+        .when(data_type == "bigint", F.when(literal.try_cast("bigint").isNotNull(), literal))
         .when(data_type == "int", F.when(literal.try_cast("int").isNotNull(), literal))
         .when(data_type == "string", F.when(literal.startswith("'"), unquoted))
         .when(data_type == "double", F.when(F.abs(literal.try_cast("double")) < float("inf"), literal))
         .when(literal.rlike(_MONTH_FIRST_DATE), day)
     )
-    is_null = F.left(literal, F.lit(1)).isin("n", "N")
-    value = F.when(~is_null, value)
-    return F.struct(value.alias("value"), (data_type.isNotNull() & (is_null | value.isNotNull())).alias("fits"))
 
 
 @job
@@ -125,7 +136,7 @@ def parse_insert_dump(spark: SparkSession, source: Source) -> DataFrame:
     A well-formed line inserts one row into its file's table, naming declared columns once each and
     giving each a value of its type. No default is filled and no constraint is checked.
     """
-    return parse_lines(open_tables(spark, source)["dump_lines"]).select(
+    return parse_lines(open_dumps(spark, source)).select(
         "line_id",
         "dump_id",
         "table_name",

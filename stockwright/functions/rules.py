@@ -22,7 +22,7 @@ def invalid_discount() -> Column:
 
 def invalid_quantity() -> Column:
     """True unless at least one unit is ordered."""
-    return F.coalesce(F.col("quantity") < policy.MIN_ORDER_QUANTITY, F.lit(True))
+    return F.coalesce(~F.col("quantity").between(*policy.ORDER_QUANTITY_RANGE), F.lit(True))
 
 
 def price_out_of_band(old_price, new_price):

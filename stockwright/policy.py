@@ -24,10 +24,10 @@ LAPSE_DAYS = 90
 LOWEST_PRICE_FACTOR = 0.1
 HIGHEST_PRICE_FACTOR = 2.0
 
-# Inclusive ranges of whole-percent discounts and star ratings, and the smallest order quantity.
+# Inclusive ranges of whole-percent discounts, star ratings and ordered quantities.
 DISCOUNT_RANGE = (0, 100)
 RATING_RANGE = (1, 5)
-MIN_ORDER_QUANTITY = 1
+ORDER_QUANTITY_RANGE = (1, 2**31 - 1)
 
 # Longest allowed text, in Unicode code points.
 MAX_TEXT_LENGTH = 255

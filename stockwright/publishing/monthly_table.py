@@ -76,7 +76,7 @@ def refresh_monthly_sales(spark: SparkSession, source: Source, output: str | Non
     orders = tables["customer_orders"]
     if REMOVED_ORDERS in store:
         orders = orders.join(store.read(REMOVED_ORDERS), "id", "left_anti")
-    remaining = tables.replacing(customer_orders=orders.join(named, "id", "left_anti"))
+    remaining = tables.replacing(customer_orders=lookup(orders, named, "id", "left_anti"))
     with scratch_space(spark):
         cancelled = materialize(orders.join(named, "id").select("id", "customer_id", "order_date"))
         if MONTHLY_CHANGES not in store or not cancelled.isEmpty():

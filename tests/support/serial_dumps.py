@@ -117,7 +117,7 @@ class Database:
             return "missing_value"
         if any(column.max_length and len(value) > column.max_length for column, value in filled):
             return "too_long"
-        if any(c.lowest is not None and not c.lowest <= value <= (c.highest or math.inf) for c, value in filled):
+        if any(column.bounds and not column.bounds[0] <= value <= column.bounds[1] for column, value in filled):
             return "out_of_range"
         if seen.intersection(keys_of(line)):
             return "duplicate_key"
