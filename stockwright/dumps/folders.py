@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.dumps.schema import DUMP_TABLES
 from stockwright.plans.files import SharedPath
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
@@ -25,9 +26,9 @@ def open_dumps(spark: SparkSession, source: Source) -> DataFrame:
 def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
     """The `*.sql` files at any depth under `root`, in the shape of `dump_lines`.
 
-    Each folder is one dump. Its `dump_id` is its name if it is a number directly under `root`, and
-    a hash of its path below `root` otherwise. `line_id` is the line's number in its file. Large
-    files are read by many tasks.
+    Each folder is one dump. Its `dump_id` is 0 for `root` itself, its name if that is a positive
+    number directly under `root`, and otherwise a hash of its path below `root`. `line_id` is the
+    line's number in its file. Large files are read by many tasks.
     """
     below_root = F.substr(_decoded("_metadata.file_path"), F.lit(len(SharedPath(spark, root).uri) + 2))
     lines = materialize(
@@ -42,7 +43,7 @@ def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
     numbered = lookup(lines, running_total(splits, ["path"], "split", "size", "last_line"), ["path", "split"])
 
     folder = F.regexp_extract("path", r"\A(.*)/", 1)
-    number = F.when(folder.rlike(r"\A(0|[1-9]\d*)\z"), folder.try_cast("bigint"))
+    number = F.when(folder == "", 0).when(folder.rlike(r"\A[1-9]\d*\z"), folder.try_cast("bigint"))
     return numbered.select(
         (F.col("last_line") - F.col("last_position") + F.col("position")).alias("line_id"),
         F.coalesce(number, F.xxhash64(folder)).alias("dump_id"),
@@ -51,6 +52,17 @@ def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unbundle(dump_lines: DataFrame, bundle: str) -> DataFrame:
+    """The files named `bundle`, which hold all tables at once, as one file per table.
+
+    Each line goes to the table that it inserts into. Other lines and other files are left out.
+    """
+    files = {table.name.lower(): table.file_name for table in DUMP_TABLES.values()}
+    target = F.lower(F.regexp_extract("line_text", r"(?i)\A *insert +into +(\w+)", 1))
+    file_name = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[target]
+    return dump_lines.where(F.col("file_name") == bundle).withColumn("file_name", file_name)
+
+
 def _decoded(uri: str) -> Column:
     """A file's URI without its percent escapes. Unlike in a URL's query, a plus sign is literal."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -3,6 +3,8 @@
 All dumps are loaded side by side; `dump_id` keeps their databases apart in the written tables, and
 `line_id` says where each row came from. A load is one commit, and dumps that the output already
 holds are passed over, so a rerun finishes a stopped load and loads no row twice.
+
+If each dump is a single file with the statements of all tables, pass that file's name as `bundle`.
 """
 
 from collections.abc import Callable
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockwright import policy
 from stockwright.dumps import checks
-from stockwright.dumps.folders import open_dumps
+from stockwright.dumps.folders import open_dumps, unbundle
 from stockwright.dumps.schema import DUMP_TABLES
 from stockwright.dumps.syntax import FILE, LINE, dump_rows, in_tables, table_lines
 from stockwright.functions.rules import first_that_applies
@@ -37,7 +39,12 @@ _FAULTS = ["malformed", "missing_value", "too_long", "out_of_range", "duplicate_
 
 @job
 def load_insert_dumps(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = policy.AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: datetime = policy.AS_OF,
+    bundle: str | None = None,
 ) -> DataFrame:
     """Load each dump's files all-or-nothing, and report on every table of every dump.
 
@@ -46,13 +53,18 @@ def load_insert_dumps(
     written `load_report` also says why each file failed.
     """
     store = open_output(spark, output, "dump_load")
-    _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of))
+    _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of), bundle)
     return store.read(LOAD_REPORT).select(*FILE, "status", "rows_loaded", "price_total")
 
 
 @job
 def load_dumps_with_quarantine(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: datetime = policy.AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: datetime = policy.AS_OF,
+    bundle: str | None = None,
 ) -> DataFrame:
     """Load dumps row by row, and return each statement's outcome and the price stored for order lines.
 
@@ -60,7 +72,7 @@ def load_dumps_with_quarantine(
     depend on it. What is loaded satisfies every rule of the schema.
     """
     store = open_output(spark, output, "dump_load")
-    _load_unseen_dumps(store, source, partial(_load_rows, as_of=as_of))
+    _load_unseen_dumps(store, source, partial(_load_rows, as_of=as_of), bundle)
     result = store.read(QUARANTINE).select("line_id", *FILE, "outcome", F.lit(None).cast("double").alias("line_price"))
     for name in DUMP_TABLES:
         price = F.col("unit_price") if name == "OrderDetails" else F.lit(None)
@@ -79,10 +91,14 @@ def import_products_with_defaults(spark: SparkSession, source: Source, output: s
     return store.read(IMPORTED_PRODUCTS)
 
 
-def _load_unseen_dumps(store: Store, source: Source, load: Callable[[DataFrame], list[Change]]) -> None:
+def _load_unseen_dumps(
+    store: Store, source: Source, load: Callable[[DataFrame], list[Change]], bundle: str | None = None
+) -> None:
     """Commit what `load` makes of the lines of all dumps that the store does not hold yet."""
     with scratch_space(store.spark):
         lines = open_dumps(store.spark, source)
+        if bundle:
+            lines = unbundle(lines, bundle)
         if SEEN_DUMPS in store:
             lines = lookup(lines, store.read(SEEN_DUMPS), "dump_id", "left_anti")
             if lines.isEmpty():

@@ -1 +1 @@
-"""Models learned from sales and reviews. All are deterministic and trained on every row."""
+"""Models learned from sales and reviews. They train on every row, not on samples."""

@@ -76,16 +76,11 @@ def link_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     customers = tables.keyed("customers")
-    residents = (
-        tables["addresses"]
-        .select("customer_id", *(match_key(name).alias(name) for name in _PLACE))
-        .join(customers, "customer_id", "left_semi")
+    place = F.struct(*(match_key(name).alias(name) for name in _PLACE))
+    residents = lookup(tables["addresses"], customers, "customer_id", "left_semi").select(
+        place.alias("link"), F.col("customer_id").alias("node")
     )
-    # Linking everyone to the place's first resident connects a crowded place without pairing them all.
-    first_residents = residents.groupBy(_PLACE).agg(F.min("customer_id").alias("other"))
-    links = lookup(residents, first_residents, _PLACE).select(F.col("customer_id").alias("node"), "other")
-
-    members = materialize(connected_components(links)).withColumnRenamed("node", "customer_id")
+    members = materialize(connected_components(residents)).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
     return customers.join(lookup(members, groups, "component"), "customer_id", "left").select(
         "customer_id",

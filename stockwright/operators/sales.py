@@ -6,12 +6,11 @@ giant order reaches later joins as a handful of rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import line_net
 from stockwright.functions.periods import month_label, quarter_label, sunday_week, year_label
-from stockwright.plans.joins import lookup
 from stockwright.plans.ordered import top_per_group
 from stockwright.registry import job
 from stockwright.sources.tables import Source, Tables, open_tables
@@ -107,16 +106,23 @@ def weekly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
     does not add up to takings. `line_revenue` does.
     """
     tables = open_tables(spark, source)
-    lines = tables["order_details"]
-    order_values = lines.groupBy("order_id").agg(F.coalesce(F.sum(line_net()), F.lit(0.0)).alias("order_value"))
-    orders = tables.keyed("customer_orders", *period_columns("sales_year", "sales_week")).join(order_values, "order_id")
+    # Lines outside any known category stay, under a null name, because they add to their order's value.
+    per_order = (
+        tables["order_details"]
+        .join(product_categories(tables), "product_id", "left")
+        .groupBy("order_id", "category_name")
+        .agg(F.count("*").alias("line_count"), *units_and_revenue())
+    )
+    order_value = F.coalesce(F.sum("total_revenue").over(Window.partitionBy("order_id")), F.lit(0.0))
     return (
-        lookup(lines.join(product_categories(tables), "product_id"), orders, "order_id")
+        per_order.withColumn("order_value", order_value)
+        .where(F.col("category_name").isNotNull())
+        .join(tables.keyed("customer_orders", *period_columns("sales_year", "sales_week")), "order_id")
         .groupBy("category_name", "sales_year", "sales_week")
         .agg(
-            F.sum("quantity").alias("quantity_sold"),
-            F.sum("order_value").alias("revenue"),
-            F.sum(line_net()).alias("line_revenue"),
+            F.sum("total_quantity").alias("quantity_sold"),
+            F.sum(F.col("order_value") * F.col("line_count")).alias("revenue"),
+            F.sum("total_revenue").alias("line_revenue"),
         )
     )
 
@@ -141,22 +147,35 @@ def best_sellers_by_category(spark: SparkSession, source: Source, *, top: int =
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, customers, units and revenue of each category by month, quarter, year and all time.
 
-    The distinct counts are exact. They come from collapsing to one row per order and then one per
-    customer, so the lines themselves are never multiplied by the four periods.
+    The distinct counts are exact. A customer counts toward a period in the first of its months in
+    which they bought, so only small monthly totals are ever repeated for the four periods.
     """
     tables = open_tables(spark, source)
-    per_order = (
+    orders = tables.keyed("customer_orders", "customer_id", F.trunc("order_date", "month").alias("month"))
+    totals = sums("total_quantity", "total_revenue")
+    previous_month = F.lag("month").over(Window.partitionBy("category_id", "customer_id").orderBy("month"))
+    monthly = (
         tables["order_details"]
         .join(product_categories(tables), "product_id")
         .groupBy("order_id", "category_id")
         .agg(*units_and_revenue())
-        .join(tables.keyed("customer_orders", "order_date", "customer_id"), "order_id")
+        .join(orders, "order_id")
+        .groupBy("category_id", "customer_id", "month")
+        .agg(F.count("*").alias("order_count"), *totals)
+        .withColumn("previous_month", previous_month)
+        .groupBy("category_id", "month", "previous_month")
+        .agg(*sums("order_count"), F.count("*").alias("customers"), *totals)
     )
-    periods = F.array(month_label("order_date"), quarter_label("order_date"), year_label("order_date"), F.lit("all"))
+    counted_before = F.col("previous_month").isNotNull() & F.array_contains(
+        _periods_of("previous_month"), F.col("sales_period")
+    )
+    customer_count = F.sum(F.when(~counted_before, F.col("customers"))).alias("customer_count")
     return (
-        per_order.withColumn("sales_period", F.explode(periods))
-        .groupBy("category_id", "sales_period", "customer_id")
-        .agg(F.count("*").alias("order_count"), *sums("total_quantity", "total_revenue"))
+        monthly.withColumn("sales_period", F.explode(_periods_of("month")))
         .groupBy("category_id", "sales_period")
-        .agg(*sums("order_count"), F.count("*").alias("customer_count"), *sums("total_quantity", "total_revenue"))
+        .agg(*sums("order_count"), customer_count, *totals)
     )
+
+
+def _periods_of(day: str) -> Column:
+    return F.array(month_label(day), quarter_label(day), year_label(day), F.lit("all"))

@@ -14,7 +14,7 @@ from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 from stockwright.plans.ordered import top_per_group
 
-SMALL_BASKET = 32
+SMALL_BASKET = 128
 # Twin groups of one large basket are matched in tiles of about this many, spread over tasks.
 TILE_SIZE = 256
 

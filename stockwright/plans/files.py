@@ -24,6 +24,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def child_names(self) -> list[str]:
+        """Names of the entries of a folder; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

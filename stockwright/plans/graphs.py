@@ -7,40 +7,39 @@ from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph `(node, other)` as `(node, component)`.
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Label nodes as `(node, component)`, given `(link, node)` rows. A link connects all of its nodes.
 
-    A component is named after one of its nodes. Nodes with no edge to another node are left out.
+    A component is named after one of its nodes. Nodes that are connected to no other are left out.
 
-    At each level every node joins whichever of itself and its neighbours draws the lowest hash, and
-    the graph is contracted accordingly. That removes a constant share of the nodes whatever the
-    graph's shape, so even a long chain takes only logarithmically many levels.
+    At each level every link offers its node with the lowest hash, every node takes the lowest offer
+    as its leader, and the graph is contracted to the leaders. Nodes of one link are never paired up.
+    Each level removes a constant share of the nodes whatever the graph's shape, so even a long chain
+    takes only logarithmically many.
     """
     levels = []
-    links = _simplified(edges)
-    while not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(levels)))
-        levels.append(leaders)
-        links = _simplified(_relabel(_relabel(links, "node", leaders), "other", leaders))
+    while not (offers := materialize(_offers(memberships, len(levels)))).isEmpty():
+        levels.append(offers.groupBy("node").agg(_lowest_hash("offer", len(levels)).alias("component")))
+        memberships = _relabel(offers.drop("offer"), "node", levels[-1]).distinct()
 
-    labels = levels.pop() if levels else links.withColumnRenamed("other", "component")
+    labels = levels.pop() if levels else offers.withColumnRenamed("offer", "component")
     for leaders in reversed(levels):
         labels = _relabel(leaders, "component", labels)
     return labels.select("node", "component")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+def _lowest_hash(column: str, level: int) -> Column:
+    return F.min_by(column, F.xxhash64(F.lit(level), column))
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def draw(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    winner = F.when(draw("node") <= draw("other"), F.col("node")).otherwise(F.col("other"))
-    offers = links.select(F.explode(F.array("node", "other")).alias("end"), winner.alias("component"))
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("component", draw("component")).alias("component"))
+def _offers(memberships: DataFrame, level: int) -> DataFrame:
+    """The rows of links that still connect different nodes, each with its link's `offer`."""
+    open_links = (
+        memberships.groupBy("link")
+        .agg(_lowest_hash("node", level).alias("offer"), (F.min("node") < F.max("node")).alias("is_open"))
+        .where("is_open")
+    )
+    return lookup(memberships, open_links, "link").select("link", "node", "offer")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

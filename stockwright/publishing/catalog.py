@@ -70,6 +70,23 @@ def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = p
             CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted {key_type}) RETURNS {result_type}
             RETURN coalesce((SELECT max(v.{result}) FROM {name}_values v WHERE v.{key} = wanted), {fallback})
         """)
+    _register_availability_check(spark, tables)
+
+
+def _register_availability_check(spark: SparkSession, tables: Tables) -> None:
+    """`SELECT * FROM check_availability(product, units)` gives one quote, or none for an unknown product."""
+    costing.priced_products(tables).createOrReplaceTempView("priced_products")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION check_availability(wanted BIGINT, units INT)
+        RETURNS TABLE (
+            product_name STRING, production_cost DOUBLE, quoted_price DOUBLE, current_price DOUBLE,
+            status STRING, wait_hours BIGINT
+        )
+        RETURN SELECT product_name, production_cost, production_cost * {policy.QUOTE_MARKUP}, current_price,
+                      if(current_stock >= units, 'in_stock', 'needs_production'),
+                      if(current_stock >= units, 0, (bigint(units) - current_stock) * production_time_hours)
+               FROM priced_products WHERE product_id = wanted
+    """)
 
 
 @job

@@ -12,6 +12,9 @@ that were created shortly before; smaller slices then keep the passes cheap.
     history    what exists when, and which cancellations, completions and inserts succeed
     stock      stock and factory hours through time, and so which orders are accepted
     deletions  which deletions find their target unused
+    passes     repeats the three above until they agree
     prices     the cost of a product's components at any moment
-    log        the job: repeats the passes, then commits each slice
+    effects    the new lines, and all changes to the tables
+    outcomes   one row per request
+    log        the job, which commits slice by slice
 """

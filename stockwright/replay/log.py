@@ -1,53 +1,26 @@
-"""The replay job: settles each slice's history and commits its effects."""
-
-from functools import reduce
-from typing import NamedTuple
+"""The replay job: settles each slice of the log and commits its effects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwright import policy
-from stockwright.functions.rules import first_that_applies
-from stockwright.operators.costing import frozen_price, priced_elements, with_cost_and_price
-from stockwright.plans.joins import flag_known, lookup, same_rows
-from stockwright.plans.lineage import materialize, scratch_space
-from stockwright.plans.threads import concurrently, side_by_side
+from stockwright.plans.joins import lookup
+from stockwright.plans.lineage import scratch_space
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
-from stockwright.replay import deletions
-from stockwright.replay.history import Guess, History, flag_alive, follow, lifespans
-from stockwright.replay.prices import components_cost_at
-from stockwright.replay.slices import Slice, cut_log, is_replayed, prepare_slice
-from stockwright.replay.stock import is_event, settle_stock
-from stockwright.sources import requests as kinds
-from stockwright.sources.changes import Change, append, replace
-from stockwright.sources.inserts import append_with_defaults, assign_ids, highest_id
-from stockwright.sources.schemas import KEY_NAMES
+from stockwright.replay import effects
+from stockwright.replay.outcomes import request_outcomes
+from stockwright.replay.passes import settle
+from stockwright.replay.slices import cut_log, is_replayed, prepare_slice
+from stockwright.sources.changes import append
+from stockwright.sources.inserts import highest_id
 from stockwright.sources.store import Store, open_output
 from stockwright.sources.tables import Tables
-from stockwright.workflows.cancellation import retain_payments
-from stockwright.workflows.component_prices import price_update_outcome
-from stockwright.workflows.ordering import new_orders, new_production, number_orders
-from stockwright.workflows.product_edits import edit_outcome
-from stockwright.workflows.runner import request_log, update_rows
+from stockwright.workflows.runner import request_log
 
 REPLAY_LEDGER = "replay_outcomes"
 SLICE_SIZE = 1_000_000_000
 
 _GROWING_TABLES = ("products", "customers", "addresses", "customer_orders", "order_details", "company_orders")
-_NAMED_ORDER = (
-    "seq bigint, order_id bigint, company_order_id bigint, customer_id bigint, product_id bigint, "
-    "order_date date, quantity bigint, shortfall bigint"
-)
-
-
-class _Settled(NamedTuple):
-    """A slice's true history: the product events with the states they met, and the accepted orders."""
-
-    history: History
-    events: DataFrame
-    placed: DataFrame
-    deletes: DataFrame
-    deletions: DataFrame
 
 
 @job
@@ -75,188 +48,23 @@ def replay_request_log(
     if REPLAY_LEDGER not in store or not log.isEmpty():
         with scratch_space(spark):
             for part in cut_log(log, slice_size):
-                with scratch_space(spark):
-                    _replay_slice(store, part, capacity)
+                _replay_slice(store, part, capacity)
     return store.read(REPLAY_LEDGER)
 
 
 def _replay_slice(store: Store, log: DataFrame, capacity: int) -> None:
     tables = Tables(store.read)
-    batch = prepare_slice(tables, log, _highest_ids_ever(store, tables))
-    settled = _settle(batch, capacity)
-
-    components = lifespans("components", settled.deletions, batch.components)
-    price_updates = materialize(
-        flag_alive(batch.requests(kinds.UPDATE_COMPONENTS), components, "component_id", "known_component").select(
-            "seq", "turn", "component_id", F.col("unit_price").alias("new_price"), price_update_outcome().alias("outcome")
-        )
-    )
-    accepted_updates = price_updates.where(F.col("outcome") == "updated").drop("seq", "outcome")
-    priced = materialize(_priced_events(tables, batch, settled, accepted_updates))
-    new_lines = _new_lines(batch, settled, priced)
-
-    growth = _growth(tables, settled, new_lines, accepted_updates)
-    grown = tables.after(growth)
-    outcomes = _outcomes(batch, settled, components, priced, new_lines, price_updates)
-    ended_orders = batch.orders.join(settled.history.orders.where(F.col("died").isNotNull()), "order_id", "left_semi")
-    rewritten = _without_removed_rows(grown, settled)
-    only_grown = [change for change in growth if change.table not in {change.table for change in rewritten}]
-    store.commit(
-        [*only_grown, *rewritten, retain_payments(ended_orders), append(REPLAY_LEDGER, outcomes)],
-        highest_ids=_highest_ids_ever(store, grown),
-    )
+    with scratch_space(store.spark):
+        batch = prepare_slice(tables, log, _highest_ids_ever(store, tables))
+        settled = settle(batch, capacity)
+        priced = effects.price(tables, batch, settled)
+        growth = effects.inserts_and_updates(tables, settled, priced)
+        changes = effects.with_removals(tables, growth, batch, settled)
+        outcomes = append(REPLAY_LEDGER, request_outcomes(batch, settled, priced))
+        store.commit([outcomes, *changes], highest_ids=_highest_ids_ever(store, tables.after(growth)))
 
 
 def _highest_ids_ever(store: Store, tables: Tables) -> dict[str, int]:
     remembered = store.marks.get("highest_ids", {})
     present = concurrently(store.spark, highest_id, [tables[name] for name in _GROWING_TABLES])
     return {name: max(highest, remembered.get(name, highest)) for name, highest in zip(_GROWING_TABLES, present)}
-
-
-def _settle(batch: Slice, capacity: int) -> _Settled:
-    """Repeat the passes until the guess reproduces itself."""
-    spark = batch.log.sparkSession
-    guess = Guess(
-        deletions.successful(batch, batch.deletes.withColumn("obstacles", deletions.stored_obstacles())),
-        spark.createDataFrame([], _NAMED_ORDER).limit(0),
-    )
-    grants = batch.log.select("turn").limit(0)
-    while True:
-        history = follow(batch, guess)
-        events, grants = settle_stock(batch, history, grants, capacity)
-        accepted = _accepted_orders(events)
-        highest = {KEY_NAMES[name]: batch.highest_ids[name] for name in ("customer_orders", "company_orders")}
-        placed, deletes = side_by_side(
-            spark, lambda: number_orders(accepted, highest), lambda: deletions.with_obstacles(batch, history, accepted)
-        )
-        implied = Guess(deletions.successful(batch, deletes), _named_later(batch, placed.select(guess.named_orders.columns)))
-        if all(map(same_rows, guess, implied)):
-            return _Settled(history, events, placed, deletes, guess.deletions)
-        guess = implied
-
-
-def _accepted_orders(events: DataFrame) -> DataFrame:
-    shortfall = F.greatest(F.col("quantity") - F.col("current_stock"), F.lit(0))
-    outcome = first_that_applies(from_stock=shortfall == 0, production_ordered=F.col("granted"))
-    return events.where(is_event("order") & outcome.isNotNull()).select(
-        "seq",
-        "turn",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "quantity",
-        "discount",
-        shortfall.alias("shortfall"),
-        outcome.alias("outcome"),
-    )
-
-
-def _named_later(batch: Slice, placed: DataFrame) -> DataFrame:
-    flagged = flag_known(placed, batch.log.select("order_id").distinct(), "order_named")
-    flagged = flag_known(flagged, batch.log.select("company_order_id").distinct(), "production_named")
-    return materialize(flagged.where(F.col("order_named") | F.col("production_named")).select(placed.columns))
-
-
-def _priced_events(tables: Tables, batch: Slice, settled: _Settled, updates: DataFrame) -> DataFrame:
-    """Orders, inserted lines and quotes, with their product's cost and price in their turn."""
-    events = settled.events.where(is_event("order") | is_event("insert") | is_event("quote"))
-    moment = ["product_id", "turn"]
-    costs = components_cost_at(
-        events.select(moment), priced_elements(tables), lookup(updates, batch.components, "component_id")
-    )
-    priced = with_cost_and_price(events.join(costs, moment))
-    return priced.select("seq", "event", "quantity", "current_stock", "production_cost", "current_price")
-
-
-def _new_lines(batch: Slice, settled: _Settled, priced: DataFrame) -> DataFrame:
-    """The lines of accepted orders and statements, priced and numbered from one shared counter."""
-    columns = ["seq", "turn", "outcome", "order_id", "product_id", F.col("quantity").cast("int"), "discount"]
-    inserted = settled.history.inserts.where(F.col("outcome") == "inserted")
-    lines = (
-        inserted.select(*columns, "unit_price")
-        .union(settled.placed.select(*columns, F.lit(0.0)))
-        .join(priced.select("seq", "current_price"), "seq")
-        .withColumns({"unit_price": frozen_price(), "place": F.struct("turn", "seq")})
-    )
-    return assign_ids(lines, F.lit(True), "place", {"id": batch.highest_ids["order_details"]})
-
-
-def _growth(tables: Tables, settled: _Settled, new_lines: DataFrame, price_updates: DataFrame) -> list[Change]:
-    """All inserts and updates of the slice."""
-    history = settled.history
-    closing = settled.events.where(is_event("close")).select(F.col("product_id").alias("id"), "labor_price", "current_stock")
-    final_prices = price_updates.groupBy(F.col("component_id").alias("id")).agg(
-        F.max_by("new_price", "turn").alias("unit_price")
-    )
-    return [
-        *history.additions.changes,
-        *history.registrations.changes,
-        new_orders(settled.placed),
-        new_production(settled.placed),
-        append_with_defaults("order_details", new_lines),
-        update_rows(tables.after(history.additions.changes), "products", closing),
-        update_rows(tables, "components", final_prices),
-    ]
-
-
-def _without_removed_rows(tables: Tables, settled: _Settled) -> list[Change]:
-    def without(table: str, column: str, removed: DataFrame) -> Change:
-        kept = lookup(tables[table], removed.toDF(column), column, "left_anti")
-        return replace(table, kept.select(tables[table].columns))
-
-    def deleted(table: str) -> DataFrame:
-        return settled.deletions.where(F.col("object_name") == table).select("target_id")
-
-    ended = settled.history.orders.where(F.col("died").isNotNull()).select("order_id")
-    return [
-        *(without(table, "id", deleted(table)) for table in ("categories", "components", "products", "customers")),
-        without("customer_orders", "id", ended),
-        without("order_details", "order_id", ended),
-        without("company_orders", "id", settled.history.completions.select("company_order_id")),
-    ]
-
-
-def _outcomes(
-    batch: Slice, settled: _Settled, components: DataFrame, priced: DataFrame, new_lines: DataFrame, price_updates: DataFrame
-) -> DataFrame:
-    """One row per request."""
-    history = settled.history
-
-    def result(rows: DataFrame, outcome="outcome", new_id=F.lit(None), unit_price=F.lit(None)) -> DataFrame:
-        return rows.select("seq", outcome, new_id, unit_price).toDF("seq", "outcome", "new_id", "unit_price")
-
-    def deletion(table: str, spans: DataFrame) -> DataFrame:
-        requests = settled.deletes.where(F.col("object_name") == table).withColumnRenamed("target_id", KEY_NAMES[table])
-        outcome = first_that_applies(absent=~F.col("alive"), in_use=F.col("obstacles") > 0).otherwise("deleted")
-        return result(flag_alive(requests, spans, KEY_NAMES[table], "alive"), outcome)
-
-    inserted = F.col("outcome") == "inserted"
-    availability = F.when(F.col("current_stock") >= F.col("quantity"), "in_stock").otherwise("needs_production")
-    results = [
-        result(new_lines, "outcome", F.when(inserted, F.col("id")).otherwise(F.col("order_id")), "unit_price"),
-        result(history.inserts.where(~inserted)),
-        result(history.order_requests.where(F.col("outcome").isNotNull())),
-        result(history.additions.outcomes, new_id="product_id"),
-        result(history.registrations.outcomes, new_id="customer_id"),
-        result(history.completions.withColumnRenamed("turn", "seq"), F.lit("completed")),
-        result(history.orders.select(F.col("cancelled").alias("seq")).dropna(), F.lit("cancelled")),
-        result(priced.where(is_event("quote")), availability, unit_price=F.col("production_cost") * policy.QUOTE_MARKUP),
-        result(settled.events.where(is_event("edit")), edit_outcome()),
-        result(price_updates),
-        result(deletions.category_outcomes(batch, settled.deletes)),
-        deletion("products", history.products),
-        deletion("customers", history.customers),
-        deletion("customer_orders", history.orders),
-        deletion("components", components),
-    ]
-    # A request that left no trace above failed in the one remaining way that its kind can.
-    refusal = first_that_applies(
-        capacity_exceeded=kinds.PLACE_ORDER.matches(),
-        ignored=kinds.COMPLETE_PRODUCTION.matches(),
-        unknown_order=kinds.CANCEL_ORDER.matches(),
-    ).otherwise("unknown_product")
-    return (
-        batch.log.select("seq", "action_name", "object_name")
-        .join(reduce(DataFrame.union, results), "seq", "left")
-        .withColumn("outcome", F.coalesce("outcome", refusal))
-    )

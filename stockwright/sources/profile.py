@@ -1,6 +1,7 @@
 """Checks that an export has the declared shape before anyone builds on it."""
 
 from functools import partial, reduce
+from itertools import batched
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,8 @@ from stockwright.registry import job
 from stockwright.sources.schemas import EXPORTED_TABLES, table_path
 from stockwright.sources.tables import scan_table
 
+_FOOTERS_AT_A_TIME = 256
+
 
 class SchemaMismatch(ValueError):
     """A file lacks a declared column or holds it with another type."""
@@ -40,8 +43,8 @@ def _profile_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
     # The merged schema hides a column that only some files lack. In such a file it reads as all null.
     suspects = per_file.where(F.least(*columns) == 0).select("file")
-    for suspect in suspects.toLocalIterator():
-        _require_declared_columns(spark, unquote(suspect.file), table)
+    for some in batched(suspects.toLocalIterator(), _FOOTERS_AT_A_TIME):
+        concurrently(spark, lambda suspect: _require_declared_columns(spark, unquote(suspect.file), table), some)
 
     return (
         per_file.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["row_count", *columns]))

@@ -76,6 +76,18 @@ class Store:
         """The Parquet folders that make up a table, oldest first."""
         return [self._located(part) for part in self._parts[table]]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of this store's tables that its version does not use, for a retention job to remove.
+
+        They belong to older versions, to failed commits or to a commit that is still running.
+        """
+        return [
+            folder
+            for table in self.table_names
+            for name in SharedPath(self.spark, f"{self.root}/{table}").child_names()
+            if (folder := f"{self.root}/{table}/{name}") not in self.folders(table)
+        ]
+
     def read(self, table: str) -> DataFrame:
         """A table as of this store's version. Later commits do not affect the result."""
         if table not in self:

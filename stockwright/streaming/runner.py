@@ -29,7 +29,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """A table of an export as a stream of its Parquet files, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(schema_of(table))
+    # By default Spark would ignore a late file that is dated a week before the newest one.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
     path = table_path(folder, table)

@@ -4,9 +4,12 @@ from pathlib import Path
 
 from stockwright import Store
 from stockwright.dumps import checks, loading
+from stockwright.dumps.branches import export_branch
 from stockwright.dumps.folders import read_dump_folders
 from stockwright.dumps.schema import DUMP_TABLES
 from stockwright.dumps.syntax import parse_insert_dump
+from stockwright.operators.fulfilment import shipment_status
+from stockwright.operators.sales import weekly_sales
 from tests.support.compare import assert_rows
 from tests.support.serial_dumps import Database, keys_of, read_files, well_formed
 from tests.support.tables import read_rows
@@ -204,3 +207,28 @@ def test_report_says_why_files_failed(spark, tmp_path, output):
         failed.select("table_name", "reason"),
         [("Suppliers", "line 3 missing_value supplier_name"), ("Components", "depends on failed Suppliers")],
     )
+
+
+def test_a_bundle_loads_and_feeds_the_analytics(spark, tmp_path, output):
+    folder, exported = tmp_path / "dump", str(tmp_path / "exported")
+    folder.mkdir()
+    # A made-up branch, with its children listed before their parents.
+    (folder / "everything.sql").write_text("""
+        insert into OrderDetails (id, order_id, product_id, quantity, discount) values (1, 1, 1, 2, 8);
+        insert into Shipments (id, order_id, address_id, payment_id, shipper_id) values (7, 1, 1, 1, 1);
+        GO
+        insert into ProductElements (id, component_id, product_id, quantity) values (1, 1, 1, 3);
+        insert into Orders (id, customer_id, order_date) values (1, 1, '5/12/2025');
+        insert into Products (id, product_name, labor_price, category_id) values (1, 'Stool', 136.44, 1);
+        insert into Components (id, supplier_id, component_name, unit_price) values (1, 1, 'Plank', 169);
+        insert into Addresses (id, customer_id, address_line_1, city, country) values (1, 1, '', 'Testham', 'Testland');
+        insert into Payments (id, transaction_id) values (1, 'tx');
+        insert into Customers (id, first_name, last_name, email) values (1, 'Ann', 'Example', 'ann@example.com');
+        insert into Shippers (id, shipper_name) values (1, 'Cart');
+        insert into Suppliers (id, supplier_name) values (1, 'Mill');
+        insert into Categories (id, category_name) values (1, 'Seating');
+    """)
+    loading.load_insert_dumps(spark, str(folder), output, bundle="everything.sql")
+    export_branch(spark, output, exported)
+    assert_rows(weekly_sales(spark, exported), [(2025, 20, "Stool", 2, 1657.50144)])
+    assert_rows(shipment_status(spark, exported), [(7, 1, "Cart", "Testham", "Testland")])

@@ -69,12 +69,13 @@ def test_keys_of_different_widths_still_match(spark):
     assert_rows(flagged, [(1, True), (2, False), (None, False)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+def test_components_of_a_long_chain_a_star_and_a_crowded_link(spark):
     chain = [(n, n + 1) for n in range(3000)]
     star = [(9000, n) for n in range(5000, 6000)]
-    edges = spark.createDataFrame([*chain, *star, *star[:9], (-1, -2), (-7, -7)], "node bigint, other bigint")
-    components = connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
-    assert_rows(components.drop("component"), [(0, 3001), (5000, 1001), (-2, 2)])
+    links = [*chain, *star, *star[:9], range(-500, -1), (-900, -900)]
+    rows = spark.createDataFrame([(n, node) for n, link in enumerate(links) for node in link], "link long, node long")
+    components = connected_components(rows).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert_rows(components.drop("component"), [(0, 3001), (5000, 1001), (-500, 499)])
 
 
 def test_claims_are_served_in_turn(spark, monkeypatch):

@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stockwright import Store
+from stockwright import Store, open_tables
 from stockwright.crosschecks import crosscheck_sql
 from stockwright.publishing.catalog import VIEWS, register_catalog
 from stockwright.publishing.clustered import ACCESS_PATHS, write_clustered_tables
 from stockwright.publishing.extracts import publish_role_extracts
 from stockwright.publishing.monthly_table import GROUP, MONTHLY_SALES, refresh_monthly_sales
 from stockwright.publishing.reports import REPORTS, publish_reports
+from stockwright.sources.requests import CHECK_AVAILABILITY
 from stockwright.sources.schemas import EXPORTED_TABLES
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, duckdb_over
@@ -126,6 +127,13 @@ def test_functions_work_inside_aggregates_and_on_constants(sql_session, awkward)
     assert_rows(sql_session.sql("SELECT stock_coverage_days(-1)"), [(9999,)])
 
 
+def test_availability_can_be_checked_from_sql(sql_session, awkward):
+    enquiries = CHECK_AVAILABILITY.distinct(open_tables(sql_session, awkward)["requests"])
+    statement = "SELECT seq, q.* FROM {enquiries} e, LATERAL check_availability(e.product_id, e.quantity) q"
+    quotes = sql_session.sql(statement, enquiries=enquiries)
+    assert_rows(quotes.drop("current_price"), by_sql(awkward, "quote_availability"))
+
+
 def test_refreshed_table_equals_one_made_afresh(spark, export, output, tmp_path):
     tables = awkward_tables(seed=4)
     for known_requests in (tables["requests"][::2], tables["requests"], tables["requests"]):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright import Store, open_tables
+from stockwright.operators.constraints import audit_table_constraints
 from stockwright.sources import store as store_module
 from stockwright.sources.changes import append, replace, upsert
 from stockwright.sources.inserts import append_with_defaults, assign_ids
@@ -81,6 +82,8 @@ def test_the_second_of_two_writers_fails_and_readers_keep_their_version(spark, o
     with pytest.raises(FileExistsError):
         second.commit([replace("one", spark.range(3))])
     assert [store.read("one").count() for store in (second, Store(spark, output))] == [1, 2]
+    superseded = first.superseded_folders()
+    assert len(superseded) == 2 and second.folders("one")[0] in superseded
 
 
 def test_a_store_can_start_from_another_and_be_copied(spark, export, tmp_path):
@@ -90,3 +93,23 @@ def test_a_store_can_start_from_another_and_be_copied(spark, export, tmp_path):
     tables = open_tables(spark, str(shutil.copytree(second, tmp_path / "c")))
     assert_rows(tables.keyed("categories"), [(1,), (2,), (3,)])
     assert tables["products"].count() == 1
+
+
+def test_constraint_audit_counts_each_kind_of_breach(spark, export, tiny):
+    source = export(
+        customers=[{"email": "ann@example.com"}, {"email": "ANN@example.com ", "last_name": None}],
+        addresses=[{"customer_id": 1, "postal_code": "9" * 21}],
+        customer_orders=[{"id": 1}, {"id": 1}, {"id": 1}],
+        order_details=[{"discount": None}, {"discount": 101}],
+        reviews=[{"rating": 5, "review": "long " * 99}],
+    )
+    expected = [
+        ("customers", "unique", "email", 1),
+        ("customers", "required", "last_name", 1),
+        ("addresses", "length", "postal_code", 1),
+        ("customer_orders", "unique", "id", 2),
+        ("order_details", "range", "discount", 1),
+        ("order_details", "unique", "order_id,product_id", 1),
+    ]
+    assert_rows(audit_table_constraints(spark, source).where("violations != 0"), expected)
+    assert_rows(audit_table_constraints(spark, tiny).select("violations").distinct(), [(0,)])
