@@ -3,7 +3,8 @@ verdicts AS (
         CASE lower(role_name)
         WHEN 'manager' THEN CASE
             WHEN action_name IN ('insert', 'update', 'delete') THEN 'denied'
-            WHEN action_name = 'select' OR kind IN ('execute order_value', 'execute customer_total_spent') THEN 'allowed'
+            WHEN action_name = 'select' THEN 'allowed'
+            WHEN kind IN ('execute order_value', 'execute customer_total_spent') THEN 'allowed'
             ELSE 'not_granted' END
         WHEN 'warehouseworker' THEN CASE
             WHEN kind IN ('select company_orders', 'select products', 'select order_details',
@@ -15,7 +16,8 @@ verdicts AS (
             WHEN kind IN ('select components', 'select suppliers') THEN 'denied'
             WHEN kind SIMILAR TO '(select|insert|update) (customers|addresses)|select products'
               OR kind SIMILAR TO '(insert|delete) (customer_orders|order_details)'
-              OR kind SIMILAR TO 'execute (production_cost|place_order|check_availability|register_customer|cancel_order)'
+              OR action_name = 'execute' AND object_name IN (
+                  'production_cost', 'place_order', 'check_availability', 'register_customer', 'cancel_order')
             THEN 'allowed'
             ELSE 'not_granted' END
         ELSE 'not_granted' END AS verdict

@@ -1,8 +1,10 @@
 WITH RECURSIVE
 -- include: _booked
 , days AS (
-    SELECT work_date, (SELECT coalesce(sum(total_hours), 0)::BIGINT FROM booked WHERE order_date = work_date) AS load_hours
-    FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS work_date FROM booked)
+    SELECT work_date,
+           (SELECT coalesce(sum(total_hours), 0)::BIGINT FROM booked WHERE order_date = work_date) AS load_hours
+    FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS work_date
+          FROM booked)
 ), carried AS (
     SELECT min(work_date) - 1 AS work_date, 0::BIGINT AS backlog_hours FROM days
     UNION ALL

@@ -59,7 +59,7 @@ def write_clustered_tables(
     """Write five tables for eight access paths, and report how selective each path is in the result."""
     store = open_output(spark, output, "clustered")
     store.commit(concurrently(spark, partial(_relaid, open_tables(spark, source), rows_per_file), ACCESS_PATHS))
-    paths = [_selectivity(store.read(name), name, column) for name, columns in ACCESS_PATHS.items() for column in columns]
+    paths = [_selectivity(store.read(name), name, column) for name in ACCESS_PATHS for column in ACCESS_PATHS[name]]
     return reduce(DataFrame.unionByName, paths)
 
 

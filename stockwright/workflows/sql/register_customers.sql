@@ -1,5 +1,6 @@
 WITH asked AS (
-    SELECT DISTINCT seq, new_customer.* FROM requests WHERE action_name = 'execute' AND object_name = 'register_customer'
+    SELECT DISTINCT seq, new_customer.* FROM requests
+    WHERE action_name = 'execute' AND object_name = 'register_customer'
 ), checked AS (
     SELECT *, lower(rtrim(email, ' ')) AS email_key,
            coalesce(length(first_name) <= 255 AND length(last_name) <= 255 AND length(email) <= 255

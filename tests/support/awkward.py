@@ -87,7 +87,9 @@ class _Draw(random.Random):
                 quantity=lambda: self.randint(-1, 5),
             ),
             "customers": self.rows(self.ids("customers"), first_name=name, last_name=name, email=self.email),
-            "addresses": self.rows(self.ids("addresses"), customer_id=id_of("customers"), address_line_1=name, city=name),
+            "addresses": self.rows(
+                self.ids("addresses"), customer_id=id_of("customers"), address_line_1=name, city=name
+            ),
             "customer_orders": self.rows(
                 self.ids("customer_orders"),
                 customer_id=id_of("customers"),
@@ -160,30 +162,26 @@ class _Draw(random.Random):
             "labor_price": self.maybe(self.choice([0.0, 1.0, 9.99, 10.0, 20.0, 40.0, 100.0, 200.0, 200.01, 400.0])),
             "current_stock": self.maybe(self.randint(-2, 9)),
         }
+        named_line = {"column_names": listed(*line), "order_id": order, "product_id": product}
+        new_price = {"column_names": listed("unit_price"), "unit_price": line["unit_price"]}
+        placed = {"customer_id": customer, "product_id": product, "quantity": quantity, "discount": discount}
+        without_arguments = ["select components", "select products", "execute order_value", "insert customers"]
         weighted = [
-            (30, request("execute place_order", customer_id=customer, product_id=product, **line | {"unit_price": None})),
+            (30, request("execute place_order", **placed)),
             (5, request("execute check_availability", product_id=product, quantity=quantity)),
             (6, request("execute complete_production", company_order_id=self.requested_id("company_orders"))),
             (6, request("execute cancel_order", order_id=self.maybe(BASE + self.randrange(1, 100)), reason="made up")),
             (6, request("execute register_customer", new_customer=self.maybe(new_customer))),
             (4, request("execute add_product", new_product=self.maybe(new_product))),
-            (20, request("insert order_details", column_names=listed(*line), order_id=order, product_id=product, **line)),
+            (20, request("insert order_details", **named_line, **line)),
             (12, request("update products", column_names=listed(*edit), product_id=product, **edit)),
-            (
-                4,
-                request(
-                    "update components",
-                    column_names=listed("unit_price"),
-                    component_id=component,
-                    unit_price=line["unit_price"],
-                ),
-            ),
+            (4, request("update components", component_id=component, **new_price)),
             (4, request("delete categories", category_id=self.requested_id("categories"))),
             (3, request("delete customers", customer_id=customer)),
             (3, request("delete products", product_id=product)),
             (2, request("delete components", component_id=component)),
             (3, request("delete customer_orders", order_id=order)),
-            (3, request(self.choice(["select components", "select products", "execute order_value", "insert customers"]))),
+            (3, request(self.choice(without_arguments))),
         ]
         weights, requests = zip(*weighted)
         return self.choices(requests, weights)[0]

@@ -65,10 +65,11 @@ class Shop:
         return [row for row in self.tables[table].values() if row[column] == value]
 
     def cost(self, product_id: int) -> float:
-        components = self.tables["components"]
-        elements = [e for e in self.where("product_elements", "product_id", product_id) if e["component_id"] in components]
-        parts = sum(e["quantity"] * components[e["component_id"]]["unit_price"] for e in elements)
-        return self.products[product_id]["labor_price"] + parts
+        cost = self.products[product_id]["labor_price"]
+        for element in self.where("product_elements", "product_id", product_id):
+            if component := self.tables["components"].get(element["component_id"]):
+                cost += element["quantity"] * component["unit_price"]
+        return cost
 
     def price(self, product_id: int) -> float:
         return self.cost(product_id) * self.products[product_id]["margin"]
@@ -103,7 +104,8 @@ class Shop:
         line = {"order_id": order_id, "unit_price": self.price(product["id"])}
         self.insert("order_details", product_id=product["id"], quantity=quantity, discount=request["discount"], **line)
         outcome = "production_ordered" if shortfall else "from_stock"
-        return line | {"outcome": outcome, "shortfall": shortfall, "stock_after": product["current_stock"], "new_id": order_id}
+        stock = {"shortfall": shortfall, "stock_after": product["current_stock"]}
+        return line | stock | {"outcome": outcome, "new_id": order_id}
 
     def complete_production(self, request: dict) -> dict:
         if not (order := self.tables["company_orders"].pop(request["company_order_id"], None)):
@@ -207,7 +209,8 @@ class Shop:
             | {name: row[name] if name in (row["column_names"] or []) else value for name, value in defaults.items()}
             for row in requests
         ]
-        held = Counter(line["product_id"] for line in lines + self.where("order_details", "order_id", lines[0]["order_id"]))
+        stored = self.where("order_details", "order_id", lines[0]["order_id"])
+        held = Counter(line["product_id"] for line in lines + stored)
         faults = [self._line_fault(line, held) for line in lines]
         if any(faults):
             return [{"outcome": fault or "rolled_back"} for fault in faults]

@@ -55,7 +55,11 @@ def test_text_is_kept_whole_and_never_run(spark, export):
 
 
 def test_primary_keys(spark, source):
-    missing = [line.described(problem="missing_id") for line, c, value in all_cells(source) if (c.name, value) == ("id", None)]
+    missing = [
+        line.described(problem="missing_id")
+        for line, column, value in all_cells(source)
+        if column.name == "id" and value is None
+    ]
     duplicates = [
         line.described(problem="duplicate_id", row_id=int(line.cells["id"]), first_line_id=first)
         for line, key, first in repeats(source)
@@ -65,7 +69,9 @@ def test_primary_keys(spark, source):
 
 
 def test_unique_keys(spark, source):
-    expected = [line.described(key_columns=key, first_line_id=first) for line, key, first in repeats(source) if key != "id"]
+    expected = [
+        line.described(key_columns=key, first_line_id=first) for line, key, first in repeats(source) if key != "id"
+    ]
     assert_rows(checks.check_unique_keys(spark, source), expected)
 
 
@@ -200,7 +206,7 @@ def test_report_says_why_files_failed(spark, tmp_path, output):
     folder = tmp_path / "one_dump"
     folder.mkdir()
     (folder / "Suppliers.sql").write_text("USE shop;\n\ninsert into Suppliers (id, supplier_name) values (1, null);\n")
-    (folder / "Components.sql").write_text("insert into Components (id, supplier_id, component_name) values (1, 1, '');")
+    (folder / "Components.sql").write_text("insert into Components (id,supplier_id,component_name) values (1,1,'');")
     loading.load_insert_dumps(spark, str(folder), output)
     failed = Store(spark, output).read(loading.LOAD_REPORT).where("status = 'failed'")
     assert_rows(

@@ -50,7 +50,8 @@ def test_held_out_ratings_do_not_affect_predictions(spark, source):
     altered = tables["reviews"].withColumn("rating", F.expr("if(id % 5 = 0, 1, rating)"))
     found = predict_review_ratings(spark, source).drop("rating").collect()
     assert_rows(predict_review_ratings(spark, tables.replacing(reviews=altered)).drop("rating"), found)
-    assert sorted(row.review_id for row in found) == sorted(r["id"] for r in read_rows(source, "reviews") if r["id"] % 5 == 0)
+    held_out = [row["id"] for row in read_rows(source, "reviews") if row["id"] % 5 == 0]
+    assert sorted(row.review_id for row in found) == sorted(held_out)
     assert all(1 <= row.predicted_rating <= 5 for row in found)
 
 

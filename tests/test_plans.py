@@ -104,7 +104,8 @@ def test_companions_in_baskets_of_every_size(spark, monkeypatch, min_shared):
     for (item, other), count in sorted(shared.items(), key=lambda entry: (-entry[1], entry[0])):
         if count >= min_shared and len(best[item]) < 5:
             best[item].append((item, other, count, len(best[item]) + 1))
-    members = spark.createDataFrame([(n, i) for n, basket in enumerate(baskets) for i in basket], "basket long, item long")
+    pairs = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    members = spark.createDataFrame(pairs, "basket long, item long")
     assert_rows(cooccurrence.top_companions(members, 5, min_shared), [row for rows in best.values() for row in rows])
 
 
