@@ -37,6 +37,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def as_instant(moment: Column | str) -> Column:
+    """A zoneless timestamp read as UTC. Watermarks accept no other type."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", midnight(F.lit(date(1970, 1, 1))), moment))
+
+
 def days_until(as_of: datetime, day: Column | str) -> Column:
     """Calendar days from `day` to the date of `as_of`; negative when `day` is later."""
     return F.datediff(F.lit(as_of.date()), day)

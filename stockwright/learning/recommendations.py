@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import or_zero
 from stockwright.operators.sales import dated_lines
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
-from stockwright.plans.ordered import number_rows, running_total, top_per_group
+from stockwright.plans.ordered import running_total, top_per_group
+from stockwright.plans.threads import side_by_side
 from stockwright.registry import job
 from stockwright.sources.tables import Source, Tables, open_tables
 
@@ -27,6 +27,9 @@ SMOOTHING = 8
 # A customer's places in a ranking are listed in runs of at most this many.
 RUN_LENGTH = 1000
 
+_OVERALL = "overall"
+_PLACE = ["ranking", "place"]
+
 
 @job
 def recommend_products(
@@ -35,25 +38,20 @@ def recommend_products(
     """The `top` products to suggest to each customer who bought something before `learn_before`."""
     tables = open_tables(spark, source)
     owned = materialize(_purchases(tables, learn_before))
-    ranked = materialize(_ranked_products(tables, owned))
-    tastes = materialize(_tastes(owned))
-
-    by_taste = lookup(_places(tastes, top, "category_rank"), ranked, ["category_id", "category_rank"])
-    everything_owned = tastes.groupBy("customer_id").agg(F.sum("owned").alias("owned"))
-    by_popularity = lookup(_places(everything_owned, top, "overall_rank"), ranked, "overall_rank")
-
+    common_taste = SMOOTHING / max(owned.count(), 1)
+    rankings, tastes = side_by_side(
+        spark, lambda: materialize(_rankings(tables, owned)), lambda: materialize(_tastes(owned, common_taste))
+    )
     # Owned products join the candidates as rows that veto their pair.
     pair = ["customer_id", "product_id"]
-    common_taste = SMOOTHING / max(owned.count(), 1)
-    candidates = (
-        by_taste.select(*pair, (F.col("buyers") * (F.col("taste") + common_taste)).alias("score"))
-        .union(by_popularity.select(*pair, F.col("buyers") * common_taste))
-        .union(owned.select(*pair, F.lit(None)))
+    unowned = (
+        _candidates(tastes, rankings, top)
+        .unionByName(owned.select(pair), allowMissingColumns=True)
         .groupBy(pair)
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("vetoed"))
         .where(~F.col("vetoed"))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], top, "suggestion_rank")
+    best = top_per_group(unowned, ["customer_id"], [F.desc("score"), "product_id"], top, "suggestion_rank")
     return best.select("customer_id", "suggestion_rank", "product_id")
 
 
@@ -65,25 +63,46 @@ def _purchases(tables: Tables, before: date) -> DataFrame:
     )
 
 
-def _ranked_products(tables: Tables, owned: DataFrame) -> DataFrame:
-    """All products, unsold ones last, ranked by their number of buyers overall and in their category."""
+def _in_both_rankings(rows: DataFrame) -> DataFrame:
+    """Each row once for the `ranking` of its category, and once for that of the whole catalogue."""
+    return rows.withColumn("ranking", F.explode(F.array(F.col("category_id").cast("string"), F.lit(_OVERALL))))
+
+
+def _rankings(tables: Tables, owned: DataFrame) -> DataFrame:
+    """All products, unsold ones last, with their number of `buyers` and their `place` in each ranking."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = tables.keyed("products", "category_id").join(buyers, "product_id", "left")
-    overall = number_rows(
-        products.withColumn("buyers", or_zero("buyers")), [F.desc("buyers"), "product_id"], "overall_rank"
+    products = tables.keyed("products", "category_id").join(buyers, "product_id", "left").fillna({"buyers": 0})
+    entries = _in_both_rankings(products).withColumns(
+        {"order": F.struct((-F.col("buyers")).alias("fewer_buyers"), "product_id"), "one": F.lit(1)}
     )
-    return running_total(overall.withColumn("one", F.lit(1)), ["category_id"], "overall_rank", "one", "category_rank")
+    return running_total(entries, ["ranking"], "order", "one", "place").select(*_PLACE, "product_id", "buyers")
+
 
+def _tastes(owned: DataFrame, common_taste: float) -> DataFrame:
+    """How many of a ranking's products a customer has `owned`, and what each buyer there adds to a score."""
+    own = _in_both_rankings(owned).groupBy("customer_id", "ranking").agg(F.count("*").alias("owned"))
+    everybody = owned.groupBy(F.col("category_id").cast("string").alias("ranking")).count()
+    taste = F.coalesce(F.col("owned") / F.col("count"), F.lit(0.0)) + common_taste
+    return lookup(own, everybody, "ranking", "left").select(*own.columns, taste.alias("taste"))
 
-def _tastes(owned: DataFrame) -> DataFrame:
-    """How many products a customer has `owned` in a category, and their share of all its purchases."""
-    own = owned.groupBy("customer_id", "category_id").agg(F.count("*").alias("owned"))
-    everybody = owned.groupBy("category_id").count()
-    return lookup(own, everybody, "category_id").select(*own.columns, (F.col("owned") / F.col("count")).alias("taste"))
 
+def _candidates(tastes: DataFrame, rankings: DataFrame, top: int) -> DataFrame:
+    """`(customer_id, product_id, score)` for every product that could be among a customer's `top`.
 
-def _places(rows: DataFrame, top: int, rank: str) -> DataFrame:
-    """Repeat each row for ranks 1 to `owned + top`, which are sure to hold `top` products not owned."""
+    The first `owned + top` places of a ranking hold at least `top` products that are not owned. So
+    no later place is needed, and nothing that scores below the last of those places in any ranking.
+    """
+    score = F.col("buyers") * F.col("taste")
     last = F.col("owned") + top
-    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
-    return runs.withColumn(rank, F.explode(F.sequence("first", F.least(F.col("first") + RUN_LENGTH - 1, last))))
+    last_places = lookup(tastes.withColumn("place", last), rankings, _PLACE)
+    floors = last_places.groupBy("customer_id").agg(F.max(score).alias("floor"))
+    places = (
+        lookup(tastes, floors, "customer_id", "left")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
+        .withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + RUN_LENGTH - 1, last))))
+    )
+    return (
+        lookup(places, rankings, _PLACE)
+        .where(score >= F.coalesce("floor", F.lit(0.0)))
+        .select("customer_id", "product_id", score.alias("score"))
+    )

@@ -1,16 +1,25 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 
+# A task looks for shortcuts among this many Arrow batches at a time.
+BATCHES_IN_MEMORY = 200
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label nodes as `(node, component)`, given `(link, node)` rows. A link connects all of its nodes.
 
-    A component is named after one of its nodes. Nodes that are connected to no other are left out.
+    Nodes are 64-bit ids, and a component is named after one of its own. Nodes that are connected to
+    no other are left out.
 
     At each level every link offers its node with the lowest hash, every node takes the lowest offer
     as its leader, and the graph is contracted to the leaders. Nodes of one link are never paired up.
@@ -19,8 +28,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     levels = []
     while not (offers := materialize(_offers(memberships, len(levels)))).isEmpty():
-        levels.append(offers.groupBy("node").agg(_lowest_hash("offer", len(levels)).alias("component")))
-        memberships = _relabel(offers.drop("offer"), "node", levels[-1]).distinct()
+        levels.append(materialize(_leaders(offers, len(levels))))
+        memberships = _relabel(offers.withColumnRenamed("offer", "link"), "node", levels[-1]).distinct()
 
     labels = levels.pop() if levels else offers.withColumnRenamed("offer", "component")
     for leaders in reversed(levels):
@@ -28,18 +37,41 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _lowest_hash(column: str, level: int) -> Column:
-    return F.min_by(column, F.xxhash64(F.lit(level), column))
+def _draw(column: str, level: int) -> Column:
+    """A node's hash at one level. No two 64-bit ids get the same."""
+    return F.xxhash64(F.lit(level), column).alias(f"{column}_draw")
 
 
 def _offers(memberships: DataFrame, level: int) -> DataFrame:
-    """The rows of links that still connect different nodes, each with its link's `offer`."""
+    """`(node, offer)` for the rows of links that still connect different nodes."""
     open_links = (
         memberships.groupBy("link")
-        .agg(_lowest_hash("node", level).alias("offer"), (F.min("node") < F.max("node")).alias("is_open"))
+        .agg(F.min_by("node", _draw("node", level)).alias("offer"), (F.min("node") < F.max("node")).alias("is_open"))
         .where("is_open")
     )
-    return lookup(memberships, open_links, "link").select("link", "node", "offer")
+    return lookup(memberships, open_links, "link").select("node", "offer")
+
+
+def _leaders(offers: DataFrame, level: int) -> DataFrame:
+    drawn = offers.select("*", _draw("node", level), _draw("offer", level))
+    best_in_task = drawn.mapInArrow(_pass_offers_on, "node bigint, offer bigint")
+    return best_in_task.groupBy("node").agg(F.min_by("offer", _draw("offer", level)).alias("component"))
+
+
+def _pass_offers_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side combiner: each node gets the best offer that it can reach through the rows at hand."""
+    for some in batched(batches, BATCHES_IN_MEMORY):
+        rows = pa.Table.from_batches(some)
+        draws = np.concatenate([rows["node_draw"], rows["offer_draw"]])
+        _, first_seen, ranks = np.unique(draws, return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([rows["node"], rows["offer"]])[first_seen], ranks.reshape(2, -1)
+        best = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(best, ends.max(axis=0), ends.min(axis=0))
+            while (best[best] != best).any():
+                best = best[best]
+            ends = best[ends]
+        yield pa.record_batch({"node": nodes, "offer": nodes[best]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

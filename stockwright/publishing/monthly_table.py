@@ -22,21 +22,22 @@ MONTHLY_CHANGES = "monthly_sales_changes"
 REMOVED_ORDERS = "removed_orders"
 
 GROUP = ["sales_year", "sales_month", "product_name"]
-_MEASURES = ["line_count", "priced_lines", "total_quantity", "total_revenue"]
+_MEASURES = ["line_count", "priced_lines", "charged_lines", "total_quantity", "total_revenue"]
 
 # Subtraction loses digits when little is left of a large sum. Revenue that falls below this share
 # of all that ever went into it (its `turnover`) is summed afresh instead.
-_TRUSTED_REMAINDER = 1e-3
+_TRUSTED_REMAINDER = 1e-4
 
 
 def monthly_totals(tables: Tables) -> DataFrame:
-    """The stored form of monthly sales: the measures and the turnover of each group."""
+    """The stored form of monthly sales. `priced_lines` have a known amount, and `charged_lines` one other than 0."""
     per_product = (
         dated_lines(tables)
         .groupBy(*period_columns("sales_year", "sales_month"), "product_id")
         .agg(
             F.count("*").alias("line_count"),
             F.count("discount").alias("priced_lines"),
+            F.count_if(line_net() != 0).alias("charged_lines"),
             *units_and_revenue(),
             F.sum(F.abs(line_net())).alias("turnover"),
         )
@@ -87,8 +88,8 @@ def refresh_monthly_sales(spark: SparkSession, source: Source, output: str | Non
 def _merge_removal(store: Store, removed: Tables, remaining: Tables) -> None:
     lost = materialize(monthly_totals(removed))
     left = add_to_stored(store, MONTHLY_SALES, GROUP, lost.withColumns({name: -F.col(name) for name in _MEASURES}))
-    left = materialize(left.withColumn("total_revenue", F.when(F.col("priced_lines") > 0, F.col("total_revenue"))))
-    left = _resum_where_imprecise(left, remaining)
+    revenue = F.when(F.col("charged_lines") > 0, F.col("total_revenue")).when(F.col("priced_lines") > 0, 0.0)
+    left = _resum_where_imprecise(materialize(left.withColumn("total_revenue", revenue)), remaining)
 
     survives = F.col("line_count") > 0
     changes = left.join(lost.select(*GROUP, F.col("line_count").alias("lines_removed")), GROUP).select(
@@ -109,9 +110,11 @@ def _merge_removal(store: Store, removed: Tables, remaining: Tables) -> None:
 
 
 def _resum_where_imprecise(totals: DataFrame, tables: Tables) -> DataFrame:
-    imprecise = totals.where(F.abs("total_revenue") < _TRUSTED_REMAINDER * F.col("turnover")).select(GROUP)
+    little_is_left = F.abs("total_revenue") < _TRUSTED_REMAINDER * F.col("turnover")
+    imprecise = totals.where(little_is_left & (F.col("charged_lines") > 0)).select(GROUP)
     if imprecise.isEmpty():
         return totals
     products = lookup(tables["products"], imprecise.select("product_name").distinct(), "product_name", "left_semi")
-    afresh = monthly_totals(tables.replacing(products=products)).join(imprecise, GROUP, "left_semi")
+    lines = lookup(tables["order_details"], products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    afresh = monthly_totals(tables.replacing(order_details=lines)).join(imprecise, GROUP, "left_semi")
     return materialize(totals.join(imprecise, GROUP, "left_anti").unionByName(afresh))

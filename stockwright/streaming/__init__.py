@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as input files arrive.
 
 Each job processes what is there and returns its result table, or runs until stopped if given an
-`interval`. No watermark is set: a row counts however late it comes.
+`interval`. No watermark is set by default: a row counts however late it comes.
 """

@@ -48,14 +48,20 @@ def run_stream(
     changes_for: Callable[[DataFrame], list[Change]],
     pace: Pace,
     output_mode: str = "append",
+    read_once: bool = False,
 ) -> None:
-    """Commit `changes_for(batch)` for every micro-batch of `rows`, until the stream ends."""
+    """Commit `changes_for(batch)` for every micro-batch of `rows`, until the stream ends.
+
+    Each batch is staged first, unless `read_once` says that the stream has no state and that
+    `changes_for` goes over the batch a single time.
+    """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(store.spark):
-            # Even a replayed batch is computed in full, because that is what advances Spark's state.
-            # It is read back in the main session: a stateful stream's own has adaptive execution off.
-            batch = materialize(batch, reader=store.spark)
+            if not read_once:
+                # Even a replayed batch is computed in full, because that is what advances Spark's state.
+                # It is read back in the main session: a stateful stream's own has adaptive execution off.
+                batch = materialize(batch, reader=store.spark)
             if batch_id > store.marks.get(name, -1):
                 store.commit(changes_for(batch), **{name: batch_id})
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.numbers import hours_for
-from stockwright.functions.periods import hour_start
+from stockwright.functions.periods import as_instant, hour_start
 from stockwright.operators.access import access_verdict, declared_role
 from stockwright.operators.reviews import average_rating, rating_totals
 from stockwright.publishing.monthly_table import GROUP, MONTHLY_SALES, add_to_stored, monthly_totals
@@ -27,11 +27,12 @@ def stream_monthly_sales(
     """Keep monthly sales current as order lines arrive. A late line still updates its order's month."""
     store = open_output(spark, output, MONTHLY_SALES)
 
-    def changes_for(lines: DataFrame) -> list[Change]:
-        arrived = monthly_totals(open_tables(spark, source).replacing(order_details=lines))
+    def changes_for(batch: DataFrame) -> list[Change]:
+        arrived = monthly_totals(open_tables(spark, source).replacing(order_details=batch))
         return [upsert(MONTHLY_SALES, add_to_stored(store, MONTHLY_SALES, GROUP, arrived), *GROUP)]
 
-    run_stream(read_stream(spark, source, "order_details", pace), store, MONTHLY_SALES, changes_for, pace)
+    lines = read_stream(spark, source, "order_details", pace)
+    run_stream(lines, store, MONTHLY_SALES, changes_for, pace, read_once=True)
     return store.read(MONTHLY_SALES).select(*GROUP, "total_quantity", "total_revenue")
 
 
@@ -90,23 +91,32 @@ def stream_product_ratings(
 
 @job
 def stream_forbidden_requests(
-    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Count requests per hour and role as they are logged, and those that the role may not make.
 
-    A request that is delivered again counts once. Unknown roles are counted as `other`.
+    A request that is delivered again counts once, and unknown roles are counted as `other`. Every
+    `seq` is remembered for that, unless `max_lateness` (such as "7 days") lets older ones be
+    forgotten, at the price of ignoring requests that arrive later than that.
     """
     store = open_output(spark, output, HOURLY_REQUESTS)
+    requests = read_stream(spark, source, "requests", pace).select(
+        "seq",
+        as_instant("sent_at").alias("event_time"),
+        hour_start("sent_at").alias("hour_start"),
+        declared_role().alias("role_name"),
+        (access_verdict() != "allowed").alias("forbidden"),
+    )
+    if max_lateness:
+        requests = requests.withWatermark("event_time", max_lateness)
     key = ["hour_start", "role_name"]
     counts = (
-        read_stream(spark, source, "requests", pace)
-        .select(
-            "seq",
-            hour_start("sent_at").alias("hour_start"),
-            declared_role().alias("role_name"),
-            (access_verdict() != "allowed").alias("forbidden"),
-        )
-        .dropDuplicates(["seq"])
+        requests.dropDuplicates(["seq", "event_time"])
         .groupBy(key)
         .agg(F.count("*").alias("request_count"), F.count_if("forbidden").alias("forbidden_count"))
     )

@@ -69,7 +69,10 @@ def test_keys_of_different_widths_still_match(spark):
     assert_rows(flagged, [(1, True), (2, False), (None, False)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_crowded_link(spark):
+@pytest.mark.parametrize("rows_at_hand", [20, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_crowded_link(spark, settings, monkeypatch, rows_at_hand):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_at_hand})
+    monkeypatch.setattr("stockwright.plans.graphs.BATCHES_IN_MEMORY", 1)
     chain = [(n, n + 1) for n in range(3000)]
     star = [(9000, n) for n in range(5000, 6000)]
     links = [*chain, *star, *star[:9], range(-500, -1), (-900, -900)]

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is split, and across stops."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -127,3 +128,12 @@ def test_stream_that_starts_before_its_first_file(spark, export, output):
     assert totals.stream_product_ratings(spark, source, output).count() == 0
     deliver(source, "reviews", [{"rating": 4}])
     assert totals.stream_product_ratings(spark, source, output).first().latest_rating == 4
+
+
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 4), ("3 days", 3)])
+def test_late_requests_count_unless_a_limit_is_chosen(spark, export, output, max_lateness, counted):
+    source = export(requests=None)
+    for seq, day in enumerate([20, 21, 19, 1]):
+        deliver(source, "requests", [request("select products", seq=seq, sent_at=datetime(2026, 1, day))])
+    counts = totals.stream_forbidden_requests(spark, source, output, pace=ONE_FILE_AT_A_TIME, max_lateness=max_lateness)
+    assert sum(row.request_count for row in counts.collect()) == counted
