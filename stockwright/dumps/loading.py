@@ -2,7 +2,8 @@
 
 All dumps are loaded side by side; `dump_id` keeps their databases apart in the written tables, and
 `line_id` says where each row came from. A load is one commit, and dumps that the output already
-holds are passed over, so a rerun finishes a stopped load and loads no row twice.
+holds are passed over, so a rerun finishes a stopped load and loads no row twice. Give each of these
+jobs an output folder of its own.
 
 If each dump is a single file with the statements of all tables, pass that file's name as `bundle`.
 """
@@ -130,7 +131,8 @@ def _load_rows(lines: DataFrame, as_of: datetime) -> list[Change]:
 def _import_products(lines: DataFrame) -> list[Change]:
     table = DUMP_TABLES["Products"]
     with_default = F.lit([column.name for column in table.columns if column.default is not None])
-    products = dump_rows(lines, [table]).where("well_formed").select(
+    rows = dump_rows(lines, [table]).where("well_formed")
+    products = rows.select(
         "line_id",
         "dump_id",
         *table.column_names,

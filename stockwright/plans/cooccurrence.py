@@ -43,6 +43,12 @@ def _best(pairs: DataFrame, owner: str, count: int) -> DataFrame:
     return top_per_group(pairs, [owner], [F.desc("shared"), "companion"], count, "rank")
 
 
+def _both_ways(one: str, other: str) -> Column:
+    """A pair and its mirror image, so that only one of them has to be counted."""
+    mirrored = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    return F.inline(F.array_distinct(F.array(F.struct(one, other), mirrored)))
+
+
 def _twin_groups(in_large: DataFrame) -> DataFrame:
     """`(item, group)`, where a group is named after its lowest item."""
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
@@ -68,8 +74,10 @@ def _group_overlaps(in_large: DataFrame, twins: DataFrame) -> DataFrame:
         .repartition("basket", "tile")
         .select(F.explode("groups").alias("group"), "companion_groups")
         .select("group", F.explode("companion_groups").alias("companion_group"))
+        .where(F.col("group") <= F.col("companion_group"))
         .groupBy("group", "companion_group")
         .agg(F.count("*").alias("large_shared"))
+        .select(_both_ways("group", "companion_group"), "large_shared")
     )
 
 
@@ -89,12 +97,11 @@ def _small_basket_counts(in_small: DataFrame, twins: DataFrame, overlaps: DataFr
     )
     both_in_large = F.col("group").isNotNull() & F.col("companion_group").isNotNull()
     promising = met.where(both_in_large | (F.col("count") >= min_shared))
-    mirrored = F.struct(F.col("companion").alias("item"), F.col("item").alias("companion"))
     return (
         lookup(promising, overlaps, ["group", "companion_group"], "left")
         .withColumn("shared", F.col("count") + F.coalesce("large_shared", F.lit(0)))
         .where(F.col("shared") >= min_shared)
-        .select(F.inline(F.array(F.struct("item", "companion"), mirrored)), "shared")
+        .select(_both_ways("item", "companion"), "shared")
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spark removes a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -33,9 +33,13 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. `settings` win over the recommended ones."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    builder = SparkSession.builder.config(conf=conf).appName(app_name)
+    """Start or reuse a session. `settings` and the cluster's own configuration win over the recommended ones."""
+    chosen = list((settings or {}).items())
+    # What spark-submit and spark-defaults.conf have set can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen).setAppName(app_name)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        conf.setMaster(master)
+    return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -61,7 +61,7 @@ class Store:
             exported = {name: [_Part(table_path(origin.root, name), schema_of(name))] for name in INPUT_TABLES}
             self._parts = {
                 table: [part._replace(path=origin._located(part)) for part in parts]
-                for table, parts in (origin._parts or exported).items()
+                for table, parts in (exported | origin._parts).items()
             }
         return self
 

@@ -58,4 +58,4 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Tables):
         return source
     store = Store(spark, source)
-    return Tables(store.read if store.version else lambda name: scan_table(spark, source, name))
+    return Tables(lambda name: store.read(name) if name in store else scan_table(spark, source, name))
