@@ -50,8 +50,9 @@ def load_insert_dumps(
     """Load each dump's files all-or-nothing, and report on every table of every dump.
 
     `source` holds a `dump_lines` table or folders of text files. One bad line fails its file, and a
-    failed file fails every file with rows that depends on it; the others are still imported. The
-    written `load_report` also says why each file failed.
+    failed file fails every file with rows that depends on it; the others are still imported. Parents
+    are thus settled before their children, and order lines are priced only from imported bills of
+    materials. The written `load_report` also says why each file failed.
     """
     store = open_output(spark, output, "dump_load")
     _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of), bundle)

@@ -30,6 +30,16 @@ QUARANTINED_EDITS = "quarantined_edits"
 CARRIED_LOAD = "carried_load"
 CARRIED_IDS = "carried_ids"
 
+# The ids named by a batch of up to this many requests are broadcast.
+SMALL_BATCH = 1_000_000
+# Tables that requests look rows up in: the column that is looked up, and the argument that names it.
+_LOOKUPS = {
+    "products": ("id", "product_id"),
+    "product_elements": ("product_id", "product_id"),
+    "customers": ("id", "customer_id"),
+    "customer_orders": ("id", "order_id"),
+}
+
 
 def _follow_requests(store: Store, source: str, workflow: Workflow, pace: Pace) -> DataFrame:
     """Apply a workflow to every batch of its requests, and return its ledger."""
@@ -38,7 +48,20 @@ def _follow_requests(store: Store, source: str, workflow: Workflow, pace: Pace)
     return store.read(workflow.ledger)
 
 
+def _rows_named_by(requests: DataFrame, tables: Tables) -> Tables:
+    """The tables cut down to what a small batch can look up, so that it never causes a whole one to be shuffled."""
+    if requests.count() > SMALL_BATCH:
+        return tables
+    narrowed = {}
+    for name, (column, argument) in _LOOKUPS.items():
+        if argument in requests.columns:
+            named = F.broadcast(requests.select(F.col(argument).alias("named_id")))
+            narrowed[name] = tables[name].join(named, F.col(column) == F.col("named_id"), "left_semi")
+    return tables.replacing(**narrowed)
+
+
 def _screen_lines(tables: Tables, requests: DataFrame) -> Decision:
+    tables = _rows_named_by(requests, tables)
     outcome = line_fault(duplicate=F.lit(False)).otherwise("accepted")
     judged = materialize(with_known_parents(tables, requests).select(*requests.columns, outcome.alias("outcome")))
     prices = priced_products(tables).select("product_id", "current_price")
@@ -91,7 +114,7 @@ def _carry_forward(store: Store, book: OrderBook, outcomes: DataFrame) -> list[C
 
 def _place_and_carry(store: Store, capacity: int, tables: Tables, requests: DataFrame) -> Decision:
     book = _carried_book(store) or OrderBook.of(tables)
-    outcomes, changes = decide_orders(tables, requests, capacity, book)
+    outcomes, changes = decide_orders(_rows_named_by(requests, tables), requests, capacity, book)
     return Decision(outcomes, changes + _carry_forward(store, book, outcomes))
 
 
@@ -116,7 +139,7 @@ def stream_place_orders(
 
 
 def _edit_and_quarantine(tables: Tables, requests: DataFrame) -> Decision:
-    outcomes, changes = decide_edits(tables, requests)
+    outcomes, changes = decide_edits(_rows_named_by(requests, tables), requests)
     return Decision(outcomes, [*changes, append(QUARANTINED_EDITS, outcomes.where(F.col("outcome") != "updated"))])
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.plans.lineage import scratch_space
+from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.sources.changes import Change, append, upsert
 from stockwright.sources.requests import RequestKind
 from stockwright.sources.schemas import schema_of
@@ -49,7 +49,7 @@ def plan_changes(store: Store, log: DataFrame, *workflows: Workflow) -> list[Cha
     """What applying the workflows in turn does to the store, each seeing the effects of those before."""
     tables, changes = Tables(store.read), []
     for workflow in workflows:
-        requests = unseen_requests(store, workflow, log)
+        requests = materialize(unseen_requests(store, workflow, log))
         if workflow.ledger in store and requests.isEmpty():
             continue
         decision = workflow.decide(tables, requests)

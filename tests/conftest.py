@@ -9,6 +9,17 @@ from stockwright import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# The tests run thousands of tiny Spark jobs, so fixed costs are all that matters.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms3g",
+    "spark.broadcast.compress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +29,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            **LOW_OVERHEAD,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any result that depends on the session's zone.

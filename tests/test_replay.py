@@ -11,6 +11,8 @@ from tests.support.compare import assert_rows
 from tests.support.serial import Shop
 from tests.support.tables import request
 
+pytestmark = pytest.mark.slow
+
 
 def assert_replayed(result, source: str, store: Store):
     shop = Shop(source, reuse_ids=False)

@@ -20,6 +20,8 @@ from tests.support.compare import assert_rows, duckdb_over
 from tests.support.serial import Shop
 from tests.support.tables import as_arrow, request
 
+pytestmark = pytest.mark.slow
+
 ONE_FILE_AT_A_TIME = Pace(max_files_per_batch=1)
 
 
