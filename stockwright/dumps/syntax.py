@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwright import policy
 from stockwright.dumps.folders import open_dumps
 from stockwright.dumps.schema import DECLARATIONS, DUMP_TABLES, NOW, DumpColumn, DumpTable
+from stockwright.plans.files import SharedPath
 from stockwright.registry import job
 from stockwright.sources.tables import Source
 
@@ -25,6 +27,9 @@ _MONTH_FIRST_DATE = r"\A'(\d\d?)/(\d\d?)/((?!0000)\d{4})'\z"
 # What the group in `_LITERAL` captures of a bare null.
 _NULL = ""
 
+# Spark gives a task no fewer bytes than this by default.
+_MIN_SPLIT = 4 * 2**20
+
 
 def table_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values()) -> DataFrame:
     """The lines of the given tables' files, with their `table_name` and whether they are `skipped`.
@@ -50,6 +55,7 @@ def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
     tokens = (
         table_lines(dump_lines, tables)
         .where(~F.col("skipped"))
+        .transform(_spread_if_small)
         .withColumn("head", F.regexp_extract("line_text", _HEAD, 0))
         .transform(
             _computed_once,
@@ -110,6 +116,18 @@ def _declared(fact: Callable[[DumpColumn], object]) -> Column:
     return F.expr(f"map({', '.join(entries)})[table_name]")
 
 
+def _spread_if_small(lines: DataFrame) -> DataFrame:
+    """Deal the lines out to all cores if their files are too small for Spark to split that far.
+
+    Parsing costs far more than reading, so that pays. Large inputs are never shuffled for it.
+    """
+    spark, files = lines.sparkSession, lines.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(SharedPath(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT:
+        return lines.repartition(cores, "line_id")
+    return lines
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, which stops Spark from copying them into each later use."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

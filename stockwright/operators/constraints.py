@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stockwright import policy
 from stockwright.functions.text import match_key
+from stockwright.plans.lineage import materialize
+from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.sources.schemas import EXPORTED_TABLES
 from stockwright.sources.tables import Source, open_tables
@@ -45,11 +47,12 @@ def audit_table_constraints(spark: SparkSession, source: Source) -> DataFrame:
     all but one count.
     """
     tables = open_tables(spark, source)
-    counts = []
-    for name in EXPORTED_TABLES:
-        counts.append(_single_row_rules(name, tables[name]))
-        counts += [_unique_rule(name, tables[name], key) for key in [("id",), *UNIQUE_KEYS.get(name, [])]]
-    return reduce(DataFrame.unionByName, counts)
+
+    def audit(name: str) -> DataFrame:
+        unique_rules = [_unique_rule(name, tables[name], key) for key in [("id",), *UNIQUE_KEYS.get(name, [])]]
+        return materialize(reduce(DataFrame.unionByName, unique_rules, _single_row_rules(name, tables[name])))
+
+    return reduce(DataFrame.unionByName, concurrently(spark, audit, EXPORTED_TABLES))
 
 
 def _tally(table: str, rule: str, columns: str, violations: Column) -> Column:

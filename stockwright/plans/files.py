@@ -24,6 +24,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """Length of a file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def child_names(self) -> list[str]:
         """Names of the entries of a folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
