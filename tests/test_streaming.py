@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is split, and across stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -26,12 +28,14 @@ ONE_FILE_AT_A_TIME = Pace(max_files_per_batch=1)
 
 
 def deliver(source: str, table: str, rows: list[dict]) -> None:
-    """Add a file to a streamed table, dated after all earlier ones."""
+    """Add a file to a streamed table in one step, dated after all earlier ones."""
     folder = Path(table_path(source, table))
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(as_arrow(table, rows), folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    hidden = folder / "_arriving"
+    pq.write_table(as_arrow(table, rows), hidden)
+    os.utime(hidden, (1e9 + number, 1e9 + number))
+    hidden.rename(folder / f"{number}.parquet")
 
 
 def in_four_files(table: str, rows: list[dict]) -> list[list[dict]]:
@@ -139,3 +143,18 @@ def test_late_requests_count_unless_a_limit_is_chosen(spark, export, output, max
         deliver(source, "requests", [request("select products", seq=seq, sent_at=datetime(2026, 1, day))])
     counts = totals.stream_forbidden_requests(spark, source, output, pace=ONE_FILE_AT_A_TIME, max_lateness=max_lateness)
     assert sum(row.request_count for row in counts.collect()) == counted
+
+
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, export, output):
+    source, deadline = export(products=[{}], reviews=None), time.monotonic() + 120
+    Path(table_path(source, "reviews")).mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.stream_product_ratings, spark, source, output, pace=Pace(interval="1 second"))
+        for version, rating in enumerate([5, 2], 1):
+            deliver(source, "reviews", [{"id": version, "rating": rating}])
+            while Store(spark, output).version < version and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert_rows(running.result().drop("average_rating"), [(1, 2, 2)])
