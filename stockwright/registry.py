@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+_PACKAGES_WITH_JOBS = ("dumps", "learning", "operators", "publishing", "replay", "sources", "streaming", "workflows")
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -19,7 +21,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job in the package, by name."""
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on the business's tables, by name."""
+    for package in _PACKAGES_WITH_JOBS:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
