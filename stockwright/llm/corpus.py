@@ -58,9 +58,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Co
     row per `row_key`.
     """
     joined = lookup(packed(docs), findings, ROW_KEY, "left").withColumn("text", text_or_empty("doc.text"))
-    chosen = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
-    chosen |= {name: column.alias(name) for name, column in columns.items()}
-    return joined.select(*chosen.values())
+    computed = joined.select("doc", F.struct(*(column.alias(name) for name, column in columns.items())).alias("new"))
+    chosen = {name.lower(): computed["doc"][name].alias(name) for name in docs.columns}
+    chosen |= {name: computed["new"][name].alias(name) for name in columns}
+    return computed.select(*chosen.values())
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

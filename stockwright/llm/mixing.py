@@ -2,8 +2,8 @@
 
 A naive Bayes classifier, fitted on a labelled table, gives each document a posterior over the
 domains. A document drawn `rate` times adds `rate * tokens * posterior` to each domain's expected
-tokens. Projected gradient descent finds the non-negative rates whose totals are closest to the
-targets; each of its steps is one aggregation that returns a number per domain.
+tokens. Projected gradient descent, with Nesterov's momentum, finds the non-negative rates whose
+totals are closest to the targets; each step is one aggregation that returns a number per domain.
 
 Tokens here are words between blanks.
 """
@@ -118,22 +118,24 @@ def fit_rates(
     size of the corpus, or to as much as `max_rate` allows. Targets that cannot be met are approached
     in the least-squares sense. Descent ends when no total moves by more than `tolerance` of itself.
     """
-    rated = staged(members.withColumn("rate", F.lit(1.0)))
+    rated = staged(members.withColumns({"rate": F.lit(1.0), "last_rate": F.lit(1.0)}))
     available = _expected_tokens(rated, len(domains))
     wanted = _token_targets(available, domains, targets, total_tokens, max_rate)
-    # With errors weighed by 1 / available and rates by their tokens, a step of length one always descends.
-    scale = np.divide(1, available, out=np.zeros(len(domains)), where=available > 0)
-    start, steps, reached = rated, [], available
-    for _ in range(max_steps):
+    # With errors weighed by 1 / available and rates by their tokens, a step of length one is always safe.
+    scale = np.divide(1, available, out=np.zeros(len(domains)), where=available >= 1)
+    start, steps, before, reached = rated, [], available, available
+    for number in range(max_steps):
         if len(steps) == _STEPS_BETWEEN_WRITES:
             start, steps = staged(rated), []
-        steps.append(((wanted - reached) * scale).round(9).tolist())
-        rated = start.withColumn("rate", _after_steps(steps, max_rate))
+        momentum = max(number - 1, 0) / (number + 2)
+        shortfalls = (wanted - reached - momentum * (reached - before)) * scale
+        steps.append(F.struct(F.lit(momentum).alias("momentum"), F.lit(shortfalls.round(9)).alias("shortfalls")))
+        rated = start.select(*members.columns, F.inline(F.array(_after_steps(steps, max_rate))))
         before, reached = reached, _expected_tokens(rated, len(domains))
         if np.allclose(reached, before, rtol=tolerance, atol=1):
             break
     draw = F.pmod(F.xxhash64(ROW_KEY, F.lit("mixing")), F.lit(1 << 32)) / (1 << 32)
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
+    return rated.drop("last_rate").withColumn("copies", F.floor(F.col("rate") + draw))
 
 
 def _expected_tokens(rated: DataFrame, domains: int) -> np.ndarray:
@@ -158,12 +160,16 @@ def _token_targets(
     return shares * total
 
 
-def _after_steps(steps: list[list[float]], max_rate: float) -> Column:
-    def take(rate: Column, step: Column) -> Column:
-        moved = rate + _sum(F.zip_with("posteriors", step, lambda posterior, shortfall: posterior * shortfall))
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+def _after_steps(steps: list[Column], max_rate: float) -> Column:
+    """A document's `(rate, last_rate)` once it has taken the steps, each projected back between the bounds."""
 
-    return F.aggregate(F.array(*map(F.lit, steps)), F.col("rate"), take)
+    def take(at: Column, step: Column) -> Column:
+        descent = _sum(F.zip_with("posteriors", step["shortfalls"], lambda posterior, shortfall: posterior * shortfall))
+        moved = at["rate"] + step["momentum"] * (at["rate"] - at["last_rate"]) + descent
+        projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+        return F.struct(projected.alias("rate"), at["rate"].alias("last_rate"))
+
+    return F.aggregate(F.array(*steps), F.struct("rate", "last_rate"), take)
 
 
 def resample(docs: DataFrame, rated: DataFrame) -> DataFrame:

@@ -137,11 +137,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-           coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), p -> p[1] * p[2])), 0)::BIGINT AS score
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.vector, c.vector)]), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
