@@ -1,10 +1,12 @@
-"""Numbering, running totals and top lists without sending a whole group to one task.
+"""Numbering, running totals, latest values and top lists without sending a whole group to one task.
 
 Rows are range-partitioned into *blocks* of similar size. Each block is scanned by itself, and only
 one small summary per block is combined to carry the result across block borders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,36 +29,62 @@ def ordered_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3, ... in the given order, without gaps."""
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, **subsets: Column) -> DataFrame:
+    """Number all rows 1, 2, 3, ... in the given order, without gaps.
+
+    Each of `subsets` adds a column that numbers, from the same sort, only the rows that meet its condition.
+    """
     blocks = ordered_blocks(rows, order)
-    extents = blocks.groupBy(BLOCK).agg(F.min(POSITION), F.count("*")).collect()
-    shifts = [0] * (max((block for block, _, _ in extents), default=0) + 1)
-    next_number = 1
-    for block, first_position, size in sorted(extents):
-        shifts[block] = next_number - first_position
-        next_number += size
-    number = F.col(POSITION) + F.lit(shifts)[F.col(BLOCK)]
-    return blocks.withColumn(name, number).drop(BLOCK, POSITION)
+    sizes = {name: F.count("*")} | {subset: F.count_if(condition) for subset, condition in subsets.items()}
+    extents = blocks.groupBy(BLOCK).agg(F.min(POSITION).alias(POSITION), *(sizes[key].alias(key) for key in sizes))
+    by_block = {extent[BLOCK]: extent for extent in extents.collect()}
+
+    def per_block(column: str) -> list[int]:
+        return [by_block[block][column] if block in by_block else 0 for block in range(max(by_block, default=0) + 1)]
+
+    def in_earlier_blocks(column: str) -> Column:
+        return F.lit([0, *accumulate(per_block(column))])[F.col(BLOCK)].cast("bigint")
+
+    in_block = F.col(POSITION) - F.lit(per_block(POSITION))[F.col(BLOCK)] + 1
+    numbered = blocks.withColumn(name, in_earlier_blocks(name) + in_block)
+    for subset, condition in subsets.items():
+        number = in_earlier_blocks(subset) + F.row_number().over(Window.partitionBy(BLOCK).orderBy(POSITION))
+        others = numbered.where(~condition.eqNullSafe(True))
+        numbered = numbered.where(condition).withColumn(subset, number).unionByName(others, allowMissingColumns=True)
+    return numbered.drop(BLOCK, POSITION)
 
 
 def running_total(rows: DataFrame, key: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add the sum of `value` over the rows of the same key, up to and including each row."""
-    blocks = ordered_blocks(rows, [*key, order])
+    blocks = _with_carried(ordered_blocks(rows, [*key, order]), key, {"_carried": F.sum(value)}, F.sum)
+    so_far = Window.partitionBy(*key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0))
+    return blocks.withColumn(name, F.coalesce(total, "_carried")).drop(BLOCK, POSITION, "_carried")
+
+
+def latest_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add, for each of `values`, the last one that is not null among the earlier rows of the same key."""
+    last_known = partial(F.last, ignorenulls=True)
+    closing = {name: F.max_by(value, F.when(value.isNotNull(), F.col(POSITION))) for name, value in values.items()}
+    blocks = _with_carried(ordered_blocks(rows, [*key, *order]), key, closing, last_known)
+    earlier = Window.partitionBy(*key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
+    latest = {name: F.coalesce(last_known(value).over(earlier), name) for name, value in values.items()}
+    return blocks.withColumns(latest).drop(BLOCK, POSITION)
+
+
+def _with_carried(
+    blocks: DataFrame, key: Sequence[str], summaries: dict[str, Column], combine: Callable[[str], Column]
+) -> DataFrame:
+    """Add each of the `summaries` of a key's rows in one block, combined over the key's earlier blocks."""
     earlier_blocks = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*key, BLOCK)
-        .agg(F.sum(value).alias("_block_total"))
-        .select(*key, BLOCK, F.sum("_block_total").over(earlier_blocks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        .withColumns({name: combine(name).over(earlier_blocks) for name in summaries})
+        .dropna(how="all", subset=list(summaries))
     )
-    so_far = Window.partitionBy(*key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
     # Only a block's first key can continue an earlier block, so `carried` has at most one row per block.
-    return (
-        blocks.join(F.broadcast(carried), [*key, BLOCK], "left")
-        .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_carried", F.lit(0)))
-        .drop(BLOCK, POSITION, "_carried")
-    )
+    return blocks.join(F.broadcast(carried), [*key, BLOCK], "left")
 
 
 def top_per_group(

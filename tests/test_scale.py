@@ -1,14 +1,20 @@
 """Properties that keep the jobs fast on a cluster: plan shapes, balance under hot keys, and cleanup."""
 
+import math
+import pickle
 import random
 import re
-from functools import reduce
+from functools import partial, reduce
+from itertools import accumulate, batched
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockwright import open_tables
-from stockwright.plans.folds import Border, settle_borders
+from stockwright.plans.folds import Border, Fold, chain_summaries, settle_borders
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import SHARED_FOLDER_SETTING
 from stockwright.registry import all_jobs
@@ -85,34 +91,46 @@ def test_lookup_is_split_where_a_plain_join_is_not(spark, hot_product, settings,
         assert ("skew=true" in plan_of(joined, capsys)) == is_split
 
 
-def a_sale(draw: random.Random) -> tuple:
-    return (draw.choice([2, 2, 4, 10, 100, 10**6]),)
+def folded(fold: Fold, state: tuple, rows: list[tuple]) -> tuple:
+    return reduce(lambda before, row: fold.step(before, *row), rows, state)
 
 
-def an_edit(draw: random.Random) -> tuple:
-    return draw.uniform(150, 330) * draw.choice([1, 1, 1, 0.05, 10]), draw.choice([None, -1, 7]), False
-
-
-@pytest.mark.parametrize(
-    ("fold", "opening", "draw_row"),
-    [(SELL_FROM_SHELF, (500_001, False), a_sale), (EDIT_IN_ORDER, (100.0, 5), an_edit)],
-)
-def test_a_key_that_fills_many_blocks_settles_in_a_few_passes(fold, opening, draw_row):
-    draw, passes = random.Random(1), []
-    blocks = [[draw_row(draw) for _ in range(200)] for _ in range(300)]
-
-    def folded(state: tuple, rows: list[tuple]) -> tuple:
-        return reduce(lambda before, row: fold.step(before, *row), rows, state)
+def test_sales_that_fill_many_blocks_settle_in_a_few_passes():
+    draw, passes, opening, fold = random.Random(1), [], (500_001,), SELL_FROM_SHELF
+    blocks = [[(draw.choice([2, 2, 4, 10, 100, 10**6]),) for _ in range(200)] for _ in range(300)]
 
     def exit_states(entries, borders):
         passes.append(borders)
-        return {b.block: folded(entries.get((b.block, b.key), opening), blocks[b.block]) for b in borders}
+        return {b.block: folded(fold, entries.get((b.block, b.key), opening), blocks[b.block]) for b in borders}
 
-    entries = settle_borders([Border(0, n, n + 1, opening) for n in range(300)], exit_states, fold.guess)
-    assert entries[300, 0] == reduce(folded, blocks, opening)
+    entries = settle_borders([Border(0, n, n + 1, opening) for n in range(300)], exit_states, fold.guess, {})
+    assert entries[300, 0] == reduce(partial(folded, fold), blocks, opening)
     assert len(passes) <= 5
 
 
+def test_a_price_that_drifts_among_typing_errors_needs_one_small_summary_per_block():
+    draw, opening, fold = random.Random(1), (100.0, True), EDIT_IN_ORDER
+    edits = [(100 * 1.002**n * draw.choice([1, 1, 1, 0.05, 10]), draw.random() < 0.001) for n in range(40_000)]
+    blocks = list(batched(edits, 200))
+    summaries = {number: fold.summarise(reversed(block)) for number, block in enumerate(blocks)}
+    entries = chain_summaries([Border(0, n, n + 1, opening) for n in range(200)], summaries)
+    assert [opening, *entries.values()] == list(accumulate(blocks, partial(folded, fold), initial=opening))
+    assert max(len(pickle.dumps(summary)) for summary in summaries.values()) < 1000
+
+
+# Prices on, and one bit beside, the bounds of each other's bands.
+edge_prices = st.sampled_from(
+    [-4.5, 1.7e308]
+    + [math.nextafter(p, to) for p in (0.0, 0.1, 0.3, 1.0, 3.0, 6.0, 10.0, 20.0, 100.0) for to in (-1, p, 999)]
+)
+
+
+@hypothesis_settings(max_examples=1000, derandomize=True, database=None, deadline=None)
+@given(st.lists(st.tuples(st.none() | edge_prices, st.booleans())), st.tuples(edge_prices, st.booleans()))
+def test_a_summary_of_edits_is_exact_for_every_entry(edits, entry):
+    assert EDIT_IN_ORDER.summarise(reversed(edits))(entry) == folded(EDIT_IN_ORDER, entry, edits)
+
+
 def test_a_workflow_clears_its_scratch_space_and_nothing_else(spark, tiny, settings, tmp_path, output):
     shared = tmp_path / "shared"
     shared.mkdir()
