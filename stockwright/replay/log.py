@@ -59,7 +59,7 @@ def _replay_slice(store: Store, log: DataFrame, capacity: int) -> None:
         settled = settle(batch, capacity)
         priced = effects.price(tables, batch, settled)
         growth = effects.inserts_and_updates(tables, settled, priced)
-        changes = effects.with_removals(tables, growth, batch, settled)
+        changes = [*growth, *effects.removals(batch, settled)]
         outcomes = append(REPLAY_LEDGER, request_outcomes(batch, settled, priced))
         store.commit([outcomes, *changes], highest_ids=_highest_ids_ever(store, tables.after(growth)))
 

@@ -4,18 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stockwright.plans.joins import lookup
+
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one table. Build it with `replace`, `append` or `upsert`."""
+    """Rows for one table. Build it with `replace`, `append`, `upsert` or `delete`."""
 
     table: str
     rows: DataFrame
     replaces: bool = False
     key: tuple[str, ...] = ()
+    deletes: bool = False
 
     def applied_to(self, current: DataFrame) -> DataFrame:
         """The table as it reads after this change."""
+        if self.deletes:
+            return lookup(current, self.rows, self.key, "left_anti").select(current.columns)
         return self.rows if self.replaces else overlay(current, self.rows, self.key)
 
 
@@ -34,6 +39,11 @@ def upsert(table: str, rows: DataFrame, *key: str) -> Change:
     return Change(table, rows, key=key)
 
 
+def delete(table: str, keys: DataFrame) -> Change:
+    """Take out the rows that match one of `keys` in all its columns."""
+    return Change(table, keys, key=tuple(keys.columns), deletes=True)
+
+
 def overlay(older: DataFrame, newer: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows of both frames, less the older ones whose key is among the newer."""
     kept = older.join(newer.select(*key), list(key), "left_anti") if key else older

@@ -5,20 +5,22 @@
 
 A commit writes new folders first and the version file last, so readers never see a half-written
 table and a stopped job leaves nothing that counts. Unchanged data, including the export that the
-store started from, is pointed at and not copied. Nothing in it is ever overwritten or deleted. One
-writer at a time is assumed; a second one fails on commit.
+store started from, is pointed at and not copied; taking rows out copies only the files that hold them.
+No file is ever overwritten or deleted. One writer at a time is assumed; a second one fails on commit.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.files import SharedPath
+from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import fresh_folder
 from stockwright.plans.threads import concurrently
 from stockwright.sources.changes import Change, overlay
@@ -28,14 +30,17 @@ from stockwright.sources.schemas import INPUT_TABLES, schema_of, table_path
 # folders behind a table logarithmic in the number of commits.
 MERGE_FANOUT = 8
 
+_FILE_NAME = "_metadata.file_name"
+
 
 class _Part(NamedTuple):
-    """One Parquet folder of a table. With a key, its rows take the place of earlier ones."""
+    """One Parquet folder of a table, less its `rewritten` files. With a key, its rows replace earlier ones."""
 
     path: str
     schema: str
     key: Sequence[str] = ()
     tier: int = 0
+    rewritten: Sequence[str] = ()
 
 
 class Store:
@@ -76,6 +81,11 @@ class Store:
         """The Parquet folders that make up a table, oldest first."""
         return [self._located(part) for part in self._parts[table]]
 
+    def exported_folder(self, table: str) -> str | None:
+        """Where the export that this store started from keeps a table, or None if the table has changed since."""
+        first, *others = self._parts[table]
+        return first.path if first.path.endswith(f"/{table}.parquet") and not others and not first.rewritten else None
+
     def superseded_folders(self) -> list[str]:
         """Folders of this store's tables that its version does not use, for a retention job to remove.
 
@@ -99,15 +109,34 @@ class Store:
 
     def commit(self, changes: Sequence[Change], **marks) -> None:
         """Write the changes, then make them and the marks visible as one new version."""
-        parts = dict(self._parts)
-        for change, part in zip(changes, concurrently(self.spark, self._write, changes)):
-            earlier = [] if change.replaces else parts.get(change.table, [])
-            parts[change.table] = self._merge_small_parts(change.table, [*earlier, part])
+        by_table = {change.table: [other for other in changes if other.table == change.table] for change in changes}
+        parts = self._parts | dict(zip(by_table, concurrently(self.spark, self._parts_after, by_table.values())))
         marks = self.marks | marks
         tables = {table: [part._asdict() for part in listed] for table, listed in parts.items()}
         self._version_file(self.version + 1).publish_text(json.dumps({"marks": marks, "tables": tables}))
         self.version, self.marks, self._parts = self.version + 1, marks, parts
 
+    def _parts_after(self, changes: list[Change]) -> list[_Part]:
+        """Write the changes to one table in turn."""
+        parts = self._parts.get(changes[0].table, [])
+        for change in changes:
+            if change.deletes:
+                parts = list(chain(*concurrently(self.spark, partial(self._without, change), parts)))
+            else:
+                earlier = [] if change.replaces else parts
+                parts = self._merge_small_parts(change.table, [*earlier, self._write(change)])
+        return parts
+
+    def _without(self, deletion: Change, part: _Part) -> list[_Part]:
+        rows, file = self._scan(part), F.col(_FILE_NAME)
+        matches = lookup(rows.select(*deletion.key, file.alias("_file")), deletion.rows, deletion.key, "left_semi")
+        files = [name for (name,) in matches.select("_file").distinct().collect()]
+        if not files:
+            return [part]
+        rest = part._replace(rewritten=[*part.rewritten, *files])
+        copy = self._write(Change(deletion.table, deletion.applied_to(rows.where(file.isin(files))), key=part.key))
+        return [*([rest] if len(rest.rewritten) < len(rows.inputFiles()) else []), copy._replace(tier=part.tier)]
+
     def _write(self, change: Change) -> _Part:
         part = _Part(
             f"{change.table}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}",
@@ -133,7 +162,8 @@ class Store:
         return aged.groupBy(*key).agg(F.min_by(F.struct(*frames[0].columns), "_age").alias("row")).select("row.*")
 
     def _scan(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(part.schema).parquet(self._located(part))
+        rows = self.spark.read.schema(part.schema).parquet(self._located(part))
+        return rows.where(~F.col(_FILE_NAME).isin(*part.rewritten)) if part.rewritten else rows
 
     def _located(self, part: _Part) -> str:
         return part.path if ":/" in part.path else f"{self.root}/{part.path}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.plans.joins import lookup
 from stockwright.plans.ordered import running_total
 from stockwright.registry import job
-from stockwright.sources.changes import replace
+from stockwright.sources.changes import delete
 from stockwright.sources.requests import COMPLETE_PRODUCTION
 from stockwright.sources.tables import Tables
 from stockwright.workflows.runner import Decision, Workflow, restock, run
@@ -24,10 +24,9 @@ def decide_completions(tables: Tables, requests: DataFrame) -> Decision:
         "seq", "product_id", "quantity", (F.col("current_stock") + F.col("units_so_far")).alias("stock_after")
     )
     outcome = F.when(F.col("product_id").isNotNull(), "completed").otherwise("ignored")
-    still_open = tables["company_orders"].join(closed.select(F.col("company_order_id").alias("id")), "id", "left_anti")
     return Decision(
         requests.join(shelved, "seq", "left").withColumn("outcome", outcome),
-        [restock(tables, closed), replace("company_orders", still_open)],
+        [restock(tables, closed), delete("company_orders", closed.select(F.col("company_order_id").alias("id")))],
     )
 
 
