@@ -5,8 +5,15 @@ the input. In large baskets, items that sit in exactly the same ones are *twins*
 same number of large baskets with any other item. Large baskets are therefore counted between twin
 groups instead of between items, and since ties go to the lower id, only the first few members of a
 group can reach a top list on large baskets alone. A basket holding every item costs one row.
+
+Those counts are a sparse matrix product. It is taken block by block, and a block is cut to each
+group's top list inside its task, so the pairs themselves are never stored.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +22,8 @@ from stockwright.plans.lineage import materialize
 from stockwright.plans.ordered import top_per_group
 
 SMALL_BASKET = 128
-# Twin groups of one large basket are matched in tiles of about this many, spread over tasks.
-TILE_SIZE = 256
+# Twin groups are dealt into blocks with about this many places in large baskets. A task holds two blocks.
+BLOCK_SIZE = 100_000
 
 
 def top_companions(members: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -25,16 +32,19 @@ def top_companions(members: DataFrame, count: int, min_shared: int) -> DataFrame
     Returns `(item, companion, shared, rank)`, ties going to the lower companion. `members` is read
     several times and should be materialized.
     """
+    too_rare = members.groupBy("item").count().where(F.col("count") < min_shared)
+    members = materialize(lookup(members, too_rare, "item", "left_anti"))
     large_baskets = materialize(
         members.groupBy("basket").count().where(F.col("count") > SMALL_BASKET).select("basket")
     )
     in_large = lookup(members, large_baskets, "basket", "left_semi")
     in_small = lookup(members, large_baskets, "basket", "left_anti")
     twins = materialize(_twin_groups(in_large))
-    overlaps = materialize(_group_overlaps(in_large, twins))
+    leaders = twins.where(F.col("item") == F.col("group"))
+    places = materialize(lookup(in_large, leaders, "item").select("basket", "group", "baskets"))
 
-    met_in_small = _best(_small_basket_counts(in_small, twins, overlaps, min_shared), "item", count)
-    met_in_large = _large_basket_candidates(twins, overlaps, count, min_shared)
+    met_in_small = _best(_small_basket_counts(in_small, twins, places, min_shared), "item", count)
+    met_in_large = _large_basket_candidates(twins, _closest_groups(places, count + 1, min_shared), count)
     candidates = met_in_small.drop("rank").unionByName(met_in_large)
     return _best(candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared")), "item", count)
 
@@ -50,68 +60,75 @@ def _both_ways(one: str, other: str) -> Column:
 
 
 def _twin_groups(in_large: DataFrame) -> DataFrame:
-    """`(item, group)`, where a group is named after its lowest item."""
+    """`(item, group, baskets)`, where a group is named after its lowest item and sits in that many baskets."""
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
-    items = in_large.groupBy("item").agg(*fingerprint)
+    items = in_large.groupBy("item").agg(*fingerprint, F.count("*").alias("baskets"))
     groups = items.groupBy("high", "low").agg(F.min("item").alias("group"))
-    return lookup(items, groups, ["high", "low"]).select("item", "group")
+    return lookup(items, groups, ["high", "low"]).select("item", "group", "baskets")
 
 
-def _group_overlaps(in_large: DataFrame, twins: DataFrame) -> DataFrame:
-    """`(group, companion_group, large_shared)`, including each group with itself."""
-    leaders = twins.where(F.col("item") == F.col("group"))
-    groups = lookup(in_large, leaders, "item").select("basket", "group")
-    tile_counts = groups.groupBy("basket").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tile_count"))
-    tiles = (
-        lookup(groups, tile_counts, "basket")
-        .groupBy("basket", "tile_count", F.pmod(F.xxhash64("group"), "tile_count").alias("tile"))
-        .agg(F.collect_list("group").alias("groups"))
-    )
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1)).alias("tile")
-    visitors = tiles.select("basket", every_tile, F.col("groups").alias("companion_groups"))
+def _closest_groups(places: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """`(group, companion_group, shared)`, among them each group's `count` best. A group can be its own companion."""
+
+    def top_of_block(tiles: pa.Table) -> pa.Table:
+        return _top_lists(tiles, count, min_shared)
+
+    places = places.where(F.col("baskets") >= min_shared)
+    block = F.pmod(F.hash("group"), F.lit(max(math.ceil(places.count() / BLOCK_SIZE), 1)))
+    tiles = places.groupBy("basket", block.alias("block")).agg(F.collect_list("group").alias("groups"))
     return (
-        lookup(visitors, tiles, ["basket", "tile"])
-        .repartition("basket", "tile")
-        .select(F.explode("groups").alias("group"), "companion_groups")
-        .select("group", F.explode("companion_groups").alias("companion_group"))
-        .where(F.col("group") <= F.col("companion_group"))
-        .groupBy("group", "companion_group")
-        .agg(F.count("*").alias("large_shared"))
-        .select(_both_ways("group", "companion_group"), "large_shared")
+        lookup(tiles, tiles.toDF("basket", "companion_block", "companion_groups"), "basket")
+        .groupBy("block", "companion_block")
+        .applyInArrow(top_of_block, "group bigint, companion_group bigint, shared bigint")
     )
 
 
-def _small_basket_counts(in_small: DataFrame, twins: DataFrame, overlaps: DataFrame, min_shared: int) -> DataFrame:
+def _top_lists(tiles: pa.Table, count: int, min_shared: int) -> pa.Table:
+    groups, companions = tiles["groups"].combine_chunks(), tiles["companion_groups"].combine_chunks()
+    owners, baskets = groups.flatten().to_numpy(), groups.value_parent_indices().to_numpy()
+    names, sizes = np.unique(owners, return_counts=True)
+    found = []
+    for group, own_baskets in zip(names, np.split(baskets[owners.argsort()], sizes.cumsum())):
+        others, shared = np.unique(companions.take(own_baskets).flatten(), return_counts=True)
+        best = np.argsort(-shared, kind="stable")[:count]
+        found.append(np.stack([np.full(len(best), group), others[best], shared[best]])[:, shared[best] >= min_shared])
+    return pa.table(list(np.concatenate(found, axis=1)), names=["group", "companion_group", "shared"])
+
+
+def _small_basket_counts(in_small: DataFrame, twins: DataFrame, places: DataFrame, min_shared: int) -> DataFrame:
     """Full counts, large baskets included, for the items that meet in at least one small basket."""
     baskets = (
         lookup(in_small, twins, "item", "left")
         .groupBy("basket")
-        .agg(F.collect_list(F.struct("item", "group")).alias("contents"))
+        .agg(F.collect_list(F.struct("baskets", "item", "group")).alias("contents"))
     )
-    met = (
-        baskets.select(F.inline("contents"), "contents")
-        .select("item", "group", F.inline("contents").alias("companion", "companion_group"))
-        .where(F.col("item") < F.col("companion"))
-        .groupBy("item", "group", "companion", "companion_group")
-        .count()
+    # The item in fewer large baskets comes first, since its baskets are the ones that get looked up.
+    pairs = (
+        baskets.select(F.explode("contents").alias("one"), "contents")
+        .select("one", F.explode("contents").alias("other"))
+        .where(F.col("one") < F.col("other"))
+        .select("one.item", "one.group", "other.item", "other.group")
+        .toDF("item", "group", "companion", "companion_group")
     )
+    groups = ["group", "companion_group"]
     both_in_large = F.col("group").isNotNull() & F.col("companion_group").isNotNull()
-    promising = met.where(both_in_large | (F.col("count") >= min_shared))
+    met = materialize(pairs.groupBy(pairs.columns).count().where(both_in_large | (F.col("count") >= min_shared)))
+    probes = lookup(met.where(both_in_large).select(groups).distinct(), places, "group")
+    in_common = lookup(probes, places.withColumnRenamed(*groups), ["basket", "companion_group"], "left_semi")
     return (
-        lookup(promising, overlaps, ["group", "companion_group"], "left")
+        lookup(met, in_common.groupBy(groups).agg(F.count("*").alias("large_shared")), groups, "left")
         .withColumn("shared", F.col("count") + F.coalesce("large_shared", F.lit(0)))
         .where(F.col("shared") >= min_shared)
         .select(_both_ways("item", "companion"), "shared")
     )
 
 
-def _large_basket_candidates(twins: DataFrame, overlaps: DataFrame, count: int, min_shared: int) -> DataFrame:
+def _large_basket_candidates(twins: DataFrame, closest: DataFrame, count: int) -> DataFrame:
     """Each item's best companions by large baskets alone. One spare makes up for the item itself."""
     first_members = top_per_group(twins, ["group"], ["item"], count + 1, "rank").select(
         F.col("group").alias("companion_group"), F.col("item").alias("companion")
     )
-    frequent = overlaps.where(F.col("large_shared") >= min_shared).withColumnRenamed("large_shared", "shared")
-    per_group = _best(lookup(frequent, first_members, "companion_group"), "group", count + 1)
+    per_group = _best(lookup(closest, first_members, "companion_group"), "group", count + 1)
     return (
         lookup(twins, per_group, "group")
         .where(F.col("item") != F.col("companion"))

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
@@ -17,7 +19,7 @@ from stockwright.plans.graphs import connected_components
 from stockwright.plans.heavy_hitters import heavy_hitters
 from stockwright.plans.joins import flag_known
 from stockwright.plans.lineage import shared_folder
-from stockwright.plans.ordered import number_rows, running_total
+from stockwright.plans.ordered import latest_before, number_rows, running_total
 from tests.support.compare import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
@@ -48,17 +50,30 @@ def test_running_totals_carry_across_blocks(spark, rows):
     assert_rows(running_total(spark.createDataFrame(rows, SEQUENCE), ["key"], "position", "amount", "total"), expected)
 
 
+def test_a_subset_is_numbered_by_the_same_sort(spark):
+    numbered = number_rows(spark.range(100), [F.desc("id")], "n", nth_even=F.nullif(F.col("id") % 2, F.lit(1)) == 0)
+    assert_rows(numbered, [(n, 100 - n, None if n % 2 else 50 - n // 2) for n in range(100)])
+
+
+def test_latest_values_carry_across_blocks_that_have_none(spark):
+    rows = spark.range(200).select((F.col("id") >= 190).cast("int").alias("key"), "id")
+    known = [3, 4, 120, 189, 195]
+    filled = latest_before(rows, ["key"], ["id"], latest=F.when(F.col("id").isin(known), F.col("id")))
+    expected = [max((k for k in known if k < n and (k >= 190) == (n >= 190)), default=None) for n in range(200)]
+    assert_rows(filled.drop("key"), enumerate(expected))
+
+
 @few_examples
 @given(sequences)
 def test_fold_is_exact_even_when_every_guess_is_wrong(spark, rows):
     def step(state, amount):
         return ((state[0] * 31 + amount) % 1009,)
 
-    fold = Fold("key", "position", ("state",), ("amount",), step, guess=lambda *_: (-1,))
+    fold = Fold("key", "position", ("state",), ("amount",), step, guess=lambda *_: (-1,), acts="amount % 3 != 0")
     states, expected = {key: (key,) for key in range(3)}, []
     for key, position, amount in sorted(rows):
         expected.append((key, position, amount, *states[key]))
-        states[key] = step(states[key], amount)
+        states[key] = step(states[key], amount) if amount % 3 else states[key]
     opening = spark.createDataFrame(rows, SEQUENCE).withColumn("state", F.col("key"))
     assert_rows(state_before_each_row(opening, fold), expected)
 
@@ -98,7 +113,7 @@ def test_claims_are_served_in_turn(spark, monkeypatch):
 @pytest.mark.parametrize("min_shared", [1, 2])
 def test_companions_in_baskets_of_every_size(spark, monkeypatch, min_shared):
     monkeypatch.setattr(cooccurrence, "SMALL_BASKET", 4)
-    monkeypatch.setattr(cooccurrence, "TILE_SIZE", 3)
+    monkeypatch.setattr(cooccurrence, "BLOCK_SIZE", 40)
     draw = random.Random(min_shared)
     baskets = [range(80), range(30, 100), range(20, 90, 2)]
     baskets += [draw.sample(range(0, 130, 3), draw.choice([1, 2, 3, 4, 5, 9])) for _ in range(90)]
@@ -118,6 +133,24 @@ def test_giant_baskets_are_not_paired_up(spark):
     assert_rows(found, [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
 
 
+def test_large_overlapping_baskets_are_counted_exactly_without_storing_pairs(spark, monkeypatch):
+    written, materialize = [], cooccurrence.materialize
+
+    def counted(rows):
+        written.append((table := materialize(rows)).count())
+        return table
+
+    monkeypatch.setattr(cooccurrence, "materialize", counted)
+    holds = np.random.default_rng(0).random((2000, 24)) < 0.5
+    members = spark.createDataFrame(pa.table(list(holds.nonzero()), names=["item", "basket"]))
+    shared = holds.astype(int) @ holds.T
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, kind="stable")[:, :5].tolist()
+    expected = [(i, j, int(shared[i, j]), rank) for i, row in enumerate(best) for rank, j in enumerate(row, 1)]
+    assert_rows(cooccurrence.top_companions(members, 5, 2), expected)
+    assert sum(written) < 3 * holds.sum()
+
+
 def test_heavy_hitters_stay_within_their_error_when_counters_overflow(spark):
     key = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") % 400 == 1, -2).otherwise(F.col("id"))
     rows = spark.range(400_000).select(key.alias("key"), F.lit(3).cast("bigint").alias("weight"))
