@@ -1,19 +1,20 @@
 """Checks that an export has the declared shape before anyone builds on it."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 from itertools import batched
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.lineage import materialize
 from stockwright.plans.threads import concurrently
 from stockwright.registry import job
-from stockwright.sources.schemas import EXPORTED_TABLES, table_path
-from stockwright.sources.tables import scan_table
+from stockwright.sources.schemas import EXPORTED_TABLES, WIDENED_BY_WORKFLOWS, table_path
+from stockwright.sources.store import Store
 
 _FOOTERS_AT_A_TIME = 256
 
@@ -27,27 +28,25 @@ def scan_typed_tables(spark: SparkSession, source: str) -> DataFrame:
     """Rows and nulls per column of every exported table, read with its declared schema.
 
     Raises `SchemaMismatch` when a file lacks a declared column or holds another type. Spark alone
-    would read a missing column as nulls.
+    would read a missing column as nulls. In a workflow's output, stock may have 64 bits.
     """
     profiles = concurrently(spark, partial(_profile_table, spark, source), EXPORTED_TABLES)
     return reduce(DataFrame.unionByName, profiles)
 
 
-def _profile_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    _require_declared_columns(spark, table_path(folder, table), table)
-    columns = list(EXPORTED_TABLES[table])
-    per_file = materialize(
-        scan_table(spark, folder, table)
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in columns))
-    )
-    # The merged schema hides a column that only some files lack. In such a file it reads as all null.
-    suspects = per_file.where(F.least(*columns) == 0).select("file")
-    for some in batched(suspects.toLocalIterator(), _FOOTERS_AT_A_TIME):
-        concurrently(spark, lambda suspect: _require_declared_columns(spark, unquote(suspect.file), table), some)
+def _profile_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    store, columns = Store(spark, source), list(EXPORTED_TABLES[table])
+    allowed = {name: {declared} for name, declared in EXPORTED_TABLES[table].items()}
+    if table in store:
+        allowed = {name: types | {WIDENED_BY_WORKFLOWS.get((table, name))} - {None} for name, types in allowed.items()}
+        for folder in store.folders(table):
+            _checked_counts(spark, folder, allowed)
+        counts = store.read(table).agg(*_counts(columns))
+    else:
+        counts = _checked_counts(spark, table_path(source, table), allowed)
 
     return (
-        per_file.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["row_count", *columns]))
+        counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["row_count", *columns]))
         .unpivot("row_count", columns, "column_name", "filled")
         .select(
             F.lit(table).alias("table_name"),
@@ -58,17 +57,34 @@ def _profile_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
 
 
-def _require_declared_columns(spark: SparkSession, path: str, table: str) -> None:
+def _counts(columns: Iterable[str]) -> list[Column]:
+    return [F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in columns)]
+
+
+def _checked_counts(spark: SparkSession, path: str, allowed: dict[str, set[str]]) -> DataFrame:
+    """The rows and filled values of each file, once all files are known to have the allowed columns."""
+    rows = _read_if_allowed(spark, path, allowed)
+    per_file = materialize(rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*_counts(allowed)))
+    # The merged schema hides a column that only some files lack. In such a file it reads as all null.
+    suspects = per_file.where(F.least(*allowed) == 0).select("file")
+    for some in batched(suspects.toLocalIterator(), _FOOTERS_AT_A_TIME):
+        concurrently(spark, lambda suspect: _read_if_allowed(spark, unquote(suspect.file), allowed), some)
+    return per_file
+
+
+def _read_if_allowed(spark: SparkSession, path: str, allowed: dict[str, set[str]]) -> DataFrame:
     try:
-        stored = dict(spark.read.option("mergeSchema", True).parquet(path).dtypes)
+        rows = spark.read.option("mergeSchema", True).parquet(path)
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         raise SchemaMismatch(f"{path}: its files disagree about the type of a column") from error
+    stored = dict(rows.dtypes)
     problems = [
-        f"{name} is {stored.get(name, 'missing')}, expected {declared}"
-        for name, declared in EXPORTED_TABLES[table].items()
-        if stored.get(name) != declared
+        f"{name} is {stored.get(name, 'missing')}, expected {' or '.join(sorted(types))}"
+        for name, types in allowed.items()
+        if stored.get(name) not in types
     ]
     if problems:
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+    return rows

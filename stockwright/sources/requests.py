@@ -38,6 +38,7 @@ INSERT_ORDER_LINES = RequestKind(
     "order_details",
     ("statement_id", "column_names", "order_id", "product_id", "quantity", "unit_price", "discount"),
 )
+UPDATE_ORDER_LINES = INSERT_ORDER_LINES._replace(action_name="update")
 UPDATE_PRODUCTS = RequestKind("update", "products", ("column_names", "product_id", "labor_price", "current_stock"))
 UPDATE_COMPONENTS = RequestKind("update", "components", ("column_names", "component_id", "unit_price"))
 DELETE_CATEGORIES = RequestKind("delete", "categories", ("statement_id", "category_id"))

@@ -92,6 +92,11 @@ RAW_TABLES: dict[str, dict[str, str]] = {
     },
     "dump_lines": {"line_id": "bigint", "dump_id": "bigint", "file_name": "string", "line_text": "string"},
 }
+# A later log. `origin_seq` is the request that was to create the row which a follow-up is about.
+RAW_TABLES["follow_ups"] = RAW_TABLES["requests"] | {"origin_seq": "bigint"}
+
+# Workflows store stock that has moved in 64 bits, since returned and finished units add up.
+WIDENED_BY_WORKFLOWS = {("products", "current_stock"): "bigint"}
 
 INPUT_TABLES = EXPORTED_TABLES | RAW_TABLES
 

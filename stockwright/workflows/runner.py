@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.rules import assigns
 from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.sources.changes import Change, append, upsert
-from stockwright.sources.requests import RequestKind
+from stockwright.sources.requests import PLACE_ORDER, RequestKind
 from stockwright.sources.schemas import schema_of
 from stockwright.sources.store import Store, open_output
 from stockwright.sources.tables import Tables, open_tables
@@ -28,11 +29,12 @@ class Decision(NamedTuple):
 
 
 class Workflow(NamedTuple):
-    """`decide(tables, requests)` handles distinct requests of one kind; `ledger` keeps the outcomes."""
+    """`decide(tables, requests)` handles distinct requests of one kind from `log`; `ledger` keeps the outcomes."""
 
     kind: RequestKind
     ledger: str
     decide: Callable[[Tables, DataFrame], Decision]
+    log: str = "requests"
 
 
 def unseen_requests(store: Store, workflow: Workflow, log: DataFrame) -> DataFrame:
@@ -58,18 +60,25 @@ def plan_changes(store: Store, log: DataFrame, *workflows: Workflow) -> list[Cha
     return changes
 
 
-def request_log(spark: SparkSession, source: str, requests: str | None) -> DataFrame:
-    """The Parquet log at `requests`, or else the one that comes with `source`."""
+def request_log(spark: SparkSession, source: str, requests: str | None, table: str = "requests") -> DataFrame:
+    """The Parquet log at `requests`, or else the one that comes with `source`.
+
+    An order that omits its discount gets 0, while one that gives null keeps it. A log omits it by
+    lacking the column, and a log of follow-ups also by not listing it in `column_names`.
+    """
     if requests is None:
-        return open_tables(spark, source)["requests"]
-    return spark.read.schema(schema_of("requests")).parquet(requests)
+        return open_tables(spark, source)[table]
+    stored = spark.read.parquet(requests).columns
+    omitted = ~assigns("discount") if {"origin_seq", "discount"} <= set(stored) else F.lit("discount" not in stored)
+    log = spark.read.schema(schema_of(table)).parquet(requests)
+    return log.withColumn("discount", F.when(PLACE_ORDER.matches() & omitted, 0).otherwise(F.col("discount")))
 
 
 def run(spark: SparkSession, source: str, output: str | None, requests: str | None, *workflows: Workflow) -> Store:
     """Apply workflows as one new version of `output`, which starts from `source` if it is new."""
     store = open_output(spark, output, workflows[-1].ledger).start_from(source)
     with scratch_space(spark):
-        if changes := plan_changes(store, request_log(spark, source, requests), *workflows):
+        if changes := plan_changes(store, request_log(spark, source, requests, workflows[0].log), *workflows):
             store.commit(changes)
     return store
 

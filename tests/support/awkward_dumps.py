@@ -2,7 +2,7 @@
 
 import random
 
-from stockwright.dumps.schema import DUMP_TABLES, DumpColumn, DumpTable
+from tests.support.dump_schema import DUMP_TABLES, DumpColumn, DumpTable
 
 _ODD_LITERALS = {
     "bigint": ["007", "-0", "99", "9223372036854775807", "9223372036854775808", "1.0", "'1'", "+1", "٣"],

@@ -6,7 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from typing import NamedTuple
 
-from stockwright.dumps.schema import DUMP_TABLES, NOW, DumpColumn, DumpTable
+from tests.support.dump_schema import DUMP_TABLES, NOW, DumpColumn, DumpTable
 from tests.support.tables import read_rows
 
 _TOKEN = re.compile(r"'(?:[^']|'')*'|[-.\w]+|[^ ]", re.ASCII)

@@ -38,6 +38,7 @@ _FILLERS = {
     "reviews": {"product_id": 1, "customer_id": 1},
     "company_orders": {"product_id": 1, "order_date": date(2026, 1, 5)},
     "requests": {"statement_id": 0, "sent_at": datetime(2026, 1, 5, 9)},
+    "follow_ups": {"statement_id": 0, "sent_at": datetime(2026, 2, 5, 9)},
     "dump_lines": {"dump_id": 1},
 }
 

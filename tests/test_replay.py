@@ -1,13 +1,15 @@
 """Replaying the log in bulk equals applying every request of every kind one at a time."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockwright import Store
+from stockwright.plans import folds
 from stockwright.replay.log import replay_request_log
 from stockwright.sources.schemas import EXPORTED_TABLES
 from stockwright.workflows.cancellation import RETAINED_PAYMENTS
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_columns, assert_rows
 from tests.support.serial import Shop
 from tests.support.tables import request
 
@@ -16,6 +18,7 @@ pytestmark = pytest.mark.slow
 
 def assert_replayed(result, source: str, store: Store):
     shop = Shop(source, reuse_ids=False)
+    assert_columns(result, "replay_request_log")
     assert_rows(result, shop.apply(*shop.single_row, *shop.multi_row))
     for name in EXPORTED_TABLES:
         assert_rows(store.read(name), shop.tables[name].values())
@@ -68,3 +71,28 @@ def test_each_request_sees_what_earlier_ones_of_other_kinds_did(spark, export, o
     result = replay_request_log(spark, source, output)
     assert tuple(row.outcome for row in result.orderBy("seq").collect()) == outcomes
     assert_replayed(result, source, Store(spark, output))
+
+
+def test_chained_cancellations_refold_only_their_product_and_copy_no_other_table(spark, export, output, monkeypatch):
+    links, bystanders, requests = 3, 40, []
+    for link in range(links):
+        requests += [
+            request("execute place_order", customer_id=1, product_id=1, quantity=1),
+            request("execute cancel_order", order_id=1 + link * (1 + bystanders)),
+            *(request("execute place_order", customer_id=1, product_id=2 + n, quantity=1) for n in range(bystanders)),
+        ]
+    only_one = {"current_stock": 1, "production_time_hours": 999}
+    source = export(customers=[{}], products=[only_one, *[{"current_stock": 99}] * bystanders], requests=requests)
+    products_folded, fold_rows = [], folds.state_before_each_row
+
+    def watched(rows, fold):
+        if fold.key == "product_id":
+            products_folded.append(rows.select(fold.key).distinct().count())
+        return fold_rows(rows, fold)
+
+    monkeypatch.setattr(folds, "state_before_each_row", watched)
+    result = replay_request_log(spark, source, output)
+    assert result.where("outcome = 'cancelled'").count() == links
+    assert_replayed(result, source, store := Store(spark, output))
+    assert products_folded == [1 + bystanders] + [1] * links
+    assert store.read("customers").count() == 1 and pq.read_table(f"{output}/customers").num_rows == 0

@@ -1,6 +1,7 @@
 """Bulk workflows give the outcomes and tables of applying their requests one at a time."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from stockwright import Store, open_tables
 from stockwright.operators.orders import order_value
 from stockwright.plans.files import SharedPath
+from stockwright.sources.profile import scan_typed_tables
+from stockwright.sources.schemas import table_path
 from stockwright.workflows.cancellation import RETAINED_PAYMENTS, cancel_orders
 from stockwright.workflows.catalogue import add_products, delete_categories
 from stockwright.workflows.completion import complete_production
@@ -17,7 +20,7 @@ from stockwright.workflows.ordering import place_orders
 from stockwright.workflows.product_edits import update_products
 from stockwright.workflows.registration import register_customers
 from stockwright.workflows.settlement import settle_request_batch
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_columns, assert_rows
 from tests.support.serial import Shop
 from tests.support.tables import as_arrow, request
 
@@ -51,8 +54,9 @@ def outcomes_of(result) -> list[str]:
 @each_workflow
 def test_workflow_equals_serial_application(spark, source, output, many_blocks, workflow):
     kind, changed_tables = WORKFLOWS[workflow]
-    shop = Shop(source)
-    assert_rows(workflow(spark, source, output), shop.apply(kind))
+    shop, result = Shop(source), workflow(spark, source, output)
+    assert_columns(result, workflow.__name__)
+    assert_rows(result, shop.apply(kind))
     assert_tables(Store(spark, output), shop, changed_tables)
 
 
@@ -96,6 +100,7 @@ def test_settlement_equals_three_serial_phases(spark, source, output):
         }
         for key, product in shop.products.items()
     ]
+    assert_columns(result, "settle_request_batch")
     assert_rows(result, expected)
     assert store.version == 1
     assert_tables(store, shop, "products customer_orders order_details company_orders")
@@ -146,6 +151,39 @@ def test_stock_may_outgrow_32_bits(spark, export, output):
     )
     assert complete_production(spark, source, output).first().stock_after == 2 * most
     assert open_tables(spark, output)["products"].first().current_stock == 2 * most
+    counts = scan_typed_tables(spark, output).where("row_count > 0").select("table_name", "row_count").distinct()
+    assert_rows(counts, [("products", 1)])
+
+
+def test_cancelling_copies_only_the_files_that_hold_the_order(spark, export, output, tmp_path):
+    source = export(products=[{}], customer_orders=None, order_details=None)
+    for table in ("customer_orders", "order_details"):
+        (folder := Path(table_path(source, table))).mkdir()
+        for start in (0, 10, 20):
+            rows = [{"id": n, "order_id": n} for n in range(start, start + 10)]
+            pq.write_table(as_arrow(table, rows), folder / f"from {start}.parquet")
+
+    for seq, (order_id, copied) in enumerate([(12, [9]), (13, [8, 9]), (0, [8, 9, 9])]):
+        log = str(tmp_path / f"log{seq}.parquet")
+        pq.write_table(as_arrow("requests", [request("execute cancel_order", seq=seq, order_id=order_id)]), log)
+        cancel_orders(spark, source, output, requests=log)
+        for table in ("customer_orders", "order_details"):
+            sizes = (pq.read_metadata(file).num_rows for file in Path(output, table).rglob("*.parquet"))
+            assert sorted(filter(None, sizes)) == copied
+    assert_rows(order_value(spark, output), [(n, 10.0) for n in range(30) if n not in (0, 12, 13)])
+
+
+def test_an_omitted_discount_is_zero_and_a_null_one_stays_null(spark, export, tmp_path, output):
+    source, asked = export(customers=[{}], products=[{}]), order(1) | {"discount": None}
+    logs = [
+        as_arrow("requests", [asked]),
+        as_arrow("requests", [asked | {"seq": 2}]).drop_columns("discount"),
+        as_arrow("follow_ups", [asked | {"seq": 3, "discount": 9}, asked | {"seq": 4, "column_names": ["discount"]}]),
+    ]
+    for number, log in enumerate(logs):
+        pq.write_table(log, path := str(tmp_path / f"log{number}.parquet"))
+        place_orders(spark, source, output, requests=path)
+    assert_rows(Store(spark, output).read("order_details").select("id", "discount"), enumerate([None, 0, 0, None], 1))
 
 
 def test_batches_build_on_each_other_in_one_output(spark, export, output, tmp_path):
