@@ -24,9 +24,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """Length of a file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+    def move_to(self, path: str) -> None:
+        """Give the file or folder a new name, which must not be taken, on the same file system."""
+        target = SharedPath(self._spark, path)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target.uri} was written by someone else.")
 
     def child_names(self) -> list[str]:
         """Names of the entries of a folder; none if it does not exist."""

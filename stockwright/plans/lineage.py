@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,17 @@ _current_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a session without separate executors may do without the setting. It gets a temporary folder
+    that is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="stockwright-")
+        temporary = ScratchFolder(spark, Path(tempfile.gettempdir()).as_uri())
+        temporary.discard_at_exit()
+        folder = temporary.uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

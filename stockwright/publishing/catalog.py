@@ -1,107 +1,107 @@
-"""Makes the tables, views and functions usable by name from Spark SQL."""
+"""Makes the tables, views and functions usable by name from Spark SQL, for one session or for good.
+
+The functions are SQL, not Python. Spark rewrites a call into one join with the view
+`<function>_values`, however many rows it is called for. Unknown keys get a fallback value.
+"""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import policy
-from stockwright.operators import costing, customers, fulfilment, inventory, orders, production, reviews, sales
+from stockwright.functions.periods import first_day_within
+from stockwright.plans.files import SharedPath
+from stockwright.publishing.definitions import AVAILABILITY_CHECK, FUNCTIONS, PRICED_PRODUCTS, VIEWS
+from stockwright.publishing.folders import publication
 from stockwright.registry import job
-from stockwright.sources.schemas import EXPORTED_TABLES
+from stockwright.sources.schemas import EXPORTED_TABLES, table_path
+from stockwright.sources.store import Store
 from stockwright.sources.tables import Source, Tables, open_tables
 
-VIEWS = (
-    sales.weekly_sales,
-    sales.monthly_sales,
-    sales.quarterly_sales,
-    sales.yearly_sales,
-    sales.product_sales_volume,
-    orders.order_lines_summary,
-    orders.customer_order_history,
-    fulfilment.shipment_status,
-    reviews.product_reviews,
-    costing.product_cost_breakdown,
-    costing.bill_of_materials,
-    costing.supplier_price_list,
-    production.production_plan,
-)
-
-
-class _Metric(NamedTuple):
-    """A function of one key. `values` starts with the key and ends with the result."""
-
-    values: DataFrame
-    fallback: str
-
-
-def _metrics(spark: SparkSession, tables: Tables, as_of: datetime) -> dict[str, _Metric]:
-    ratings = reviews.rating_totals(tables["reviews"]).select("product_id", reviews.average_rating())
-    coverage = inventory.stock_coverage_days(spark, tables, as_of=as_of)
-    return {
-        "production_cost": _Metric(costing.production_cost(spark, tables), "0"),
-        "current_price": _Metric(costing.current_price(spark, tables), "0"),
-        "product_average_rating": _Metric(ratings, "0"),
-        "stock_coverage_days": _Metric(coverage, str(policy.UNSOLD_COVERAGE_DAYS)),
-        "pending_production": _Metric(production.pending_units(tables), "0"),
-        "order_value": _Metric(orders.order_value(spark, tables), "0"),
-        "order_shippability": _Metric(fulfilment.order_shippability(spark, tables), "true"),
-        "customer_total_spent": _Metric(customers.customer_total_spent(spark, tables), "0"),
-        "days_since_last_order": _Metric(customers.days_since_last_order(spark, tables, as_of=as_of), "null"),
-        "daily_production_load": _Metric(production.daily_production_load(spark, tables), "0"),
-    }
 
+def qualified(database: str | None, name: str) -> str:
+    """What SQL calls a member of the catalog. Without a database it is a temporary one."""
+    return f"{_quoted(database)}.{name}" if database else name
 
-def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = policy.AS_OF) -> None:
-    """Define the 10 tables, 13 views and 10 functions in this session, replacing earlier definitions.
 
-    The functions are SQL, not Python. Spark rewrites a call into one join with the view
-    `<function>_values`, however many rows it is called for. Unknown keys get a fallback value.
-    """
+def as_export(tables: Tables) -> dict[str, DataFrame]:
+    """The ten tables under the paths that they have in an export."""
+    return {f"{name}.parquet": tables[name] for name in EXPORTED_TABLES}
+
+
+def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = policy.AS_OF) -> None:
+    """Define the 10 tables, 13 views and 10 functions in this session, replacing earlier definitions."""
     tables = open_tables(spark, source)
     for name in EXPORTED_TABLES:
         tables[name].createOrReplaceTempView(name)
-    for view in VIEWS:
-        view(spark, tables).createOrReplaceTempView(view.__name__)
-    for name, (values, fallback) in _metrics(spark, tables, as_of).items():
-        (key, key_type), *_, (result, result_type) = values.dtypes
-        values.createOrReplaceTempView(f"{name}_values")
-        spark.sql(f"""
-            CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted {key_type}) RETURNS {result_type}
-            RETURN coalesce((SELECT max(v.{result}) FROM {name}_values v WHERE v.{key} = wanted), {fallback})
-        """)
-    _register_availability_check(spark, tables)
-
-
-def _register_availability_check(spark: SparkSession, tables: Tables) -> None:
-    """`SELECT * FROM check_availability(product, units)` gives one quote, or none for an unknown product."""
-    costing.priced_products(tables).createOrReplaceTempView("priced_products")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION check_availability(wanted BIGINT, units INT)
-        RETURNS TABLE (
-            product_name STRING, production_cost DOUBLE, quoted_price DOUBLE, current_price DOUBLE,
-            status STRING, wait_hours BIGINT
-        )
-        RETURN SELECT product_name, production_cost, production_cost * {policy.QUOTE_MARKUP}, current_price,
-                      if(current_stock >= units, 'in_stock', 'needs_production'),
-                      if(current_stock >= units, 0, (bigint(units) - current_stock) * production_time_hours)
-               FROM priced_products WHERE product_id = wanted
-    """)
+    _define(spark, None, as_of)
+
+
+def deploy_catalog(spark: SparkSession, export: str, database: str, *, as_of: datetime = policy.AS_OF) -> None:
+    """As `register_catalog`, but in a database of the metastore, where later sessions find them.
+
+    The tables are views of the export's folders, so nothing is copied and dropping them loses no data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, columns in EXPORTED_TABLES.items():
+        files = _quoted(SharedPath(spark, table_path(export, name)).uri)
+        selection = f"SELECT {', '.join(columns)} FROM parquet.{files}"
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {selection}")
+    _define(spark, database, as_of)
+
+
+def _define(spark: SparkSession, database: str | None, as_of: datetime) -> None:
+    known = {name: qualified(database, name) for name in EXPORTED_TABLES}
+    known["today"] = f"DATE '{as_of.date()}'"
+    known["window_start"] = f"DATE '{first_day_within(as_of, policy.SALES_WINDOW_DAYS)}'"
+
+    def create(kind: str, name: str, definition: str) -> None:
+        known[name] = qualified(database, name)
+        lifetime = "" if database else "TEMPORARY"
+        spark.sql(f"CREATE OR REPLACE {lifetime} {kind} {known[name]} {definition.format_map(known)}")
+
+    for name, query in {"priced_products": PRICED_PRODUCTS, **VIEWS}.items():
+        create("VIEW", name, f"AS {query}")
+    for name, function in FUNCTIONS.items():
+        create("VIEW", f"{name}_values", f"(key, value) AS {function.values}")
+        body = f"coalesce((SELECT max(v.value) FROM {{{name}_values}} v WHERE v.key = wanted), {function.fallback})"
+        create("FUNCTION", name, f"(wanted {function.key_type}) RETURNS {function.returns} RETURN {body}")
+    create("FUNCTION", "check_availability", AVAILABILITY_CHECK)
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"
 
 
 @job
-def deploy_sql_catalog(spark: SparkSession, source: Source, *, as_of: datetime = policy.AS_OF) -> DataFrame:
-    """Register the catalog, then use it: cost, price, stars and pending units of every requested product id."""
+def deploy_sql_catalog(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    database: str | None = None,
+    as_of: datetime = policy.AS_OF,
+) -> DataFrame:
+    """Define the catalog, then use it: cost, price, stars and pending units of every requested product id.
+
+    With a `database`, the definitions outlive the session. They read an export where it lies; the
+    tables of any other source are first published to `output`.
+    """
     tables = open_tables(spark, source)
-    register_catalog(spark, tables, as_of=as_of)
-    return spark.sql(
-        """
-        SELECT product_id,
-               production_cost(product_id) AS production_cost,
-               current_price(product_id) AS current_price,
-               product_average_rating(product_id) AS average_rating,
-               pending_production(product_id) AS pending_quantity
-        FROM (SELECT DISTINCT product_id FROM {requests} WHERE product_id IS NOT NULL)
-        """,
-        requests=tables["requests"],
-    )
+    if not database:
+        register_catalog(spark, tables, as_of=as_of)
+    elif isinstance(source, str) and not Store(spark, source).version:
+        deploy_catalog(spark, source, database, as_of=as_of)
+    else:
+        with publication(spark, output, "catalog") as snapshot:
+            snapshot.stage(as_export(tables))
+        deploy_catalog(spark, snapshot.root, database, as_of=as_of)
+
+    asked = {
+        "production_cost": "production_cost",
+        "current_price": "current_price",
+        "average_rating": "product_average_rating",
+        "pending_quantity": "pending_production",
+    }
+    calls = (f"{qualified(database, function)}(product_id) AS {column}" for column, function in asked.items())
+    return tables["requests"].select("product_id").dropna().distinct().selectExpr("product_id", *calls)

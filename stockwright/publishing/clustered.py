@@ -7,17 +7,16 @@ that from min/max statistics, with no second copy of the data and no extra colum
 """
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.threads import concurrently
+from stockwright.publishing.folders import publication
 from stockwright.registry import job
-from stockwright.sources.changes import Change, replace
-from stockwright.sources.store import open_output
-from stockwright.sources.tables import Source, Tables, open_tables
+from stockwright.sources.tables import Source, open_tables
 
 # The columns by which each table is looked up.
 ACCESS_PATHS = {
@@ -56,15 +55,16 @@ def _with_slab(table: DataFrame, column: str, slabs: int) -> DataFrame:
 def write_clustered_tables(
     spark: SparkSession, source: Source, output: str | None = None, *, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Write five tables for eight access paths, and report how selective each path is in the result."""
-    store = open_output(spark, output, "clustered")
-    store.commit(concurrently(spark, partial(_relaid, open_tables(spark, source), rows_per_file), ACCESS_PATHS))
-    paths = [_selectivity(store.read(name), name, column) for name in ACCESS_PATHS for column in ACCESS_PATHS[name]]
-    return reduce(DataFrame.unionByName, paths)
-
+    """Write five tables for eight access paths, and report how selective each path is in the result.
 
-def _relaid(tables: Tables, rows_per_file: int, name: str) -> Change:
-    return replace(name, clustered(tables[name], ACCESS_PATHS[name], rows_per_file))
+    Each table is a plain Parquet folder under its name, and a rerun replaces it.
+    """
+    tables = open_tables(spark, source)
+    layouts = concurrently(spark, lambda name: clustered(tables[name], ACCESS_PATHS[name], rows_per_file), ACCESS_PATHS)
+    with publication(spark, output, "clustered") as published:
+        published.stage(dict(zip(ACCESS_PATHS, layouts)))
+    paths = [_selectivity(published.read(name), name, column) for name in ACCESS_PATHS for column in ACCESS_PATHS[name]]
+    return reduce(DataFrame.unionByName, paths)
 
 
 def _selectivity(written: DataFrame, name: str, column: str) -> DataFrame:

@@ -1,18 +1,15 @@
 """Publishes for each staff role only the data that it may read."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.access import ROLES, is_allowed
 from stockwright.operators.costing import priced_products
-from stockwright.plans.lineage import fresh_folder
-from stockwright.plans.threads import concurrently
+from stockwright.publishing.folders import publication
 from stockwright.registry import job
-from stockwright.sources.changes import replace
 from stockwright.sources.schemas import EXPORTED_TABLES
-from stockwright.sources.store import Store
 from stockwright.sources.tables import Source, Tables, open_tables
 
 PRODUCT_COSTS = "product_costs"
@@ -33,17 +30,15 @@ def role_extract(tables: Tables, role: str) -> dict[str, DataFrame]:
 def publish_role_extracts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write one self-contained folder per role, and describe every dataset as it was written.
 
-    Access can then be granted per folder. A rerun replaces a role's datasets all at once.
+    Access can then be granted per folder. A rerun replaces the datasets, and leaves nothing of the
+    earlier ones in a role's folder.
     """
-    publish = partial(_publish_role, spark, open_tables(spark, source), output or fresh_folder(spark, "extracts"))
-    return reduce(DataFrame.unionByName, concurrently(spark, publish, ROLES))
-
-
-def _publish_role(spark: SparkSession, tables: Tables, output: str, role: str) -> DataFrame:
-    store = Store(spark, f"{output.rstrip('/')}/{role}")
-    datasets = role_extract(tables, role)
-    store.commit([replace(name, rows) for name, rows in datasets.items()])
-    return reduce(DataFrame.unionByName, (_describe(role, name, store.read(name)) for name in datasets))
+    tables = open_tables(spark, source)
+    datasets = {(role, name): rows for role in ROLES for name, rows in role_extract(tables, role).items()}
+    with publication(spark, output, "extracts") as published:
+        published.stage({f"{role}/{name}": rows for (role, name), rows in datasets.items()})
+    descriptions = (_describe(role, name, published.read(f"{role}/{name}")) for role, name in datasets)
+    return reduce(DataFrame.unionByName, descriptions)
 
 
 def _describe(role: str, name: str, written: DataFrame) -> DataFrame:

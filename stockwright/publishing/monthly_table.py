@@ -16,6 +16,7 @@ from stockwright.sources.changes import append, replace, upsert
 from stockwright.sources.requests import CANCEL_ORDER
 from stockwright.sources.store import Store, open_output
 from stockwright.sources.tables import Source, Tables, open_tables
+from stockwright.workflows.cancellation import CANCELLING
 
 MONTHLY_SALES = "monthly_sales"
 MONTHLY_CHANGES = "monthly_sales_changes"
@@ -64,16 +65,20 @@ def add_to_stored(store: Store, table: str, key: list[str], differences: DataFra
 def refresh_monthly_sales(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Take cancelled orders out of the stored monthly sales, and return the groups that lost lines.
 
-    The table is built on the first run. Later runs subtract only the orders that were not removed
-    before, so merging the same cancellations again changes nothing. Each returned row describes the
-    latest change to its group.
+    The table is built on the first run, which also records the version of the tables that it was
+    built from. Later runs subtract from that version, so they also see the orders that `cancel_orders`
+    has taken out of the source since. Merging the same cancellations again changes nothing. Each
+    returned row describes the latest change to its group.
     """
-    tables = open_tables(spark, source)
+    current = open_tables(spark, source)
     store = open_output(spark, output, MONTHLY_SALES)
+    if isinstance(source, str):
+        store.start_from(source)
+    tables = Tables(lambda name: store.read(name) if name in store else current[name])
     if MONTHLY_SALES not in store:
         store.commit([replace(MONTHLY_SALES, monthly_totals(tables))])
 
-    named = CANCEL_ORDER.deliveries(tables["requests"]).select(F.col("order_id").alias("id")).distinct()
+    named = _cancellations_since(store, source).select(F.col("order_id").alias("id")).distinct()
     orders = tables["customer_orders"]
     if REMOVED_ORDERS in store:
         orders = orders.join(store.read(REMOVED_ORDERS), "id", "left_anti")
@@ -85,6 +90,14 @@ def refresh_monthly_sales(spark: SparkSession, source: Source, output: str | Non
     return store.read(MONTHLY_CHANGES)
 
 
+def _cancellations_since(built: Store, source: Source) -> DataFrame:
+    """The logged and the applied cancellations of `source`, less those applied before the table was built."""
+    requests = CANCEL_ORDER.deliveries(open_tables(built.spark, source)["requests"])
+    if isinstance(source, str) and CANCELLING.ledger in (origin := Store(built.spark, source)):
+        requests = requests.unionByName(origin.read(CANCELLING.ledger).select(requests.columns))
+    return requests.join(built.read(CANCELLING.ledger), "seq", "left_anti") if CANCELLING.ledger in built else requests
+
+
 def _merge_removal(store: Store, removed: Tables, remaining: Tables) -> None:
     lost = materialize(monthly_totals(removed))
     left = add_to_stored(store, MONTHLY_SALES, GROUP, lost.withColumns({name: -F.col(name) for name in _MEASURES}))

@@ -9,9 +9,8 @@ from stockwright.operators.inventory import projected_inventory
 from stockwright.operators.orders import purchase_history
 from stockwright.operators.production import production_cost_by_category, production_schedule
 from stockwright.operators.sales import weekly_category_sales
+from stockwright.publishing.folders import publication
 from stockwright.registry import job
-from stockwright.sources.changes import replace
-from stockwright.sources.store import open_output
 from stockwright.sources.tables import Source, open_tables
 
 # Each report, with the column of units that serves as its control total.
@@ -28,14 +27,14 @@ REPORTS = {
 def publish_reports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write all five reports from one state of the data; return control totals of what was written.
 
-    Each report has its own folder, and a sorted report's files are numbered in row order. A rerun
-    replaces all five at once when the last is complete.
+    Each report is a plain Parquet folder, and a sorted report's files are numbered in row order. A
+    rerun replaces all five when the last is complete.
     """
     tables = open_tables(spark, source)
-    store = open_output(spark, output, "reports")
-    store.commit([replace(report.__name__, report(spark, tables)) for report in REPORTS])
+    with publication(spark, output, "reports") as published:
+        published.stage({report.__name__: report(spark, tables) for report in REPORTS})
     totals = [
-        store.read(report.__name__).agg(
+        published.read(report.__name__).agg(
             F.lit(report.__name__).alias("report_name"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(units), F.lit(0)).alias("total_quantity"),

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,16 +10,21 @@ import pytest
 
 from stockwright import Store, open_tables
 from stockwright.crosschecks import crosscheck_sql
-from stockwright.publishing.catalog import VIEWS, register_catalog
+from stockwright.operators.sales import monthly_sales
+from stockwright.plans.files import SharedPath
+from stockwright.publishing.catalog import deploy_sql_catalog, register_catalog
 from stockwright.publishing.clustered import ACCESS_PATHS, write_clustered_tables
+from stockwright.publishing.definitions import VIEWS
 from stockwright.publishing.extracts import publish_role_extracts
+from stockwright.publishing.folders import RETIRED, publication
 from stockwright.publishing.monthly_table import GROUP, MONTHLY_SALES, refresh_monthly_sales
 from stockwright.publishing.reports import REPORTS, publish_reports
 from stockwright.sources.requests import CHECK_AVAILABILITY
 from stockwright.sources.schemas import EXPORTED_TABLES
+from stockwright.workflows.cancellation import cancel_orders
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_rows, duckdb_over
-from tests.support.tables import read_rows, request, write_tables
+from tests.support.compare import assert_columns, assert_rows, duckdb_over
+from tests.support.tables import as_arrow, read_rows, request, write_tables
 
 FALLBACKS = {
     "production_cost": 0.0,
@@ -38,23 +44,54 @@ def by_sql(source: str, name: str) -> list[tuple]:
     return duckdb_over(source).sql(crosscheck_sql()[name]).fetchall()
 
 
-def files_of(store: Store, table: str) -> list[Path]:
-    (folder,) = store.folders(table)
-    return sorted(Path(folder).glob("*.parquet"))
+def files_of(output: str, name: str) -> list[Path]:
+    return sorted(Path(output, name).rglob("*.parquet"))
+
+
+def assert_any_reader_gets(spark, folder: str, expected: list) -> None:
+    assert_rows(spark.read.parquet(folder), expected)
+    assert_rows(spark.read.parquet(folder, recursiveFileLookup=True), pq.read_table(folder).to_pylist())
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_an_interrupted_publication_leaves_the_last_complete_one(spark, output, monkeypatch, renames):
+    def publish(size: int) -> None:
+        with publication(spark, output, "numbers") as draft:
+            draft.stage({"one": spark.range(size), "deep/two": spark.range(size)})
+
+    def move_or_stop(path, target, moves=count(), move_to=SharedPath.move_to):
+        if next(moves) == renames:
+            raise InterruptedError
+        move_to(path, target)
+
+    publish(1)
+    publish(2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", move_or_stop)
+        publish(3)
+    for name in ("one", "deep/two"):
+        assert_any_reader_gets(spark, f"{output}/{name}", [(0,), (1,)])
+
+
+def test_a_folder_that_was_not_published_is_never_replaced(spark, output):
+    spark.range(1).write.parquet(f"{output}/theirs")
+    with pytest.raises(FileExistsError), publication(spark, output, "numbers") as draft:
+        draft.stage({"theirs": spark.range(5)})
+    assert_any_reader_gets(spark, f"{output}/theirs", [(0,)])
 
 
 def test_reports_are_written_whole_and_in_order_and_a_rerun_replaces_them(spark, tiny, awkward, output, many_blocks):
     publish_reports(spark, awkward, output)
     publish_reports(spark, tiny, output)
-    store = Store(spark, output)
     for report in REPORTS:
-        assert_rows(store.read(report.__name__), by_sql(tiny, report.__name__))
+        assert_any_reader_gets(spark, f"{output}/{report.__name__}", by_sql(tiny, report.__name__))
     for name, columns, newest_first in [
         ("purchase_history", ["order_date"], True),
         ("production_schedule", ["order_date"], False),
         ("production_cost_by_category", ["order_year", "order_month"], True),
     ]:
-        keys = [[*row.values()] for f in files_of(store, name) for row in pq.read_table(f, columns=columns).to_pylist()]
+        files = [pq.read_table(path, columns=columns) for path in files_of(output, name)]
+        keys = [[*row.values()] for file in files for row in file.to_pylist()]
         assert keys == sorted(keys, reverse=newest_first)
 
 
@@ -75,17 +112,17 @@ def test_each_role_gets_only_its_own_datasets(spark, tiny, awkward, output):
     publish_role_extracts(spark, tiny, output)
     assert_rows(publish_role_extracts(spark, awkward, output), expected)
     written = {path.relative_to(output).parts[:2] for path in Path(output).rglob("*.parquet")}
-    assert written == {row[:2] for row in expected}
-    assert_rows(Store(spark, f"{output}/Manager").read("reviews"), read_rows(awkward, "reviews"))
+    assert {path for path in written if path[0] != RETIRED} == {row[:2] for row in expected}
+    assert_any_reader_gets(spark, f"{output}/Manager/reviews", read_rows(awkward, "reviews"))
 
 
-def test_clustered_tables_read_back_unchanged_and_let_reads_skip_files(spark, sample, output):
+def test_clustered_tables_read_back_unchanged_and_let_reads_skip_files(spark, tiny, sample, output):
+    write_clustered_tables(spark, tiny, output)
     write_clustered_tables(spark, sample, output, rows_per_file=400)
-    store = Store(spark, output)
     for table, columns in ACCESS_PATHS.items():
-        rows, files = read_rows(sample, table), [pq.read_table(path) for path in files_of(store, table)]
-        assert store.read(table).columns == files[0].column_names == list(EXPORTED_TABLES[table])
-        assert_rows(store.read(table), rows)
+        rows, files = read_rows(sample, table), [pq.read_table(path) for path in files_of(output, table)]
+        assert files[0].column_names == list(EXPORTED_TABLES[table])
+        assert_any_reader_gets(spark, f"{output}/{table}", rows)
         for column in columns:
             ranges = [(min(values), max(values)) for file in files if (values := file[column].to_pylist())]
             keys = {row[column] for row in rows}
@@ -93,18 +130,24 @@ def test_clustered_tables_read_back_unchanged_and_let_reads_skip_files(spark, sa
             assert opened <= 2 * len(files) ** (1 - 1 / len(columns)), (table, column)
 
 
-@pytest.fixture(scope="module")
-def sql_session(spark, tiny, awkward):
+@pytest.fixture(scope="module", params=["registered in it", "deployed by another"])
+def sql_session(spark, tiny, awkward, request):
     session = spark.newSession()
-    register_catalog(session, tiny)
-    register_catalog(session, awkward)
+    if request.param == "registered in it":
+        register_catalog(session, tiny)
+        register_catalog(session, awkward)
+    else:
+        deploy_sql_catalog(spark, tiny, database="lasting")
+        deploy_sql_catalog(spark, open_tables(spark, awkward), database="lasting")
+        session.sql("USE lasting")
     return session
 
 
 def test_tables_and_views_are_readable_by_name(sql_session, awkward):
     assert len(VIEWS) == 13
     for view in VIEWS:
-        assert_rows(sql_session.sql(f"SELECT * FROM {view.__name__}"), by_sql(awkward, view.__name__))
+        assert_columns(sql_session.table(view), view)
+        assert_rows(sql_session.sql(f"SELECT * FROM {view}"), by_sql(awkward, view))
     for name in EXPORTED_TABLES:
         assert_rows(sql_session.sql(f"SELECT * FROM {name}"), read_rows(awkward, name))
 
@@ -147,6 +190,24 @@ def test_refreshed_table_equals_one_made_afresh(spark, export, output, tmp_path)
     assert_rows(store.read(MONTHLY_SALES).select(*GROUP, "total_quantity", "total_revenue"), afresh)
 
 
+def test_refreshing_follows_orders_that_are_cancelled_out_of_the_source(spark, export, output, tmp_path):
+    shop, later_log = str(tmp_path / "shop"), str(tmp_path / "later.parquet")
+    source = export(
+        products=[{}],
+        customer_orders=[{}] * 3,
+        order_details=[{"order_id": order, "quantity": 10**order} for order in (1, 2, 3)],
+        requests=[request("execute cancel_order", order_id=1)],
+    )
+    cancel_orders(spark, source, shop)
+    assert refresh_monthly_sales(spark, shop, output).isEmpty()
+
+    pq.write_table(as_arrow("requests", [request("execute cancel_order", seq=2, order_id=2)]), later_log)
+    cancel_orders(spark, source, shop, requests=later_log)
+    assert_rows(refresh_monthly_sales(spark, shop, output).select("lines_removed", "total_quantity"), [(1, 1000)])
+    stored = Store(spark, output).read(MONTHLY_SALES).select(*GROUP, "total_quantity", "total_revenue")
+    assert_rows(stored, monthly_sales(spark, shop).collect())
+
+
 def test_cancelling_a_huge_order_leaves_small_revenue_exact(spark, export):
     source = export(
         products=[{}],
