@@ -28,12 +28,15 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
-    """A table of an export as a stream of its Parquet files, oldest first, with its declared schema."""
+    """A table of an export as a stream of its Parquet files, oldest first, with its declared schema.
+
+    A missing table is an error, whereas an empty folder is one whose files are yet to come.
+    """
     # By default Spark would ignore a late file that is dated a week before the newest one.
     reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
-    path = table_path(folder, table)
+    path = _files_of(spark, folder, table)
     if not SharedPath(spark, path).is_folder():
         # A file stream accepts a single file only in the form of a pattern.
         parent, _, name = path.rpartition("/")
@@ -41,6 +44,17 @@ def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> Dat
     return reader.parquet(path)
 
 
+def _files_of(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a table's files arrive. A workflow's output serves only the tables that it has left as exported."""
+    store = Store(spark, folder)
+    path = store.exported_folder(table) if table in store else table_path(folder, table)
+    if path is None:
+        raise ValueError(f"Workflows have changed {table} in {folder}, so it cannot be read as a stream of new files.")
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(f"There is nothing to stream at {path}.")
+    return path
+
+
 def run_stream(
     rows: DataFrame,
     store: Store,

@@ -13,6 +13,7 @@ from stockwright.sources.changes import Change, upsert
 from stockwright.sources.requests import COMPLETE_PRODUCTION
 from stockwright.sources.store import open_output
 from stockwright.sources.tables import open_tables
+from stockwright.streaming.production import production_movements
 from stockwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 DAILY_LOAD = "daily_load"
@@ -38,18 +39,23 @@ def stream_monthly_sales(
 
 @job
 def stream_daily_load(
-    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Keep each day's booked factory hours current as production orders are opened and completed.
 
     A completion releases its order's hours once, from the order's own date, whichever of the two
-    arrives first.
+    arrives first. One record per production order is kept for that, unless `max_lateness` (such as
+    "90 days") lets older ones be forgotten. Rows that arrive later than that, and completions of
+    forgotten orders, are then ignored.
     """
     store = open_output(spark, output, DAILY_LOAD)
-    opened = read_stream(spark, source, "company_orders", pace)
-    completions = COMPLETE_PRODUCTION.deliveries(read_stream(spark, source, "requests", pace))
-    completed = opened.join(completions.select(F.col("company_order_id").alias("id")).dropDuplicates(), "id")
-    movements = opened.withColumn("released", F.lit(False)).unionByName(completed.withColumn("released", F.lit(True)))
+    completions = read_stream(spark, source, "requests", pace).where(COMPLETE_PRODUCTION.matches())
+    movements = production_movements(read_stream(spark, source, "company_orders", pace), completions, max_lateness)
 
     def changes_for(batch: DataFrame) -> list[Change]:
         hours, released = hours_for(F.col("quantity")), F.col("released")

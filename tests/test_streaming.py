@@ -3,7 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +13,14 @@ from pyspark.errors import StreamingQueryException
 from stockwright import Store
 from stockwright.crosschecks import crosscheck_sql
 from stockwright.plans.files import SharedPath
+from stockwright.registry import all_jobs
 from stockwright.sources.schemas import table_path
 from stockwright.streaming import requests, totals
 from stockwright.streaming.runner import Pace
+from stockwright.workflows.cancellation import cancel_orders
 from stockwright.workflows.completion import complete_production
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_rows, duckdb_over
+from tests.support.compare import assert_columns, assert_rows, duckdb_over
 from tests.support.serial import Shop
 from tests.support.tables import as_arrow, request
 
@@ -70,6 +72,7 @@ def with_stops(spark, export, output, monkeypatch):
                     stream(spark, source, output, pace=ONE_FILE_AT_A_TIME)
         result = stream(spark, source, output, pace=ONE_FILE_AT_A_TIME)
         assert Store(spark, output).version == 4
+        assert_columns(result, stream.__name__)
         return result
 
     return run
@@ -128,6 +131,35 @@ def test_order_stream_notices_hours_freed_by_another_job(spark, export, output):
     assert_rows(outcomes, [(1, "capacity_exceeded"), (3, "production_ordered")])
 
 
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_missing_source_is_an_error(spark, tmp_path, output, name):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        all_jobs()[name](spark, str(tmp_path / "nowhere"), output)
+    assert Store(spark, output).version == 0
+
+
+def test_a_workflows_output_streams_only_the_tables_that_it_left_alone(spark, awkward, output):
+    cancel_orders(spark, awkward, output)
+    expected = duckdb_over(awkward).sql(crosscheck_sql()["stream_product_ratings"]).fetchall()
+    assert_rows(totals.stream_product_ratings(spark, output), expected)
+    with pytest.raises(ValueError, match="changed order_details"):
+        totals.stream_monthly_sales(spark, output)
+
+
+@pytest.mark.parametrize(("max_lateness", "records", "released"), [(None, 4, 2), ("3 days", 2, 1)])
+def test_daily_load_keeps_one_record_per_production_order(spark, export, output, max_lateness, records, released):
+    source = export(products=[{}], company_orders=None, requests=None)
+    # Order 2 is completed before it arrives, and order 1 long after.
+    for order, day, completed in [(1, 1, None), (3, 20, 2), (2, 21, 2), (4, 24, 1)]:
+        deliver(source, "company_orders", [{"id": order, "quantity": 1, "order_date": date(2026, 1, day)}])
+        sent = {"company_order_id": completed, "sent_at": datetime(2026, 1, day)}
+        deliver(source, "requests", [request("execute complete_production", **sent)])
+    deliver(source, "requests", [request("execute complete_production", **sent | {"sent_at": datetime(2026, 1, 25)})])
+    loads = totals.stream_daily_load(spark, source, output, pace=ONE_FILE_AT_A_TIME, max_lateness=max_lateness)
+    assert_rows(loads.selectExpr("sum(booked_hours)", "sum(released_hours)"), [(4, released)])
+    assert spark.read.format("statestore").load(f"{output}/_streams/{totals.DAILY_LOAD}").count() == records
+
+
 def test_stream_that_starts_before_its_first_file(spark, export, output):
     source = export(products=[{}], reviews=None)
     Path(table_path(source, "reviews")).mkdir()
