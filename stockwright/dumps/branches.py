@@ -1,5 +1,6 @@
 """Turns a loaded dump into the ten tables that the analytics and workflows read."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,15 @@ from stockwright.sources.tables import Tables
 
 
 def branch_tables(loaded: Store, dump_id: int) -> Tables:
-    """One dump out of a loader's output. Suppliers move into components, and shipments into orders."""
+    """One dump out of a loader's output."""
+    return exported_tables(lambda name: loaded.read(name).where(F.col("dump_id") == dump_id).drop("dump_id", "line_id"))
+
+
+def exported_tables(read: Callable[[str], DataFrame]) -> Tables:
+    """The ten tables from the 14 of one database. Suppliers move into components, and shipments into orders."""
 
     def table(name: str, id_name: str = "id") -> DataFrame:
-        rows = loaded.read(name).where(F.col("dump_id") == dump_id)
-        return rows.drop("dump_id", "line_id").withColumnRenamed("id", id_name)
+        return read(name).withColumnRenamed("id", id_name)
 
     shipments = (
         table("Shipments", "shipment_id")

@@ -1,7 +1,7 @@
 """The constraints of the dump schema, as checks that list the offending lines.
 
 Each check looks at all well-formed lines, whatever other rules they break, and covers all 14 tables
-in one pass.
+in one pass. With `strict=True` it raises an error if it finds anything.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from stockwright.dumps.syntax import FILE, LINE, dump_rows, in_tables
 from stockwright.functions.text import match_key
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
-from stockwright.registry import job
+from stockwright.registry import check
 from stockwright.sources.tables import Source
 
 # Keys by their columns, with the tables that have them.
@@ -112,7 +112,7 @@ def _rows(spark: SparkSession, source: Source, relevant: Callable[[DumpTable], o
     return dump_rows(open_dumps(spark, source), list(filter(relevant, DUMP_TABLES.values()))).where("well_formed")
 
 
-@job
+@check
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped rows whose id is missing, or already held by an earlier line of the same file."""
     ids = materialize(_rows(spark, source).select(*LINE, "id"))
@@ -127,14 +127,14 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     return duplicates.unionByName(missing, allowMissingColumns=True)
 
 
-@job
+@check
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped rows that repeat a unique key. Text is compared ignoring case and trailing spaces."""
     keyed = materialize(key_values(_rows(spark, source, lambda table: table.unique_keys), UNIQUE_KEYS))
     return repeated_keys(keyed).select("line_id", "key_columns", *FILE, "first_line_id")
 
 
-@job
+@check
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped rows that refer to a parent row which their dump does not hold."""
     foreign_keys = [column.name for column in DECLARATIONS if column.parent]
@@ -142,7 +142,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return orphans(rows, rows)
 
 
-@job
+@check
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Required values that dumped rows give as null, or omit although there is no default."""
 
@@ -152,14 +152,14 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     return _findings(_rows(spark, source), missing_values(), problem=problem)
 
 
-@job
+@check
 def check_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped ratings, discounts and order quantities outside their allowed ranges."""
     rows = _rows(spark, source, lambda table: any(column.bounds for column in table.columns))
     return _findings(rows, values_out_of_range(), bad_value=lambda column: F.col(column.name))
 
 
-@job
+@check
 def check_string_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Dumped texts with more code points than their column allows."""
     return _findings(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.dumps.schema import DUMP_TABLES
+from stockwright.dumps.names import DECLARED_NAMES, DumpNames
 from stockwright.plans.files import SharedPath
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
@@ -13,14 +13,15 @@ from stockwright.sources.store import Store
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
-def open_dumps(spark: SparkSession, source: Source) -> DataFrame:
-    """The `dump_lines` table of `source` if it has one, or else the lines of its text files."""
+def open_dumps(spark: SparkSession, source: Source, names: DumpNames = DECLARED_NAMES) -> DataFrame:
+    """The `dump_lines` table of `source` if it has one, or else the lines of its text files, by declared file name."""
     has_table = (
         isinstance(source, Tables)
         or SharedPath(spark, table_path(source, "dump_lines")).exists()
         or "dump_lines" in Store(spark, source)
     )
-    return open_tables(spark, source)["dump_lines"] if has_table else read_dump_folders(spark, source)
+    lines = open_tables(spark, source)["dump_lines"] if has_table else read_dump_folders(spark, source)
+    return lines.withColumn("file_name", names.declared_file(F.col("file_name")))
 
 
 def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -52,14 +53,13 @@ def read_dump_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def unbundle(dump_lines: DataFrame, bundle: str) -> DataFrame:
-    """The files named `bundle`, which hold all tables at once, as one file per table.
+def unbundle(dump_lines: DataFrame, bundle: str, names: DumpNames = DECLARED_NAMES) -> DataFrame:
+    """The files named `bundle`, which hold all tables at once, as one file per table. Other files are left out.
 
-    Each line goes to the table that it inserts into. Other lines and other files are left out.
+    Each line goes to the table that it inserts into. One that names no known table stays in `bundle`.
     """
-    files = {table.name.lower(): table.file_name for table in DUMP_TABLES.values()}
     target = F.lower(F.regexp_extract("line_text", r"(?i)\A *insert +into +(\w+)", 1))
-    file_name = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[target]
+    file_name = F.coalesce(names.file_of_table(target), "file_name")
     return dump_lines.where(F.col("file_name") == bundle).withColumn("file_name", file_name)
 
 

@@ -1,25 +1,29 @@
 """Loads dumps into typed tables, either file by file or row by row.
 
 All dumps are loaded side by side; `dump_id` keeps their databases apart in the written tables, and
-`line_id` says where each row came from. A load is one commit, and dumps that the output already
-holds are passed over, so a rerun finishes a stopped load and loads no row twice. Give each of these
-jobs an output folder of its own.
+`line_id` says where each row came from. A load is one commit, which records a digest of every file.
+A dump that comes again unchanged is passed over, so a rerun finishes a stopped load and loads no row
+twice. One that comes with new or changed files under a loaded id is refused with `DumpConflict`. Give
+each of these jobs an output folder of its own.
 
 If each dump is a single file with the statements of all tables, pass that file's name as `bundle`.
+Lines in it that belong to no table are reported under the bundle's name. If the dumps call their
+files, tables or columns something else, pass `names`.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import policy
-from stockwright.dumps import checks
+from stockwright.dumps.faults import all_faults, rejected_lines
 from stockwright.dumps.folders import open_dumps, unbundle
+from stockwright.dumps.names import DumpNames
 from stockwright.dumps.schema import DUMP_TABLES
-from stockwright.dumps.syntax import FILE, LINE, dump_rows, in_tables, table_lines
+from stockwright.dumps.syntax import FILE, LINE, dump_rows, stray_lines, table_lines
 from stockwright.functions.rules import first_that_applies
 from stockwright.operators.costing import snapshot_line_prices, with_cost_and_price
 from stockwright.plans.joins import lookup
@@ -32,10 +36,11 @@ from stockwright.sources.tables import Source
 LOAD_REPORT = "load_report"
 QUARANTINE = "quarantine"
 IMPORTED_PRODUCTS = "imported_products"
-SEEN_DUMPS = "seen_dumps"
+SEEN_FILES = "seen_files"
 
-# A line with several faults is rejected for the first of these.
-_FAULTS = ["malformed", "missing_value", "too_long", "out_of_range", "duplicate_key", "missing_parent"]
+
+class DumpConflict(ValueError):
+    """A dump differs from the one that was loaded under its id."""
 
 
 @job
@@ -46,6 +51,7 @@ def load_insert_dumps(
     *,
     as_of: datetime = policy.AS_OF,
     bundle: str | None = None,
+    names: DumpNames | str | None = None,
 ) -> DataFrame:
     """Load each dump's files all-or-nothing, and report on every table of every dump.
 
@@ -55,7 +61,7 @@ def load_insert_dumps(
     materials. The written `load_report` also says why each file failed.
     """
     store = open_output(spark, output, "dump_load")
-    _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of), bundle)
+    _load_unseen_dumps(store, source, partial(_load_files, as_of=as_of, bundle=bundle), names, bundle)
     return store.read(LOAD_REPORT).select(*FILE, "status", "rows_loaded", "price_total")
 
 
@@ -67,6 +73,7 @@ def load_dumps_with_quarantine(
     *,
     as_of: datetime = policy.AS_OF,
     bundle: str | None = None,
+    names: DumpNames | str | None = None,
 ) -> DataFrame:
     """Load dumps row by row, and return each statement's outcome and the price stored for order lines.
 
@@ -74,7 +81,7 @@ def load_dumps_with_quarantine(
     depend on it. What is loaded satisfies every rule of the schema.
     """
     store = open_output(spark, output, "dump_load")
-    _load_unseen_dumps(store, source, partial(_load_rows, as_of=as_of), bundle)
+    _load_unseen_dumps(store, source, partial(_load_rows, as_of=as_of, bundle=bundle), names, bundle)
     result = store.read(QUARANTINE).select("line_id", *FILE, "outcome", F.lit(None).cast("double").alias("line_price"))
     for name in DUMP_TABLES:
         price = F.col("unit_price") if name == "OrderDetails" else F.lit(None)
@@ -83,56 +90,87 @@ def load_dumps_with_quarantine(
 
 
 @job
-def import_products_with_defaults(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def import_products_with_defaults(
+    spark: SparkSession, source: Source, output: str | None = None, *, names: DumpNames | str | None = None
+) -> DataFrame:
     """Append dumped product rows to a typed table, without checking any constraint.
 
     Omitted columns get their defaults, which `defaults_used` counts. An explicit null stays null.
     """
     store = open_output(spark, output, IMPORTED_PRODUCTS)
-    _load_unseen_dumps(store, source, _import_products)
+    _load_unseen_dumps(store, source, _import_products, names)
     return store.read(IMPORTED_PRODUCTS)
 
 
 def _load_unseen_dumps(
-    store: Store, source: Source, load: Callable[[DataFrame], list[Change]], bundle: str | None = None
+    store: Store,
+    source: Source,
+    load: Callable[[DataFrame, DumpNames], list[Change]],
+    names: DumpNames | str | None,
+    bundle: str | None = None,
 ) -> None:
     """Commit what `load` makes of the lines of all dumps that the store does not hold yet."""
+    names = DumpNames.of(store.spark, names)
     with scratch_space(store.spark):
-        lines = open_dumps(store.spark, source)
+        lines = open_dumps(store.spark, source, names)
         if bundle:
-            lines = unbundle(lines, bundle)
-        if SEEN_DUMPS in store:
-            lines = lookup(lines, store.read(SEEN_DUMPS), "dump_id", "left_anti")
-            if lines.isEmpty():
+            lines = unbundle(lines, bundle, names)
+        files = (
+            lines.where(F.col("file_name").isin(bundle, *(table.file_name for table in DUMP_TABLES.values())))
+            .groupBy("dump_id", "file_name")
+            .agg(F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line_id", "line_text")).alias("digest"))
+        )
+        if SEEN_FILES in store:
+            files = _files_of_new_dumps(materialize(files), store.read(SEEN_FILES))
+            if files.isEmpty():
                 return
-        store.commit([*load(lines), append(SEEN_DUMPS, lines.select("dump_id").distinct())])
+            lines = lookup(lines, files.select("dump_id").distinct(), "dump_id", "left_semi")
+        origin = F.lit(source if isinstance(source, str) else "a table")
+        store.commit([*load(lines, names), append(SEEN_FILES, files.withColumn("source", origin))])
+
 
+def _files_of_new_dumps(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """Raises `DumpConflict` unless all other files are exactly as they were seen."""
+    loaded = seen.select("dump_id", "source").distinct()
+    if clash := files.join(seen, files.columns, "left_anti").join(loaded, "dump_id").first():
+        raise DumpConflict(
+            f"Dump {clash.dump_id} was loaded from {clash.source} without this version of {clash.file_name}. "
+            "Put the dump in a folder with a new number, or load it into another output."
+        )
+    return files.join(loaded, "dump_id", "left_anti")
 
-def _load_files(lines: DataFrame, as_of: datetime) -> list[Change]:
-    parsed = materialize(dump_rows(lines, as_of=as_of).drop("line_text", "column_names"), "table_name")
+
+def _load_files(lines: DataFrame, names: DumpNames, as_of: datetime, bundle: str | None) -> list[Change]:
+    parsed = materialize(dump_rows(lines, as_of=as_of, names=names).drop("line_text", "column_names"), "table_name")
     files = materialize(_file_statuses(lines, parsed))
     imported = files.where(F.col("status") == "imported").select(FILE)
-    tables = _typed_tables(lookup(parsed, imported, FILE, "left_semi"))
+    tables = typed_tables(lookup(parsed, imported, FILE, "left_semi"))
     price_totals = (
         tables["OrderDetails"]
         .groupBy("dump_id", F.lit("OrderDetails").alias("table_name"))
         .agg(F.sum("unit_price").alias("price_total"))
     )
+    if bundle:
+        reason = F.format_string("%d lines name no known table, from line %d", F.count("*"), F.min("line_id"))
+        files = files.union(stray_lines(lines, bundle).groupBy(FILE).agg(F.lit("failed"), F.lit(0), reason))
     return [*map(append, tables, tables.values()), append(LOAD_REPORT, files.join(price_totals, FILE, "left"))]
 
 
-def _load_rows(lines: DataFrame, as_of: datetime) -> list[Change]:
-    parsed = materialize(dump_rows(lines, as_of=as_of).drop("column_names"), "table_name")
-    rejected = _rejected_lines(parsed)
-    tables = _typed_tables(parsed.join(rejected, LINE, "left_anti"))
+def _load_rows(lines: DataFrame, names: DumpNames, as_of: datetime, bundle: str | None) -> list[Change]:
+    parsed = materialize(dump_rows(lines, as_of=as_of, names=names).drop("column_names"), "table_name")
+    rejected = rejected_lines(parsed)
+    tables = typed_tables(parsed.join(rejected, LINE, "left_anti"))
     quarantine = parsed.join(rejected, LINE).select(*LINE, "line_text", "fault.outcome", "fault.columns")
+    if bundle:
+        strays = stray_lines(lines, bundle).withColumns({"outcome": F.lit("malformed"), "columns": F.lit("")})
+        quarantine = quarantine.unionByName(strays)
     return [*map(append, tables, tables.values()), append(QUARANTINE, quarantine)]
 
 
-def _import_products(lines: DataFrame) -> list[Change]:
+def _import_products(lines: DataFrame, names: DumpNames) -> list[Change]:
     table = DUMP_TABLES["Products"]
     with_default = F.lit([column.name for column in table.columns if column.default is not None])
-    rows = dump_rows(lines, [table]).where("well_formed")
+    rows = dump_rows(lines, [table], names=names).where("well_formed")
     products = rows.select(
         "line_id",
         "dump_id",
@@ -142,63 +180,10 @@ def _import_products(lines: DataFrame) -> list[Change]:
     return [append(IMPORTED_PRODUCTS, products.withColumnRenamed("id", "product_id"))]
 
 
-def _fault(outcome: str, columns: Column | str = "") -> Column:
-    """What is wrong with a line and in which columns, as a struct that sorts by precedence."""
-    fields = {"rank": _FAULTS.index(outcome), "outcome": outcome, "columns": columns}
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-
-def _own_faults(parsed: DataFrame) -> DataFrame:
-    """Everything wrong with lines that can be told without looking at another file."""
-    rows = parsed.where("well_formed")
-    rules = {
-        "missing_value": checks.missing_values(),
-        "too_long": checks.overlong_texts(),
-        "out_of_range": checks.values_out_of_range(),
-    }
-    fault = F.when(~F.col("well_formed"), _fault("malformed"))
-    for outcome, breaches in rules.items():
-        for column, broken in breaches.items():
-            fault = fault.when(broken, _fault(outcome, column.name))
-    repeats = checks.repeated_keys(checks.key_values(rows, checks.PRIMARY_KEYS | checks.UNIQUE_KEYS))
-    in_line = parsed.select(*LINE, fault.alias("fault")).where(F.col("fault").isNotNull())
-    return in_line.union(repeats.select(*LINE, _fault("duplicate_key", F.col("key_columns"))))
-
-
-def _missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
-    return checks.orphans(children, parents).select(*LINE, _fault("missing_parent", F.col("column_name")))
-
-
-def _rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The first fault of every line that cannot be loaded.
-
-    Rejections spread from parents to children, so tables of equal depth are checked together
-    against what has survived above them.
-    """
-
-    def first_per_line(faults: DataFrame) -> DataFrame:
-        return materialize(faults.groupBy(LINE).agg(F.min("fault").alias("fault")))
-
-    rejected = first_per_line(_own_faults(parsed))
-    for depth in sorted({table.depth for table in DUMP_TABLES.values()} - {0}):
-        level = [table for table in DUMP_TABLES.values() if table.depth == depth]
-        surviving = parsed.join(rejected, LINE, "left_anti")
-        children = surviving.where(in_tables(table.name for table in level))
-        parents = surviving.where(in_tables(parent.name for table in level for parent in table.parents))
-        rejected = first_per_line(rejected.union(_missing_parents(children, parents)))
-    return rejected
-
-
 def _file_statuses(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """`status`, `rows_loaded` and the `reason` for failure, for all 14 tables of each dump."""
-    rows = parsed.where("well_formed")
     reason = F.rtrim(F.concat_ws(" ", F.lit("line"), "line_id", "fault.outcome", "fault.columns"))
-    first_faults = (
-        _own_faults(parsed)
-        .union(_missing_parents(rows, rows))
-        .groupBy(FILE)
-        .agg(F.min_by(reason, F.struct("line_id", "fault")).alias("reason"))
-    )
+    first_faults = all_faults(parsed).groupBy(FILE).agg(F.min_by(reason, F.struct("line_id", "fault")).alias("reason"))
     files = table_lines(lines).groupBy(FILE).agg(F.count_if(~F.col("skipped")).alias("statements"))
     entry = F.struct("table_name", F.struct("statements", "reason"))
     dumps = (
@@ -221,7 +206,7 @@ def _file_statuses(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed_tables(loaded: DataFrame) -> dict[str, DataFrame]:
+def typed_tables(loaded: DataFrame) -> dict[str, DataFrame]:
     """The 14 tables from the rows that load. Order lines priced 0 get their product's price."""
     tables = {
         name: loaded.where(F.col("table_name") == name).select("line_id", "dump_id", *table.column_names)

@@ -2,15 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import policy
 from stockwright.dumps.folders import open_dumps
+from stockwright.dumps.names import DECLARED_NAMES, DumpNames
 from stockwright.dumps.schema import DECLARATIONS, DUMP_TABLES, NOW, DumpColumn, DumpTable
-from stockwright.plans.files import SharedPath
 from stockwright.registry import job
 from stockwright.sources.tables import Source
 
@@ -23,13 +22,11 @@ _LITERAL = r"(?:('[^']*+(?:''[^']*+)*+'|-?\d++(?:\.\d++)?+)|(?i:null))"
 _HEAD = r"(?i)\A *+insert ++into ++\w++ *+\( *+\w++ *+(?:, *+\w++ *+)*+\) *+values"
 _BODY = rf"\A *+\( *+{_LITERAL} *+(?:, *+{_LITERAL} *+)*+\) *+; *+\z"
 _SKIPPED = r"(?i)\A *+(?:\z|--|use ++[^ ])"
+_BATCH_END = r"(?i)\A *+go *+\z"
 _MONTH_FIRST_DATE = r"\A'(\d\d?)/(\d\d?)/((?!0000)\d{4})'\z"
 # What the group in `_LITERAL` captures of a bare null.
 _NULL = ""
 
-# Spark gives a task no fewer bytes than this by default.
-_MIN_SPLIT = 4 * 2**20
-
 
 def table_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values()) -> DataFrame:
     """The lines of the given tables' files, with their `table_name` and whether they are `skipped`.
@@ -45,7 +42,16 @@ def table_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
     )
 
 
-def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values()) -> DataFrame:
+def stray_lines(unbundled: DataFrame, bundle: str) -> DataFrame:
+    """The lines of a bundle that belong to no table, apart from skipped ones and the batch separator `GO`."""
+    says_something = ~F.col("line_text").rlike(_SKIPPED) & ~F.col("line_text").rlike(_BATCH_END)
+    strays = unbundled.where((F.col("file_name") == bundle) & says_something)
+    return strays.select("line_id", "dump_id", F.col("file_name").alias("table_name"), "line_text")
+
+
+def parse_lines(
+    dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values(), names: DumpNames = DECLARED_NAMES
+) -> DataFrame:
     """Each line that is not skipped, with its `cells`: a map from column name to value, in written order.
 
     `cells` is null for a malformed line. Values are text: unquoted strings, numbers as written and
@@ -55,7 +61,6 @@ def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
     tokens = (
         table_lines(dump_lines, tables)
         .where(~F.col("skipped"))
-        .transform(_spread_if_small)
         .withColumn("head", F.regexp_extract("line_text", _HEAD, 0))
         .transform(
             _computed_once,
@@ -65,11 +70,12 @@ def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
         )
         # The words are "insert", "into", the table, its columns and "values".
         .withColumn("names", F.slice("words", 4, F.greatest(F.size("words") - 4, F.lit(0))))
+        .withColumn("names", names.declared_columns(F.col("table_name"), F.col("names")))
         .withColumn("types", F.transform("names", lambda name: F.col("declared")[name]))
         .withColumn("values", F.zip_with("types", "literals", _read_value))
     )
     well_formed = (
-        (F.get("words", 2) == F.lower("table_name"))
+        (names.file_of_table(F.get("words", 2)) == F.concat("table_name", F.lit(".sql")))
         & (F.size("names") == F.array_size("literals"))
         & (F.size("names") == F.size(F.array_distinct("names")))
         & F.forall("types", lambda data_type: data_type.isNotNull())
@@ -80,7 +86,10 @@ def parse_lines(dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES
 
 
 def dump_rows(
-    dump_lines: DataFrame, tables: Iterable[DumpTable] = DUMP_TABLES.values(), as_of: datetime = policy.AS_OF
+    dump_lines: DataFrame,
+    tables: Iterable[DumpTable] = DUMP_TABLES.values(),
+    as_of: datetime = policy.AS_OF,
+    names: DumpNames = DECLARED_NAMES,
 ) -> DataFrame:
     """Each line that is not skipped as one wide typed row, with defaults in the columns that it omits.
 
@@ -93,7 +102,7 @@ def dump_rows(
     # One cast of the whole row. A cast per column would generate a method too large for the JIT compiler.
     types = {column.name: column.data_type for column in DECLARATIONS}
     typed = F.to_variant_object(filled).cast(f"struct<{','.join(map(':'.join, types.items()))}>")
-    return parse_lines(dump_lines, tables).select(
+    return parse_lines(dump_lines, tables, names).select(
         *LINE,
         "line_text",
         cells.isNotNull().alias("well_formed"),
@@ -116,18 +125,6 @@ def _declared(fact: Callable[[DumpColumn], object]) -> Column:
     return F.expr(f"map({', '.join(entries)})[table_name]")
 
 
-def _spread_if_small(lines: DataFrame) -> DataFrame:
-    """Deal the lines out to all cores if their files are too small for Spark to split that far.
-
-    Parsing costs far more than reading, so that pays. Large inputs are never shuffled for it.
-    """
-    spark, files = lines.sparkSession, lines.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(SharedPath(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT:
-        return lines.repartition(cores, "line_id")
-    return lines
-
-
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, which stops Spark from copying them into each later use."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

@@ -3,9 +3,10 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[..., DataFrame]
 
@@ -20,6 +21,31 @@ def job(function: Job) -> Job:
     return function
 
 
+class RuleViolation(ValueError):
+    """Input was refused as a whole because some of its rows break a rule."""
+
+
+def refuse_if_any(findings: DataFrame, complaint: str) -> None:
+    """Raise `RuleViolation`, with a few examples, unless there are no findings."""
+    if examples := findings.take(3):
+        raise RuleViolation(f"{complaint}, such as {[row.asDict() for row in examples]}")
+
+
+def check(function: Job) -> Job:
+    """List a job that returns offending rows, and give it a `strict` option to fail on the first."""
+
+    @wraps(function, assigned=("__module__", "__name__", "__qualname__", "__doc__"))
+    def checked(spark: SparkSession, source, *, strict: bool = False) -> DataFrame:
+        findings = function(spark, source)
+        if strict:
+            refuse_if_any(findings, f"{function.__name__} has findings")
+        return findings
+
+    # The command line has to see the new signature.
+    del checked.__wrapped__
+    return job(checked)
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job on the business's tables, by name."""
     for package in _PACKAGES_WITH_JOBS:

@@ -1,16 +1,21 @@
 """Parsing, checking and loading dumps agree with reading them line by line."""
 
+import json
 from pathlib import Path
 
+import pytest
+
 from stockwright import Store
 from stockwright.dumps import checks, loading
 from stockwright.dumps.branches import export_branch
 from stockwright.dumps.folders import read_dump_folders
-from stockwright.dumps.schema import DUMP_TABLES
+from stockwright.dumps.names import DumpNames
 from stockwright.dumps.syntax import parse_insert_dump
 from stockwright.operators.fulfilment import shipment_status
 from stockwright.operators.sales import weekly_sales
-from tests.support.compare import assert_rows
+from stockwright.registry import RuleViolation, all_jobs
+from tests.support.compare import assert_columns, assert_rows
+from tests.support.dump_schema import DUMP_TABLES
 from tests.support.serial_dumps import Database, keys_of, read_files, well_formed
 from tests.support.tables import read_rows
 
@@ -43,7 +48,8 @@ def test_parsing(spark, source):
         for lines in all_files(source)
         for line in lines
     ]
-    assert_rows(parse_insert_dump(spark, source), expected)
+    assert_columns(parsed := parse_insert_dump(spark, source), "parse_insert_dump")
+    assert_rows(parsed, expected)
 
 
 def test_text_is_kept_whole_and_never_run(spark, export):
@@ -238,3 +244,63 @@ def test_a_bundle_loads_and_feeds_the_analytics(spark, tmp_path, output):
     export_branch(spark, output, exported)
     assert_rows(weekly_sales(spark, exported), [(2025, 20, "Stool", 2, 1657.50144)])
     assert_rows(shipment_status(spark, exported), [(7, 1, "Cart", "Testham", "Testland")])
+
+
+LOADERS = [loading.load_insert_dumps, loading.load_dumps_with_quarantine, loading.import_products_with_defaults]
+CHECKS = [name for name, function in all_jobs().items() if function.__module__ == checks.__name__]
+
+
+def one_dump(folder: Path, **files: str) -> str:
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / f"{name}.sql").write_text(text)
+    return str(folder)
+
+
+@pytest.mark.parametrize("load", LOADERS, ids=lambda function: function.__name__)
+def test_other_input_under_a_loaded_id_is_refused(spark, tmp_path, output, load):
+    stool = "insert into Products (id, product_name, category_id) values (1, 'Stool', 1);"
+    assert_columns(load(spark, one_dump(tmp_path / "first", Products=stool), output), load.__name__)
+    load(spark, one_dump(tmp_path / "copy", Products=stool, Notes="not a table"), output)
+    with pytest.raises(loading.DumpConflict, match="first without this version of Products.sql"):
+        load(spark, one_dump(tmp_path / "corrected", Products=stool.replace("Stool", "Bench")), output)
+    with pytest.raises(loading.DumpConflict, match="Shippers.sql"):
+        load(spark, one_dump(tmp_path / "completed", Products=stool, Shippers="-- late"), output)
+    assert Store(spark, output).version == 1
+
+
+def test_every_line_of_a_bundle_is_loaded_skipped_or_reported(spark, tmp_path):
+    good = "insert into Shippers (id, shipper_name) values (1, 'Cart');"
+    # Made-up statements, most of them corrupted on purpose.
+    lines = ["USE shop", good, " go ", "-- note", "", good[:30], good.replace("Shippers", "Nowhere"), "delete from x;"]
+    folder = one_dump(tmp_path / "dump", everything="\n".join(lines))
+    outcomes = loading.load_dumps_with_quarantine(spark, folder, bundle="everything.sql")
+    strays = [(line, "everything.sql", "malformed") for line in (7, 8)]
+    expected = [(2, "Shippers", "loaded"), (6, "Shippers", "malformed"), *strays]
+    assert_rows(outcomes.drop("dump_id", "line_price"), expected)
+    report = loading.load_insert_dumps(spark, folder, bundle="everything.sql").where("status != 'skipped'")
+    assert_rows(report.select("table_name", "status"), [("Shippers", "failed"), ("everything.sql", "failed")])
+
+
+def test_a_dump_may_use_other_names(spark, tmp_path, output):
+    folder = one_dump(
+        tmp_path / "dump",
+        vendors="insert into Suppliers (id, supplier_name) values (1, 'Mill');",
+        Timber="insert into TIMBER (id, supplier_id, Label) values (1, 1, 'Timber label');\n"
+        "insert into Timber (id, supplier_id, label, component_name) values (2, 1, 'named', 'twice');",
+    )
+    names = {"files": {"vendors.sql": "Suppliers"}, "tables": {"Timber": "Components"}}
+    (tmp_path / "names.json").write_text(json.dumps(names | {"columns": {"Components": {"label": "component_name"}}}))
+    outcomes = loading.load_dumps_with_quarantine(spark, folder, output, names=str(tmp_path / "names.json"))
+    expected = [("Suppliers", "loaded"), ("Components", "loaded"), ("Components", "malformed")]
+    assert_rows(outcomes.select("table_name", "outcome"), expected)
+    assert Store(spark, output).read("Components").first().component_name == "Timber label"
+    with pytest.raises(ValueError, match="colour"):
+        DumpNames(columns={"Components": {"label": "colour"}})
+
+
+@pytest.mark.parametrize("name", [*CHECKS, "validate_order_lines", "guard_negative_stock", "guard_price_change"])
+def test_a_strict_check_refuses_input_with_findings(spark, awkward, empty, name):
+    assert_columns(all_jobs()[name](spark, empty, strict=True), name)
+    with pytest.raises(RuleViolation, match=name):
+        all_jobs()[name](spark, awkward, strict=True)
