@@ -16,9 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Other names that data sets give to the canonical roles.
-ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
-
 _MESSAGES = "array<struct<role: string, text: string>>"
 
 
@@ -44,12 +41,14 @@ class Layout(NamedTuple):
     """How a record becomes turns. With an `order` path, a conversation is spread over several records.
 
     A turn that is made of `optional` paths alone is left out when they are missing or empty.
+    `role_names` pairs the layout's own names for roles with the canonical ones.
     """
 
     name: str
     turns: tuple[Said | Spoken, ...]
     optional: tuple[str, ...] = ()
     order: str | None = None
+    role_names: tuple[tuple[str, str], ...] = ()
 
     @property
     def paths(self) -> frozenset[str]:
@@ -68,7 +67,12 @@ _SYSTEM = Said("system", ("system",))
 LAYOUTS = (
     Layout("turn rows", (Spoken("role", "text"),), order="turn"),
     Layout("messages", (_SYSTEM, Spoken("messages[].role", "messages[].content")), ("system",)),
-    Layout("speakers", (_SYSTEM, Spoken("conversations[].from", "conversations[].value")), ("system",)),
+    Layout(
+        "speakers",
+        (_SYSTEM, Spoken("conversations[].from", "conversations[].value")),
+        ("system",),
+        role_names=(("human", "user"), ("gpt", "assistant"), ("bot", "assistant")),
+    ),
     Layout(
         "instruction",
         (_SYSTEM, Said("user", ("instruction", "input")), Said("assistant", ("output",))),
@@ -159,13 +163,17 @@ def canonical_turns_from_json(
 
 
 def _converted(layout: Layout, read: Callable[[str], Column]) -> Column:
+    def spoken(role: Column, text: Column) -> Column:
+        renamed = (F.when(role == own_name, canonical) for own_name, canonical in layout.role_names)
+        return F.struct(F.coalesce(*renamed, role).alias("role"), text.alias("text"))
+
     def messages(turn: Said | Spoken) -> Column:
         if isinstance(turn, Said):
             text = F.concat_ws("\n\n", *(F.nullif(read(path), F.lit("")) for path in turn.paths))
             is_required = not set(turn.paths) <= set(layout.optional)
             return F.when((text != "") | F.lit(is_required), F.array(F.struct(F.lit(turn.role), text)))
         role, text = map(read, turn.paths)
-        return F.arrays_zip(role, text) if "[]" in turn.role_path else F.array(F.struct(role, text))
+        return F.zip_with(role, text, spoken) if "[]" in turn.role_path else F.array(spoken(role, text))
 
     parts = (F.coalesce(messages(turn).cast(_MESSAGES), F.array().cast(_MESSAGES)) for turn in layout.turns)
     return _record(F.lit(layout.name), read(layout.order) if layout.order else F.lit(0), F.concat(*parts))
@@ -181,11 +189,10 @@ def _record(layout: Column, first_turn: Column, messages: Column) -> Column:
 
 def _one_row_per_turn(converted: DataFrame) -> DataFrame:
     rows = converted.select("conv_id", "record.layout", "record.first_turn", F.posexplode("record.messages"))
-    role_names = F.map_from_arrays(F.lit(list(ROLE_NAMES)), F.lit(list(ROLE_NAMES.values())))
     return rows.select(
         "conv_id",
         "layout",
         (F.col("first_turn") + F.col("pos")).alias("turn"),
-        F.coalesce(role_names[F.col("col.role")], "col.role", F.lit("")).alias("role"),
+        F.coalesce("col.role", F.lit("")).alias("role"),
         F.coalesce("col.text", F.lit("")).alias("text"),
     )

@@ -1,6 +1,7 @@
 """Finds email addresses, IP addresses, card numbers and phone numbers by their form, with Spark functions alone."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from stockwright.llm.expressions import let, offsets, span, total
 # A mention's context is this many characters on either side, up to the next candidate of its kind.
 CONTEXT_CHARS = 60
 
+TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+
 
 def _digits(candidate: Column) -> Column:
     return F.regexp_replace(candidate, "[^0-9]", "")
@@ -55,19 +58,23 @@ KINDS = {
 }
 
 
-def mentions(text: Column) -> Column:
+def mentions(text: Column, protected_terms: Sequence[str] = ()) -> Column:
     """An array of `(start, end, kind, value, before, after)`, by kind and then by start.
 
     The candidates of a kind are its leftmost matches that do not overlap; invalid ones are dropped.
-    Mentions of different kinds may overlap. `text` must not be null.
+    Mentions of different kinds may overlap. Last come those of kind "protected": the given terms or
+    phrases, whole and in any case. `text` must not be null.
     """
     worth_searching = F.when(text.rlike("[0-9@]"), text).otherwise("")
-    return let(worth_searching, lambda searched: F.concat(*(_mentions_of(name, searched) for name in KINDS)))
-
+    by_form = let(worth_searching, lambda bound: F.concat(*(_mentions_of(*kind, bound) for kind in KINDS.items())))
+    if not protected_terms:
+        return by_form
+    listed = "|".join(map(re.escape, sorted(protected_terms, key=len, reverse=True)))
+    by_name = Kind(f"(?iu)(?<!{TERM_CHARACTER})(?:{listed})(?!{TERM_CHARACTER})", lambda _: F.lit(True), F.lower)
+    return F.concat(by_form, _mentions_of("protected", by_name, text))
 
-def _mentions_of(name: str, text: Column) -> Column:
-    kind = KINDS[name]
 
+def _mentions_of(name: str, kind: Kind, text: Column) -> Column:
     def located(matches: Column, gaps: Column) -> Column:
         def mention(match: Column, i: Column, ends: Column) -> Column:
             found = span(
@@ -75,8 +82,8 @@ def _mentions_of(name: str, text: Column) -> Column:
                 ends[i + 1],
                 F.lit(name).alias("kind"),
                 kind.normalised(match).alias("value"),
-                _edge(gaps[i], F.right, r"^[\p{L}\p{M}\p{N}]+").alias("before"),
-                _edge(gaps[i + 1], F.left, r"[\p{L}\p{M}\p{N}]+\z").alias("after"),
+                _edge(gaps[i], F.right, f"^{TERM_CHARACTER}+").alias("before"),
+                _edge(gaps[i + 1], F.left, rf"{TERM_CHARACTER}+\z").alias("after"),
             )
             return F.when(kind.is_valid(match), found)
 

@@ -1,15 +1,16 @@
 """Removes personal data, and the terms that would give it away (after Sánchez and Batet, JASIST 2016).
 
 Masking a phone number protects nobody if a name that always stands next to it remains. Every
-address or number found in the corpus is a protected entity `c`, with information content
-`IC(c) = -log P(c)`. A term `t` tells `PMI(c, t) = log P(c | t) - log P(c)` of that, and the ratio
-of the two is its *disclosure*: 0 if it says nothing, 1 if it always comes with the entity.
+address or number found in the corpus, and every term that the caller names, is a protected entity
+`c`, with information content `IC(c) = -log P(c)`. A term `t` tells `PMI(c, t) = log P(c | t) - log P(c)`
+of that, and the ratio of the two is its *disclosure*: 0 if it says nothing, 1 if it always comes with
+the entity.
 
 The probabilities are counted over the whole corpus. Copies of a passage are no new evidence, so an
 entity and the terms around it are counted once per distinct context.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,33 +18,34 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, staged, with_findings
 from stockwright.llm.expressions import let, offsets, running, span, texts_under
-from stockwright.llm.personal_data import KINDS, mentions
+from stockwright.llm.personal_data import KINDS, TERM_CHARACTER, mentions
 from stockwright.plans.joins import lookup
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
+TERM = f"{TERM_CHARACTER}+"
 
 # The filter that is broadcast ahead of a join on terms has at most this many entries.
 FILTER_SLOTS = 1 << 22
 
 
 class Policy(NamedTuple):
-    """What to do with revealing terms.
+    """What to protect besides addresses and numbers, and what to do with revealing terms.
 
     From `generalise_at` a term gives way to its entry in `broader_terms`, or else to a placeholder
     for what it reveals. From `remove_at` it goes altogether. It has to have stood beside the entity
     in `min_contexts` different contexts, since any rare word looks revealing after one.
     """
 
+    protected_terms: Sequence[str] = ()
     generalise_at: float = 0.9
     remove_at: float = 0.99
     min_contexts: int = 3
     broader_terms: Mapping[str, str] = {}
 
 
-def term_disclosures(docs: DataFrame, min_contexts: int) -> DataFrame:
+def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """`(term, disclosure, kind)` for the entity that each term reveals most. Terms are in lower case."""
     texts = keyed_texts(docs)
-    found = staged(texts.select(ROW_KEY, F.inline(mentions(F.col("text")))).drop("start", "end"))
+    found = staged(texts.select(ROW_KEY, F.inline(mentions(F.col("text"), policy.protected_terms))).drop("start", "end"))
     around = _lowered_terms(F.concat_ws(" ", "before", "after"))
     in_context = found.withColumn("terms", around).withColumn("context", F.xxhash64("terms"))
     entities = in_context.groupBy("kind", "value").agg(F.count_distinct("context").alias("with_entity"))
@@ -51,7 +53,7 @@ def term_disclosures(docs: DataFrame, min_contexts: int) -> DataFrame:
     pairs = staged(
         beside.groupBy("kind", "value", "term")
         .agg(F.count_distinct("context").alias("together"), F.count_distinct(ROW_KEY).alias("shared_documents"))
-        .where(F.col("together") >= min_contexts)
+        .where(F.col("together") >= policy.min_contexts)
     )
     once_each = texts.select(F.explode(F.array_distinct(_lowered_terms(F.col("text")))).alias("term"))
     holding = _roughly_among(once_each, pairs).groupBy("term").agg(F.count("*").alias("documents"))
@@ -87,20 +89,19 @@ def _roughly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Replace each `text` by its sanitised form, and add `spans`: `(start, end, kind, replacement)` in the original.
 
-    Spans are listed by kind (those of `KINDS`, then "term") and start. Every row stays, with its
+    Spans are listed by kind (as in `mentions`, then "term") and start. Every row stays, with its
     other columns. A null text becomes an empty one, and repeated rows are all treated alike.
     """
-    disclosures = term_disclosures(docs, policy.min_contexts)
-    revealing = staged(
-        disclosures.where(F.col("disclosure") >= policy.generalise_at).select("term", _replacement(policy))
-    )
+    too_telling = term_disclosures(docs, policy).where(F.col("disclosure") >= policy.generalise_at)
+    revealing = staged(too_telling.select("term", _replacement(policy)))
     terms = keyed_texts(docs).select(ROW_KEY, F.posexplode(_lowered_terms(F.col("text"))).alias("position", "term"))
     hits = (
         lookup(_roughly_among(terms, revealing), revealing, "term")
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "replacement"))).alias("hits"))
     )
-    marked = with_findings(docs, staged(hits), {"text": F.col("text"), "spans": _spans(F.col("text"), F.col("hits"))})
+    spans = _spans(F.col("text"), F.col("hits"), policy)
+    marked = with_findings(docs, staged(hits), {"text": F.col("text"), "spans": spans})
     return marked.withColumn("text", _redacted(F.col("text"), F.col("spans")))
 
 
@@ -112,12 +113,12 @@ def _replacement(policy: Policy) -> Column:
     return F.when(F.col("disclosure") >= policy.remove_at, "").otherwise(general).alias("replacement")
 
 
-def _spans(text: Column, hits: Column) -> Column:
+def _spans(text: Column, hits: Column, policy: Policy) -> Column:
     def masked(found: Column) -> Column:
         mask = F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
         return span(found["start"], found["end"], found["kind"].alias("kind"), mask.alias("replacement"))
 
-    by_form = F.transform(mentions(text), masked)
+    by_form = F.transform(mentions(text, policy.protected_terms), masked)
     return F.when(hits.isNull(), by_form).otherwise(F.concat(by_form, _term_spans(text, hits)))
 
 

@@ -84,6 +84,10 @@ def by_sql(folder: str, table: str, statement: str) -> list[tuple]:
     return connection.sql(statement).fetchall()
 
 
+def columns_of(rows: DataFrame) -> str:
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
 def assert_no_python(rows: DataFrame, capsys) -> None:
     rows.explain()
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from stockwright.llm import bpe
-from tests.llm.support import documents, odd_rows, sha256, stored
+from tests.llm.support import columns_of, documents, odd_rows, sha256, stored
 from tests.support.compare import assert_rows
 
 
@@ -26,7 +26,7 @@ def described(tokenizer, rows: list[tuple]) -> list[tuple]:
 
 def test_sample_corpus(spark, tiny, tokenizer):
     result = bpe.bpe_round_trip(spark, tiny)
-    assert result.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    assert columns_of(result) == "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     assert_rows(result, described(tokenizer, stored(tiny, "documents", "doc_id", "text")))
 
 

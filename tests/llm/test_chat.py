@@ -19,7 +19,7 @@ HELLO = [("user", "Hi"), ("assistant", "Hello")]
 
 # A record in each layout, with the turns that it stands for.
 RECORDS = {
-    "turn rows": ({"turn": 0, "role": "human", "text": "Hi", "prompt": "", "response": ""}, HELLO[:1]),
+    "turn rows": ({"turn": 0, "role": "user", "text": "Hi", "prompt": "", "response": ""}, HELLO[:1]),
     "messages": (
         {"system": "Be brief", "messages": [{"role": role, "content": text, "name": "x"} for role, text in HELLO]},
         [("system", "Be brief"), *HELLO],
@@ -33,7 +33,10 @@ RECORDS = {
     "completion": ({"prompt": "Hi", "completion": "Hello", "record": 1}, HELLO),
     "response": ({"prompt": "Hi", "response": ""}, [HELLO[0], ("assistant", "")]),
     "question": ({"question": "Hi", "answer": "Hello", "text": "unused"}, HELLO),
-    "request log": ({"request": {"messages": [{"role": "user", "content": "Hi"}]}, "response": {"content": "Hello"}}, HELLO),
+    "request log": (
+        {"request": {"messages": [{"role": "user", "content": "Hi"}]}, "response": {"content": "Hello"}},
+        HELLO,
+    ),
 }
 
 
@@ -52,7 +55,8 @@ def expected_report(rows: list[tuple]) -> list[tuple]:
 
     def described(key, turns):
         learned = "".join(text for *_, role, text in turns if role == "assistant")
-        return key, len(turns), sha256("".join(f"{role}\n{text}\n" for *_, role, text in turns)), len(learned), sha256(learned)
+        listed = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
+        return key, len(turns), sha256(listed), len(learned), sha256(learned)
 
     return [described(key, sorted(turns)) for key, turns in conversations.items()]
 
@@ -93,19 +97,19 @@ def test_a_forged_turn_is_escaped_and_only_the_reply_is_learned(spark):
 @pytest.mark.parametrize("template", [HEADINGS, CHATML], ids=["headings", "chatml"])
 def test_hostile_and_odd_turns_read_back_exactly(spark, many_blocks, template):
     draw = random.Random(0)
-    parts = ["\\", "0", "1", "3", "#", "### ", ":", " ", "\n", "</turn", ">", "<|im_end|>", "<|im_start|>", "\ufeff", "😀"]
+    parts = [*"\\013#: \n>\ufeff😀", "### ", "</turn", "<|im_end|>", "<|im_start|>"]
 
     def tangle() -> str:
         return "".join(draw.choices(parts, k=draw.randint(0, 12)))
 
     keys = [None, 0, 0, 0, *range(1, 40)]
     rows = [
-        (draw.choice(keys), draw.choice([None, 3, draw.randint(-9, 2000)]), role, draw.choice([None, tangle(), tangle()]))
+        (draw.choice(keys), draw.choice([None, 3, draw.randint(-9, 2000)]), role, tangle() or None)
         for _ in range(400)
         for role in ("user", "assistant", draw.choice([None, tangle()]))
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long é " * 100_000)]
-    records = turn_rows(spark, rows).withColumns({name: F.lit("mine") for name in ("formatted", "pos", "col", "output")})
+    records = turn_rows(spark, rows).withColumns(dict.fromkeys(["formatted", "pos", "col", "output"], F.lit("mine")))
     assert_rows(formatting_report(records, template).drop("formatted_chars"), expected_report(rows))
 
 

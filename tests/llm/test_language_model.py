@@ -44,7 +44,9 @@ def test_sample_corpus_is_counted_exactly_and_predicted_better_than_by_counts(sp
 
 
 @pytest.mark.parametrize(
-    ("training", "scored"), [(odd_rows()[:12], odd_rows()), ([], odd_rows()), (odd_rows()[:3], [])], ids=["odd", "untrained", "empty"]
+    ("training", "scored"),
+    [(odd_rows()[:12], odd_rows()), ([], odd_rows()), (odd_rows()[:3], [])],
+    ids=["odd", "untrained", "empty"],
 )
 def test_odd_rows(spark, many_blocks, training, scored):
     model = train_language_model(documents(spark, training), Settings(own_words=5, rounds_per_epoch=1))

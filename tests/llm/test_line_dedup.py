@@ -55,7 +55,8 @@ def test_runs_last_between_jobs_stay_sorted_and_are_compacted(spark, output):
 
     rows = [row for batch in batches for row in batch]
     docs = documents(spark, rows)
-    assert_rows(keep_lines(docs, runs.without_boilerplate(hashed_lines(docs))).select("doc_id", "text"), cleaned(rows, 3))
+    result = keep_lines(docs, runs.without_boilerplate(hashed_lines(docs)))
+    assert_rows(result.select("doc_id", "text"), cleaned(rows, 3))
     for file in Path(output).rglob("*.parquet"):
         hashes = pq.read_table(file)["line_hash"].to_pylist()
         assert hashes == sorted(set(hashes))

@@ -27,7 +27,8 @@ def results_by_stage(spark, folder: str) -> list[list]:
 
 
 def test_each_stage_takes_effect_on_the_sample(spark, sample):
-    good, stripped, distinct, mixed, encoded = ({row.doc_id: row for row in rows} for rows in results_by_stage(spark, sample))
+    by_id = [{row.doc_id: row for row in rows} for rows in results_by_stage(spark, sample)]
+    good, stripped, distinct, mixed, encoded = by_id
     kept = Counter((quality, key in good) for key, quality in stored(sample, "labels", "doc_id", "quality"))
     assert kept[1, True] > 30 * kept[1, False] and kept[0, False] > 30 * kept[0, True]
 

@@ -11,7 +11,7 @@ from stockwright.llm import quality_ranking, quality_rules
 from stockwright.llm.corpus import read_texts
 from stockwright.llm.quality_rules import Condition, DecisionList
 from stockwright.llm.text_statistics import FEATURES
-from tests.llm.support import assert_no_python, documents, labels, odd_rows, prose, stored, words_of
+from tests.llm.support import assert_no_python, columns_of, documents, labels, odd_rows, prose, stored, words_of
 from tests.support.compare import assert_rows
 
 
@@ -86,7 +86,7 @@ def test_without_examples_of_both_kinds(spark, rows, known, predicted):
 
 def test_ranking_is_accurate_on_held_out_labels(spark, sample):
     result = quality_ranking.quality_scores(spark, sample)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert columns_of(result) == "doc_id bigint, held_out boolean, score double, predicted int, strength double"
     scored = {row.doc_id: row for row in result.collect()}
     for key, row in scored.items():
         assert row.held_out == (zlib.crc32(str(key).encode()) % 3 == 1)
@@ -107,7 +107,7 @@ def test_held_out_labels_have_no_effect(spark, tiny, tmp_path):
 def test_preferences_give_an_order_and_a_quantile_gives_the_mark(spark):
     docs = documents(spark, [(n, prose(n, 200) + "#" * 15 * n) for n in range(40)] + [(40, None)])
     pairs = [(n, n + gap) for gap in (2, 9) for n in range(40 - gap)] + [(1, 777), (None, 1)]
-    ranker = quality_ranking.ranker_from_preferences(docs, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
+    ranker = quality_ranking.ranker_from_preferences(docs, spark.createDataFrame(pairs, ["winner_id", "loser_id"]))
     failed = quality_ranking.score_documents(docs.where("doc_id < 40"), ranker, 0.25).where("predicted = 0")
     count, lowest = failed.agg(F.count("*"), F.min("doc_id")).first()
     assert count == 10 and lowest >= 27

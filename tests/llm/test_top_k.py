@@ -36,7 +36,7 @@ def test_sample_matches_its_sql(spark, sample):
     assert_rows(result, by_sql(sample, "embeddings", top_k.NEAREST_EMBEDDINGS_SQL))
 
 
-@pytest.mark.parametrize("rows", [odd_vectors(), odd_vectors()[28:33], [(0, [1.0])], []], ids=["odd", "few", "one", "none"])
+@pytest.mark.parametrize("rows", [odd_vectors(), odd_vectors()[28:33], [(0, [1.0])], []], ids=len)
 def test_ties_and_unusable_vectors(spark, tmp_path, rows):
     folder = write_embeddings(tmp_path, rows)
     assert_rows(top_k.nearest_embeddings(spark, folder), by_sql(folder, "embeddings", top_k.NEAREST_EMBEDDINGS_SQL))
