@@ -6,6 +6,7 @@ remains (IREP: Fürnkranz and Widmer, ICML 1994). The list is applied as one `CA
 judging a corpus takes one scan and no shuffle.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -41,6 +42,11 @@ class Condition(NamedTuple):
 
 Rule = tuple[Condition, ...]
 
+_PASSES_BASE_RULES = (
+    Condition("log_words", True, math.log1p(MIN_WORDS - 0.5)),
+    Condition("repeat_share", False, MAX_REPEAT_PERCENT / 100),
+)
+
 
 @dataclass(frozen=True)
 class DecisionList:
@@ -60,13 +66,15 @@ class DecisionList:
 def learn_decision_list(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> DecisionList:
     """Learn why documents get `quality` 0, from at most `max_examples` rows of `labels(doc_id, quality)`.
 
-    Null labels are ignored. Without examples of both kinds the list is empty.
+    Null labels are ignored, and so are documents that the base rules cover already. Without examples
+    of both kinds the list is empty.
     """
     features, is_good = labelled_features(docs, labels, max_examples)
-    return cover(features, ~is_good)
+    remaining = _covers(_PASSES_BASE_RULES, features)
+    return cover(features[remaining], ~is_good[remaining])
 
 
-def cover(features: np.ndarray, is_bad: np.ndarray, min_precision: float = 0.8, min_cover: int = 3) -> DecisionList:
+def cover(features: np.ndarray, is_bad: np.ndarray, min_precision: float = 0.9, min_cover: int = 3) -> DecisionList:
     """Add rules for as long as the next one catches `min_cover` bad examples with `min_precision`."""
     rules = []
     while is_bad.any():
@@ -74,7 +82,7 @@ def cover(features: np.ndarray, is_bad: np.ndarray, min_precision: float = 0.8,
         grown = _grow(features[~for_pruning], is_bad[~for_pruning])
         if not grown:
             break
-        rule = _prune(grown, features[for_pruning], is_bad[for_pruning])
+        rule = _prune(grown, features[for_pruning], is_bad[for_pruning], min_precision)
         covered = _covers(rule, features)
         if is_bad[covered].sum() < min_cover or is_bad[covered].mean() < min_precision:
             break
@@ -120,12 +128,12 @@ def _between(low: float, high: float) -> float:
     return float(min((low + high) / 2, np.nextafter(high, low)))
 
 
-def _prune(rule: Rule, features: np.ndarray, is_bad: np.ndarray) -> Rule:
-    """The shortest start of the rule that does best on examples which it was not grown on."""
+def _prune(rule: Rule, features: np.ndarray, is_bad: np.ndarray, min_precision: float) -> Rule:
+    """Drop last conditions if, of the fresh examples that only they kept out, at least `min_precision` are bad."""
 
-    def worth(start: Rule) -> int:
+    def worth(start: Rule) -> float:
         covered = is_bad[_covers(start, features)]
-        return covered.sum() - (~covered).sum()
+        return covered.sum() - min_precision * len(covered)
 
     return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
 

@@ -16,7 +16,7 @@ REPEAT_WINDOW = 5
 def text_statistics(text: Column) -> Column:
     """A struct of counts for a text that is not null.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words
+    - `n_words`, and `word_chars`, the code points in words
     - `n_symbols`: characters among `#*$%&|<>`
     - `n_dup_lines`: lines that hold a word and equal an earlier line
     - `n_repeat_words`: words inside a five-word window that occurs more than once
@@ -32,7 +32,6 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": _repeat_words(found),
-            "n_distinct_words": F.size(F.array_distinct(found)),
             "n_stutters": F.size(F.filter(found, lambda word, i: word == F.get(found, i - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
@@ -73,14 +72,13 @@ def _ratio(part: str, whole: str) -> Callable[[Column], Column]:
     return lambda counts: counts[part] / F.greatest(counts[whole], F.lit(1))
 
 
-# Each feature is a share or a logarithm, so none grows far with the length of a text.
+# No share here drifts with the length of a text. That of distinct words would make long prose look like junk.
 FEATURES: dict[str, Callable[[Column], Column]] = {
     "symbol_share": _ratio("n_symbols", "word_chars"),
     "capital_share": _ratio("n_capitals", "word_chars"),
     "exclamation_share": _ratio("n_exclamations", "word_chars"),
     "repeat_share": _ratio("n_repeat_words", "n_words"),
     "stutter_share": _ratio("n_stutters", "n_words"),
-    "distinct_share": _ratio("n_distinct_words", "n_words"),
     "dup_lines_per_word": _ratio("n_dup_lines", "n_words"),
     "words_per_char": _ratio("n_words", "word_chars"),
     "log_words": lambda counts: F.log1p(counts["n_words"]),

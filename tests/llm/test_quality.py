@@ -45,7 +45,7 @@ def test_learned_rules_hold_on_labels_that_they_never_saw(spark, sample):
     rules = quality_rules.learn_decision_list(docs, labels(spark, known[::2]))
     verdicts = {row.doc_id: row for row in quality_rules.judge_documents(docs, rules).collect()}
     decided = [(verdicts[key].kept, quality) for key, quality in known[1::2] if not verdicts[key].base_failed]
-    assert np.mean([kept for kept, quality in decided if quality]) > 0.98
+    assert np.mean([kept for kept, quality in decided if quality]) > 0.995
     assert np.mean([kept for kept, quality in decided if not quality]) < 0.1
 
 
