@@ -4,6 +4,7 @@ Merges never cross a blank, so Spark splits the corpus into words, the tokenizer
 word once, and the ids are joined back by position.
 """
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockwright.llm.corpus import read_texts, staged
-from stockwright.llm.text import BLANKS, Words, sums_before, words
-from stockwright.llm.word_table import COMMON_WORDS, join_by_position
+from stockwright.llm.text import BLANKS, sums_before, words
+from stockwright.llm.word_table import COMMON_WORDS, Summary, join_by_position
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -51,8 +52,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, *, common_words: int
 
     A null or blank text has no ids. Repeated rows and null ids each get their row; other columns are ignored.
     """
-    table = staged(encoded_words(docs, tokenizer)).withColumnRenamed("ids", "value")
-    return join_by_position(docs, table, _chain_ids, "ids array<int>", lowercase=False, common_words=common_words)
+    return _encoded(docs, tokenizer, lambda ids: {"ids": ids}, "ids array<int>", common_words)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -60,31 +60,42 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Ids that are null or outside the vocabulary are skipped, and a null list decodes as empty.
     """
-    if json.loads(tokenizer.to_str())["decoder"] is not None:
-        raise ValueError("This tokenizer has a decoder of its own, which a join with its vocabulary cannot apply.")
-    known = tokenizer.get_vocab()
-    vocabulary = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(known.values(), pa.int32()), "piece": list(known)})
-    )
-    others = [encoded[f"`{name}`"] for name in encoded.drop("ids", "decoded").columns]
-    tokens = encoded.select(F.struct(*others).alias("doc"), F.posexplode_outer("ids").alias("position", "id"))
-    # A broadcast join keeps its rows where and as they are, so the pieces need no shuffle to meet again.
-    opens_document = F.coalesce("position", F.lit(0)) == 0
-    pieces = tokens.join(F.broadcast(vocabulary), "id", "left").select(
-        F.when(opens_document, F.col("doc")).alias("doc"), F.col("piece").alias("decoded")
-    )
-    return pieces.mapInArrow(_join_pieces, pieces.schema).select("doc.*", "decoded")
+    vocabulary = _shared_vocabulary(encoded.sparkSession, tokenizer)
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _join_pieces(ids, vocabulary.value)
+
+    return encoded.withColumn("decoded", decoded("ids")).drop("ids")
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode every text: `(doc_id, n_tokens, ids_sha256, decoded_sha256)`, then `token_ids` if asked."""
-    kept = {"token_ids": F.col("ids")} if keep_ids else {}
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-    }
-    decoded = decode_documents(encode_documents(docs, tokenizer).withColumns(digests | kept), tokenizer)
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
+    """Encode and decode every text: `(doc_id, n_tokens, ids_sha256, decoded_sha256)`, then `token_ids` if asked.
+
+    Both steps run in one task, so only the digests have to leave it.
+    """
+    vocabulary = _shared_vocabulary(docs.sparkSession, tokenizer)
+
+    def describe(ids: pa.ListArray) -> dict[str, pa.Array]:
+        return {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _sha256(pc.binary_join(ids.cast(pa.list_(pa.string())), " ")),
+            "decoded_sha256": _sha256(_join_pieces(ids, vocabulary.value)),
+        } | ({"token_ids": ids} if keep_ids else {})
+
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * keep_ids
+    return _encoded(docs, tokenizer, describe, columns, COMMON_WORDS)
+
+
+def _encoded(docs: DataFrame, tokenizer: Tokenizer, describe: Summary, columns: str, common_words: int) -> DataFrame:
+    """`doc_id` and the `columns` that `describe` makes of each text's ids."""
+
+    def summarise(ids_by_word: pa.ListArray) -> dict[str, pa.Array]:
+        per_word = ids_by_word.values
+        return describe(pa.ListArray.from_arrays(per_word.offsets.take(ids_by_word.offsets), per_word.values))
+
+    table = staged(encoded_words(docs, tokenizer)).withColumnRenamed("ids", "value")
+    return join_by_position(docs, table, summarise, columns, lowercase=False, common_words=common_words)
 
 
 def _encode_words(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,31 +106,25 @@ def _encode_words(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> I
         yield batch.append_column("ids", pa.ListArray.from_arrays(starts, pa.array(encoding.ids, pa.int32())))
 
 
-def _chain_ids(found: Words, ids_by_word: pa.ListArray) -> dict[str, pa.Array]:
-    return {"ids": pa.ListArray.from_arrays(ids_by_word.offsets.take(found.offsets), ids_by_word.values)}
+def _shared_vocabulary(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
+    """The table `(id, piece)`. The tokenizer's file bounds its size."""
+    if json.loads(tokenizer.to_str())["decoder"] is not None:
+        raise ValueError("This tokenizer has a decoder of its own, which a join with its vocabulary cannot apply.")
+    known = tokenizer.get_vocab()
+    vocabulary = pa.record_batch({"id": pa.array(known.values(), pa.int32()), "piece": list(known)})
+    return spark.sparkContext.broadcast(vocabulary)
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each row that names a document up to the next such row, across batches."""
-    open_doc, open_parts = None, []
+def _join_pieces(ids: pa.ListArray, vocabulary: pa.RecordBatch) -> pa.Array:
+    """A broadcast hash join of ids to pieces. Done on the lists themselves, it needs no row per token."""
+    matches = pc.index_in(ids.flatten(), value_set=vocabulary["id"])
+    borders = sums_before(ids.value_lengths().fill_null(0).to_numpy())
+    borders -= np.searchsorted(np.flatnonzero(matches.is_null()), borders)
+    return pc.binary_join(pa.ListArray.from_arrays(borders, vocabulary["piece"].take(matches.drop_null())), " ")
 
-    def joined() -> str:
-        return " ".join(filter(None, open_parts))
 
-    for batch in batches:
-        starts = np.flatnonzero(batch["doc"].is_valid())
-        borders = sums_before(np.asarray(batch["decoded"].is_valid()))[[0, *starts, batch.num_rows]]
-        pieces = pa.ListArray.from_arrays(borders, batch["decoded"].drop_null())
-        continued, *begun = pc.binary_join(pieces, pa.scalar(" ", batch["decoded"].type)).to_pylist()
-        open_parts.append(continued)
-        if begun:
-            docs = batch["doc"].take(starts)
-            if open_doc is not None:
-                yield pa.record_batch([open_doc, [joined()]], schema=batch.schema)
-            yield pa.record_batch([docs[:-1], begun[:-1]], schema=batch.schema)
-            open_doc, open_parts = docs[-1:], begun[-1:]
-    if open_doc is not None:
-        yield pa.record_batch([open_doc, [joined()]], schema=batch.schema)
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()], pa.string())
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

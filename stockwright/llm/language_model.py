@@ -13,6 +13,7 @@ and Spark averages what they reach.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -133,10 +134,9 @@ def _sum_by_unit(units: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarra
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. `counts` is the distributed table `(word, count)`; the rest has a fixed size."""
+    """A trained model. `counts` is the distributed table `(word, count, unit)`; the rest has a fixed size."""
 
     counts: DataFrame
-    units: Units
     network: Network
     context: int
     # The number of training texts, which is the count of the end token, and of all training tokens.
@@ -157,8 +157,8 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     tokens, types = np.zeros((2, units.size), np.int64)
     tokens[END] = texts.count()
     types[END], types[UNKNOWN] = min(tokens[END], 1), 1
-    by_unit = counts.mapInArrow(partial(_counts_with_units, units), "unit bigint, count bigint").groupBy("unit")
-    for unit, *totals in by_unit.agg(F.sum("count"), F.count("*")).collect():
+    counts = staged(counts.mapInArrow(partial(_with_units, units), "word string, count bigint, unit bigint"))
+    for unit, *totals in counts.groupBy("unit").agg(F.sum("count"), F.count("*")).collect():
         tokens[unit], types[unit] = totals
     masses = tokens + types
 
@@ -170,7 +170,7 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
         averaged = reached.groupBy("slot").agg(F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens"))
         for slot, weight in averaged.collect():
             network.weights[slot] = weight
-    return LanguageModel(counts, units, network, settings.context, int(tokens[END]), int(tokens.sum()), masses)
+    return LanguageModel(counts, network, settings.context, int(tokens[END]), int(tokens.sum()), masses)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -179,9 +179,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = CO
     `score` is the model's log10 probability of the whole text, with all unseen words as one token.
     `base_score` is that of a unigram model with add-one smoothing, for comparison.
     """
-    summarise = partial(_score, model.units, model.network, model.context, model.texts, model.masses)
+    summarise = partial(_score, model.network, model.context, model.texts, model.masses)
     columns = "n_tokens bigint, n_known bigint, base_score double, score double"
-    table = model.counts.withColumn("value", F.col("count"))
+    table = model.counts.withColumn("value", F.col("count") * len(model.masses) + F.col("unit"))
     return join_by_position(docs, table, summarise, columns, lowercase=True, common_words=common_words)
 
 
@@ -190,18 +190,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(Words.of(batch["text"], lowercase=True).flat.value_counts().flatten(), ["word", "count"])
 
 
-def _counts_with_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"unit": units.of(batch["word"]), "count": batch["count"]})
+        yield batch.append_column("unit", pa.array(units.of(batch["word"])))
 
 
-def _examples(found: Words, units: Units, context: int) -> tuple[np.ndarray, np.ndarray]:
-    """The context and the unit of every token. No context reaches into an earlier text."""
-    targets = np.insert(units.of(found.flat), found.offsets[1:], END)
+def _contexts(targets: np.ndarray, length: int) -> np.ndarray:
+    """The units before each token, nearest first. No context reaches into an earlier text."""
     earlier = [np.roll(targets, 1)]
-    while len(earlier) < context:
+    while len(earlier) < length:
         earlier.append(np.where(earlier[0] == END, END, np.roll(earlier[-1], 1)))
-    return np.column_stack(earlier), targets
+    return np.column_stack(earlier)
 
 
 def _train_on_partition(
@@ -216,14 +215,17 @@ def _train_on_partition(
     network = Network(weights, units.size, settings)
     random = np.random.default_rng([round_number, TaskContext.get().partitionId()])
     rate = settings.learning_rate / (1 + round_number) ** 0.5
-    squares, tokens = np.full(len(weights), float(_GROUP)), 0
+    squares, tokens = np.full_like(weights, _GROUP), 0
     for batch in text_slices(batches):
-        contexts, targets = _examples(Words.of(batch["text"], lowercase=True), units, settings.context)
+        found = Words.of(batch["text"], lowercase=True)
+        targets = np.insert(units.of(found.flat), found.offsets[1:], END)
+        contexts = _contexts(targets, settings.context)
         tokens += len(targets)
-        groups = np.resize(random.permutation(len(targets)), (-(-len(targets) // _GROUP), _GROUP))
-        for some in np.array_split(groups, min(len(groups), -(-groups.size // settings.minibatch))):
+        groups = random.permutation(np.arange(0, len(targets), _GROUP))
+        for some in batched(groups, max(settings.minibatch // _GROUP, 1)):
+            chosen = np.add.outer(some, np.arange(_GROUP)).ravel() % len(targets)
             noise = random.choice(units.size, (len(some), settings.noise_samples), p=noise_shares)
-            slope = network.gradient(contexts[some.ravel()], targets[some.ravel()], noise)
+            slope = network.gradient(contexts.take(chosen, axis=0), targets.take(chosen), noise).astype(np.float32)
             squares += slope * slope
             network.weights += rate * slope / np.sqrt(squares)
     if tokens:
@@ -233,10 +235,13 @@ def _train_on_partition(
 
 
 def _score(
-    units: Units, network: Network, context: int, texts: int, masses: np.ndarray, found: Words, word_counts: pa.Array
+    network: Network, context: int, texts: int, masses: np.ndarray, words: pa.ListArray
 ) -> dict[str, np.ndarray]:
-    counts = np.insert(word_counts.fill_null(0).to_numpy(), found.offsets[1:], texts)
-    contexts, targets = _examples(found, units, context)
+    """`words` holds, for each text, every word's count and unit as one number."""
+    borders, units = words.offsets.to_numpy(), len(masses)
+    tokens = np.insert(words.values.fill_null(UNKNOWN).to_numpy(), borders[1:], texts * units + END)
+    counts, targets = np.divmod(tokens, units)
+    contexts = _contexts(targets, context)
     targets = np.where(counts > 0, targets, UNKNOWN)
     log_masses = np.log(masses, out=np.full(len(masses), -1e4), where=masses > 0)
     log_unit = network.log_probabilities(contexts, targets, log_masses - np.log(masses.sum()))
@@ -247,7 +252,7 @@ def _score(
         "base_score": log_weight - np.log10(masses.sum()),
         "score": log_weight + (log_unit - log_masses[targets]) / np.log(10),
     }
-    firsts = found.offsets[:-1] + np.arange(len(found.offsets) - 1)
+    firsts = borders[:-1] + np.arange(len(words))
     return {name: np.add.reduceat(values, firsts) for name, values in per_token.items()}
 
 

@@ -15,7 +15,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A Python task works on about this much text at a time, or on one document if that is longer.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -46,11 +46,6 @@ class Words(NamedTuple):
         is_word = pc.binary_length(parts.values).to_numpy() > 0
         return cls(parts.values.filter(is_word), sums_before(is_word)[parts.offsets.to_numpy()])
 
-    @property
-    def owners(self) -> np.ndarray:
-        """The number of the text that each word is from."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-
 
 def sums_before(sizes: np.ndarray) -> np.ndarray:
     """Running sums, led by a zero."""

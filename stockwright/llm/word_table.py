@@ -1,9 +1,9 @@
 """Joins a table with one row per distinct word back to every position of every text.
 
 One shuffled row per word would cost many times the corpus, and common words would be hot keys. So
-the join is split by frequency. A bounded number of the commonest words is broadcast and joined in
-place. The positions of all other words are shuffled to the table, and their values come back as
-one list per document. The result is the same wherever the split falls.
+the join is split by frequency. A bounded number of the commonest words is broadcast, and a text
+travels as their row numbers. The positions of all other words are shuffled to the table, and their
+values come back as one list per document. The result is the same wherever the split falls.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.llm.corpus import ROW_KEY, keyed_texts, staged
-from stockwright.llm.text import Words, text_slices
+from stockwright.llm.text import Words, ranges_of_size, sums_before, text_slices
 from stockwright.plans.joins import lookup
 
 # The broadcast part holds at most this many words, of at most this many bytes each.
-COMMON_WORDS = 500_000
+COMMON_WORDS = 1_200_000
 COMMON_WORD_BYTES = 32
 
-# Takes the words of some texts and the value at each position; returns columns with one entry per text.
-Summary = Callable[[Words, pa.Array], dict[str, pa.Array | np.ndarray]]
+_WORDS_AT_ONCE = 400_000
+
+# Takes, for some texts, the list of the values of their words. Returns columns with one entry per text.
+Summary = Callable[[pa.ListArray], dict[str, pa.Array | np.ndarray]]
 
 
 def join_by_position(
@@ -37,21 +39,26 @@ def join_by_position(
     `table` has the columns `word`, `count` and `value`. A word that it lacks has a null value.
     """
     is_common = _among_commonest(table, common_words)
-    common = table.where(is_common).select("word", "value").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in common.columns])
-
+    common, common_values = (
+        docs.sparkSession.sparkContext.broadcast(column.combine_chunks())
+        for column in table.where(is_common).select("word", "value").toArrow().columns
+    )
     texts = keyed_texts(docs)
+
+    def with_id(more_columns: str) -> StructType:
+        return StructType([texts.schema["doc_id"], *StructType.fromDDL(more_columns)])
+
     rare_positions = texts.mapInArrow(
-        partial(_rare_positions, shared, lowercase), f"{ROW_KEY} binary, position bigint, word string"
+        partial(_rare_positions, common, lowercase), f"{ROW_KEY} binary, position bigint, word string"
     )
     rare_values = (
         lookup(rare_positions, table.where(~is_common), "word", "left")
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "value")))["value"].alias("rare_values"))
     )
-    complete = lookup(texts, staged(rare_values), ROW_KEY, "left").drop(ROW_KEY)
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(columns)])
-    return complete.mapInArrow(partial(_summaries, shared, lowercase, summarise), schema)
+    numbered = texts.mapInArrow(partial(_numbered, common, lowercase), with_id(f"{ROW_KEY} binary, slots array<int>"))
+    complete = lookup(numbered, staged(rare_values), ROW_KEY, "left").drop(ROW_KEY)
+    return complete.mapInArrow(partial(_summaries, common_values, summarise), with_id(columns))
 
 
 def _among_commonest(table: DataFrame, limit: int) -> Column:
@@ -67,28 +74,38 @@ def _among_commonest(table: DataFrame, limit: int) -> Column:
 
 
 def _slots(found: Words, common: pa.Array) -> np.ndarray:
-    """Each word's row among the common ones, or -1."""
-    return pc.index_in(found.flat, value_set=common).fill_null(-1).to_numpy().copy()
+    """Each word's row among the common ones, or -1. The hash table is built on the smaller side."""
+    distinct = found.flat.dictionary_encode()
+    matches = pc.index_in(common, value_set=distinct.dictionary)
+    slots = np.full(len(distinct.dictionary), -1, np.int32)
+    slots[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return slots[distinct.indices.to_numpy()]
 
 
-def _rare_positions(shared: Broadcast, lowercase: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    common, _ = shared.value
+def _rare_positions(common: Broadcast, lowercase: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         found = Words.of(batch["text"], lowercase)
-        rare = np.flatnonzero(_slots(found, common) < 0)
-        owners = found.owners[rare]
+        rare = np.flatnonzero(_slots(found, common.value) < 0)
+        owners = np.searchsorted(found.offsets, rare, side="right") - 1
         keys, positions = batch[ROW_KEY].take(owners), rare - found.offsets[owners]
         yield pa.record_batch({ROW_KEY: keys, "position": positions, "word": found.flat.take(rare)})
 
 
-def _summaries(
-    shared: Broadcast, lowercase: bool, summarise: Summary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    common, common_values = shared.value
+def _numbered(common: Broadcast, lowercase: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         found = Words.of(batch["text"], lowercase)
-        slots = _slots(found, common)
-        rare_values = batch["rare_values"].flatten().cast(common_values.type)
-        slots[slots < 0] = len(common) + np.arange(len(rare_values))
-        values = pa.concat_arrays([common_values, rare_values]).take(slots)
-        yield pa.record_batch({"doc_id": batch["doc_id"], **summarise(found, values)})
+        slots = pa.ListArray.from_arrays(found.offsets, _slots(found, common.value))
+        yield batch.select(["doc_id", ROW_KEY]).append_column("slots", slots)
+
+
+def _summaries(common: Broadcast, summarise: Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["slots"].value_lengths().to_numpy()
+        for start, end in ranges_of_size(sizes, _WORDS_AT_ONCE):
+            some = batch[start:end]
+            slots = some["slots"].flatten().to_numpy().copy()
+            rare = some["rare_values"].flatten().cast(common.value.type)
+            slots[slots < 0] = len(common.value) + np.arange(len(rare))
+            values = pa.concat_arrays([common.value, rare]).take(slots)
+            summary = summarise(pa.ListArray.from_arrays(sums_before(sizes[start:end]), values))
+            yield pa.record_batch({"doc_id": some["doc_id"], **summary})
