@@ -91,7 +91,7 @@ class VerticalBlock:
         to_beat = np.iinfo(np.int64).min
         for start, norms_left in zip(self._starts, self._norms_left):
             end = start + DIMENSIONS_PER_STEP
-            scores += np.einsum("d,dn->n", query[start:end], self._columns[start:end].take(alive, axis=1))
+            scores += _products(query[start:end], self._columns[start:end], alive)
             if len(alive) > k:
                 # Finishing the k leaders shows a score that the true k-th best reaches at least.
                 leaders = np.argpartition(scores, -k)[-k:]
@@ -103,6 +103,13 @@ class VerticalBlock:
         return self.ids[alive], scores
 
 
+def _products(query: np.ndarray, slab: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    """Gathering the survivors' columns pays only once most candidates are gone."""
+    if 2 * len(alive) > slab.shape[1]:
+        return np.einsum("d,dn->n", query, slab)[alive]
+    return np.einsum("d,dn->n", query, slab.take(alive, axis=1))
+
+
 def _norm(columns: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(columns, dtype=float).sum(axis=0))
 
@@ -119,8 +126,11 @@ def _search_block(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Tabl
     if queries.num_rows and candidates.num_rows:
         vectors = _padded(pa.concat_arrays([*queries["vector"].chunks, *candidates["vector"].chunks]))
         asked, offered = np.split(vectors, [queries.num_rows])
-        if _norm(asked.T).max() * _norm(offered.T).max() * _SAFETY >= 2**63:
+        largest_score = _norm(asked.T).max() * _norm(offered.T).max() * _SAFETY
+        if largest_score >= 2**63:
             raise OverflowError("These vectors are too long for 64-bit scores; quantise them with a smaller scale.")
+        if largest_score < 2**31:
+            asked, offered = asked.astype(np.int32), offered.astype(np.int32)
         block = VerticalBlock(candidates["vec_id"].to_numpy(), offered)
         for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
             ids, scores = block.contenders(query_id, query, k)
