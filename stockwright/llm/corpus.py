@@ -11,6 +11,8 @@ from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 
 ROW_KEY = "row_key"
+# With 96 bits, the chance of any clash among a hundred billion documents is below one in ten million.
+_ROW_KEY_BYTES = 12
 
 # Classifiers are fitted on at most this many labelled documents, unless the caller says otherwise.
 MAX_EXAMPLES = 20_000
@@ -38,7 +40,7 @@ def in_fold(remainder: int, folds: int) -> Column:
 def row_key() -> Column:
     """Tells documents apart even if ids are null or reused. Only repeats of one id and text share a key."""
     identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), text_or_empty())
-    return F.unhex(F.md5(identity)).alias(ROW_KEY)
+    return F.unhex(F.md5(identity)).substr(1, _ROW_KEY_BYTES).alias(ROW_KEY)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ travels as their row numbers. The positions of all other words are shuffled to t
 values come back as one list per document. The result is the same wherever the split falls.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -21,11 +22,11 @@ from stockwright.llm.corpus import ROW_KEY, keyed_texts, staged
 from stockwright.llm.text import Words, ranges_of_size, sums_before, text_slices
 from stockwright.plans.joins import lookup
 
-# The broadcast part holds at most this many words, of at most this many bytes each.
-COMMON_WORDS = 1_200_000
+# The broadcast part holds at most this many words, of at most this many bytes each. `_pack` allows no more.
+COMMON_WORDS = sys.maxunicode
 COMMON_WORD_BYTES = 32
 
-_WORDS_AT_ONCE = 400_000
+_PACKED_BYTES_AT_ONCE = 800_000
 
 # Takes, for some texts, the list of the values of their words. Returns columns with one entry per text.
 Summary = Callable[[pa.ListArray], dict[str, pa.Array | np.ndarray]]
@@ -38,11 +39,10 @@ def join_by_position(
 
     `table` has the columns `word`, `count` and `value`. A word that it lacks has a null value.
     """
-    is_common = _among_commonest(table, common_words)
-    common, common_values = (
-        docs.sparkSession.sparkContext.broadcast(column.combine_chunks())
-        for column in table.where(is_common).select("word", "value").toArrow().columns
-    )
+    is_common = _among_commonest(table, min(common_words, COMMON_WORDS))
+    commonest_first = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    common, common_values = (broadcast(commonest_first[name].combine_chunks()) for name in ("word", "value"))
     texts = keyed_texts(docs)
 
     def with_id(more_columns: str) -> StructType:
@@ -52,11 +52,11 @@ def join_by_position(
         partial(_rare_positions, common, lowercase), f"{ROW_KEY} binary, position bigint, word string"
     )
     rare_values = (
-        lookup(rare_positions, table.where(~is_common), "word", "left")
+        rare_positions.join(table.where(~is_common), "word", "left")
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "value")))["value"].alias("rare_values"))
     )
-    numbered = texts.mapInArrow(partial(_numbered, common, lowercase), with_id(f"{ROW_KEY} binary, slots array<int>"))
+    numbered = texts.mapInArrow(partial(_numbered, common, lowercase), with_id(f"{ROW_KEY} binary, slots binary"))
     complete = lookup(numbered, staged(rare_values), ROW_KEY, "left").drop(ROW_KEY)
     return complete.mapInArrow(partial(_summaries, common_values, summarise), with_id(columns))
 
@@ -64,12 +64,14 @@ def join_by_position(
 def _among_commonest(table: DataFrame, limit: int) -> Column:
     """A condition that at most `limit` rows of the table meet."""
     is_short = F.octet_length("word") <= COMMON_WORD_BYTES
-    words_by_count = table.where(is_short).groupBy("count").agg(F.count("*"))
+    # Very many words share each low count, so a few bits of their hash break the ties.
+    standing = F.col("count") * 8 + F.pmod(F.xxhash64("word"), F.lit(8))
+    sizes = table.where(is_short).groupBy(standing.alias("standing")).count()
     taken = 0
-    for count, size in words_by_count.orderBy(F.desc("count")).limit(limit + 1).collect():
+    for level, size in sizes.orderBy(F.desc("standing")).limit(limit + 1).collect():
         taken += size
         if taken > limit:
-            return is_short & (F.col("count") > count)
+            return is_short & (standing > level)
     return is_short
 
 
@@ -94,18 +96,27 @@ def _rare_positions(common: Broadcast, lowercase: bool, batches: Iterator[pa.Rec
 def _numbered(common: Broadcast, lowercase: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         found = Words.of(batch["text"], lowercase)
-        slots = pa.ListArray.from_arrays(found.offsets, _slots(found, common.value))
-        yield batch.select(["doc_id", ROW_KEY]).append_column("slots", slots)
+        by_text = np.split(_slots(found, common.value), found.offsets[1:-1])
+        yield batch.select(["doc_id", ROW_KEY]).append_column("slots", pa.array(map(_pack, by_text), pa.binary()))
+
+
+def _pack(slots: np.ndarray) -> bytes:
+    """UTF-8 serves as a variable-length code for numbers, in which the commonest words take one byte."""
+    return (slots + 1).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed.decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), "<i4") - 1
 
 
 def _summaries(common: Broadcast, summarise: Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["slots"].value_lengths().to_numpy()
-        for start, end in ranges_of_size(sizes, _WORDS_AT_ONCE):
+        for start, end in ranges_of_size(pc.binary_length(batch["slots"]).to_numpy(), _PACKED_BYTES_AT_ONCE):
             some = batch[start:end]
-            slots = some["slots"].flatten().to_numpy().copy()
+            by_text = [_unpack(packed) for packed in some["slots"].to_pylist()]
+            slots = np.concatenate(by_text)
             rare = some["rare_values"].flatten().cast(common.value.type)
             slots[slots < 0] = len(common.value) + np.arange(len(rare))
             values = pa.concat_arrays([common.value, rare]).take(slots)
-            summary = summarise(pa.ListArray.from_arrays(sums_before(sizes[start:end]), values))
+            summary = summarise(pa.ListArray.from_arrays(sums_before(list(map(len, by_text))), values))
             yield pa.record_batch({"doc_id": some["doc_id"], **summary})
