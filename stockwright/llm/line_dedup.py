@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, staged, with_findings
 from stockwright.llm.expressions import let
 from stockwright.llm.text import BLANKS, lower_ascii
+from stockwright.plans.files import ScratchFolder
 from stockwright.plans.joins import lookup
+from stockwright.plans.lineage import shared_folder
 from stockwright.sources.changes import append, replace
-from stockwright.sources.store import open_output
+from stockwright.sources.store import Store
 
 MIN_DOCUMENTS = 10
 RUNS_PER_LEVEL = 3
@@ -39,13 +41,9 @@ class LineRuns:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        min_documents: int = MIN_DOCUMENTS,
-        runs_per_level: int = RUNS_PER_LEVEL,
+        self, spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS, runs_per_level: int = RUNS_PER_LEVEL
     ):
-        self._store = open_output(spark, folder, "line-runs")
+        self._store = Store(spark, folder)
         self._min_documents = min_documents
         self._runs_per_level = runs_per_level
         if runs_per_level < 2:
@@ -122,10 +120,14 @@ def drop_boilerplate(
     that repeat an id and text count as one document.
     """
     lines = staged(hashed_lines(docs))
-    runs = LineRuns(docs.sparkSession, min_documents=min_documents)
-    for batch in range(batches):
-        runs.add(str(batch), lines.where(F.pmod(F.xxhash64(ROW_KEY), F.lit(batches)) == batch))
-    return keep_lines(docs, runs.without_boilerplate(lines), with_counts=with_counts)
+    folder = ScratchFolder(docs.sparkSession, shared_folder(docs.sparkSession))
+    try:
+        runs = LineRuns(docs.sparkSession, folder.uri, min_documents)
+        for batch in range(batches):
+            runs.add(str(batch), lines.where(F.pmod(F.xxhash64(ROW_KEY), F.lit(batches)) == batch))
+        return keep_lines(docs, runs.without_boilerplate(lines), with_counts=with_counts)
+    finally:
+        folder.discard()
 
 
 def boilerplate_report(spark: SparkSession, folder: str) -> DataFrame:
