@@ -25,6 +25,8 @@ from stockwright.plans.joins import lookup
 # The broadcast part holds at most this many words, of at most this many bytes each. `_pack` allows no more.
 COMMON_WORDS = sys.maxunicode
 COMMON_WORD_BYTES = 32
+# Sending a rarer word to every executor would cost more than shuffling its occurrences.
+COMMON_WORD_COUNT = 4
 
 _PACKED_BYTES_AT_ONCE = 800_000
 
@@ -63,16 +65,16 @@ def join_by_position(
 
 def _among_commonest(table: DataFrame, limit: int) -> Column:
     """A condition that at most `limit` rows of the table meet."""
-    is_short = F.octet_length("word") <= COMMON_WORD_BYTES
+    qualifies = (F.octet_length("word") <= COMMON_WORD_BYTES) & (F.col("count") >= COMMON_WORD_COUNT)
     # Very many words share each low count, so a few bits of their hash break the ties.
     standing = F.col("count") * 8 + F.pmod(F.xxhash64("word"), F.lit(8))
-    sizes = table.where(is_short).groupBy(standing.alias("standing")).count()
+    sizes = table.where(qualifies).groupBy(standing.alias("standing")).count()
     taken = 0
     for level, size in sizes.orderBy(F.desc("standing")).limit(limit + 1).collect():
         taken += size
         if taken > limit:
-            return is_short & (standing > level)
-    return is_short
+            return qualifies & (standing > level)
+    return qualifies
 
 
 def _slots(found: Words, common: pa.Array) -> np.ndarray:
