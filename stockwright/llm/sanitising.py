@@ -45,7 +45,8 @@ class Policy(NamedTuple):
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """`(term, disclosure, kind)` for the entity that each term reveals most. Terms are in lower case."""
     texts = keyed_texts(docs)
-    found = staged(texts.select(ROW_KEY, F.inline(mentions(F.col("text"), policy.protected_terms))).drop("start", "end"))
+    mentioned = texts.select(ROW_KEY, F.inline(mentions(F.col("text"), policy.protected_terms)))
+    found = staged(mentioned.drop("start", "end"))
     around = _lowered_terms(F.concat_ws(" ", "before", "after"))
     in_context = found.withColumn("terms", around).withColumn("context", F.xxhash64("terms"))
     entities = in_context.groupBy("kind", "value").agg(F.count_distinct("context").alias("with_entity"))
@@ -56,7 +57,7 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .where(F.col("together") >= policy.min_contexts)
     )
     once_each = texts.select(F.explode(F.array_distinct(_lowered_terms(F.col("text")))).alias("term"))
-    holding = _roughly_among(once_each, pairs).groupBy("term").agg(F.count("*").alias("documents"))
+    holding = once_each.groupBy("term").agg(F.count("*").alias("documents"))
     counted = lookup(lookup(pairs, holding, "term"), entities, ["kind", "value"])
 
     # Every mention and every document is one occasion on which an entity or a term can turn up.
