@@ -5,12 +5,18 @@ bit at most. Each segment is therefore indexed as it is and with each of its bit
 an equality join on those variants finds every such pair. Half as many segments as exact matching
 needs make keys twice as long, and chance matches far rarer.
 
+A segment alone has too few values for billions of documents, so keys lengthen as the corpus grows.
+The bits outside the segment are cut into `k + a` blocks, of which near fingerprints share at least
+`a`, and every choice of `a` such *anchors* is indexed with the segment. All `a` give the same groups.
+
 Copies are reduced to one fingerprint first. Fingerprints that share a segment travel in bundles of
 bounded size, and each verified pair of bundles gives a spanning forest instead of all its links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +37,8 @@ BUNDLE_SIZE = 256
 _PAIRS_IN_JOIN = 64
 # The number of hashes or pairs that NumPy is given at a time.
 _VALUES_AT_ONCE = 1 << 18
+# Shuffling a fingerprint is taken to cost as much as this many comparisons.
+_COMPARISONS_PER_SHUFFLE = 32
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -65,13 +73,48 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("hashes").append_column("fingerprint", pa.array(majority))
 
 
-def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bundle_size: int = BUNDLE_SIZE) -> DataFrame:
+class Signature(NamedTuple):
+    """One way to index a fingerprint: by the bits under `mask`, which are those of a `segment` and of its anchors."""
+
+    segment: list[int]
+    mask: int
+
+
+def signatures(max_distance: int, anchors: int) -> list[Signature]:
+    """Fingerprints within `max_distance` agree under one of these, but for at most one bit of its segment."""
+    bits, found = 1 << np.arange(64), []
+    for segment in np.array_split(bits, max_distance // 2 + 1):
+        blocks = np.array_split(bits[~np.isin(bits, segment)], max(max_distance + anchors, 1))
+        for chosen in combinations(blocks, anchors):
+            found.append(Signature(segment.tolist(), int(np.concatenate([segment, *chosen]).sum())))
+    return found
+
+
+def work_per_fingerprint(count: int, max_distance: int, anchors: int) -> float:
+    """What the join spends on each of `count` unrelated fingerprints, in comparisons: shuffles and chance matches."""
+    return sum(
+        (1 + len(segment)) * (_COMPARISONS_PER_SHUFFLE + count / 2 ** (1 + (mask % 2**64).bit_count()))
+        for segment, mask in signatures(max_distance, anchors)
+    )
+
+
+def cheapest_anchors(count: int, max_distance: int) -> int:
+    """The number of anchors beyond which another would add more shuffling than it saves comparisons."""
+    work, anchors = partial(work_per_fingerprint, count, max_distance), 0
+    while work(anchors + 1) < work(anchors):
+        anchors += 1
+    return anchors
+
+
+def spanning_links(
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, bundle_size: int = BUNDLE_SIZE, anchors: int = 0
+) -> DataFrame:
     """`(node, link)` pairs that connect distinct values of `fingerprint` exactly as all near pairs would."""
-    segments = [(1 << bits).tolist() for bits in np.array_split(np.arange(64), max_distance // 2 + 1)]
+    segments, masks = zip(*signatures(max_distance, anchors))
     wildcards = F.array(*(F.lit(np.array([0, *bits])) for bits in segments))
     variants = (
-        staged(_bundles(distinct, [sum(bits) for bits in segments], bundle_size))
-        .withColumn("wildcard", F.explode(wildcards[F.col("segment")]))
+        staged(_bundles(distinct, masks, bundle_size))
+        .withColumn("wildcard", F.explode(wildcards[F.col("signature")]))
         .withColumn("hidden", F.col("bits").bitwiseAND(F.col("wildcard")))
         .withColumn("variant", F.col("bits").bitwiseXOR(F.col("hidden")))
     )
@@ -83,7 +126,7 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bundle
         ones, lambda one: F.exists(others, lambda other: F.bit_count(one.bitwiseXOR(other)).between(1, max_distance))
     )
     conditions = [
-        *(F.col(f"low.{key}") == F.col(f"high.{key}") for key in ("variant", "wildcard", "segment")),
+        *(F.col(f"low.{key}") == F.col(f"high.{key}") for key in ("variant", "wildcard", "signature")),
         (F.col("low.wildcard") != 0) | (F.col("low.bundle") <= F.col("high.bundle")),
         (F.size(ones) * F.size(others) > _PAIRS_IN_JOIN) | any_near,
     ]
@@ -91,15 +134,15 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bundle
     return matches.hint("rebalance").mapInArrow(partial(_verify, max_distance), "node bigint, link bigint")
 
 
-def _bundles(distinct: DataFrame, masks: list[int], bundle_size: int) -> DataFrame:
-    """`(segment, bits, bundle, members)`. A crowded segment value is salted into many bundles."""
+def _bundles(distinct: DataFrame, masks: Sequence[int], bundle_size: int) -> DataFrame:
+    """`(signature, bits, bundle, members)`. A crowded value of a signature is salted into many bundles."""
     cut = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    members = distinct.select("fingerprint", F.posexplode(cut).alias("segment", "bits"))
-    crowded = members.groupBy("segment", "bits").count().where(F.col("count") > bundle_size)
+    members = distinct.select("fingerprint", F.posexplode(cut).alias("signature", "bits"))
+    crowded = members.groupBy("signature", "bits").count().where(F.col("count") > bundle_size)
     bundle = F.coalesce(F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / bundle_size)), F.lit(0))
     return (
-        lookup(members, crowded, ["segment", "bits"], "left")
-        .groupBy("segment", "bits", bundle.alias("bundle"))
+        lookup(members, crowded, ["signature", "bits"], "left")
+        .groupBy("signature", "bits", bundle.alias("bundle"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
@@ -132,7 +175,8 @@ def _stars(ends: np.ndarray) -> pa.RecordBatch:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The `fingerprints` of all rows, each with a label `component` for its group."""
     printed = staged(fingerprints(docs, shingle_words))
-    links = staged(spanning_links(printed.select("fingerprint").distinct(), max_distance))
+    distinct = staged(printed.select("fingerprint").distinct())
+    links = staged(spanning_links(distinct, max_distance, anchors=cheapest_anchors(distinct.count(), max_distance)))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = lookup(printed, labels, "fingerprint", "left")
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
