@@ -68,7 +68,16 @@ def format_conversations(turns: DataFrame, template: Template = HEADINGS, learne
 
     Turns go by `turn`, nulls last, and then by role and text. Repeated rows are repeated turns, and
     rows with a null `conv_id` make up one conversation. Only the finished sections of a conversation
-    meet in one task, as the one string that it becomes.
+    meet in one task, as the one string that it becomes. Use `format_sections` if that could be too long.
+    """
+    return _chained(format_sections(turns, template, learned_role), ["conv_id"], "section")
+
+
+def format_sections(turns: DataFrame, template: Template = HEADINGS, learned_role: str = "assistant") -> DataFrame:
+    """`(conv_id, section, formatted, loss_spans)`, one row for every `TURNS_PER_SECTION` turn numbers in use.
+
+    No task holds a whole conversation. Each section can be read back by itself, and its spans count from
+    its own start. In order of `section`, null last, they add up to the result of `format_conversations`.
     """
     role = template.escaped(F.col("role"), is_role=True)
     heading = F.concat(F.lit(template.opening), role, F.lit(template.separator))
@@ -83,8 +92,7 @@ def format_conversations(turns: DataFrame, template: Template = HEADINGS, learne
         F.concat("heading", "body", F.lit(template.closing)).alias("formatted"),
         F.filter(F.array(learned), lambda _: F.col("role") == learned_role).alias("loss_spans"),
     )
-    sections = _chained(pieces, ["conv_id", "section"], "turn", "role", "text")
-    return _chained(sections, ["conv_id"], "section")
+    return _chained(pieces, ["conv_id", "section"], "turn", "role", "text")
 
 
 def _chained(pieces: DataFrame, key: list[str], order: str, *tie_breaks: str) -> DataFrame:

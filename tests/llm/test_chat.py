@@ -8,7 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm.chat_format import CHATML, HEADINGS, Template, format_conversations, formatting_report
+from stockwright.llm.chat_format import (
+    CHATML,
+    HEADINGS,
+    Template,
+    format_conversations,
+    format_sections,
+    formatting_report,
+)
 from stockwright.llm.chat_layouts import Layout, Said, canonical_turns, canonical_turns_from_json
 from stockwright.llm.corpus import read_table
 from tests.llm.support import assert_no_python, sha256, stored
@@ -127,3 +134,15 @@ def test_empty_table(spark):
 def test_a_template_whose_markers_could_be_forged_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template("<turn>", ": ", "\n", controls=("<turn>",))
+
+
+def test_sections_of_a_long_conversation_stand_alone_and_add_up_to_it(spark):
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    # Made-up turns that hold control strings.
+    text = F.format_string("### é%d </turn>", "id")
+    turns = spark.range(600).withColumns({"conv_id": F.lit(1), "turn": F.col("id"), "role": role, "text": text})
+    learned = HEADINGS.text_under(F.col("formatted"), F.col("loss_spans"))
+    sections = format_sections(turns).withColumn("learned", learned).orderBy("section").collect()
+    assert [row.formatted.count("</turn>") for row in sections] == [256, 256, 88]
+    assert "".join(row.learned for row in sections) == "".join(f"### é{n} </turn>" for n in range(1, 600, 2))
+    assert "".join(row.formatted for row in sections) == format_conversations(turns).first().formatted
