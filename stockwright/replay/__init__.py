@@ -5,8 +5,9 @@ few facts through which requests affect each other in circles: which rows got de
 orders hold the ids that later requests name. That history implies a new guess, and the two are
 recomputed until they agree. Since a request depends only on earlier ones, every pass is right for a
 longer stretch of the log than the one before, and the guess that reproduces itself is exactly the
-serial history. Usually that takes two or three passes. Each order that is accepted only because a
-new one was cancelled can add a pass, in which just the products and days concerned are followed again.
+serial history. Usually that takes two or three passes. Orders that are each accepted only because the
+one before was cancelled are guessed as a whole chain. A link that is guessed wrong can add passes, in
+which just the products and days concerned are followed again.
 
     slices     the requests of one slice of the log, and the stored rows that they name
     history    what exists when, and which cancellations, completions and inserts succeed

@@ -74,11 +74,13 @@ def test_each_request_sees_what_earlier_ones_of_other_kinds_did(spark, export, o
 
 
 def test_chained_cancellations_refold_only_their_product_and_copy_no_other_table(spark, export, output, monkeypatch):
-    links, bystanders, requests = 3, 40, []
+    links, bystanders, requests = 50, 40, []
     for link in range(links):
         requests += [
             request("execute place_order", customer_id=1, product_id=1, quantity=1),
             request("execute cancel_order", order_id=1 + link * (1 + bystanders)),
+            request("execute place_order", customer_id=1, product_id=1, quantity=2),
+            request("execute cancel_order", order_id=10**12 + link),
             *(request("execute place_order", customer_id=1, product_id=2 + n, quantity=1) for n in range(bystanders)),
         ]
     only_one = {"current_stock": 1, "production_time_hours": 999}
@@ -94,5 +96,19 @@ def test_chained_cancellations_refold_only_their_product_and_copy_no_other_table
     result = replay_request_log(spark, source, output)
     assert result.where("outcome = 'cancelled'").count() == links
     assert_replayed(result, source, store := Store(spark, output))
-    assert products_folded == [1 + bystanders] + [1] * links
+    assert products_folded == [1 + bystanders, 1, 1]
     assert store.read("customers").count() == 1 and pq.read_table(f"{output}/customers").num_rows == 0
+
+
+def test_a_chain_that_is_guessed_wrong_still_ends_in_the_serial_history(spark, export, output):
+    requests = []
+    # The third order is too large, although a cancellation follows it like all the others.
+    for quantity, order_id in [(1, 1), (1, 2), (5, 3), (1, 3), (1, 4)]:
+        requests += [
+            request("execute place_order", customer_id=1, product_id=1, quantity=quantity),
+            request("execute cancel_order", order_id=order_id),
+        ]
+    source = export(customers=[{}], products=[{"current_stock": 1, "production_time_hours": 999}], requests=requests)
+    result = replay_request_log(spark, source, output)
+    assert result.where("outcome = 'cancelled'").count() == 4
+    assert_replayed(result, source, Store(spark, output))
