@@ -1,4 +1,4 @@
-"""From raw documents to token ids: `python corpus_pipeline.py FOLDER OUTPUT`.
+"""From raw documents to token ids: `python corpus_pipeline.py FOLDER OUTPUT [--work FOLDER]`.
 
 The folder holds the tables `documents` and `labels`. Each stage takes `(spark, docs, folder)`, works
 on everything that the stage before it kept, and all but the last return the columns of `docs`.
@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from stockwright import build_session
 from stockwright.llm import bpe, line_dedup, mixing, quality_rules, simhash
-from stockwright.llm.corpus import read_table, staged
+from stockwright.llm.corpus import files_digest, read_table, staged
+from stockwright.plans.lineage import scratch_space
+from stockwright.sources.changes import replace
+from stockwright.sources.store import Store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,9 +66,34 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def run_resumably(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """As `run`, but each stage's result stays in `work`, and a rerun goes on after the last stage that finished.
+
+    `Store(spark, work).read(name)` gives what a stage kept. Results that were made from other input
+    files raise an error, since going on from them would leave out the new documents.
+    """
+    store, docs = Store(spark, work), read_table(spark, folder, "documents")
+    inputs = [files_digest(docs), files_digest(read_table(spark, folder, "labels"))]
+    if store.marks.get("inputs", inputs) != inputs:
+        raise ValueError(f"The stages in {work} were made from other input files. Name a new folder.")
+    for name, stage in STAGES:
+        if name not in store:
+            with scratch_space(spark):
+                store.commit([replace(name, stage(spark, docs, folder))], inputs=inputs)
+        docs = store.read(name)
+    return docs
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
     parser.add_argument("folder", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder that receives the token ids as Parquet")
+    parser.add_argument("--work", help="shared folder that keeps each stage's result, so that a stopped job can go on")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.folder).write.parquet(arguments.output)
+    spark = build_session("corpus pipeline")
+    tokens = run_resumably(spark, arguments.folder, arguments.work) if arguments.work else run(spark, arguments.folder)
+    tokens.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -32,6 +32,12 @@ def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def files_digest(table: DataFrame) -> int:
+    """A number that changes when a file that holds rows of the table is added, removed or written again."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return table.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0] or 0
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

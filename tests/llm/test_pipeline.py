@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockwright.llm.bpe import load_tokenizer
@@ -55,6 +56,30 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path):
     assert all(row.copies == row.doc == "mine" and "reserved" not in row.text for row in mixed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spark, tmp_path, output, monkeypatch):
+    rows = [(n, prose(n, 50), "en") for n in range(1, 5)] + [(5, prose(1, 50), "en"), (6, None)]
+    folder, stages = write_corpus(spark, tmp_path, rows, [(1, 1)]), corpus_pipeline.STAGES
+
+    def run_with_only(*working: str):
+        def broken(spark, docs, folder):
+            return docs.where(F.raise_error("stopped").isNull())
+
+        chosen = [(name, stage if name in working else broken) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", chosen)
+        return corpus_pipeline.run_resumably(spark, folder, output)
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with_only("quality_rules", "line_dedup")
+    finished = sorted(run_with_only("simhash_near_dedup", "mixing", "bpe").select("doc_id", "token_ids").collect())
+    tokenizer = load_tokenizer()
+    assert finished == [(key, tokenizer.encode(text, add_special_tokens=False).ids) for key, text, _ in rows[:4]]
+    assert run_with_only().count() == 4
+
+    documents(spark, [(7, prose(7, 50), "en")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        run_with_only()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["empty", "nothing survives"])
 def test_a_corpus_without_usable_text_gives_no_rows(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
