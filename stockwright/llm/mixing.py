@@ -5,6 +5,10 @@ domains. A document drawn `rate` times adds `rate * tokens * posterior` to each
 tokens. Projected gradient descent, with Nesterov's momentum, finds the non-negative rates whose
 totals are closest to the targets; each step is one aggregation that returns a number per domain.
 
+A step moves a rate by an amount that depends only on the document's *profile*, its rounded
+posteriors. So the descent runs on the tokens pooled by profile, and the documents are read twice
+however long it takes: to fill the pools, and to take all the steps at once.
+
 Tokens here are words between blanks.
 """
 
@@ -37,6 +41,8 @@ MAX_DOMAINS = 256
 EVIDENCE_WORDS = 20
 
 MAX_RATE = 4.0
+# Rounding decides only which documents share a rate. Expected tokens use the exact posteriors.
+PROFILE_DECIMALS = 3
 _STEPS_BETWEEN_WRITES = 16
 
 
@@ -118,29 +124,43 @@ def fit_rates(
     size of the corpus, or to as much as `max_rate` allows. Targets that cannot be met are approached
     in the least-squares sense. Descent ends when no total moves by more than `tolerance` of itself.
     """
-    rated = staged(members.withColumns({"rate": F.lit(1.0), "last_rate": F.lit(1.0)}))
-    available = _expected_tokens(rated, len(domains))
+    members = staged(members)
+    profile = F.transform("posteriors", lambda posterior: F.round(posterior, PROFILE_DECIMALS))
+    tokens = (F.sum(F.col("n_rows") * F.col("n_tokens") * F.col("posteriors")[i]) for i in range(len(domains)))
+    at_rest = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("last_rate"))
+    pooled = members.groupBy(profile.alias("profile")).agg(F.array(*tokens).alias("tokens"))
+    pools = staged(pooled.withColumn("state", at_rest))
+
+    available = _expected_tokens(pools, len(domains))
     wanted = _token_targets(available, domains, targets, total_tokens, max_rate)
-    # With errors weighed by 1 / available and rates by their tokens, a step of length one is always safe.
-    scale = np.divide(1, available, out=np.zeros(len(domains)), where=available >= 1)
-    start, steps, before, reached = rated, [], available, available
+    steps = _descend(pools, available, wanted, max_rate, tolerance, max_steps)
+    rate = let(profile, lambda rounded: _after_steps(steps, at_rest, rounded, max_rate)["rate"])
+    draw = F.pmod(F.xxhash64(ROW_KEY, F.lit("mixing")), F.lit(1 << 32)) / (1 << 32)
+    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
+
+
+def _descend(
+    pools: DataFrame, available: np.ndarray, wanted: np.ndarray, max_rate: float, tolerance: float, max_steps: int
+) -> list[Column]:
+    """The steps, as `(momentum, shortfalls)`, that take the pools from the `available` tokens to the `wanted` ones."""
+    # With errors weighed by 1 / available and rates by their tokens, a step of length one is safe.
+    scale = np.divide(1, available, out=np.zeros(len(available)), where=available >= 1)
+    steps, written, moved, before, reached = [], 0, pools, available, available
     for number in range(max_steps):
-        if len(steps) == _STEPS_BETWEEN_WRITES:
-            start, steps = staged(rated), []
+        if number - written == _STEPS_BETWEEN_WRITES:
+            pools, written = staged(moved), number
         momentum = max(number - 1, 0) / (number + 2)
         shortfalls = (wanted - reached - momentum * (reached - before)) * scale
         steps.append(F.struct(F.lit(momentum).alias("momentum"), F.lit(shortfalls.round(9)).alias("shortfalls")))
-        rated = start.select(*members.columns, F.inline(F.array(_after_steps(steps, max_rate))))
-        before, reached = reached, _expected_tokens(rated, len(domains))
+        moved = pools.withColumn("state", _after_steps(steps[written:], F.col("state"), F.col("profile"), max_rate))
+        before, reached = reached, _expected_tokens(moved, len(available))
         if np.allclose(reached, before, rtol=tolerance, atol=1):
             break
-    draw = F.pmod(F.xxhash64(ROW_KEY, F.lit("mixing")), F.lit(1 << 32)) / (1 << 32)
-    return rated.drop("last_rate").withColumn("copies", F.floor(F.col("rate") + draw))
+    return steps
 
 
-def _expected_tokens(rated: DataFrame, domains: int) -> np.ndarray:
-    drawn = F.col("rate") * F.col("n_rows") * F.col("n_tokens")
-    totals = rated.agg(*(F.sum(drawn * F.col("posteriors")[i]) for i in range(domains))).first()
+def _expected_tokens(pools: DataFrame, domains: int) -> np.ndarray:
+    totals = pools.agg(*(F.sum(F.col("state.rate") * F.col("tokens")[i]) for i in range(domains))).first()
     return np.array([total or 0.0 for total in totals])
 
 
@@ -160,16 +180,16 @@ def _token_targets(
     return shares * total
 
 
-def _after_steps(steps: list[Column], max_rate: float) -> Column:
-    """A document's `(rate, last_rate)` once it has taken the steps, each projected back between the bounds."""
+def _after_steps(steps: list[Column], start: Column, profile: Column, max_rate: float) -> Column:
+    """A profile's `(rate, last_rate)` once it has taken the steps, each projected back between the bounds."""
 
     def take(at: Column, step: Column) -> Column:
-        descent = _sum(F.zip_with("posteriors", step["shortfalls"], lambda posterior, shortfall: posterior * shortfall))
+        descent = _sum(F.zip_with(profile, step["shortfalls"], lambda posterior, shortfall: posterior * shortfall))
         moved = at["rate"] + step["momentum"] * (at["rate"] - at["last_rate"]) + descent
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
         return F.struct(projected.alias("rate"), at["rate"].alias("last_rate"))
 
-    return F.aggregate(F.array(*steps), F.struct("rate", "last_rate"), take)
+    return F.aggregate(F.array(*steps), start, take) if steps else start
 
 
 def resample(docs: DataFrame, rated: DataFrame) -> DataFrame:

@@ -48,6 +48,16 @@ def test_overlapping_domains_meet_their_targets_within_the_bounds(spark):
     assert np.allclose(copies * tokens @ posteriors, [9e4, 4e4, 7e4], rtol=0.06)
 
 
+def test_documents_of_one_profile_share_a_rate_and_their_exact_posteriors_meet_the_targets(spark):
+    draw = np.random.default_rng(1)
+    posteriors = np.repeat(np.eye(3), [1000, 100, 10], axis=0) * 0.9996 + draw.dirichlet([1, 1, 1], 1110) * 0.0004
+    tokens = np.full(1110, 10**6)
+    members, targets = soft_members(spark, posteriors, tokens), {"code": 50, "law": 20, "news": 1}
+    rates, _ = rates_of(mixing.fit_rates(members, DOMAINS, targets, total_tokens=71e7, tolerance=1e-6))
+    assert len(set(rates)) == 3
+    assert np.allclose(rates * tokens @ posteriors, [5e8, 2e8, 1e7], rtol=1e-5)
+
+
 def test_a_target_out_of_reach_is_approached(spark):
     members = soft_members(spark, np.eye(3), np.array([100, 100, 100]))
     rates, _ = rates_of(mixing.fit_rates(members, DOMAINS, {"code": 9, "law": 1}, total_tokens=500))
