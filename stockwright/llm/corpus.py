@@ -82,10 +82,10 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return docs.join(F.broadcast(sample), "doc_id")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the cluster's shared folder, free the shuffles behind them, and read them back."""
     with _settings(rows.sparkSession, _STAGING_SETTINGS):
-        return materialize(rows)
+        return materialize(rows, *partition_by)
 
 
 @contextmanager

@@ -78,9 +78,10 @@ def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*rows.to_pydict().values()))
 
 
-def by_sql(folder: str, table: str, statement: str) -> list[tuple]:
+def by_sql(folder: str, tables: str, statement: str) -> list[tuple]:
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    for table in tables.split():
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return connection.sql(statement).fetchall()
 
 
