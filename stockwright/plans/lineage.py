@@ -52,7 +52,9 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, *partition_by: str, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder, and return that table.
 
     Besides cutting the lineage, this tells Spark the true size of the rows, and lets each reader
@@ -65,7 +67,7 @@ def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None
         folder = ScratchFolder(spark, shared_folder(spark))
         folder.discard_at_exit()
     path = f"{folder.uri}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(list(partition_by)).parquet(path)
+    rows.write.partitionBy(list(partition_by)).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
