@@ -1,7 +1,7 @@
 """Reading the corpus tables, staging results, and joining findings back to their documents."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,8 @@ _ROW_KEY_BYTES = 12
 # Classifiers are fitted on at most this many labelled documents, unless the caller says otherwise.
 MAX_EXAMPLES = 20_000
 
-_STAGING_SETTINGS = {
-    # Once the table is written, the shuffles that led to it are of no more use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# Once a table is written, the shuffles that led to it are of no more use. Spark offers this only per session.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,29 +40,34 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def row_key() -> Column:
-    """Tells documents apart even if ids are null or reused. Only repeats of one id and text share a key."""
+def row_key(by_text: bool = False) -> Column:
+    """Tells documents apart even if ids are null or reused. Only repeats of one id and text share a key.
+
+    With `by_text`, all copies of a text do.
+    """
     identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), text_or_empty())
-    return F.unhex(F.md5(identity)).substr(1, _ROW_KEY_BYTES).alias(ROW_KEY)
+    return F.unhex(F.md5(text_or_empty() if by_text else identity)).substr(1, _ROW_KEY_BYTES).alias(ROW_KEY)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, by_text: bool = False) -> DataFrame:
     """`(row_key, doc_id, text)`, with a null text read as empty."""
-    return docs.select(row_key(), "doc_id", text_or_empty().alias("text"))
+    return docs.select(row_key(by_text), "doc_id", text_or_empty().alias("text"))
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, by_text: bool = False) -> DataFrame:
     """`(row_key, doc)`. Inside the struct, the caller's columns cannot clash with an operator's own."""
-    return docs.select(row_key(), F.struct("*").alias("doc"))
+    return docs.select(row_key(by_text), F.struct("*").alias("doc"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column], by_text: bool = False
+) -> DataFrame:
     """Add `columns` to the documents, in place of any of the same name.
 
     They may use `text`, which is never null, and the columns of `findings`, which has at most one
     row per `row_key`.
     """
-    joined = lookup(packed(docs), findings, ROW_KEY, "left").withColumn("text", text_or_empty("doc.text"))
+    joined = lookup(packed(docs, by_text), findings, ROW_KEY, "left").withColumn("text", text_or_empty("doc.text"))
     computed = joined.select("doc", F.struct(*(column.alias(name) for name, column in columns.items())).alias("new"))
     chosen = {name.lower(): computed["doc"][name].alias(name) for name in docs.columns}
     chosen |= {name: computed["new"][name].alias(name) for name in columns}
@@ -84,18 +86,9 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write `rows` to the cluster's shared folder, free the shuffles behind them, and read them back."""
-    with _settings(rows.sparkSession, _STAGING_SETTINGS):
-        return materialize(rows, *partition_by)
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not made itself."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    settings = rows.sparkSession.conf
+    with ExitStack() as afterwards:
+        if settings.get(_FREE_SHUFFLES, None) is None:
+            settings.set(_FREE_SHUFFLES, "true")
+            afterwards.callback(settings.unset, _FREE_SHUFFLES)
+        return materialize(rows, *partition_by, compression="zstd")

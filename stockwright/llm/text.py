@@ -58,8 +58,8 @@ def ranges_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of `text`."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text`."""
     for batch in batches:
-        for start, end in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for start, end in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(start, end - start)
