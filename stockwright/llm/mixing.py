@@ -13,8 +13,10 @@ Tokens here are words between blanks.
 """
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,22 +109,42 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def fit_rates(
+class DomainTokens(NamedTuple):
+    """The tokens that a domain has, is `due` by its weight, can be given as its `target`, and is `expected` to get."""
+
+    domain: str
+    available: float
+    due: float
+    target: float
+    expected: float
+
+
+class Mixture(NamedTuple):
+    """The `memberships` with a `rate` and `copies`, a repeatable draw with that mean; and what they add up to."""
+
+    rated: DataFrame
+    totals: list[DomainTokens]
+
+
+def fit_mixture(
     members: DataFrame,
     domains: list[str],
     targets: Mapping[str, float] | None = None,
     *,
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
+    fill_up: bool = True,
     tolerance: float = 1e-3,
     max_steps: int = 200,
-) -> DataFrame:
-    """Add to some `memberships` a `rate` from 0 to `max_rate`, and `copies`, a repeatable draw with that mean.
-
-    `targets` are relative weights; a domain that is left out gets none. By default each domain
-    weighs the square root of its tokens, which lifts the small ones. `total_tokens` defaults to the
-    size of the corpus, or to as much as `max_rate` allows. Targets that cannot be met are approached
-    in the least-squares sense. Descent ends when no total moves by more than `tolerance` of itself.
+) -> Mixture:
+    """Give some `memberships` rates from 0 to `max_rate`. An empty table gives an empty one, and totals of 0.
+
+    `total_tokens`, by default the size of the corpus, are shared out by the relative weights in
+    `targets`; a domain that is left out gets none. By default each domain weighs the square root of
+    its tokens, which lifts the small ones. A domain too scarce for its share gives what `max_rate`
+    allows, and the others make up for it unless `fill_up` is off. Totals that overlapping domains
+    rule out are approached in the least-squares sense. Descent ends when no total moves by more than
+    `tolerance` of itself, or else with a warning after `max_steps`.
     """
     members = staged(members)
     profile = F.transform("posteriors", lambda posterior: F.round(posterior, PROFILE_DECIMALS))
@@ -132,17 +154,19 @@ def fit_rates(
     pools = staged(pooled.withColumn("state", at_rest))
 
     available = _expected_tokens(pools, len(domains))
-    wanted = _token_targets(available, domains, targets, total_tokens, max_rate)
-    steps = _descend(pools, available, wanted, max_rate, tolerance, max_steps)
+    due = _shares(available, domains, targets) * (available.sum() if total_tokens is None else total_tokens)
+    wanted = _filled_up(due, max_rate * available) if fill_up else np.minimum(due, max_rate * available)
+    steps, reached = _descend(pools, available, wanted, max_rate, tolerance, max_steps)
     rate = let(profile, lambda rounded: _after_steps(steps, at_rest, rounded, max_rate)["rate"])
     draw = F.pmod(F.xxhash64(ROW_KEY, F.lit("mixing")), F.lit(1 << 32)) / (1 << 32)
-    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
+    rated = members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw))
+    return Mixture(rated, list(map(DomainTokens, domains, *np.array([available, due, wanted, reached]).tolist())))
 
 
 def _descend(
     pools: DataFrame, available: np.ndarray, wanted: np.ndarray, max_rate: float, tolerance: float, max_steps: int
-) -> list[Column]:
-    """The steps, as `(momentum, shortfalls)`, that take the pools from the `available` tokens to the `wanted` ones."""
+) -> tuple[list[Column], np.ndarray]:
+    """Steps `(momentum, shortfalls)` from the `available` tokens towards the `wanted` ones, and where they end."""
     # With errors weighed by 1 / available and rates by their tokens, a step of length one is safe.
     scale = np.divide(1, available, out=np.zeros(len(available)), where=available >= 1)
     steps, written, moved, before, reached = [], 0, pools, available, available
@@ -156,7 +180,9 @@ def _descend(
         before, reached = reached, _expected_tokens(moved, len(available))
         if np.allclose(reached, before, rtol=tolerance, atol=1):
             break
-    return steps
+    else:
+        warnings.warn(f"The mixing rates were still moving after {max_steps} steps.", stacklevel=3)
+    return steps, reached
 
 
 def _expected_tokens(pools: DataFrame, domains: int) -> np.ndarray:
@@ -164,20 +190,24 @@ def _expected_tokens(pools: DataFrame, domains: int) -> np.ndarray:
     return np.array([total or 0.0 for total in totals])
 
 
-def _token_targets(
-    available: np.ndarray, domains: list[str], targets: Mapping[str, float] | None, total: float | None, max_rate: float
-) -> np.ndarray:
+def _shares(available: np.ndarray, domains: list[str], targets: Mapping[str, float] | None) -> np.ndarray:
     if targets is None:
         weights = np.sqrt(available)
     elif targets.keys() - set(domains) or min(targets.values(), default=0) < 0 or not any(targets.values()):
         raise ValueError(f"Targets have to be non-negative weights, not all zero, for some of {domains}.")
     else:
         weights = np.array([targets.get(domain, 0.0) for domain in domains])
-    shares = weights / (weights.sum() or 1)
-    if total is None:
-        limiting = (shares > 0) & (available >= 1)
-        total = (max_rate * available[limiting] / shares[limiting]).min(initial=available.sum())
-    return shares * total
+    return weights / (weights.sum() or 1)
+
+
+def _filled_up(due: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """Water-filling: domains are held at their ceilings, and what they lack is shared out among the others."""
+    wanted, held = due, np.zeros(len(due), bool)
+    while (wanted > ceilings).any():
+        held |= wanted > ceilings
+        level = (due.sum() - ceilings[held].sum()) / (due[~held].sum() or 1)
+        wanted = np.where(held, ceilings, due * level)
+    return wanted
 
 
 def _after_steps(steps: list[Column], start: Column, profile: Column, max_rate: float) -> Column:
@@ -193,24 +223,28 @@ def _after_steps(steps: list[Column], start: Column, profile: Column, max_rate:
 
 
 def resample(docs: DataFrame, rated: DataFrame) -> DataFrame:
-    """Each row of `docs`, with all its columns, as many times as `fit_rates` drew it."""
+    """Each row of `docs`, with all its columns, as many times as `fit_mixture` drew it."""
     drawn = lookup(packed(docs), rated.where(F.col("copies") > 0).select(ROW_KEY, "copies"), ROW_KEY)
     return drawn.select("doc", F.explode(indices(F.col("copies")))).select("doc.*")
 
 
 def language_rates(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES, **options) -> DataFrame:
-    """`fit_rates` with languages as domains, and the likeliest as `domain`.
+    """The rates of `fit_mixture` with languages as domains, and the `totals` of each document's likeliest one.
 
-    `lang` is trusted only for documents that `labels` covers, and at most `max_examples` of those are used.
+    Of equally likely languages that is the first by name. The column `lang` is trusted only for
+    documents that `labels` covers, and at most `max_examples` of those are used.
     """
     labelled = labelled_documents(docs.select("doc_id", "text", "lang"), labels.select("doc_id"), max_examples)
     classifier = fit_domain_classifier(labelled.withColumnRenamed("lang", "domain"))
-    rated = fit_rates(memberships(docs, classifier), classifier.domains, **options)
+    rated, totals = fit_mixture(memberships(docs, classifier), classifier.domains, **options)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    return rated.withColumn("domain", F.element_at(F.lit(classifier.domains), likeliest))
+    by_domain = (F.struct(*(F.lit(value).alias(name) for name, value in one._asdict().items())) for one in totals)
+    return rated.withColumn("totals", F.element_at(F.array(*by_domain), likeliest))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to draw each document for a corpus of the same size with its languages better balanced."""
     rated = language_rates(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return rated.select("doc_id", "n_tokens", "domain", F.array_max("posteriors").alias("posterior"), "rate", "copies")
+    of_domain = (F.col("totals")[name].alias(f"domain_{name}_tokens") for name in ("target", "expected"))
+    posterior = F.array_max("posteriors").alias("posterior")
+    return rated.select("doc_id", "n_tokens", "totals.domain", posterior, "rate", "copies", *of_domain)

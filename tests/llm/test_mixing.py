@@ -1,5 +1,7 @@
 """Mixing finds the domains, and its rates bring their expected tokens to the targets."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,8 +20,8 @@ def soft_members(spark, posteriors: np.ndarray, tokens: np.ndarray):
     return spark.createDataFrame(pa.table(columns | {"n_tokens": tokens, "posteriors": posteriors.tolist()}))
 
 
-def rates_of(rated) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.array(rated.orderBy("doc_id").select("rate", "copies").collect()).T)
+def rates_of(mixture) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.array(mixture.rated.orderBy("doc_id").select("rate", "copies").collect()).T)
 
 
 def test_languages_of_the_sample_reach_their_target_shares(spark, sample, capsys):
@@ -40,7 +42,7 @@ def test_overlapping_domains_meet_their_targets_within_the_bounds(spark):
     draw = np.random.default_rng(0)
     posteriors, tokens = draw.dirichlet([0.2, 0.2, 0.9], 4000), draw.integers(0, 200, 4000)
     targets = {"code": 9, "law": 4, "news": 7}
-    rated = mixing.fit_rates(soft_members(spark, posteriors, tokens), DOMAINS, targets, total_tokens=2e5, max_rate=2)
+    rated = mixing.fit_mixture(soft_members(spark, posteriors, tokens), DOMAINS, targets, total_tokens=2e5, max_rate=2)
     rates, copies = rates_of(rated)
     assert (rates.min(), rates.max()) == (0, 2)
     assert np.allclose(rates * tokens @ posteriors, [9e4, 4e4, 7e4], rtol=0.01)
@@ -53,17 +55,22 @@ def test_documents_of_one_profile_share_a_rate_and_their_exact_posteriors_meet_t
     posteriors = np.repeat(np.eye(3), [1000, 100, 10], axis=0) * 0.9996 + draw.dirichlet([1, 1, 1], 1110) * 0.0004
     tokens = np.full(1110, 10**6)
     members, targets = soft_members(spark, posteriors, tokens), {"code": 50, "law": 20, "news": 1}
-    rates, _ = rates_of(mixing.fit_rates(members, DOMAINS, targets, total_tokens=71e7, tolerance=1e-6))
+    rates, _ = rates_of(mixing.fit_mixture(members, DOMAINS, targets, total_tokens=71e7, tolerance=1e-6))
     assert len(set(rates)) == 3
     assert np.allclose(rates * tokens @ posteriors, [5e8, 2e8, 1e7], rtol=1e-5)
 
 
 def test_a_target_out_of_reach_is_approached(spark):
     members = soft_members(spark, np.eye(3), np.array([100, 100, 100]))
-    rates, _ = rates_of(mixing.fit_rates(members, DOMAINS, {"code": 9, "law": 1}, total_tokens=500))
+    rates, _ = rates_of(mixing.fit_mixture(members, DOMAINS, {"code": 9, "law": 1}, total_tokens=500, fill_up=False))
     assert np.allclose(rates, [4, 0.5, 0])
+    filled = mixing.fit_mixture(members, DOMAINS, {"code": 9, "law": 1}, total_tokens=500)
+    assert np.allclose(rates_of(filled)[0], [4, 1, 0])
+    assert np.allclose([one[1:] for one in filled.totals], [(100, 450, 400, 400), (100, 50, 100, 100), (100, 0, 0, 0)])
+    with pytest.warns(UserWarning, match="still moving"):
+        mixing.fit_mixture(members, DOMAINS, {"code": 1}, max_steps=1)
     with pytest.raises(ValueError, match="Targets"):
-        mixing.fit_rates(members, DOMAINS, {"poetry": 1})
+        mixing.fit_mixture(members, DOMAINS, {"poetry": 1})
 
 
 def test_a_mixed_text_belongs_to_both_domains_and_repeated_rows_are_drawn_alike(spark, capsys):
@@ -83,3 +90,45 @@ def test_without_labelled_domains_everything_is_drawn_once(spark, rows):
     docs = documents(spark, [*rows, *((50, prose(0, 9), "en") for _ in rows[:1])])
     rated = mixing.language_rates(docs, labels(spark, [(4, 1), (None, 1)]))
     assert_rows(mixing.resample(docs, rated), docs.collect())
+
+
+def test_totals_that_cannot_be_met_equal_those_of_a_brute_force_solver(spark):
+    draw = np.random.default_rng(2)
+    posteriors, tokens = draw.dirichlet([2, 2, 2], 6).round(3), draw.integers(10**6, 10**7, 6)
+    members, targets = soft_members(spark, posteriors, tokens), {"code": 8, "law": 1, "news": 1}
+    totals = mixing.fit_mixture(members, DOMAINS, targets, max_rate=2, tolerance=1e-4).totals
+    available, _, wanted, reached = np.array([one[1:] for one in totals]).T
+    matrix, aim = (posteriors * tokens[:, None] / np.sqrt(available)).T, wanted / np.sqrt(available)
+
+    # At the optimum each rate is at one of its bounds or free, and the free ones solve a plain least-squares problem.
+    def solved(bounds: tuple) -> np.ndarray:
+        rates, free = np.nan_to_num(bounds), np.isnan(bounds)
+        rates[free] = np.linalg.lstsq(matrix[:, free], aim - matrix @ rates)[0].clip(0, 2)
+        return rates
+
+    best = min(map(solved, product([0.0, 2.0, np.nan], repeat=6)), key=lambda r: np.linalg.norm(matrix @ r - aim))
+    assert np.allclose(reached, best * tokens @ posteriors, rtol=0.01) and not np.allclose(reached, wanted, rtol=0.1)
+
+
+def test_posteriors_equal_plain_naive_bayes(spark):
+    examples = {"one": "x x x y z", "two": "y y w"}
+    labelled = spark.createDataFrame([*examples.items(), ("two", "")], "domain string, text string")
+    texts = ["x y", "w z z unseen", "y " * 70 + "x " * 30]
+    found = mixing.memberships(documents(spark, list(enumerate(texts))), mixing.fit_domain_classifier(labelled))
+    for row in found.collect():
+        said = texts[row.doc_id].split()
+        by_domain = map(str.split, examples.values())
+        chances = [[(own.count(word) + 1) / (len(own) + 4) for word in said if word in "wxyz"] for own in by_domain]
+        odds = np.array([1, 2]) * np.exp(min(len(said), mixing.EVIDENCE_WORDS) * np.log(chances).mean(axis=1))
+        assert np.allclose(row.posteriors, odds / odds.sum())
+
+
+@pytest.mark.parametrize("options", [{}, {"max_rate": 1.0, "fill_up": False}], ids=["same size", "no repeats"])
+def test_one_document_in_a_rare_language_hardly_changes_the_size(spark, sample, options):
+    rows, known = stored(sample, "documents", "doc_id", "text", "lang"), stored(sample, "labels", "doc_id", "quality")
+
+    def expected_tokens(*more: tuple) -> float:
+        rated = mixing.language_rates(documents(spark, [*rows, *more]), labels(spark, [*known, (-1, 1)]), **options)
+        return rated.agg(F.sum(F.col("n_tokens") * F.col("rate"))).first()[0]
+
+    assert expected_tokens((-1, prose(0, 60, "kqvxz"), "xx")) == pytest.approx(expected_tokens(), rel=0.01)
