@@ -4,128 +4,166 @@ A corpus arrives in batches. Each batch merge-anti-joins the runs, to leave out
 known to be boilerplate already, and adds the counts of its other lines as a new run. Full levels
 are compacted into the next, so a hash is rewritten only logarithmically often and earlier
 documents are never read again to be counted.
+
+All runs are bucketed by the hash in the same way, and sorted within their buckets. A batch is dealt
+into those buckets once and then merged with one run after another, so only compaction shuffles a run.
 """
 
-from functools import reduce
+import uuid
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, staged, with_findings
-from stockwright.llm.expressions import let
+from stockwright.llm.expressions import indices, let
 from stockwright.llm.text import BLANKS, lower_ascii
 from stockwright.plans.files import ScratchFolder
 from stockwright.plans.joins import lookup
+from stockwright.plans.layouts import Layout
 from stockwright.plans.lineage import shared_folder
-from stockwright.sources.changes import append, replace
 from stockwright.sources.store import Store
 
 MIN_DOCUMENTS = 10
 RUNS_PER_LEVEL = 3
 BATCHES = 3
 
+_RUN = "line_hash binary, n_docs bigint"
+
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """`(row_key, line_number, line_hash)`: 128 bits of the line without outer blanks and A-Z case; null if blank."""
-    lines = keyed_texts(docs).select(ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
-    line_hash = F.when(F.col("line") != "", F.unhex(F.md5(lower_ascii(F.col("line")))))
-    return trimmed.select(ROW_KEY, "line_number", line_hash.alias("line_hash"))
+def hashed_lines(docs: DataFrame, *, by_text: bool = False) -> DataFrame:
+    """`(row_key, line_number, line_hash)` unless a line is blank: 128 bits of it without outer blanks and A-Z case."""
+    lines = keyed_texts(docs, by_text).select(ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(BLANKS))).where(F.col("line") != "")
+    return trimmed.select(ROW_KEY, "line_number", F.unhex(F.md5(lower_ascii(F.col("line")))).alias("line_hash"))
 
 
 class LineRuns:
     """In how many documents each line has been seen. The counts last in `folder` from one job to the next.
 
     A line is boilerplate once it has been in `min_documents`. With 1, dropping a batch's boilerplate
-    before adding the batch keeps only the lines that no earlier batch had.
+    before adding the batch keeps only the lines that no earlier batch had. The first batch fixes the
+    number of `buckets`, by default that of the session's shuffle partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_documents: int = MIN_DOCUMENTS, runs_per_level: int = RUNS_PER_LEVEL
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_documents: int = MIN_DOCUMENTS,
+        runs_per_level: int = RUNS_PER_LEVEL,
+        buckets: int | None = None,
     ):
         self._store = Store(spark, folder)
         self._min_documents = min_documents
         self._runs_per_level = runs_per_level
+        buckets = self._store.marks.get("buckets", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._layout = Layout("line_hash", buckets)
         if runs_per_level < 2:
             raise ValueError("A level has to hold at least two runs.")
         if self._store.marks.get("min_documents", min_documents) != min_documents:
             raise ValueError(f"The runs in {folder} were counted for another min_documents.")
+        if self._store.version and "runs" not in self._store.marks:
+            raise ValueError(f"{folder} holds something other than bucketed runs.")
 
     @property
     def level_sizes(self) -> list[int]:
         """The number of runs at each level, newest level first."""
-        return list(self._store.marks.get("level_sizes", [0]))
+        sizes = Counter(self._levels.values())
+        return [sizes[level] for level in range(max(sizes, default=0) + 1)]
 
     def add(self, batch: str, lines: DataFrame) -> None:
-        """Count the `hashed_lines` of new documents. A name that was added before is a retry, and is skipped."""
-        added = self._store.marks.get("batches", [])
+        """Count the `hashed_lines` of new documents.
+
+        The same lines under a name that was added before are a retry, and are skipped. Other lines raise an error.
+        """
+        added = self._store.marks.get("batches", {})
+        checksum = F.sum(F.xxhash64(ROW_KEY, "line_number", "line_hash").cast("decimal(38,0)"))
+        digest = str(lines.agg(checksum).first()[0])
+        if added.get(batch, digest) != digest:
+            raise ValueError(f"A batch with other lines was already added as {batch!r}.")
         if batch not in added:
-            counts = lines.dropna().groupBy("line_hash").agg(F.count_distinct(ROW_KEY).alias("n_docs"))
-            if added:
-                settled = self._runs().where(F.col("n_docs") >= self._min_documents)
-                counts = counts.join(settled.hint("merge"), "line_hash", "left_anti")
-            self._add_run(counts, 0, self.level_sizes, batches=[*added, batch], min_documents=self._min_documents)
+            fixed = {"min_documents": self._min_documents, "buckets": self._layout.buckets}
+            self._add_run(self.unsettled_counts(lines), 0, self._levels, batches=added | {batch: digest}, **fixed)
         self._compact()
 
-    def without_boilerplate(self, lines: DataFrame) -> DataFrame:
-        """Those of some `hashed_lines` that are blank or have been in too few documents to go."""
-        if not any(self.level_sizes):
-            return lines
-        boilerplate = _summed(self._runs()).where(F.col("n_docs") >= self._min_documents)
-        return lookup(lines, boilerplate.hint("merge"), "line_hash", "left_anti")
+    def unsettled_counts(self, lines: DataFrame) -> DataFrame:
+        """The run that some `hashed_lines` would add: `(line_hash, n_docs)`, less the known boilerplate."""
+        counts = self._in_buckets(lines.groupBy("line_hash").agg(F.count_distinct(ROW_KEY).alias("n_docs")))
+        for run in map(self._read, self._levels):
+            settled = run.where(F.col("n_docs") >= self._min_documents)
+            counts = counts.join(settled.hint("merge"), "line_hash", "left_anti")
+        return counts
+
+    def boilerplate_among(self, lines: DataFrame) -> DataFrame:
+        """Those of some `hashed_lines` that have been in enough documents to go."""
+        totals = self._in_buckets(lines.select("line_hash").distinct()).withColumn("seen", F.lit(0))
+        for run in map(self._read, self._levels):
+            merged = totals.join(run.hint("merge"), "line_hash", "left")
+            totals = merged.select("line_hash", (F.col("seen") + F.coalesce("n_docs", F.lit(0))).alias("seen"))
+        return lookup(lines, totals.where(F.col("seen") >= self._min_documents), "line_hash", "left_semi")
 
-    def _compact(self) -> None:
-        while full := [level for level, size in enumerate(self.level_sizes) if size >= self._runs_per_level]:
-            sizes = self.level_sizes
-            sizes[full[0]] = 0
-            self._add_run(_summed(self._store.read(f"level_{full[0]}")), full[0] + 1, sizes)
+    @property
+    def _levels(self) -> dict[str, int]:
+        """The level of each run, by the name of its folder."""
+        return self._store.marks.get("runs", {})
 
-    def _add_run(self, counts: DataFrame, level: int, sizes: list[int], **marks) -> None:
-        """The run and the new level sizes appear in one commit. A level's first run displaces compacted ones."""
-        sizes = sizes + [0] * (level + 1 - len(sizes))
-        run = counts.repartitionByRange("line_hash").sortWithinPartitions("line_hash")
-        change = (append if sizes[level] else replace)(f"level_{level}", run)
-        sizes[level] += 1
-        self._store.commit([change], level_sizes=sizes, **marks)
+    def _read(self, run: str) -> DataFrame:
+        return self._layout.read(self._store.spark, f"{self._store.root}/{run}", _RUN)
 
-    def _runs(self) -> DataFrame:
-        levels = (self._store.read(f"level_{level}") for level, size in enumerate(self.level_sizes) if size)
-        return reduce(DataFrame.unionByName, levels)
+    def _in_buckets(self, hashes: DataFrame) -> DataFrame:
+        return hashes.repartition(self._layout.buckets, "line_hash")
 
+    def _compact(self) -> None:
+        while full := [level for level, size in enumerate(self.level_sizes) if size >= self._runs_per_level]:
+            others = {run: level for run, level in self._levels.items() if level != full[0]}
+            folders = [f"{self._store.root}/{run}" for run in self._levels if run not in others]
+            merged = self._in_buckets(self._store.spark.read.schema(_RUN).parquet(*folders))
+            self._add_run(merged.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs")), full[0] + 1, others)
 
-def _summed(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
+    def _add_run(self, counts: DataFrame, level: int, others: dict[str, int], **marks) -> None:
+        """A run counts only once the list of runs that names it is committed."""
+        run = f"level_{level}/{uuid.uuid4().hex}"
+        self._layout.write(counts, f"{self._store.root}/{run}")
+        self._store.commit([], runs=others | {run: level}, **marks)
 
 
-def keep_lines(docs: DataFrame, lines: DataFrame, *, with_counts: bool = False) -> DataFrame:
-    """Reduce each `text` to its lines among some `hashed_lines`, adding `n_lines` and `n_dropped` if asked."""
-    kept = lines.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set("line_number")).alias("kept"))
-    numbers = F.coalesce("kept", F.array().cast("array<int>"))
+def drop_lines(docs: DataFrame, lines: DataFrame, *, by_text: bool = False, with_counts: bool = False) -> DataFrame:
+    """Take some `hashed_lines` out of each `text`, adding `n_lines` and `n_dropped` if asked."""
+    dropped = lines.groupBy(ROW_KEY).agg(F.collect_set("line_number").alias("dropped"))
 
     def rebuilt(original: Column) -> Column:
-        return F.concat_ws("\n", F.transform(numbers, lambda number: original[number]))
+        staying = F.array_except(indices(F.size(original)), "dropped")
+        return F.concat_ws("\n", F.transform(staying, lambda number: original[number]))
 
-    n_lines = F.size(F.split("text", "\n")).cast("long")
-    counts = {"n_lines": n_lines, "n_dropped": n_lines - F.size(numbers)} if with_counts else {}
-    return with_findings(docs, staged(kept), {"text": let(F.split("text", "\n"), rebuilt), **counts})
+    text = F.when(F.isnull("dropped"), F.col("text")).otherwise(let(F.split("text", "\n"), rebuilt))
+    sizes = {"n_lines": F.size(F.split("text", "\n")), "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0))}
+    counts = {name: size.cast("long") for name, size in sizes.items() if with_counts}
+    return with_findings(docs, staged(dropped), {"text": text, **counts}, by_text)
 
 
 def drop_boilerplate(
-    docs: DataFrame, *, min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES, with_counts: bool = False
+    docs: DataFrame,
+    *,
+    min_documents: int = MIN_DOCUMENTS,
+    batches: int = BATCHES,
+    by_text: bool = False,
+    with_counts: bool = False,
 ) -> DataFrame:
     """Remove, from every document, each line that at least `min_documents` of them hold.
 
     All batches are counted before any line goes, so their number does not affect the result. Every
-    row stays, with its other columns. Blank lines stay, a null text becomes one empty line, and rows
-    that repeat an id and text count as one document.
+    row stays, with its other columns, and an empty table gives an empty one. Blank lines stay, a null
+    text becomes one empty line, and rows that repeat an id and text count as one document. With
+    `by_text` all copies of a text do, so that a popular text is not taken for boilerplate.
     """
-    lines = staged(hashed_lines(docs))
+    lines = staged(hashed_lines(docs, by_text=by_text))
     folder = ScratchFolder(docs.sparkSession, shared_folder(docs.sparkSession))
     try:
         runs = LineRuns(docs.sparkSession, folder.uri, min_documents)
         for batch in range(batches):
             runs.add(str(batch), lines.where(F.pmod(F.xxhash64(ROW_KEY), F.lit(batches)) == batch))
-        return keep_lines(docs, runs.without_boilerplate(lines), with_counts=with_counts)
+        return drop_lines(docs, runs.boilerplate_among(lines), by_text=by_text, with_counts=with_counts)
     finally:
         folder.discard()
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockwright.llm import line_dedup
-from stockwright.llm.line_dedup import LineRuns, hashed_lines, keep_lines
+from stockwright.llm.line_dedup import LineRuns, drop_lines, hashed_lines
 from tests.llm.support import assert_no_python, by_sql, documents, odd_rows
 from tests.support.compare import assert_rows
 
@@ -55,21 +55,41 @@ def test_runs_last_between_jobs_stay_sorted_and_are_compacted(spark, output):
 
     rows = [row for batch in batches for row in batch]
     docs = documents(spark, rows)
-    result = keep_lines(docs, runs.without_boilerplate(hashed_lines(docs)))
+    result = drop_lines(docs, runs.boilerplate_among(hashed_lines(docs)))
     assert_rows(result.select("doc_id", "text"), cleaned(rows, 3))
     for file in Path(output).rglob("*.parquet"):
         hashes = pq.read_table(file)["line_hash"].to_pylist()
         assert hashes == sorted(set(hashes))
     with pytest.raises(ValueError, match="min_documents"):
         LineRuns(spark, output, min_documents=4)
+    with pytest.raises(ValueError, match="other lines"):
+        runs.add("day 0", hashed_lines(docs))
 
 
 def test_a_batch_can_keep_only_its_unseen_lines(spark, output, capsys):
     runs = LineRuns(spark, output, min_documents=1)
     for name, text, expected in [("first", "a\nb", "a\nb"), ("second", "B\nc", "c")]:
         docs = documents(spark, [(1, text)])
-        unseen = runs.without_boilerplate(hashed_lines(docs))
-        assert keep_lines(docs, unseen).first().text == expected
+        seen = runs.boilerplate_among(hashed_lines(docs))
+        assert drop_lines(docs, seen).first().text == expected
         runs.add(name, hashed_lines(docs))
-    unseen.explain()
-    assert "SortMergeJoin" in capsys.readouterr().out
+
+    # A scan of a run is all that lies on the right side of its merge join: no exchange, and no sort.
+    for merged in (runs.boilerplate_among(hashed_lines(docs)), runs.unsettled_counts(hashed_lines(docs))):
+        merged.explain()
+        steps = [(line.index("- "), line) for line in capsys.readouterr().out.splitlines() if "- " in line]
+        scans = [number for number, (_, line) in enumerate(steps) if "Bucketed: true" in line]
+        assert len(scans) == 2
+        for scan in scans:
+            depth = steps[scan][0]
+            for above, line in reversed(steps[:scan]):
+                if above < depth and "SortMergeJoin" in line:
+                    break
+                assert above >= depth or "- Filter" in line or "- Project" in line
+                depth = min(depth, above)
+
+
+def test_copies_of_a_text_can_count_as_one_document(spark):
+    rows = [(n, "popular\nfooter") for n in range(30)] + [(50, "a\nfooter"), (51, "b\nfooter")]
+    result = line_dedup.drop_boilerplate(documents(spark, rows), min_documents=3, by_text=True)
+    assert_rows(result.select("doc_id", "text"), [(key, text.removesuffix("\nfooter")) for key, text in rows])
