@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.expressions import let, offsets, span, total
 
-# A mention's context is this many characters on either side, up to the next candidate of its kind.
-CONTEXT_CHARS = 60
-
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -59,7 +56,7 @@ KINDS = {
 
 
 def mentions(text: Column, protected_terms: Sequence[str] = ()) -> Column:
-    """An array of `(start, end, kind, value, before, after)`, by kind and then by start.
+    """An array of `(start, end, kind, value)`, by kind and then by start.
 
     The candidates of a kind are its leftmost matches that do not overlap; invalid ones are dropped.
     Mentions of different kinds may overlap. Last come those of kind "protected": the given terms or
@@ -82,8 +79,6 @@ def _mentions_of(name: str, kind: Kind, text: Column) -> Column:
                 ends[i + 1],
                 F.lit(name).alias("kind"),
                 kind.normalised(match).alias("value"),
-                _edge(gaps[i], F.right, f"^{TERM_CHARACTER}+").alias("before"),
-                _edge(gaps[i + 1], F.left, rf"{TERM_CHARACTER}+\z").alias("after"),
             )
             return F.when(kind.is_valid(match), found)
 
@@ -93,9 +88,3 @@ def _mentions_of(name: str, kind: Kind, text: Column) -> Column:
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     candidates = let(matches, lambda found: let(F.split(text, kind.pattern), lambda gaps: located(found, gaps)))
     return F.filter(candidates, lambda candidate: candidate.isNotNull())
-
-
-def _edge(gap: Column, take: Callable[[Column, Column], Column], cut_word: str) -> Column:
-    """One end of the text between two candidates, less any word that the cut may have gone through."""
-    shortened = F.regexp_replace(take(gap, F.lit(CONTEXT_CHARS)), cut_word, "")
-    return F.when(F.length(gap) > CONTEXT_CHARS, shortened).otherwise(gap)

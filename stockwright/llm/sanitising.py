@@ -6,8 +6,9 @@ address or number found in the corpus, and every term that the caller names, is
 of that, and the ratio of the two is its *disclosure*: 0 if it says nothing, 1 if it always comes with
 the entity.
 
-The probabilities are counted over the whole corpus. Copies of a passage are no new evidence, so an
-entity and the terms around it are counted once per distinct context.
+All probabilities are shares of the distinct texts of the whole corpus, so a copy is no new evidence.
+Entities and terms are paired only where their own counts leave room for a disclosure that matters,
+and entities that stand in exactly the same texts are paired as one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,14 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, staged, with_findings
+from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, row_key, staged, with_findings
 from stockwright.llm.expressions import let, offsets, running, span, texts_under
 from stockwright.llm.personal_data import KINDS, TERM_CHARACTER, mentions
+from stockwright.llm.text import text_or_empty
 from stockwright.plans.joins import lookup
 
 TERM = f"{TERM_CHARACTER}+"
 
-# The filter that is broadcast ahead of a join on terms has at most this many entries.
+# The filter that is broadcast ahead of a join has at most this many entries.
 FILTER_SLOTS = 1 << 22
 
 
@@ -31,42 +33,77 @@ class Policy(NamedTuple):
     """What to protect besides addresses and numbers, and what to do with revealing terms.
 
     From `generalise_at` a term gives way to its entry in `broader_terms`, or else to a placeholder
-    for what it reveals. From `remove_at` it goes altogether. It has to have stood beside the entity
-    in `min_contexts` different contexts, since any rare word looks revealing after one.
+    for what it reveals. From `remove_at` it goes altogether. It has to share `min_texts` different
+    texts with the entity, since any rare word looks revealing after one. If only nearby terms are to
+    count, `passage_break` is a pattern that cuts documents into the texts that are counted.
     """
 
     protected_terms: Sequence[str] = ()
     generalise_at: float = 0.9
     remove_at: float = 0.99
-    min_contexts: int = 3
+    min_texts: int = 3
     broader_terms: Mapping[str, str] = {}
+    passage_break: str | None = None
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """`(term, disclosure, kind)` for the entity that each term reveals most. Terms are in lower case."""
-    texts = keyed_texts(docs)
-    mentioned = texts.select(ROW_KEY, F.inline(mentions(F.col("text"), policy.protected_terms)))
-    found = staged(mentioned.drop("start", "end"))
-    around = _lowered_terms(F.concat_ws(" ", "before", "after"))
-    in_context = found.withColumn("terms", around).withColumn("context", F.xxhash64("terms"))
-    entities = in_context.groupBy("kind", "value").agg(F.count_distinct("context").alias("with_entity"))
-    beside = in_context.withColumn("term", F.explode(F.array_distinct("terms")))
-    pairs = staged(
-        beside.groupBy("kind", "value", "term")
-        .agg(F.count_distinct("context").alias("together"), F.count_distinct(ROW_KEY).alias("shared_documents"))
-        .where(F.col("together") >= policy.min_contexts)
+    """`(term, disclosure, kind)` of the entity that a lower-case term reveals most, from `generalise_at` up."""
+    texts = staged(_entities_and_terms(docs, policy))
+    sightings = staged(_sightings(texts, policy.min_texts))
+    # Every text holds the empty term, whose count is therefore that of the texts.
+    once_each = texts.select(F.explode(F.array_append("terms", "")).alias("term"))
+    counted = once_each.groupBy("term").agg(F.count("*").alias("with_term"))
+    holding = staged(counted.where(F.col("with_term") >= policy.min_texts))
+    n_texts = holding.agg(F.max("with_term")).first()[0] or 1
+
+    def disclosure(together: Column) -> Column:
+        information = F.log(n_texts / F.col("with_entity"))
+        return 1 + F.try_divide(F.log(together / F.col("with_term")), information)
+
+    beside = _roughly_among(texts, sightings, ROW_KEY).select(ROW_KEY, F.explode("terms").alias("term"))
+    return (
+        lookup(sightings, lookup(beside, holding, "term"), ROW_KEY)
+        .where(disclosure(F.least("with_entity", "with_term")) >= policy.generalise_at)
+        .groupBy("kind", "value", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("together"))
+        .withColumn("disclosure", disclosure(F.col("together")))
+        .where((F.col("together") >= policy.min_texts) & (F.col("disclosure") >= policy.generalise_at))
+        .groupBy("term")
+        .agg(F.max(F.struct("disclosure", "kind")).alias("worst"))
+        .select("term", "worst.*")
     )
-    once_each = texts.select(F.explode(F.array_distinct(_lowered_terms(F.col("text")))).alias("term"))
-    holding = once_each.groupBy("term").agg(F.count("*").alias("documents"))
-    counted = lookup(lookup(pairs, holding, "term"), entities, ["kind", "value"])
 
-    # Every mention and every document is one occasion on which an entity or a term can turn up.
-    occasions = docs.count() + found.count()
-    with_term = F.col("together") + F.greatest(F.col("documents") - F.col("shared_documents"), F.lit(0))
-    information = F.log(occasions / F.col("with_entity"))
-    disclosure = (F.log(F.col("together") / with_term) + information) / information
-    worst = F.max(F.struct(disclosure.alias("disclosure"), "kind"))
-    return counted.groupBy("term").agg(worst.alias("worst")).select("term", "worst.*")
+
+def _entities_and_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """`(row_key, entities, terms)` of each distinct text. The terms are those that masking its entities would leave."""
+    passages = F.explode(F.split(text_or_empty(), policy.passage_break)) if policy.passage_break else text_or_empty()
+    text = F.col("text")
+
+    def described(found: Column) -> Column:
+        entities = F.transform(found, lambda one: F.struct(one["kind"].alias("kind"), one["value"].alias("value")))
+        gaps = F.transform(found, lambda one: span(one["start"], one["end"], F.lit(" ").alias("replacement")))
+        terms = F.array_distinct(_lowered_terms(_redacted(text, gaps)))
+        return F.struct(entities.alias("entities"), terms.alias("terms"))
+
+    distinct = docs.select(passages.alias("text")).distinct()
+    facts = let(mentions(text, policy.protected_terms), described)
+    return distinct.select(row_key(by_text=True), F.inline(F.array(facts)))
+
+
+def _sightings(texts: DataFrame, min_texts: int) -> DataFrame:
+    """`(kind, value, row_key, with_entity)` for entities in enough texts; one stands for all that share its texts."""
+    entity = ["kind", "value"]
+    found = texts.select(ROW_KEY, F.inline("entities")).distinct()
+    which_texts = F.sum(F.xxhash64(ROW_KEY).cast("decimal(38,0)"))
+    standing_for = (
+        found.groupBy(entity)
+        .agg(F.count("*").alias("with_entity"), F.min(ROW_KEY).alias("first_text"), which_texts.alias("texts"))
+        .where(F.col("with_entity") >= min_texts)
+        .groupBy("with_entity", "first_text", "texts")
+        .agg(F.max(F.struct(*entity)).alias("entity"))
+        .select("entity.*", "with_entity")
+    )
+    return lookup(found, standing_for, entity)
 
 
 def _terms(text: Column) -> Column:
@@ -77,12 +114,12 @@ def _lowered_terms(text: Column) -> Column:
     return F.transform(_terms(text), lambda term: F.lower(term))
 
 
-def _roughly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `term` is wanted, and a few others, ahead of an exact join that would shuffle them all.
+def _roughly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is wanted, and a few others, ahead of an exact join that would shuffle them all.
 
-    There may be any number of wanted terms, so only a fixed-size filter of their hashes is broadcast.
+    There may be any number of wanted keys, so only a fixed-size filter of their hashes is broadcast.
     """
-    slot = F.pmod(F.hash("term"), F.lit(FILTER_SLOTS))
+    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
     slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
     return rows.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
 
@@ -91,13 +128,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Replace each `text` by its sanitised form, and add `spans`: `(start, end, kind, replacement)` in the original.
 
     Spans are listed by kind (as in `mentions`, then "term") and start. Every row stays, with its
-    other columns. A null text becomes an empty one, and repeated rows are all treated alike.
+    other columns, except that an earlier `spans` is replaced. A null text becomes an empty one,
+    repeating a row changes no span, and an empty table gives an empty one.
     """
-    too_telling = term_disclosures(docs, policy).where(F.col("disclosure") >= policy.generalise_at)
-    revealing = staged(too_telling.select("term", _replacement(policy)))
+    revealing = staged(term_disclosures(docs, policy).select("term", _replacement(policy)))
     terms = keyed_texts(docs).select(ROW_KEY, F.posexplode(_lowered_terms(F.col("text"))).alias("position", "term"))
     hits = (
-        lookup(_roughly_among(terms, revealing), revealing, "term")
+        lookup(_roughly_among(terms, revealing, "term"), revealing, "term")
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("position", "replacement"))).alias("hits"))
     )
