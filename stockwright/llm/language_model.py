@@ -5,11 +5,14 @@ each unit's own vector. A unit is one of the commonest words, or a class of all
 alike; within a class, words share the probability by their corpus counts. So the network stays
 small while every word of an unbounded vocabulary has its own, normalised, probability.
 
-Tokens are the words of a text with A-Z in lower case, and then one end token. Every training token
-is used: in each round, all tasks improve the same weights on their share of a part of the corpus,
-and Spark averages what they reach.
+Tokens are the words of a text with A-Z in lower case, and then one end token. Every training text
+is used. The texts are dealt by a hash into *shards* of similar size, and the shards into waves that
+grow geometrically. All shards of a wave improve the same weights, and Spark averages what they
+reach. The first waves, in which the weights move most, are thus nearly serial, and nothing depends
+on how the input happens to be split into files.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +22,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ _FIRST_WORD = 2
 # The examples of a minibatch share their noise samples in groups of this size.
 _GROUP = 32
 _CONTEXTS_AT_ONCE = 1024
+# Weights are averaged as whole multiples of this, so that the order of adding cannot matter.
+_WEIGHT_STEP = 2.0**-24
 
 
 class Settings(NamedTuple):
@@ -47,7 +51,8 @@ class Settings(NamedTuple):
     minibatch: int = 2048
     learning_rate: float = 0.2
     epochs: int = 1
-    rounds_per_epoch: int = 3
+    shard_tokens: int = 500_000
+    wave_growth: int = 3
 
 
 class Units(NamedTuple):
@@ -147,7 +152,11 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Learn from the whole `text` of every row. A null text is an empty one, and repeated rows count again."""
+    """Learn from the whole `text` of every row, with the same weights however the rows are partitioned.
+
+    A null text is an empty one. Repeats of an id and text count again in the word counts, while the
+    network sees them once. An empty table gives a model to which every token is unknown.
+    """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     counts_by_slice = texts.select("text").mapInArrow(_count_words, "word string, count bigint")
     counts = staged(counts_by_slice.groupBy("word").agg(F.sum("count").alias("count")))
@@ -162,22 +171,44 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
         tokens[unit], types[unit] = totals
     masses = tokens + types
 
-    network = Network.untrained(units.size, settings)
-    for number in range(settings.epochs * settings.rounds_per_epoch):
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds_per_epoch)) == number % settings.rounds_per_epoch
-        step = partial(_train_on_partition, network.weights, units, masses / masses.sum(), settings, number)
-        reached = texts.where(part).select("text").mapInArrow(step, "slot bigint, weight double, tokens bigint")
-        averaged = reached.groupBy("slot").agg(F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens"))
-        for slot, weight in averaged.collect():
-            network.weights[slot] = weight
+    shards = max(math.ceil(tokens.sum() / settings.shard_tokens), 1)
+    network = _train_network(texts, shards, units, masses / masses.sum(), settings)
     return LanguageModel(counts, network, settings.context, int(tokens[END]), int(tokens.sum()), masses)
 
 
+def _train_network(
+    texts: DataFrame, shards: int, units: Units, noise_shares: np.ndarray, settings: Settings
+) -> Network:
+    wave_starts = [0]
+    while (start := wave_starts[-1] * settings.wave_growth + 1) < shards:
+        wave_starts.append(start)
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    encoded = drawn.mapInArrow(partial(_as_units, units), "draw bigint, units binary")
+    dealt = encoded.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    wave = F.size(F.filter(F.lit(wave_starts), lambda first: first <= F.col("shard"))) - 1
+    dealt = staged(dealt.withColumn("wave", wave), "wave")
+
+    network = Network.untrained(units.size, settings)
+
+    def train(shard: pa.Table) -> pa.Table:
+        return _train_on_shard(network.weights, noise_shares, settings, number, shard)
+
+    for number in range(settings.epochs * len(wave_starts)):
+        # Equal rows are merged before they are shuffled, so no text makes its shard hot.
+        distinct = dealt.where(F.col("wave") == number % len(wave_starts)).distinct()
+        reached = distinct.groupBy("shard").applyInArrow(train, "slot bigint, steps bigint, tokens bigint")
+        total = F.sum(F.col("steps").cast("decimal(18,0)") * F.col("tokens"))
+        for slot, steps, tokens in reached.groupBy("slot").agg(total, F.sum("tokens")).collect():
+            network.weights[slot] = int(steps) / tokens * _WEIGHT_STEP
+    return network
+
+
 def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = COMMON_WORDS) -> DataFrame:
     """`(doc_id, n_tokens, n_known, base_score, score)` for every row; a null text is the end token alone.
 
     `score` is the model's log10 probability of the whole text, with all unseen words as one token.
-    `base_score` is that of a unigram model with add-one smoothing, for comparison.
+    `base_score` is that of a unigram model with add-one smoothing, for comparison. An empty table
+    gives an empty one.
     """
     summarise = partial(_score, model.network, model.context, model.texts, model.masses)
     columns = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -203,35 +234,33 @@ def _contexts(targets: np.ndarray, length: int) -> np.ndarray:
     return np.column_stack(earlier)
 
 
-def _train_on_partition(
-    weights: np.ndarray,
-    units: Units,
-    noise_shares: np.ndarray,
-    settings: Settings,
-    round_number: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """One pass of AdaGrad. The seed depends only on the round and the partition, so a retry repeats it."""
-    network = Network(weights, units.size, settings)
-    random = np.random.default_rng([round_number, TaskContext.get().partitionId()])
-    rate = settings.learning_rate / (1 + round_number) ** 0.5
-    squares, tokens = np.full_like(weights, _GROUP), 0
+def _as_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the units of its tokens, packed into the fewest bytes."""
     for batch in text_slices(batches):
         found = Words.of(batch["text"], lowercase=True)
-        targets = np.insert(units.of(found.flat), found.offsets[1:], END)
-        contexts = _contexts(targets, settings.context)
-        tokens += len(targets)
-        groups = random.permutation(np.arange(0, len(targets), _GROUP))
-        for some in batched(groups, max(settings.minibatch // _GROUP, 1)):
-            chosen = np.add.outer(some, np.arange(_GROUP)).ravel() % len(targets)
-            noise = random.choice(units.size, (len(some), settings.noise_samples), p=noise_shares)
-            slope = network.gradient(contexts.take(chosen, axis=0), targets.take(chosen), noise).astype(np.float32)
-            squares += slope * slope
-            network.weights += rate * slope / np.sqrt(squares)
-    if tokens:
-        slots = np.arange(len(weights))
-        reached = network.weights.astype(float)
-        yield pa.record_batch({"slot": slots, "weight": reached, "tokens": np.full_like(slots, tokens)})
+        tokens = np.insert(units.of(found.flat), found.offsets[1:], END).astype(np.min_scalar_type(units.size))
+        by_text = np.split(tokens, found.offsets[1:-1] + np.arange(1, len(batch)))
+        yield pa.record_batch({"draw": batch["draw"], "units": pa.array([some.tobytes() for some in by_text])})
+
+
+def _train_on_shard(
+    weights: np.ndarray, noise_shares: np.ndarray, settings: Settings, wave: int, texts: pa.Table
+) -> pa.Table:
+    """One pass of AdaGrad. Its order and its seed follow from the texts alone, so a retry repeats it."""
+    size = len(noise_shares)
+    network, random = Network(weights, size, settings), np.random.default_rng([wave, texts["shard"][0].as_py()])
+    packed = b"".join(texts.sort_by([("draw", "ascending"), ("units", "ascending")])["units"].to_pylist())
+    targets = np.frombuffer(packed, np.min_scalar_type(size)).astype(np.int64)
+    contexts = _contexts(targets, settings.context)
+    rate, squares = settings.learning_rate / (1 + wave) ** 0.5, np.full_like(weights, _GROUP)
+    for some in batched(random.permutation(np.arange(0, len(targets), _GROUP)), max(settings.minibatch // _GROUP, 1)):
+        chosen = np.add.outer(some, np.arange(_GROUP)).ravel() % len(targets)
+        noise = random.choice(size, (len(some), settings.noise_samples), p=noise_shares)
+        slope = network.gradient(contexts.take(chosen, axis=0), targets.take(chosen), noise).astype(np.float32)
+        squares += slope * slope
+        network.weights += rate * slope / np.sqrt(squares)
+    slots, steps = np.arange(len(weights)), np.rint(network.weights / _WEIGHT_STEP).astype(np.int64)
+    return pa.table({"slot": slots, "steps": steps, "tokens": np.full_like(slots, len(targets))})
 
 
 def _score(

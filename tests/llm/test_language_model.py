@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from stockwright.llm import language_model
-from stockwright.llm.language_model import Network, Settings, score_texts, train_language_model
+from stockwright.llm.corpus import read_texts
+from stockwright.llm.language_model import END, UNKNOWN, Network, Settings, score_texts, train_language_model
 from tests.llm.support import documents, odd_rows, stored, words_of
 from tests.support.compare import assert_rows
 
@@ -45,11 +46,11 @@ def test_sample_corpus_is_counted_exactly_and_predicted_better_than_by_counts(sp
 
 @pytest.mark.parametrize(
     ("training", "scored"),
-    [(odd_rows()[:12], odd_rows()), ([], odd_rows()), (odd_rows()[:3], [])],
-    ids=["odd", "untrained", "empty"],
+    [(odd_rows()[:12], odd_rows()), (odd_rows(), odd_rows()), ([], odd_rows()), (odd_rows()[:3], [])],
+    ids=["odd", "very long", "untrained", "empty"],
 )
 def test_odd_rows(spark, many_blocks, training, scored):
-    model = train_language_model(documents(spark, training), Settings(own_words=5, rounds_per_epoch=1))
+    model = train_language_model(documents(spark, training), Settings(own_words=5))
     result = score_texts(documents(spark, scored), model, common_words=3)
     assert_rows(result.drop("score"), unigram_scores(training, scored))
     assert all(-math.inf < row.score < 0.01 for row in result.collect())
@@ -82,3 +83,22 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
     steps = 0.01 * np.eye(len(weights))
     measured = [(log_likelihood(weights + step) - log_likelihood(weights - step)) / 0.02 for step in steps]
     assert np.allclose(Network(weights, 5, settings).gradient(contexts, targets, noise), measured, atol=0.01)
+
+
+def test_the_model_does_not_depend_on_the_partitioning_and_scores_equal_a_plain_softmax(spark, sample):
+    docs, settings = read_texts(spark, sample), Settings(shard_tokens=100_000)
+    model, other = (train_language_model(docs.where("doc_id % 7 > 0").repartition(n), settings) for n in (1, 32))
+    assert np.array_equal(model.network.weights, other.network.weights)
+    scored = score_texts(docs.where("doc_id % 7 = 0"), other).collect()
+    assert sum(row.score - row.base_score for row in scored) > 0.15 * sum(row.n_tokens for row in scored)
+
+    texts, network = dict(stored(sample, "documents", "doc_id", "text")), model.network
+    known = {word: (count, unit) for word, count, unit in model.counts.collect()} | {" end": (model.texts, END)}
+    for row in scored[:20]:
+        context, total = [END, END], 0.0
+        for count, unit in (known.get(token, (0, UNKNOWN)) for token in tokens_of(texts[row.doc_id])):
+            predicted = network.inputs[context].astype(float).ravel() @ network.mixers
+            odds = model.masses * np.exp(network.outputs[:, :-1] @ predicted + network.outputs[:, -1])
+            total += math.log10(odds[unit] / odds.sum() * (count + 1) / model.masses[unit])
+            context = [unit, context[0]]
+        assert row.score == pytest.approx(total, rel=1e-5)
