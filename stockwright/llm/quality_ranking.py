@@ -3,38 +3,69 @@
 A document's *strength* is a weighted sum of features of its text, and the chance that it is
 preferred to another is the logistic function of the difference. That fixes an order but no pass
 mark, so the mark is put at a quantile of the strengths of the whole corpus.
+
+The features are statistics of a text's form, and hashed shares of its words and trigrams. Besides
+the given preferences, every winner is preferred to gibberish of its own shape and to an empty text,
+since labels seldom cover either.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm.corpus import MAX_EXAMPLES, in_fold, read_table, read_texts, staged
-from stockwright.llm.text import text_or_empty
-from stockwright.llm.text_statistics import FEATURES, feature_vector, labelled_features
+from stockwright.llm.content_features import CONTENT_FEATURES, content_shares, scrambled
+from stockwright.llm.corpus import MAX_EXAMPLES, in_fold, labelled_documents, read_table, read_texts, staged
+from stockwright.llm.text import text_or_empty, text_slices
+from stockwright.llm.text_statistics import FEATURES, feature_vector
+
+WIDTH = len(FEATURES) + CONTENT_FEATURES
 
 # Each labelled document is compared with at least this many of the other label.
 OPPONENTS = 4
 RIDGE = 1e-3
+# Features are scaled by their spread, but not blown up beyond this one.
+LEAST_SPREAD = 0.01
 NEWTON_STEPS = 25
 
 # Quantiles come from exact counts in bins of this width. Features and weights are bounded, so the bins are too.
 BIN_WIDTH = 1 / 256
 
+_BYTES_AT_ONCE = 1 << 19
+
 
 class Ranker(NamedTuple):
-    """One weight for the square root of each feature. The root spreads out the small shares."""
+    """One weight per feature."""
 
     weights: np.ndarray
 
-    def strength(self, text: Column) -> Column:
-        terms = F.zip_with(feature_vector(text), F.lit(self.weights.tolist()), lambda x, weight: F.sqrt(x) * weight)
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
-    def strengths_of(self, features: np.ndarray) -> np.ndarray:
-        return np.sqrt(features) @ self.weights
+class Examples(NamedTuple):
+    """Documents by rising id: a row of `features` for each, and one for the `gibberish` made from it."""
+
+    ids: np.ndarray
+    features: np.ndarray
+    gibberish: np.ndarray
+
+    @classmethod
+    def of(cls, sample: DataFrame) -> "Examples":
+        """Collect a sample with a bounded number of ids. Of several texts under one id, one is taken."""
+        inputs = _with_statistics(sample)
+        described = inputs.mapInArrow(_describe, inputs.select("doc_id").schema.add("features", "binary"))
+        table = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+        both = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, 2, WIDTH)
+        return cls(table["doc_id"].to_numpy(), both[:, 0], both[:, 1])
+
+    def ranker(self, winners: np.ndarray, losers: np.ndarray) -> Ranker:
+        """Fit on preferences between rows, and on those of each winner to its gibberish and to an empty text."""
+        good = np.unique(winners)
+        features = np.vstack([self.features, self.gibberish[good], np.zeros((1, WIDTH), np.float32)])
+        spoilt = len(self.features) + np.append(np.arange(len(good)), np.full(len(good), len(good)))
+        return fit_ranker(features, np.concatenate([winners, good, good]), np.concatenate([losers, spoilt]))
 
 
 class Quantiles(NamedTuple):
@@ -65,38 +96,63 @@ class Quantiles(NamedTuple):
         return float(self.shares[best[np.abs(self.marks[best] - middle).argmin()]])
 
 
-def fit_ranker(winners: np.ndarray, losers: np.ndarray) -> Ranker:
-    """Minimise the logistic loss on the feature differences of preference pairs, by Newton's method."""
-    weights = np.zeros(len(FEATURES))
+def fit_ranker(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
+    """Minimise the logistic loss on the differences between pairs of rows, by Newton's method.
+
+    The differences are never formed: a pair's margin is the difference of two strengths.
+    """
+    weights = np.zeros(features.shape[1])
     if not len(winners):
         return Ranker(weights)
-    differences = np.sqrt(winners) - np.sqrt(losers)
-    spread = np.maximum(np.sqrt(np.square(differences).mean(axis=0)), 0.05)
-    scaled = differences / spread
+    spread = np.maximum(features.std(axis=0), LEAST_SPREAD)
+
+    def margins(direction: np.ndarray) -> np.ndarray:
+        strengths = features @ (direction / spread).astype(features.dtype)
+        return strengths[winners] - strengths[losers]
+
+    def mean_difference(pulls: np.ndarray) -> np.ndarray:
+        by_row = np.bincount(winners, pulls, len(features)) - np.bincount(losers, pulls, len(features))
+        return by_row.astype(features.dtype) @ features / spread / len(winners)
+
+    def curvature(doubt: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return RIDGE * direction + mean_difference(doubt * margins(direction))
+
     for _ in range(NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, scaled @ weights))
-        slope = RIDGE * weights - upset @ scaled / len(scaled)
-        curvature = RIDGE * np.eye(len(weights)) + (scaled.T * upset * (1 - upset)) @ scaled / len(scaled)
-        step = np.linalg.solve(curvature, slope)
+        upset = np.exp(-np.logaddexp(0, margins(weights)))
+        slope = RIDGE * weights - mean_difference(upset)
+        if np.linalg.norm(slope) < RIDGE / 1000:
+            break
+        step = _solve(partial(curvature, upset * (1 - upset)), slope)
         weights -= step / max(1.0, np.linalg.norm(step))
     return Ranker(weights / spread)
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, until a tenth of the target is left."""
+    solution, left, direction = np.zeros_like(target), target, target
+    while left @ left > target @ target / 100:
+        bent, before = times(direction), left @ left
+        length = before / (direction @ bent)
+        solution, left = solution + length * direction, left - length * bent
+        direction = left + left @ left / before * direction
+    return solution
+
+
 def ranker_from_preferences(docs: DataFrame, preferences: DataFrame, *, max_pairs: int = MAX_EXAMPLES) -> Ranker:
     """Fit on at most `max_pairs` rows of `(winner_id, loser_id)`, less those that name an unknown document."""
     ends = ("winner_id", "loser_id")
     sample = preferences.select(*ends).dropna().orderBy(F.xxhash64(*ends), *ends).limit(max_pairs)
     named = F.broadcast(sample.select(F.explode(F.array(*ends)).alias("doc_id")))
-    described = docs.join(named, "doc_id", "left_semi").select("doc_id", feature_vector(text_or_empty()).alias("x"))
-    features = dict(described.groupBy("doc_id").agg(F.min("x")).collect())
-    pairs = [[features[end] for end in pair] for pair in sample.collect() if set(pair) <= features.keys()]
-    return fit_ranker(*np.reshape(pairs, (-1, 2, len(FEATURES))).swapaxes(0, 1))
+    examples = Examples.of(docs.join(named, "doc_id", "left_semi"))
+    pairs = np.reshape(sample.collect(), (-1, 2))
+    return examples.ranker(*examples.ids.searchsorted(pairs[np.isin(pairs, examples.ids).all(axis=1)]).T)
 
 
 def score_documents(docs: DataFrame, ranker: Ranker, fail_share: float) -> DataFrame:
     """`(doc_id, score, predicted, strength)`, with the weakest `fail_share` of all rows below a score of 0.5.
 
-    Only the text enters a score, and a null text is scored as an empty one. Every row gets a result.
+    Only the text enters a score, and a null text is scored as an empty one. Every row gets a result,
+    repeated or not, equal texts tie, and an empty table gives an empty one.
     """
     strengths = _strengths(docs, ranker)
     return _scores(strengths, Quantiles.of(strengths).mark_at(fail_share))
@@ -105,14 +161,17 @@ def score_documents(docs: DataFrame, ranker: Ranker, fail_share: float) -> DataF
 def classify_by_labels(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """As `score_documents`, with the preferences and the share taken from `labels(doc_id, quality)`.
 
-    At most `max_examples` labels are used. Without examples of both kinds all documents tie: they
-    fail if the examples are bad, and pass otherwise.
+    At most `max_examples` labels are used, and a document labelled both ways counts as bad. Without
+    examples of both kinds all documents tie: they fail if the examples are bad, and pass otherwise.
     """
-    features, is_good = labelled_features(docs, labels, max_examples)
-    ranker = fit_ranker(*_opposed(features[is_good], features[~is_good]))
+    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = staged(labelled_documents(docs.select("doc_id", "text"), usable, max_examples))
+    examples, qualities = Examples.of(sample), dict(sample.select("doc_id", "quality").distinct().collect())
+    is_good = np.array([qualities[key] == 1 for key in examples.ids], bool)
+    ranker = examples.ranker(*_opposed(np.flatnonzero(is_good), np.flatnonzero(~is_good)))
     strengths = _strengths(docs, ranker)
     quantiles = Quantiles.of(strengths)
-    return _scores(strengths, quantiles.mark_at(quantiles.best_share(ranker.strengths_of(features), is_good)))
+    return _scores(strengths, quantiles.mark_at(quantiles.best_share(examples.features @ ranker.weights, is_good)))
 
 
 def _opposed(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,8 +182,31 @@ def _opposed(good: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return good[turns % len(good)], bad[np.random.default_rng(0).permutation(turns) % len(bad)]
 
 
+def _with_statistics(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_or_empty().alias("text"), feature_vector(text_or_empty()).alias("statistics"))
+
+
+def _features(batch: pa.RecordBatch, alter: Callable[[bytes], bytes] = bytes) -> np.ndarray:
+    """The statistics enter by their square roots, which spreads out the small shares."""
+    statistics = batch["statistics"].flatten().to_numpy().reshape(len(batch), -1)
+    texts = [alter(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
+    return np.hstack([np.sqrt(statistics), content_shares(texts)]).astype(np.float32)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
+        both = np.hstack([_features(batch), _features(batch, scrambled)])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "features": pa.array([row.tobytes() for row in both])})
+
+
 def _strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    return staged(docs.select("doc_id", ranker.strength(text_or_empty()).alias("strength")))
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _BYTES_AT_ONCE):
+            strengths = (_features(batch) * ranker.weights).sum(axis=1)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "strength": strengths})
+
+    inputs = _with_statistics(docs)
+    return staged(inputs.mapInArrow(weigh, inputs.select("doc_id").schema.add("strength", "double")))
 
 
 def _scores(strengths: DataFrame, mark: float) -> DataFrame:

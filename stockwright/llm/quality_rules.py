@@ -156,7 +156,10 @@ def verdict(rules: DecisionList) -> Column:
 
 
 def judge_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    """`doc_id` and the fields of `verdict` for every row, repeated or not. A null text has no words and fails."""
+    """`doc_id` and the fields of `verdict` for every row, repeated or not. A null text has no words and fails.
+
+    An empty table gives an empty one.
+    """
     return docs.select("doc_id", F.inline(F.array(verdict(rules))))
 
 

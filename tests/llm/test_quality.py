@@ -1,13 +1,17 @@
 """Text statistics against brute force, and both quality models against held-out labels."""
 
+import random
+import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockwright.llm import quality_ranking, quality_rules
+from stockwright.llm.content_features import content_shares
 from stockwright.llm.corpus import read_texts
 from stockwright.llm.quality_rules import Condition, DecisionList
 from stockwright.llm.text_statistics import FEATURES
@@ -26,6 +30,14 @@ def base_verdict(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_features(text: str) -> dict[str, float]:
+    _, n_words, word_chars, symbols, dup_lines, repeated, _ = base_verdict(None, text)
+    by_character = [symbols, sum(map(str.isupper, text)), text.count("!")]
+    by_word = [repeated, sum(one == other for one, other in pairwise(words_of(text))), dup_lines]
+    shares = [*(count / max(word_chars, 1) for count in by_character), *(count / max(n_words, 1) for count in by_word)]
+    return dict(zip(FEATURES, [*shares, n_words / max(word_chars, 1), np.log1p(n_words)], strict=True))
+
+
 def test_statistics_of_odd_and_repetitive_texts(spark, capsys):
     rows = odd_rows() + [(100 + n, prose(n, 5 + 9 * n, "a")) for n in range(40)]
     judged = quality_rules.judge_documents(documents(spark, rows), DecisionList())
@@ -39,6 +51,14 @@ def test_verdicts_on_the_sample(spark, tiny):
     expected = [base_verdict(*row) for row in stored(tiny, "documents", "doc_id", "text")]
     assert_rows(result.drop("kept", "rejected_by"), expected)
 
+    docs = read_texts(spark, tiny)
+    rules = quality_rules.learn_decision_list(docs, labels(spark, stored(tiny, "labels", "doc_id", "quality"))).rules
+    texts = dict(docs.collect())
+    for row in result.collect():
+        features = plain_features(texts[row.doc_id])
+        rejected = any(all((features[c.feature] > c.threshold) == c.above for c in rule) for rule in rules)
+        assert row.kept == (not row.base_failed and not rejected)
+
 
 def test_learned_rules_hold_on_labels_that_they_never_saw(spark, sample):
     known, docs = stored(sample, "labels", "doc_id", "quality"), read_texts(spark, sample)
@@ -111,3 +131,34 @@ def test_preferences_give_an_order_and_a_quantile_gives_the_mark(spark):
     failed = quality_ranking.score_documents(docs.where("doc_id < 40"), ranker, 0.25).where("predicted = 0")
     count, lowest = failed.agg(F.count("*"), F.min("doc_id")).first()
     assert count == 10 and lowest >= 27
+
+
+def test_gibberish_and_empty_texts_score_below_good_prose(spark, sample):
+    rows, known = stored(sample, "documents", "doc_id", "text"), stored(sample, "labels", "doc_id", "quality")
+    draw, good = random.Random(0), [(key, text) for key, text in rows if (key, 1) in known][:100]
+    gibberish = [(-1 - key, re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text)) for key, text in good]
+    others = [(10**6, None), (10**6 + 1, ""), (10**6 + 2, "\n".join(text for _, text in good))]
+    scored = quality_ranking.classify_by_labels(documents(spark, rows + gibberish + others), labels(spark, known))
+    scores = dict(scored.select("doc_id", "score").collect())
+    assert all(scores[-1 - key] < scores[key] for key, _ in good)
+    assert np.mean([scores[key] < 0.5 for key, _ in gibberish]) > 0.9
+    assert scores[10**6] == scores[10**6 + 1] < 0.5 < scores[10**6 + 2]
+
+
+def test_the_weights_equal_those_of_plain_gradient_descent():
+    draw = np.random.default_rng(0)
+    features = draw.normal(size=(60, 5)) * [1, 3, 0.5, 1, 2]
+    pairs = draw.integers(0, 60, (400, 2))
+    merit = (features @ draw.normal(size=5))[pairs] + draw.normal(size=pairs.shape)
+    losers, winners = np.take_along_axis(pairs, merit.argsort(), axis=1).T
+    differences, weights = (features[winners] - features[losers]) / features.std(axis=0), np.zeros(5)
+    for _ in range(20_000):
+        weights += (1 / (1 + np.exp(differences @ weights))) @ differences / 400 - quality_ranking.RIDGE * weights
+    found = quality_ranking.fit_ranker(features, winners, losers).weights
+    assert np.allclose(found * features.std(axis=0), weights, atol=1e-3)
+
+
+def test_content_shares_tell_words_apart_and_add_up_over_a_text():
+    on, no, both, blank, shouted = content_shares([b"on", b"no", b"on\tno no\n\nno", b" \n", b"ON " * 999])
+    assert on @ no == 0 and on.sum() == 2 and not blank.any()
+    assert np.allclose(both, (on + 3 * no) / 4) and np.allclose(shouted, on)
