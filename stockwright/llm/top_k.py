@@ -4,27 +4,32 @@ Scores are accumulated one block of dimensions at a time. What the remaining dim
 is at most the product of the two remaining norms, so candidates that cannot reach the k-th best are
 dropped and their other dimensions never read (BOND: de Vries and others, SIGMOD 2002).
 
-Queries and candidates are both dealt into blocks of bounded size, and each pair of blocks is one
-unit of work, so neither side is broadcast or has to fit in memory.
+Candidates are stored once and never copied. Queries are broadcast in *waves* of bounded size, and for
+each wave a fixed number of tasks reads the candidates block by block. A task carries each query's best
+from one block to the next, so its bound starts tight, and only those best are shuffled.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import read_table, staged
 from stockwright.plans.ordered import top_per_group
 
-QUERIES_PER_BLOCK = 1024
-CANDIDATES_PER_BLOCK = 8192
+# A wave has about this many components and places in top lists. That bounds the broadcast and a task's state.
+VALUES_PER_WAVE = 1 << 21
+CANDIDATES_PER_BLOCK = 16_384
 DIMENSIONS_PER_STEP = 16
 
 # Widens the bounds by more than floating-point rounding can take away.
 _SAFETY = 1 + 1e-9
+_NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -43,32 +48,31 @@ def top_k_by_inner_product(
     candidates: DataFrame,
     k: int,
     *,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    values_per_wave: int = VALUES_PER_WAVE,
     candidates_per_block: int = CANDIDATES_PER_BLOCK,
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)` for each query's `k` best candidates; ties go to the smaller id.
 
     Both inputs are `quantised` vectors. A query never finds its own id, repeated rows count once,
-    and a shorter vector is read as padded with zeros. Scores that might not fit 64 bits raise an error.
+    and a shorter vector is read as padded with zeros. An empty table on either side gives an empty
+    one. If the score of a query and a candidate does not fit 64 bits, the search raises an error.
     """
-    queries, candidates = (staged(rows.select("vec_id", "vector").distinct()) for rows in (queries, candidates))
-    query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    candidate_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    asking = queries.withColumn("row", own(query_blocks)).withColumn("column", every(candidate_blocks))
-    offered = candidates.withColumn("row", every(query_blocks)).withColumn("column", own(candidate_blocks))
-    found = (
-        asking.groupBy("row", "column")
-        .cogroup(offered.groupBy("row", "column"))
-        .applyInArrow(partial(_search_block, k=k), "query_id bigint, vec_id bigint, score bigint")
-    )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    context = queries.sparkSession.sparkContext
+    lanes = context.defaultParallelism
+    candidates = staged(candidates.select("vec_id", "vector").distinct().repartition(lanes)).coalesce(lanes)
+    queries = staged(queries.select("vec_id", "vector").distinct())
+    waves = math.ceil((queries.agg(F.sum(F.size("vector") + k)).first()[0] or 1) / values_per_wave)
+
+    def search(wave: int) -> DataFrame:
+        asking = context.broadcast(queries.where(F.pmod(F.hash("vec_id", "vector"), F.lit(waves)) == wave).toArrow())
+        in_lane = partial(_search_lane, asking, k, candidates_per_block)
+        found = candidates.mapInArrow(in_lane, "query_id bigint, vec_id bigint, score bigint")
+        ranked = staged(top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))
+        asking.unpersist()
+        return ranked.drop("rank")
+
+    best = reduce(DataFrame.union, map(search, range(waves)))
+    ranked = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -76,19 +80,23 @@ class VerticalBlock:
     """Candidates stored as slabs of a few dimensions, with the norm that each has left after every slab."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids = ids
+        self.ids, self._norms = ids, _norm(vectors.T)
         # The heaviest dimensions come first, which tightens the bounds soonest.
         self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
-        self._columns = np.ascontiguousarray(vectors.T[self._order])
+        self._columns = _narrowed(np.ascontiguousarray(vectors.T[self._order]), self._norms.max())
         self._starts = range(0, vectors.shape[1], DIMENSIONS_PER_STEP)
         self._norms_left = [_norm(self._columns[start + DIMENSIONS_PER_STEP :]) for start in self._starts]
 
-    def contenders(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the candidates that no bound could rule out of the best `k`."""
-        query = query[self._order]
+    def contenders(
+        self, query_id: int, query: np.ndarray, k: int, to_beat: int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the candidates that may reach `to_beat` and be among the best `k`."""
+        query = np.append(query, np.zeros_like(self._order))[self._order]
         alive = np.flatnonzero(self.ids != query_id)
-        scores = np.zeros(len(alive), np.int64)
-        to_beat = np.iinfo(np.int64).min
+        largest_score = _norm(query) * self._norms[alive].max(initial=1) * _SAFETY
+        if largest_score >= 2**63:
+            return self.ids[alive], _checked_products(query, self._columns[:, alive])
+        query, scores = _narrowed(query, largest_score), np.zeros(len(alive), np.int64)
         for start, norms_left in zip(self._starts, self._norms_left):
             end = start + DIMENSIONS_PER_STEP
             scores += _products(query[start:end], self._columns[start:end], alive)
@@ -97,12 +105,24 @@ class VerticalBlock:
                 leaders = np.argpartition(scores, -k)[-k:]
                 finished = scores[leaders] + query[end:] @ self._columns[end:, alive[leaders]]
                 to_beat = max(to_beat, finished.min())
-                most_to_come = (norms_left[alive] * (_norm(query[end:]) * _SAFETY)).astype(np.int64)
-                survives = scores + most_to_come >= to_beat
-                alive, scores = alive[survives], scores[survives]
+            most_to_come = (norms_left[alive] * (_norm(query[end:]) * _SAFETY)).astype(np.int64)
+            survives = scores + most_to_come >= to_beat
+            alive, scores = alive[survives], scores[survives]
         return self.ids[alive], scores
 
 
+def _narrowed(values: np.ndarray, largest: float) -> np.ndarray:
+    return values.astype(np.int32) if largest < 2**31 else values
+
+
+def _checked_products(query: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Scores by unbounded arithmetic, for a query whose partial sums might not fit."""
+    scores = query.astype(object) @ columns.astype(object)
+    if not all(-(2**63) <= score < 2**63 for score in scores):
+        raise OverflowError("These vectors are too long for 64-bit scores; quantise them with a smaller scale.")
+    return scores.astype(np.int64)
+
+
 def _products(query: np.ndarray, slab: np.ndarray, alive: np.ndarray) -> np.ndarray:
     """Gathering the survivors' columns pays only once most candidates are gone."""
     if 2 * len(alive) > slab.shape[1]:
@@ -121,22 +141,22 @@ def _padded(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, *, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if queries.num_rows and candidates.num_rows:
-        vectors = _padded(pa.concat_arrays([*queries["vector"].chunks, *candidates["vector"].chunks]))
-        asked, offered = np.split(vectors, [queries.num_rows])
-        largest_score = _norm(asked.T).max() * _norm(offered.T).max() * _SAFETY
-        if largest_score >= 2**63:
-            raise OverflowError("These vectors are too long for 64-bit scores; quantise them with a smaller scale.")
-        if largest_score < 2**31:
-            asked, offered = asked.astype(np.int32), offered.astype(np.int32)
-        block = VerticalBlock(candidates["vec_id"].to_numpy(), offered)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
-            ids, scores = block.contenders(query_id, query, k)
-            best = np.lexsort((ids, -scores))[:k]
-            found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
+def _search_lane(
+    asking: Broadcast, k: int, block_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    query_ids = asking.value["vec_id"].to_numpy()
+    queries = [vector.values.to_numpy() for vector in asking.value["vector"]]
+    # For each query, the ids and the scores of its best so far, in order.
+    best = [np.empty((2, 0), np.int64)] * len(queries)
+    for some in (batch.slice(start, block_size) for batch in batches for start in range(0, len(batch), block_size)):
+        block = VerticalBlock(some["vec_id"].to_numpy(), _padded(some["vector"]))
+        for number, (query_id, query, held) in enumerate(zip(query_ids, queries, best)):
+            to_beat = held[1, -1] if held.shape[1] == k else _NO_SCORE
+            ids, scores = merged = np.hstack([held, block.contenders(query_id, query, k, to_beat)])
+            best[number] = merged[:, np.lexsort((ids, ~scores))[:k]]
+    if best:
+        owners = np.repeat(query_ids, [held.shape[1] for held in best])
+        yield pa.record_batch([owners, *np.hstack(best)], names=["query_id", "vec_id", "score"])
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

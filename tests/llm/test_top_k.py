@@ -9,7 +9,7 @@ import pytest
 
 from stockwright.llm import top_k
 from stockwright.llm.corpus import read_table
-from tests.llm.support import by_sql
+from tests.llm.support import by_sql, stored
 from tests.support.compare import assert_rows
 
 
@@ -47,7 +47,7 @@ def test_small_blocks_and_repeated_rows_change_nothing(spark, tmp_path, many_blo
     vectors = top_k.quantised(read_table(spark, folder, "embeddings"), 64)
     twice = vectors.union(vectors)
     found = top_k.top_k_by_inner_product(
-        twice.where("vec_id % 20 = 0"), twice, 20, queries_per_block=2, candidates_per_block=50
+        twice.where("vec_id % 20 = 0"), twice, 20, values_per_wave=200, candidates_per_block=7
     )
     assert_rows(found, by_sql(folder, "embeddings", top_k.NEAREST_EMBEDDINGS_SQL))
 
@@ -62,3 +62,21 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact():
 def test_scores_that_would_overflow_are_refused(spark, tmp_path):
     with pytest.raises(Exception, match="too long for 64-bit"):
         top_k.nearest_embeddings(spark, write_embeddings(tmp_path, [(0, [1e12]), (1, [1e12])])).collect()
+
+
+def test_a_long_vector_is_not_paired_with_itself(spark, tmp_path):
+    rows = [(0, [1e8, 0.0]), (20, [0.5, 0.5]), (40, [0.25, 1.0]), (60, [0.0, 1e8])]
+    found = top_k.nearest_embeddings(spark, write_embeddings(tmp_path, rows)).where("query_id = 0")
+    assert_rows(found, [(0, 1, 20, 64 * 10**8 * 32), (0, 2, 40, 64 * 10**8 * 16), (0, 3, 60, 0)])
+
+
+def test_bounds_carried_over_many_blocks_lose_nothing_against_numpy(spark, sample):
+    ids, embeddings = map(np.array, zip(*stored(sample, "embeddings", "vec_id", "embedding")))
+    matrix, expected = np.floor(64 * embeddings).astype(np.int64), []
+    for query in np.flatnonzero(ids % 20 == 0):
+        scores = matrix @ matrix[query]
+        best = [row for row in np.lexsort((ids, -scores)) if row != query][:3]
+        expected += [(int(ids[query]), rank, int(ids[row]), int(scores[row])) for rank, row in enumerate(best, 1)]
+    vectors = top_k.quantised(read_table(spark, sample, "embeddings"), 64)
+    found = top_k.top_k_by_inner_product(vectors.where("vec_id % 20 = 0"), vectors, 3, candidates_per_block=10)
+    assert_rows(found, expected)
