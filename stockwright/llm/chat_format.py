@@ -67,8 +67,9 @@ def format_conversations(turns: DataFrame, template: Template = HEADINGS, learne
     """`(conv_id, formatted, loss_spans)` from `canonical_turns`. The spans cover the texts of `learned_role`.
 
     Turns go by `turn`, nulls last, and then by role and text. Repeated rows are repeated turns, and
-    rows with a null `conv_id` make up one conversation. Only the finished sections of a conversation
-    meet in one task, as the one string that it becomes. Use `format_sections` if that could be too long.
+    rows with a null `conv_id` make up one conversation. Records of no known `layout` are left out, and
+    an empty table gives an empty one. Only the finished sections of a conversation meet in one task,
+    as the one string that it becomes. Use `format_sections` if that could be too long.
     """
     return _chained(format_sections(turns, template, learned_role), ["conv_id"], "section")
 
@@ -79,6 +80,8 @@ def format_sections(turns: DataFrame, template: Template = HEADINGS, learned_rol
     No task holds a whole conversation. Each section can be read back by itself, and its spans count from
     its own start. In order of `section`, null last, they add up to the result of `format_conversations`.
     """
+    if "layout" in turns.columns:
+        turns = turns.dropna(subset="layout")
     role = template.escaped(F.col("role"), is_role=True)
     heading = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     written = turns.withColumns({"heading": heading, "body": template.escaped(F.col("text"))})

@@ -4,7 +4,8 @@ A layout is declared as data: which field paths hold the roles and the texts. Th
 nested field paths is its *fingerprint*, and selects the layout. A typed table has one fingerprint,
 taken from its schema. JSON records each have their own, so one column may mix many layouts.
 
-Paths name struct fields with dots and list elements with `[]`, as in `messages[].content`.
+Paths name struct fields with dots and list elements with `[]`, as in `messages[].content`. The texts
+in a list within a list are the parts of one message, and are joined by line breaks.
 """
 
 import hashlib
@@ -66,6 +67,7 @@ _SYSTEM = Said("system", ("system",))
 # If a record fits several of these, the first counts.
 LAYOUTS = (
     Layout("turn rows", (Spoken("role", "text"),), order="turn"),
+    Layout("messages in parts", (_SYSTEM, Spoken("messages[].role", "messages[].content[].text")), ("system",)),
     Layout("messages", (_SYSTEM, Spoken("messages[].role", "messages[].content")), ("system",)),
     Layout(
         "speakers",
@@ -120,11 +122,15 @@ def select_layout(schema: StructType, layouts: Sequence[Layout] = LAYOUTS) -> La
 def canonical_turns(records: DataFrame, id_column: str = "conv_id", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """`(conv_id, layout, turn, role, text)` for a typed table. Null roles and texts become empty ones.
 
-    A record without messages has no turns. A table of no known layout raises an error.
+    A record without messages has no turns. A table of no known layout raises an error, and an
+    empty one gives no turns.
     """
     layout, present = select_layout(records.schema, layouts), set(field_paths(records.schema))
 
     def read(path: str) -> Column:
+        if path in present and path.count("[]") == 2:
+            lists, _, field = path.rpartition("[].")
+            return F.transform(lists.replace("[]", ""), lambda parts: F.concat_ws("\n", parts[field]))
         value = F.col(path.replace("[]", "")) if path in present else F.lit(None)
         return value.cast("array<string>" if "[]" in path else "string")
 
@@ -137,8 +143,9 @@ def canonical_turns_from_json(
 ) -> DataFrame:
     """As `canonical_turns`, choosing a layout for each JSON record by its own fingerprint.
 
-    A record that is null, malformed or of no known layout is not lost: it gives one row with a null
-    `layout`, whose text is the record.
+    A path counts only if it leads to plain values, so no JSON ends up in a text. A record that is null,
+    malformed or of no known layout gives one row with a null `layout`, whose text is the record.
+    Formatting sets those aside, and `layout_counts` says how many there are.
     """
     parsed = records.select(
         F.col(id_column).alias("conv_id"), F.col(json_column).alias("raw"), F.try_parse_json(json_column).alias("json")
@@ -147,12 +154,12 @@ def canonical_turns_from_json(
     def read(path: str) -> Column:
         within, is_list, field = path.partition("[]")
         if not is_list:
-            return F.try_variant_get("json", f"$.{path}", "string")
-        elements = F.try_variant_get("json", f"$.{within}", "array<variant>")
-        return F.transform(elements, lambda element: F.try_variant_get(element, f"${field}", "string"))
+            return _json_text(F.col("json"), f".{path}")
+        return F.transform(_json_list(F.col("json"), f".{within}"), lambda element: _json_text(element, field))
 
     def if_present(path: str) -> Column:
-        return F.when(F.try_variant_get("json", f"$.{path.replace('[]', '[0]')}", "variant").isNotNull(), path)
+        kinds = F.array_compact(F.transform(_json_values(F.col("json"), f".{path}"), F.schema_of_variant))
+        return F.when((F.size(kinds) > 0) & ~F.exists(kinds, lambda kind: kind.contains("<")), path)
 
     def if_it_fits(layout: Layout) -> Column:
         own_fingerprint = F.sha2(F.concat_ws(",", *map(if_present, sorted(layout.paths))), 256)
@@ -162,6 +169,34 @@ def canonical_turns_from_json(
     return _one_row_per_turn(parsed.select("conv_id", F.coalesce(*map(if_it_fits, layouts), unknown).alias("record")))
 
 
+def layout_counts(turns: DataFrame) -> DataFrame:
+    """`(layout, n_turns)` of canonical turns. The null layout counts the records that were not recognised."""
+    return turns.groupBy("layout").agg(F.count("*").alias("n_turns"))
+
+
+def _json_list(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"${path}", "array<variant>")
+
+
+def _json_values(value: Column, path: str) -> Column:
+    """Everything that a path leads to, through any number of lists."""
+    within, is_list, rest = path.partition("[]")
+    if not is_list:
+        return F.array(F.try_variant_get(value, f"${path}", "variant"))
+    return F.coalesce(F.flatten(F.transform(_json_list(value, within), lambda one: _json_values(one, rest))), F.array())
+
+
+def _json_text(value: Column, path: str) -> Column:
+    """The text at a path. Where a list of parts is expected, a plain text will do too."""
+    within, is_list, rest = path.partition("[]")
+    whole = F.try_variant_get(value, f"${within}", "variant")
+    plain = F.when(~F.schema_of_variant(whole).contains("<"), whole.cast("string"))
+    if not is_list:
+        return plain
+    parts = F.transform(_json_list(value, within), lambda part: _json_text(part, rest))
+    return F.coalesce(plain, F.concat_ws("\n", parts))
+
+
 def _converted(layout: Layout, read: Callable[[str], Column]) -> Column:
     def spoken(role: Column, text: Column) -> Column:
         renamed = (F.when(role == own_name, canonical) for own_name, canonical in layout.role_names)

@@ -16,7 +16,7 @@ from stockwright.llm.chat_format import (
     format_sections,
     formatting_report,
 )
-from stockwright.llm.chat_layouts import Layout, Said, canonical_turns, canonical_turns_from_json
+from stockwright.llm.chat_layouts import Layout, Said, canonical_turns, canonical_turns_from_json, layout_counts
 from stockwright.llm.corpus import read_table
 from tests.llm.support import assert_no_python, sha256, stored
 from tests.support.compare import assert_rows
@@ -31,6 +31,10 @@ RECORDS = {
         {"system": "Be brief", "messages": [{"role": role, "content": text, "name": "x"} for role, text in HELLO]},
         [("system", "Be brief"), *HELLO],
     ),
+    "messages in parts": (
+        {"messages": [{"role": "user", "content": [{"text": "Hi"}, {"type": "image"}, {"text": "there"}]}]},
+        [("user", "Hi\nthere")],
+    ),
     "speakers": ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, HELLO),
     "instruction": (
         {"system": "", "instruction": "Greet", "input": "me", "output": "Hello"},
@@ -146,3 +150,12 @@ def test_sections_of_a_long_conversation_stand_alone_and_add_up_to_it(spark):
     assert [row.formatted.count("</turn>") for row in sections] == [256, 256, 88]
     assert "".join(row.learned for row in sections) == "".join(f"### é{n} </turn>" for n in range(1, 600, 2))
     assert "".join(row.formatted for row in sections) == format_conversations(turns).first().formatted
+
+
+def test_no_json_reaches_the_formatted_text(spark):
+    mixed = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": [{"type": "text", "text": "Yo"}]}]
+    rows = [json.dumps({"messages": mixed}), '{"prompt', '{"prompt": {"text": "Hi"}, "completion": "Yo"}']
+    turns = canonical_turns_from_json(spark.createDataFrame(enumerate(rows), "conv_id long, json string"), "json")
+    formatted = format_conversations(turns).select("conv_id", "formatted")
+    assert_rows(formatted, [(0, "### user: Hi</turn>\n### assistant: Yo</turn>\n")])
+    assert_rows(layout_counts(turns), [("messages in parts", 2), (None, 2)])
