@@ -2,6 +2,7 @@
 
 The folder holds the tables `documents` and `labels`. Each stage takes `(spark, docs, folder)`, works
 on everything that the stage before it kept, and all but the last return the columns of `docs`.
+Every stage gives an empty table for an empty one.
 """
 
 import argparse
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from stockwright import build_session
 from stockwright.llm import bpe, line_dedup, mixing, quality_rules, simhash
-from stockwright.llm.corpus import files_digest, read_table, staged
-from stockwright.plans.lineage import scratch_space
+from stockwright.llm.corpus import files_digest, read_table
+from stockwright.llm.text import WORD
+from stockwright.plans.files import ScratchFolder
+from stockwright.plans.lineage import scratch_space, shared_folder
 from stockwright.sources.changes import replace
 from stockwright.sources.store import Store
 
@@ -24,28 +27,38 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take the lines that ten or more documents share out of all of them, and bring `n_chars` up to date.
+    """Take the lines that ten or more different texts share out of all of them, and bring `n_chars` up to date.
 
-    Every row stays, even if nothing is left of its text. A null text becomes an empty one.
+    Copies of a text count once, so it reaches the next stage whole however popular it is. Rows that
+    are left without a word go, as do null and empty texts.
     """
-    cleaned = line_dedup.drop_boilerplate(docs)
+    cleaned = line_dedup.drop_boilerplate(docs, by_text=True).where(F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. All texts without words are one group."""
+    """Keep one row of each SimHash group, that with the smallest id. All texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out the large languages to their target weights. No document is drawn twice, so no copies come back."""
-    return mixing.resample(docs, mixing.language_rates(docs, read_table(spark, folder, "labels"), max_rate=1.0))
+    """Thin out each language that exceeds its target share of the corpus, and keep the others whole.
+
+    No document is drawn twice, so no copies come back. The languages are learned from the column
+    `lang` of the documents in `labels`, less nulls; without any, every row stays. Null and empty
+    texts are drawn by how common the languages are, and repeated rows stay or go together.
+    """
+    rates = mixing.language_rates(docs, read_table(spark, folder, "labels"), max_rate=1.0, fill_up=False)
+    return mixing.resample(docs, rates)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each row's `token_ids`, with their number and digests of the ids and of what they decode to."""
+    """Each row's `token_ids`, with their number and digests of the ids and of what they decode to.
+
+    Null and empty texts have no ids, repeated rows each get their own, and other columns are left behind.
+    """
     return bpe.round_trip(docs, bpe.load_tokenizer(), keep_ids=True)
 
 
@@ -59,10 +72,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written to the shared folder and read back."""
-    docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, folder))
+    """Apply all stages to `documents`. Each one's result is written to the shared folder and read back.
+
+    What a stage worked with is discarded as soon as its result is written.
+    """
+    docs, before = read_table(spark, folder, "documents"), None
+    for name, stage in STAGES:
+        written = ScratchFolder(spark, shared_folder(spark))
+        written.discard_at_exit()
+        with scratch_space(spark):
+            stage(spark, docs, folder).write.parquet(f"{written.uri}/{name}", compression="zstd")
+        if before:
+            before.discard()
+        docs, before = spark.read.parquet(f"{written.uri}/{name}"), written
     return docs
 
 
