@@ -172,34 +172,39 @@ def _stars(ends: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "link": nodes[root]})
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, anchors: int | None) -> DataFrame:
     """The `fingerprints` of all rows, each with a label `component` for its group."""
     printed = staged(fingerprints(docs, shingle_words))
     distinct = staged(printed.select("fingerprint").distinct())
-    links = staged(spanning_links(distinct, max_distance, anchors=cheapest_anchors(distinct.count(), max_distance)))
+    anchors = cheapest_anchors(distinct.count(), max_distance) if anchors is None else anchors
+    links = staged(spanning_links(distinct, max_distance, anchors=anchors))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = lookup(printed, labels, "fingerprint", "left")
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, anchors: int | None = None
 ) -> DataFrame:
     """`(doc_id, fingerprint, component_id)` for every row: the smallest id that it reaches over near pairs.
 
     Texts without words are linked like any others. Rows with a null id link, but never name a group.
+    An empty table gives an empty one. `anchors` changes only the cost, and by default suits the corpus size.
     """
-    grouped = staged(_grouped(docs, shingle_words, max_distance).drop(ROW_KEY))
+    grouped = staged(_grouped(docs, shingle_words, max_distance, anchors).drop(ROW_KEY))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return lookup(grouped, names, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, anchors: int | None = None
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: the one with the smallest id, null ids last."""
+    """Exactly one row of each group, with all its columns: the one with the smallest id, null ids last.
+
+    An empty table gives an empty one.
+    """
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
-    groups = _grouped(docs, shingle_words, max_distance).groupBy("component")
+    groups = _grouped(docs, shingle_words, max_distance, anchors).groupBy("component")
     keepers = staged(groups.agg(F.min(precedence)[ROW_KEY].alias(ROW_KEY)).select(ROW_KEY))
     return packed(docs).dropDuplicates([ROW_KEY]).join(keepers, ROW_KEY).select("doc.*")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stockwright.llm.bpe import load_tokenizer
 from stockwright.llm.corpus import read_table, staged
-from tests.llm.support import documents, labels, odd_rows, prose, stored
+from tests.llm.support import documents, labels, odd_rows, prose, stored, words_of
 
 
 def write_corpus(spark, folder, rows: list[tuple], known: list[tuple]) -> str:
@@ -39,10 +39,15 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample):
 
     assert len({row.text for row in distinct.values()}) == len(distinct) < len({row.text for row in stripped.values()})
 
-    def english_share(docs: dict) -> float:
-        return sum(row.lang == "en" for row in docs.values()) / len(docs)
+    def words_by_language(docs: dict) -> Counter:
+        return Counter(row.lang for row in docs.values() for _ in words_of(row.text))
 
-    assert mixed.keys() < distinct.keys() and english_share(mixed) < english_share(distinct) - 0.1
+    # English is thinned to its target share of the corpus, and the scarcer languages stay whole.
+    before = words_by_language(distinct)
+    due = before.total() * before["en"] ** 0.5 / sum(size**0.5 for size in before.values())
+    assert mixed.keys() < distinct.keys() and due < 0.8 * before["en"]
+    after = words_by_language(mixed)
+    assert after.pop("en") == pytest.approx(due, rel=0.1) and all(after[lang] > 0.99 * before[lang] for lang in after)
 
     tokenizer = load_tokenizer()
     expected = {key: tokenizer.encode(row.text, add_special_tokens=False).ids for key, row in mixed.items()}
@@ -84,3 +89,13 @@ def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_input_changed(spa
 def test_a_corpus_without_usable_text_gives_no_rows(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     assert result.columns[0] == "doc_id" and result.isEmpty()
+
+
+def test_a_popular_text_leaves_one_whole_copy_and_no_empty_text_is_tokenised(spark, tmp_path):
+    banner, *popular = (f"{prose(seed, 30)}\n{prose(seed + 1, 30)}" for seed in (100, 200, 300))
+    rows = [(n, f"{banner}\n{prose(n, 40)}", "en") for n in range(1, 11)] + [(11, banner, "en")]
+    rows += [(copies * 10 + n, text, "en") for copies, text in zip((10, 1000), popular) for n in range(copies)]
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(1, 1)])).collect()
+    texts, tokenizer = {n: prose(n, 40) for n in range(1, 11)} | dict(zip((100, 10_000), popular)), load_tokenizer()
+    expected = [(key, tokenizer.encode(text, add_special_tokens=False).ids) for key, text in texts.items()]
+    assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
