@@ -124,7 +124,7 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, many_blocks, template):
     assert_rows(formatting_report(records, template).drop("formatted_chars"), expected_report(rows))
 
 
-def test_sample_conversations(spark, tiny, capsys):
+def test_sample_conversations(spark, without_python, tiny, capsys):
     report = formatting_report(read_table(spark, tiny, "conversations"))
     assert [kind for _, kind in report.dtypes] == ["bigint", "bigint", "string", "bigint", "string", "bigint"]
     assert_no_python(report, capsys)

@@ -26,7 +26,7 @@ def cleaned(rows: list[tuple], min_documents: int) -> list[tuple]:
     ]
 
 
-def test_report_matches_its_sql(spark, sample, capsys):
+def test_report_matches_its_sql(spark, without_python, sample, capsys):
     report = line_dedup.boilerplate_report(spark, sample)
     assert report.schema.simpleString() == "struct<doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string>"
     assert_no_python(report, capsys)

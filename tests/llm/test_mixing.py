@@ -24,7 +24,7 @@ def rates_of(mixture) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array(mixture.rated.orderBy("doc_id").select("rate", "copies").collect()).T)
 
 
-def test_languages_of_the_sample_reach_their_target_shares(spark, sample, capsys):
+def test_languages_of_the_sample_reach_their_target_shares(spark, without_python, sample, capsys):
     result = mixing.mixing_rates(spark, sample)
     assert_no_python(result, capsys)
     rated = {row.doc_id: row for row in result.collect()}

@@ -45,7 +45,7 @@ def test_statistics_of_odd_and_repetitive_texts(spark, capsys):
     assert_rows(judged.drop("rejected_by"), [(*(base := base_verdict(*row)), not base[-1]) for row in rows])
 
 
-def test_verdicts_on_the_sample(spark, tiny):
+def test_verdicts_on_the_sample(spark, without_python, tiny):
     result = quality_rules.quality_verdicts(spark, tiny)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 6 + ["boolean", "boolean", "string"]
     expected = [base_verdict(*row) for row in stored(tiny, "documents", "doc_id", "text")]
