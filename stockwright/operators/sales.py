@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions.exact_money import as_money, line_cents, sum_cents
 from stockwright.functions.money import line_net
 from stockwright.functions.periods import month_label, quarter_label, sunday_week, year_label
 from stockwright.plans.ordered import top_per_group
@@ -54,41 +55,55 @@ def product_categories(tables: Tables) -> DataFrame:
     return in_known_category(tables.keyed("products", "product_name", "category_id"), tables)
 
 
-def sales_by_period(tables: Tables, periods: Sequence[str], by_product_id: bool = False) -> DataFrame:
+def sales_by_period(
+    tables: Tables, periods: Sequence[str], by_product_id: bool = False, exact: bool = False
+) -> DataFrame:
     """Units and revenue per period and product name.
 
     Products that share a name are merged unless `by_product_id` is set. Revenue is null for a group
-    in which no line has a known discount.
+    in which no line has a known discount. With `exact` it is a `decimal(38,8)` whose digits do not
+    depend on the order of adding, and the job fails if it overflows.
     """
-    per_product = dated_lines(tables).groupBy(*period_columns(*periods), "product_id").agg(*units_and_revenue())
+    of_lines, of_products = units_and_revenue(), sums("total_quantity", "total_revenue")
+    revenue = F.col("total_revenue")
+    if exact:
+        of_lines = [of_lines[0], F.count("discount").alias("priced"), sum_cents(line_cents()).alias("cents")]
+        of_products = [*sums("total_quantity", "priced"), sum_cents("cents").alias("cents")]
+        revenue = F.when(F.col("priced") > 0, as_money(F.col("cents"), "total_revenue")).alias("total_revenue")
+    per_product = dated_lines(tables).groupBy(*period_columns(*periods), "product_id").agg(*of_lines)
     named = per_product.join(tables.keyed("products", "product_name"), "product_id")
     if by_product_id:
-        return named.select(*periods, "product_id", "product_name", "total_quantity", "total_revenue")
-    return named.groupBy(*periods, "product_name").agg(*sums("total_quantity", "total_revenue"))
+        return named.select(*periods, "product_id", "product_name", "total_quantity", revenue)
+    merged = named.groupBy(*periods, "product_name").agg(*of_products)
+    return merged.select(*periods, "product_name", "total_quantity", revenue)
 
 
 @job
-def weekly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False) -> DataFrame:
+def weekly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False) -> DataFrame:
     """Units and revenue per week and product name. Weeks start on Sunday and restart each year."""
-    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_week"], by_product_id)
+    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_week"], by_product_id, exact)
 
 
 @job
-def monthly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False) -> DataFrame:
+def monthly_sales(
+    spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False
+) -> DataFrame:
     """Units and revenue per calendar month and product name."""
-    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_month"], by_product_id)
+    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_month"], by_product_id, exact)
 
 
 @job
-def quarterly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False) -> DataFrame:
+def quarterly_sales(
+    spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False
+) -> DataFrame:
     """Units and revenue per calendar quarter and product name."""
-    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_quarter"], by_product_id)
+    return sales_by_period(open_tables(spark, source), ["sales_year", "sales_quarter"], by_product_id, exact)
 
 
 @job
-def yearly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False) -> DataFrame:
+def yearly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False) -> DataFrame:
     """Units and revenue per calendar year and product name."""
-    return sales_by_period(open_tables(spark, source), ["sales_year"], by_product_id)
+    return sales_by_period(open_tables(spark, source), ["sales_year"], by_product_id, exact)
 
 
 @job
