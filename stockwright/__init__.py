@@ -5,10 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from stockwright.session import build_session
+from stockwright.sources.database import attach_database
 from stockwright.sources.store import Store
 from stockwright.sources.tables import Tables, open_tables
 
-__all__ = ["Store", "Tables", "build_session", "open_tables"]
+__all__ = ["Store", "Tables", "attach_database", "build_session", "open_tables"]
 
 # The few helpers that run in Python workers travel with their tasks, so executors do not need
 # this package installed.

@@ -17,9 +17,10 @@ from stockwright.functions.text import match_key
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.plans.ordered import running_total
-from stockwright.publishing.catalog import as_export, deploy_catalog, qualified
+from stockwright.publishing.catalog import stage_database
 from stockwright.publishing.folders import publication
 from stockwright.registry import job, refuse_if_any
+from stockwright.sources.database import qualified
 from stockwright.sources.tables import Source
 
 MERGED = "merged"
@@ -50,8 +51,9 @@ def deploy_merged_database(
     in each table. Categories and customers that an earlier dump has are merged into its row.
 
     `output` becomes an export of the ten tables, beside the 14 under `merged/` and the `faults` of
-    refused dumps. The views and functions in `database` read it, and a rerun replaces both. `amount`
-    is the deployed value of an order, or what a customer has spent in all branches together.
+    refused dumps. The views and functions in `database` read it and are stored with it, for later
+    applications to attach. A rerun replaces both. `amount` is the deployed value of an order, or what
+    a customer has spent in all branches together.
     """
     names = DumpNames.of(spark, names)
     with scratch_space(spark), publication(spark, output, "merged_database") as published:
@@ -69,9 +71,9 @@ def deploy_merged_database(
         turned_away = lookup(parsed, refused, "dump_id", "left_semi").select(*LINE, F.lit("refused").alias("outcome"))
         outcomes = new_ids.drop("id").unionByName(turned_away, allowMissingColumns=True)
         written = published.stage(merged | {LINE_OUTCOMES: outcomes})
-        published.stage(as_export(exported_tables(lambda name: written[f"{MERGED}/{name}"])))
+        stored = stage_database(published, exported_tables(lambda name: written[f"{MERGED}/{name}"]), as_of)
 
-    deploy_catalog(spark, published.root, database, as_of=as_of)
+    stored.attach(spark, database)
     outcomes = published.read(LINE_OUTCOMES).select("line_id", *FILE, "outcome", "new_id")
     has_amount = F.col("new_id").isNotNull() & F.col("table_name").isin(*_AMOUNTS)
     result = outcomes.where(~has_amount).withColumn("amount", F.lit(None).cast("double"))

@@ -1,32 +1,35 @@
 """Makes the tables, views and functions usable by name from Spark SQL, for one session or for good.
 
 The functions are SQL, not Python. Spark rewrites a call into one join with the view
-`<function>_values`, however many rows it is called for. Unknown keys get a fallback value.
+`<function>_values`, however many rows it is called for. Keys that no row refers to get a fallback value.
 """
 
 from datetime import datetime
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import policy
 from stockwright.functions.periods import first_day_within
-from stockwright.plans.files import SharedPath
 from stockwright.publishing.definitions import AVAILABILITY_CHECK, FUNCTIONS, PRICED_PRODUCTS, VIEWS
-from stockwright.publishing.folders import publication
+from stockwright.publishing.folders import Publication, publication
 from stockwright.registry import job
-from stockwright.sources.schemas import EXPORTED_TABLES, table_path
+from stockwright.sources.database import CATALOG_FOLDER, Member, StoredDatabase, by_month, define, qualified
+from stockwright.sources.schemas import DATED_TABLES, EXPORTED_TABLES
 from stockwright.sources.store import Store
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
-def qualified(database: str | None, name: str) -> str:
-    """What SQL calls a member of the catalog. Without a database it is a temporary one."""
-    return f"{_quoted(database)}.{name}" if database else name
-
-
-def as_export(tables: Tables) -> dict[str, DataFrame]:
-    """The ten tables under the paths that they have in an export."""
-    return {f"{name}.parquet": tables[name] for name in EXPORTED_TABLES}
+def catalog_members(as_of: datetime) -> list[Member]:
+    """The 13 views and 10 functions, with the views behind them, each after those that it uses."""
+    members = [Member(name, f"AS {query}") for name, query in {"priced_products": PRICED_PRODUCTS, **VIEWS}.items()]
+    dates = {"today": as_of.date(), "window_start": first_day_within(as_of, policy.SALES_WINDOW_DAYS)}
+    for name, function in FUNCTIONS.items():
+        values = Template(function.values).substitute({key: f"DATE '{day}'" for key, day in dates.items()})
+        found = f"SELECT if(count(*) = 0, {function.fallback}, max(v.value)) FROM {{{name}_values}} v"
+        body = f"(wanted {function.key_type}) RETURNS {function.returns} RETURN ({found} WHERE v.key = wanted)"
+        members += [Member(f"{name}_values", f"(key, value) AS {values}"), Member(name, body, is_function=True)]
+    return [*members, Member("check_availability", AVAILABILITY_CHECK, is_function=True)]
 
 
 def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = policy.AS_OF) -> None:
@@ -34,43 +37,26 @@ def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = p
     tables = open_tables(spark, source)
     for name in EXPORTED_TABLES:
         tables[name].createOrReplaceTempView(name)
-    _define(spark, None, as_of)
+    define(spark, None, [*map(by_month, DATED_TABLES), *catalog_members(as_of)])
 
 
 def deploy_catalog(spark: SparkSession, export: str, database: str, *, as_of: datetime = policy.AS_OF) -> None:
-    """As `register_catalog`, but in a database of the metastore, where later sessions find them.
+    """As `register_catalog`, but in a database that the application's other sessions see too.
 
-    The tables are views of the export's folders, so nothing is copied and dropping them loses no data.
+    The export is read where it lies, and dropping the definitions loses no data. Without a metastore
+    they end with the application; `store_database` keeps them for later ones.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, columns in EXPORTED_TABLES.items():
-        files = _quoted(SharedPath(spark, table_path(export, name)).uri)
-        selection = f"SELECT {', '.join(columns)} FROM parquet.{files}"
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {selection}")
-    _define(spark, database, as_of)
-
-
-def _define(spark: SparkSession, database: str | None, as_of: datetime) -> None:
-    known = {name: qualified(database, name) for name in EXPORTED_TABLES}
-    known["today"] = f"DATE '{as_of.date()}'"
-    known["window_start"] = f"DATE '{first_day_within(as_of, policy.SALES_WINDOW_DAYS)}'"
-
-    def create(kind: str, name: str, definition: str) -> None:
-        known[name] = qualified(database, name)
-        lifetime = "" if database else "TEMPORARY"
-        spark.sql(f"CREATE OR REPLACE {lifetime} {kind} {known[name]} {definition.format_map(known)}")
-
-    for name, query in {"priced_products": PRICED_PRODUCTS, **VIEWS}.items():
-        create("VIEW", name, f"AS {query}")
-    for name, function in FUNCTIONS.items():
-        create("VIEW", f"{name}_values", f"(key, value) AS {function.values}")
-        body = f"coalesce((SELECT max(v.value) FROM {{{name}_values}} v WHERE v.key = wanted), {function.fallback})"
-        create("FUNCTION", name, f"(wanted {function.key_type}) RETURNS {function.returns} RETURN {body}")
-    create("FUNCTION", "check_availability", AVAILABILITY_CHECK)
+    stored, tables = StoredDatabase.find(spark, export), open_tables(spark, export)
+    layouts = stored.layouts if stored else {}
+    StoredDatabase.new(export, tables.__getitem__, catalog_members(as_of), **layouts).attach(spark, database)
 
 
-def _quoted(identifier: str) -> str:
-    return f"`{identifier.replace('`', '``')}`"
+def stage_database(published: Publication, tables: Tables, as_of: datetime) -> StoredDatabase:
+    """Stage the ten tables as a plain export, with the definitions that let later applications attach it."""
+    published.stage({f"{name}.parquet": tables[name] for name in EXPORTED_TABLES})
+    stored = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(as_of))
+    stored.save(published.spark, published.reserve(CATALOG_FOLDER))
+    return stored
 
 
 @job
@@ -84,18 +70,18 @@ def deploy_sql_catalog(
 ) -> DataFrame:
     """Define the catalog, then use it: cost, price, stars and pending units of every requested product id.
 
-    With a `database`, the definitions outlive the session. They read an export where it lies; the
-    tables of any other source are first published to `output`.
+    With a `database`, the definitions outlive the session. With an `output` as well, they are stored
+    there with the tables, for later applications to attach. Without one, an export is read where it lies.
     """
     tables = open_tables(spark, source)
     if not database:
         register_catalog(spark, tables, as_of=as_of)
-    elif isinstance(source, str) and not Store(spark, source).version:
+    elif output is None and isinstance(source, str) and not Store(spark, source).version:
         deploy_catalog(spark, source, database, as_of=as_of)
     else:
         with publication(spark, output, "catalog") as snapshot:
-            snapshot.stage(as_export(tables))
-        deploy_catalog(spark, snapshot.root, database, as_of=as_of)
+            stored = stage_database(snapshot, tables, as_of)
+        stored.attach(spark, database)
 
     asked = {
         "production_cost": "production_cost",

@@ -1,7 +1,8 @@
-"""The views and functions of the SQL catalog, as Spark SQL that a metastore can keep.
+"""The views and functions of the SQL catalog, as Spark SQL that can be stored.
 
 Each gives what the job of the same name gives. `{name}` stands for a table or an earlier view, and
-`{today}` and `{window_start}` for dates that follow from `as_of`.
+`$today` and `$window_start` for dates that follow from `as_of`. Periods are taken from `order_month`,
+so that a filter on them prunes the partitions of a stored database.
 """
 
 from typing import NamedTuple
@@ -18,12 +19,12 @@ _PRODUCTION = "{company_orders} o JOIN {products} p ON p.id = o.product_id"
 
 
 def _sales_by(**periods: str) -> str:
-    periods = {"sales_year": "year(order_date)", **periods}
+    periods = {"sales_year": "year(order_month)", **periods}
     return f"""
         SELECT {", ".join(periods)}, product_name, sum(units) AS total_quantity, sum(revenue) AS total_revenue
         FROM (SELECT {", ".join(f"{period} AS {name}" for name, period in periods.items())},
                      product_id, sum(quantity) AS units, sum({_NET}) AS revenue
-              FROM {{order_details}} l JOIN {{customer_orders}} o ON o.id = l.order_id GROUP BY ALL)
+              FROM {{order_details}} l JOIN {{customer_orders_by_month}} o ON o.id = l.order_id GROUP BY ALL)
         JOIN {{products}} p ON p.id = product_id GROUP BY ALL"""
 
 
@@ -38,8 +39,8 @@ VIEWS = {
     "weekly_sales": _sales_by(
         sales_week="int(ceil((dayofyear(order_date) + dayofweek(trunc(order_date, 'year')) - 1) / 7))"
     ),
-    "monthly_sales": _sales_by(sales_month="month(order_date)"),
-    "quarterly_sales": _sales_by(sales_quarter="quarter(order_date)"),
+    "monthly_sales": _sales_by(sales_month="month(order_month)"),
+    "quarterly_sales": _sales_by(sales_quarter="quarter(order_month)"),
     "yearly_sales": _sales_by(),
     "product_sales_volume": """
         SELECT product_id, product_name, total_sold
@@ -94,45 +95,37 @@ FUNCTIONS = {
         "BIGINT",
         policy.UNSOLD_COVERAGE_DAYS,
         f"""
-        SELECT p.id, bigint(current_stock / ((units * 1000000 div {policy.SALES_WINDOW_DAYS}) / 1000000)) AS days
+        SELECT product_id,
+               bigint(current_stock / ((units * 1000000 div {policy.SALES_WINDOW_DAYS}) / 1000000)) AS days
         FROM (SELECT product_id, nullif(sum(quantity), 0) AS units
-              FROM {{order_details}} l JOIN {{customer_orders}} o ON o.id = l.order_id
-              WHERE order_date >= {{window_start}} GROUP BY product_id)
-        JOIN {{products}} p ON p.id = product_id""",
+              FROM {{order_details}} l JOIN {{customer_orders_by_month}} o ON o.id = l.order_id
+              WHERE order_date >= $window_start AND order_month >= trunc($window_start, 'month') GROUP BY product_id)
+        LEFT JOIN {{products}} p ON p.id = product_id WHERE units IS NOT NULL""",
     ),
     "pending_production": Function(
         "BIGINT", 0, "SELECT product_id, sum(quantity) AS units FROM {company_orders} GROUP BY ALL"
     ),
     "order_value": Function(
-        "DOUBLE",
-        0,
-        f"""
-        SELECT * FROM (SELECT order_id, sum({_NET}) AS amount FROM {{order_details}} l GROUP BY ALL)
-        SEMI JOIN {{customer_orders}} o ON o.id = order_id""",
+        "DOUBLE", 0, f"SELECT order_id, coalesce(sum({_NET}), 0) AS amount FROM {{order_details}} l GROUP BY order_id"
     ),
     "order_shippability": Function(
         "BOOLEAN",
         "true",
         """
-        SELECT * FROM (SELECT order_id, bool_and(quantity <= current_stock) AS shippable
-                       FROM {order_details} l JOIN {products} p ON p.id = l.product_id GROUP BY ALL)
-        SEMI JOIN {customer_orders} o ON o.id = order_id""",
+        SELECT order_id, bool_and(quantity <= current_stock) AS shippable
+        FROM {order_details} l JOIN {products} p ON p.id = l.product_id GROUP BY ALL""",
     ),
     "customer_total_spent": Function(
         "DOUBLE",
         0,
         """
-        SELECT * FROM (SELECT customer_id, sum(v.value) AS amount
-                       FROM {customer_orders} o JOIN {order_value_values} v ON v.key = o.id GROUP BY ALL)
-        SEMI JOIN {customers} c ON c.id = customer_id""",
+        SELECT customer_id, sum(v.value) AS amount
+        FROM {customer_orders} o JOIN {order_value_values} v ON v.key = o.id GROUP BY ALL""",
     ),
     "days_since_last_order": Function(
         "INT",
         "null",
-        """
-        SELECT *
-        FROM (SELECT customer_id, datediff({today}, max(order_date)) AS days FROM {customer_orders} GROUP BY ALL)
-        SEMI JOIN {customers} c ON c.id = customer_id""",
+        "SELECT customer_id, datediff($today, max(order_date)) AS days FROM {customer_orders} GROUP BY ALL",
     ),
     "daily_production_load": Function(
         "BIGINT",

@@ -5,6 +5,11 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from stockwright.sources.database import attach_database
+
+# `spark.stockwright.database.shop=/data/shop` attaches a stored database to every session that is built here.
+DATABASE_SETTING = "spark.stockwright.database."
+
 RECOMMENDED_SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -12,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join whose smaller side has been measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Buckets that were written in order are merged without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Iterative jobs repeat the same plans, and the default cache is too small to keep their code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams accept rows however late they are, so their state has to live off the heap.
@@ -32,8 +39,12 @@ def build_session(
     app_name: str = "stockwright",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
+    databases: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. `settings` and the cluster's own configuration win over the recommended ones."""
+    """Start or reuse a session. `settings` and the cluster's own configuration win over the recommended ones.
+
+    `databases` gives names to the folders of stored databases, which SQL can then use at once.
+    """
     chosen = list((settings or {}).items())
     # What spark-submit and spark-defaults.conf have set can be read only once the JVM is up.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
@@ -42,4 +53,8 @@ def build_session(
         conf.setIfMissing(key, value)
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    named = {key: folder for key, folder in conf.getAll() if key.startswith(DATABASE_SETTING)}
+    for name, folder in (named | dict(databases or {})).items():
+        attach_database(spark, folder, name.removeprefix(DATABASE_SETTING))
+    return spark

@@ -100,6 +100,10 @@ WIDENED_BY_WORKFLOWS = {("products", "current_stock"): "bigint"}
 
 INPUT_TABLES = EXPORTED_TABLES | RAW_TABLES
 
+# A stored database partitions these tables by a further column: the first day of the month of `order_date`.
+DATED_TABLES = ("customer_orders", "company_orders")
+MONTH = "order_month"
+
 # What a table's `id` is called everywhere else.
 KEY_NAMES = {
     "categories": "category_id",

@@ -16,7 +16,7 @@ from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.files import SharedPath
@@ -24,13 +24,17 @@ from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import fresh_folder
 from stockwright.plans.threads import concurrently
 from stockwright.sources.changes import Change, overlay
-from stockwright.sources.schemas import INPUT_TABLES, schema_of, table_path
+from stockwright.sources.schemas import INPUT_TABLES, MONTH, schema_of, table_path
 
 # This many increments of one tier are rewritten as one of the next tier, which keeps the number of
 # folders behind a table logarithmic in the number of commits.
 MERGE_FANOUT = 8
 
-_FILE_NAME = "_metadata.file_name"
+
+def _file_name() -> Column:
+    """A file's name, led by its partition if it lies in one, since partitions repeat each other's names."""
+    with_folder = F.substring_index("_metadata.file_path", "/", -2)
+    return F.when(with_folder.startswith(f"{MONTH}="), with_folder).otherwise(F.col("_metadata.file_name"))
 
 
 class _Part(NamedTuple):
@@ -128,7 +132,7 @@ class Store:
         return parts
 
     def _without(self, deletion: Change, part: _Part) -> list[_Part]:
-        rows, file = self._scan(part), F.col(_FILE_NAME)
+        rows, file = self._scan(part), _file_name()
         matches = lookup(rows.select(*deletion.key, file.alias("_file")), deletion.rows, deletion.key, "left_semi")
         files = [name for (name,) in matches.select("_file").distinct().collect()]
         if not files:
@@ -163,7 +167,8 @@ class Store:
 
     def _scan(self, part: _Part) -> DataFrame:
         rows = self.spark.read.schema(part.schema).parquet(self._located(part))
-        return rows.where(~F.col(_FILE_NAME).isin(*part.rewritten)) if part.rewritten else rows
+        rows = rows if MONTH in part.schema else rows.drop(MONTH)
+        return rows.where(~_file_name().isin(*part.rewritten)) if part.rewritten else rows
 
     def _located(self, part: _Part) -> str:
         return part.path if ":/" in part.path else f"{self.root}/{part.path}"

@@ -1,12 +1,14 @@
 """One state of the business's tables, read lazily and with declared schemas."""
 
+import threading
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources.changes import Change
-from stockwright.sources.schemas import INPUT_TABLES, KEY_NAMES, schema_of, table_path
+from stockwright.sources.database import StoredDatabase
+from stockwright.sources.schemas import EXPORTED_TABLES, INPUT_TABLES, KEY_NAMES, MONTH, schema_of, table_path
 from stockwright.sources.store import Store
 
 
@@ -16,6 +18,7 @@ class Tables:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._opening = threading.RLock()
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
@@ -23,8 +26,9 @@ class Tables:
         return cls(frames.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
         return self._opened[name]
 
     def keyed(self, name: str, *columns: Column | str) -> DataFrame:
@@ -44,7 +48,7 @@ class Tables:
         return tables
 
 
-# What a job reads: an export folder, the output folder of a workflow, or ready-made tables.
+# What a job reads: an export folder, a stored database, the output folder of a workflow, or ready-made tables.
 Source = str | Tables
 
 
@@ -53,9 +57,20 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(folder, name))
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of `source`. An output folder is read at the version that is its latest now."""
+def open_tables(spark: SparkSession, source: Source, *, with_months: bool = False) -> Tables:
+    """The tables of `source`. An output folder is read at the version that is its latest now.
+
+    `with_months` leaves the partition column on the dated tables of a stored database.
+    """
     if isinstance(source, Tables):
         return source
-    store = Store(spark, source)
-    return Tables(lambda name: store.read(name) if name in store else scan_table(spark, source, name))
+    store, database = Store(spark, source), StoredDatabase.find(spark, source)
+
+    def open_table(name: str) -> DataFrame:
+        if name in store:
+            return store.read(name)
+        if database and name in EXPORTED_TABLES:
+            return database.read(spark, name) if with_months else database.read(spark, name).drop(MONTH)
+        return scan_table(spark, source, name)
+
+    return Tables(open_table)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from stockwright import attach_database
 from stockwright.dumps.merging import FAULTS, MERGED, deploy_merged_database
 from stockwright.operators.integrity import find_dangling_references
 from stockwright.operators.sales import monthly_sales
@@ -57,6 +58,8 @@ def test_each_run_equals_the_serial_merge_and_replaces_the_one_before(spark, emp
         assert_rows(spark.read.parquet(f"{output}/{FAULTS}").select("dump_id").distinct(), refused)
 
     later = spark.newSession()
+    attach_database(later, output, "reattached")
+    assert_rows(later.table("reattached.yearly_sales"), later.table("branches.yearly_sales").collect())
     later.sql("USE branches")
     assert_rows(later.table("monthly_sales"), monthly_sales(spark, output).collect())
     total = sum(row["amount"] for row in outcomes if row["table_name"] == "Orders" and "amount" in row)
