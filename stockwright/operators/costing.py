@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.plans.joins import lookup
 from stockwright.registry import job
+from stockwright.sources.keys import PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
@@ -51,13 +52,13 @@ def snapshot_line_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup(lines, prices, keys, "left").withColumn("unit_price", frozen_price()).select(lines.columns)
 
 
-@job
+@job_per_key(PRODUCTS, fallback=0)
 def production_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Cost of making one unit of each product: its labor plus its components at today's prices."""
     return priced_products(open_tables(spark, source)).select("product_id", "production_cost")
 
 
-@job
+@job_per_key(PRODUCTS, fallback=0)
 def current_price(spark: SparkSession, source: Source) -> DataFrame:
     """Today's selling price of each product: its production cost times its own margin."""
     return priced_products(open_tables(spark, source)).select("product_id", "current_price")

@@ -14,6 +14,7 @@ from stockwright.plans.graphs import connected_components
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import materialize
 from stockwright.registry import job
+from stockwright.sources.keys import CUSTOMERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 _PLACE = ["address_line_1", "city", "country"]
@@ -32,7 +33,7 @@ def customer_activity(tables: Tables) -> DataFrame:
     )
 
 
-@job
+@job_per_key(CUSTOMERS)
 def customer_total_spent(spark: SparkSession, source: Source) -> DataFrame:
     """Total value of each customer's orders, 0 if they have none."""
     tables = open_tables(spark, source)
@@ -43,7 +44,7 @@ def customer_total_spent(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_per_key(CUSTOMERS)
 def days_since_last_order(spark: SparkSession, source: Source, *, as_of: datetime = policy.AS_OF) -> DataFrame:
     """Calendar days since each customer's latest order: negative if it lies ahead, null without one."""
     tables = open_tables(spark, source)

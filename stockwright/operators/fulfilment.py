@@ -13,6 +13,7 @@ from stockwright.functions.rules import first_that_applies
 from stockwright.operators.orders import valued_orders
 from stockwright.plans.joins import flag_known
 from stockwright.registry import job
+from stockwright.sources.keys import ORDERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
@@ -27,7 +28,7 @@ def _delivered(orders: DataFrame, tables: Tables) -> DataFrame:
     return shipped.join(tables.keyed("addresses", "city", "country"), "address_id")
 
 
-@job
+@job_per_key(ORDERS)
 def order_shippability(spark: SparkSession, source: Source) -> DataFrame:
     """Whether current stock covers every line of each order. An order without lines is shippable."""
     tables = open_tables(spark, source)

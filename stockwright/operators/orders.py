@@ -7,6 +7,7 @@ from stockwright.functions.money import line_net
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import customer_name
 from stockwright.registry import job
+from stockwright.sources.keys import ORDERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
@@ -37,7 +38,7 @@ def _described_lines(tables: Tables, *customer_columns: Column | str) -> DataFra
     return lines.join(tables.keyed("products", "product_name"), "product_id").join(orders, "order_id")
 
 
-@job
+@job_per_key(ORDERS)
 def order_value(spark: SparkSession, source: Source) -> DataFrame:
     """Value of each order after discounts; 0 if it has no line with a known discount."""
     return valued_orders(open_tables(spark, source)).select("order_id", "order_value")

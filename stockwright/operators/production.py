@@ -11,6 +11,7 @@ from stockwright.operators.sales import in_known_category
 from stockwright.plans.joins import lookup
 from stockwright.plans.ordered import running_total
 from stockwright.registry import job
+from stockwright.sources.keys import DAYS, PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
@@ -53,13 +54,13 @@ def _with_opening_backlog(daily_load: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-@job
+@job_per_key(DAYS, fallback=0)
 def daily_production_load(spark: SparkSession, source: Source) -> DataFrame:
     """Hours of work booked on each day. They all fall on the order's own date, however many they are."""
     return load_by_day(booked_work(open_tables(spark, source), "left"))
 
 
-@job
+@job_per_key(PRODUCTS)
 def pending_production(spark: SparkSession, source: Source) -> DataFrame:
     """Units of each product that are in production, 0 if none."""
     tables = open_tables(spark, source)

@@ -7,6 +7,7 @@ from stockwright.functions.numbers import star_rating
 from stockwright.functions.text import customer_name
 from stockwright.operators.sales import dated_lines
 from stockwright.registry import job
+from stockwright.sources.keys import PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, open_tables
 
 
@@ -22,7 +23,7 @@ def average_rating() -> Column:
     return star_rating(F.col("rating_sum"), F.col("review_count")).alias("average_rating")
 
 
-@job
+@job_per_key(PRODUCTS)
 def product_average_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's mean rating over all its reviews, to two places; 0.00 without any."""
     tables = open_tables(spark, source)

@@ -23,13 +23,21 @@ SIZES = {
 NAMES = ["Stool", "stool", "Stool ", " Stool", "Żółty 'Regał', 2", "ŻÓŁTY 'REGAŁ', 2  ", "", "🪑" * 255]
 DAYS = [date(2000, 12, 31), date(2024, 2, 29), date(2025, 1, 4), date(2025, 1, 5), date(2025, 10, 1)]
 DAYS += [date(2025, 10, 2), date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 31), date(2026, 1, 2)]
+# The procedure that creates the row behind each id argument.
+CREATORS = {
+    "order_id": "place_order",
+    "company_order_id": "place_order",
+    "customer_id": "register_customer",
+    "product_id": "add_product",
+}
 # The second of these days has no hour from 02:00 in the test session's time zone.
 LOG_DAYS = [date(2026, 3, 7), date(2026, 3, 8), date(2026, 3, 9), date(2026, 3, 10)]
 
 
-def awkward_tables(seed: int, requests: int = 700) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, requests: int = 700, follow_ups: int | None = None) -> dict[str, list[dict]]:
     draw = _Draw(seed)
-    return draw.stored_tables() | {"requests": draw.log(requests), "dump_lines": awkward_dump_lines(seed)}
+    tables = draw.stored_tables() | {"requests": draw.log(requests), "dump_lines": awkward_dump_lines(seed)}
+    return tables | {"follow_ups": draw.follow_ups(tables, requests // 3 if follow_ups is None else follow_ups)}
 
 
 class _Draw(random.Random):
@@ -137,6 +145,30 @@ class _Draw(random.Random):
         rows += self.sample(rows, count // 10)
         return self.sample(rows, len(rows))
 
+    def follow_ups(self, tables: dict[str, list[dict]], count: int) -> list[dict]:
+        """A later log that shares a few `seq` with the first, edits lines, and names many targets by their origin."""
+        earlier = [row for _, row in sorted({row["seq"]: row for row in tables["requests"]}.items())]
+        rows = [row for _, row in sorted({row["seq"]: row for row in self.log(count)}.items())]
+        shift = 7 * max(len(earlier) - 2, 0)
+        for row in rows:
+            row["seq"] += shift
+            if row["object_name"] in ("order_details", "check_availability") and self.random() < 0.6:
+                line = self.choice(tables["order_details"])
+                row |= request("update order_details", order_id=line["order_id"], product_id=line["product_id"])
+            named = [name for name in CREATORS if name in row]
+            if named and self.random() < 0.6:
+                name = named[0] if self.random() < 0.7 else self.choice(named)
+                creators = [other for other in earlier if other["object_name"] == CREATORS[name]]
+                origin = self.choice([*creators[-3:] * 3, row, {"seq": row["seq"] + 7}, {"seq": 1}])
+                if row["action_name"] == "update":
+                    row["product_id"] = origin.get("product_id")
+                row |= {name: self.maybe(row[name], 0.9), "origin_seq": origin["seq"]}
+            if row["object_name"] == "place_order":
+                row["column_names"] = self.choice([None, ["quantity"], ["discount"]])
+            earlier.append(row)
+        rows += self.sample(rows, count // 10)
+        return self.sample(rows, len(rows))
+
     def any_request(self) -> dict:
         def listed(*names):
             return self.maybe([name for name in (*names, None) if self.random() < (0.7 if name else 0.05)], 0.05)
