@@ -1,59 +1,52 @@
-"""Matches production orders with their completions as both arrive, in one small record per order."""
+"""Matches production orders with their completions as both arrive. All state is held by Spark's own operators.
 
-from collections.abc import Iterator
-from functools import partial
+Either way of matching ends in *movements*, `(product_id, quantity, order_date, released)`: one when an
+order opens, and one more once it is completed too.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockwright.functions.periods import as_instant, midnight
 
-_WORK = {"product_id": "bigint", "quantity": "int", "day": "int"}
-_WORK_SCHEMA = ", ".join(map(" ".join, _WORK.items()))
+_WORK = ["product_id", "quantity", "order_date"]
+_TALLIES = ["openings", "completions"]
 
 
-def production_movements(opened: DataFrame, completions: DataFrame, max_lateness: str | None) -> DataFrame:
-    """`(product_id, quantity, order_date, released)`: a row when an order opens, and one once it is completed too.
+def order_records(opened: DataFrame, completions: DataFrame) -> DataFrame:
+    """A stream for update mode, with one small record per production order as its state.
 
-    `opened` streams production orders, and `completions` requests with their `company_order_id` and `sent_at`.
+    Each batch holds the records that changed, and beside them the rows that changed them, negated.
+    Together they tell what a record was before, so that `movements_in` needs no memory of its own.
     """
-    day = F.col("order_date")
-    openings = opened.select("id", "product_id", "quantity", F.unix_date(day), F.lit(True), as_instant(midnight(day)))
-    closings = completions.where(F.col("company_order_id").isNotNull()).select(
-        "company_order_id", *(F.lit(0) for _ in _WORK), F.lit(False), as_instant("sent_at")
+    named = completions.select(F.col("company_order_id").alias("id"), F.lit(1).alias("completions")).dropna()
+    arrivals = opened.select("id", *_WORK, F.lit(1).alias("openings")).unionByName(named, allowMissingColumns=True)
+    tallies = (F.count(name).alias(name) for name in _TALLIES)
+    records = arrivals.groupBy("id").agg(*(F.max(name).alias(name) for name in _WORK), *tallies)
+    negated = arrivals.select("id", *((-F.col(name)).alias(name) for name in _TALLIES))
+    return records.unionByName(negated, allowMissingColumns=True)
+
+
+def movements_in(batch: DataFrame) -> DataFrame:
+    """The movements that one batch of `order_records` brings."""
+    changes = batch.groupBy("id").agg(
+        *(F.max(name).alias(name) for name in (*_WORK, *_TALLIES)),
+        *(F.sum(name).alias(f"earlier_{name}") for name in _TALLIES),
     )
-    events = openings.union(closings).toDF("id", *_WORK, "opens", "event_time")
-    events = events.withColumn("millis", F.unix_millis("event_time"))
-    events = events.withWatermark("event_time", max_lateness) if max_lateness else events.drop("event_time")
-    movements = events.groupBy("id").applyInPandasWithState(
-        partial(_follow_order, expires=bool(max_lateness)),
-        f"{_WORK_SCHEMA}, released boolean",
-        f"{_WORK_SCHEMA}, opened boolean, completed boolean, latest bigint",
-        "append",
-        GroupStateTimeout.EventTimeTimeout if max_lateness else GroupStateTimeout.NoTimeout,
-    )
-    return movements.withColumn("order_date", F.date_from_unix_date("day")).drop("day")
-
-
-def _follow_order(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, *, expires: bool
-) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    *work, was_opened, was_completed, latest = state.getOption or (0, 0, 0, False, False, 1)
-    opened, completed = was_opened, was_completed
-    for events in batches:
-        opens = events["opens"].to_numpy()
-        if opens.any():
-            work, opened = [int(events[name].iat[opens.argmax()]) for name in _WORK], True
-        completed = completed or not opens.all()
-        latest = max(latest, int(events["millis"].to_numpy().max()))
-    state.update((*work, opened, completed, latest))
-    if expires:
-        state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()))
-    is_news = {False: opened and not was_opened, True: opened and completed and not (was_opened and was_completed)}
-    if movements := [(*work, released) for released, happened in is_news.items() if happened]:
-        yield pd.DataFrame(movements, columns=[*_WORK, "released"])
+    is_released = F.least(*_TALLIES) > 0
+    was_released = F.least("earlier_openings", "earlier_completions") > 0
+    opens = (F.col("openings") > 0) & (F.col("earlier_openings") == 0)
+    possible = changes.withColumn("released", F.explode(F.lit([False, True])))
+    happens = F.when(F.col("released"), is_released & ~was_released).otherwise(opens)
+    return possible.where(happens).select(*_WORK, "released")
+
+
+def recent_movements(opened: DataFrame, completions: DataFrame, max_lateness: str) -> DataFrame:
+    """Movements for append mode, with bounded state: a completion counts within `max_lateness` of its order's date."""
+    orders = opened.select("id", *_WORK, as_instant(midnight(F.col("order_date"))).alias("opened_at"))
+    named = completions.select("company_order_id", as_instant("sent_at").alias("sent_at")).dropna()
+    orders, named = orders.withWatermark("opened_at", max_lateness), named.withWatermark("sent_at", max_lateness)
+    span = F.expr(f"INTERVAL {max_lateness}")
+    in_time = F.col("sent_at").between(F.col("opened_at") - span, F.col("opened_at") + span)
+    released = orders.join(named, (F.col("id") == F.col("company_order_id")) & in_time, "left_semi")
+    return opened.select(*_WORK, F.lit(False).alias("released")).union(released.select(*_WORK, F.lit(True)))

@@ -13,7 +13,7 @@ from stockwright.sources.changes import Change, upsert
 from stockwright.sources.requests import COMPLETE_PRODUCTION
 from stockwright.sources.store import open_output
 from stockwright.sources.tables import open_tables
-from stockwright.streaming.production import production_movements
+from stockwright.streaming.production import movements_in, order_records, recent_movements
 from stockwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 DAILY_LOAD = "daily_load"
@@ -50,17 +50,18 @@ def stream_daily_load(
 
     A completion releases its order's hours once, from the order's own date, whichever of the two
     arrives first. One record per production order is kept for that, unless `max_lateness` (such as
-    "90 days") lets older ones be forgotten. Rows that arrive later than that, and completions of
-    forgotten orders, are then ignored.
+    "90 days") lets older ones be forgotten. A completion then counts only if it was sent within that
+    time of its order's date, and if neither of the two arrives later than that.
     """
     store = open_output(spark, output, DAILY_LOAD)
     completions = read_stream(spark, source, "requests", pace).where(COMPLETE_PRODUCTION.matches())
-    movements = production_movements(read_stream(spark, source, "company_orders", pace), completions, max_lateness)
+    opened = read_stream(spark, source, "company_orders", pace)
 
     def changes_for(batch: DataFrame) -> list[Change]:
         hours, released = hours_for(F.col("quantity")), F.col("released")
         moved = (
-            batch.join(open_tables(spark, source).keyed("products", "production_time_hours"), "product_id")
+            (batch if max_lateness else movements_in(batch))
+            .join(open_tables(spark, source).keyed("products", "production_time_hours"), "product_id")
             .groupBy("order_date")
             .agg(
                 F.sum(F.when(released, 0).otherwise(hours)).alias("booked_hours"),
@@ -70,7 +71,10 @@ def stream_daily_load(
         )
         return [upsert(DAILY_LOAD, add_to_stored(store, DAILY_LOAD, ["order_date"], moved), "order_date")]
 
-    run_stream(movements, store, DAILY_LOAD, changes_for, pace)
+    if max_lateness:
+        run_stream(recent_movements(opened, completions, max_lateness), store, DAILY_LOAD, changes_for, pace)
+    else:
+        run_stream(order_records(opened, completions), store, DAILY_LOAD, changes_for, pace, "update")
     return store.read(DAILY_LOAD)
 
 

@@ -157,7 +157,10 @@ def test_daily_load_keeps_one_record_per_production_order(spark, export, output,
     deliver(source, "requests", [request("execute complete_production", **sent | {"sent_at": datetime(2026, 1, 25)})])
     loads = totals.stream_daily_load(spark, source, output, pace=ONE_FILE_AT_A_TIME, max_lateness=max_lateness)
     assert_rows(loads.selectExpr("sum(booked_hours)", "sum(released_hours)"), [(4, released)])
-    assert spark.read.format("statestore").load(f"{output}/_streams/{totals.DAILY_LOAD}").count() == records
+    state = f"{output}/_streams/{totals.DAILY_LOAD}"
+    assert spark.read.load(state, "statestore", joinSide="left" if max_lateness else "none").count() == records
+    operators = {row.operatorName for row in spark.read.load(state, "state-metadata").collect()}
+    assert operators == {"symmetricHashJoin" if max_lateness else "stateStoreSave"}
 
 
 def test_stream_that_starts_before_its_first_file(spark, export, output):
