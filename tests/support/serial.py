@@ -5,6 +5,24 @@ from collections import Counter, defaultdict
 from stockwright.sources.schemas import EXPORTED_TABLES, FOREIGN_KEYS, KEY_NAMES
 from tests.support.tables import read_rows
 
+EDITABLE = ("quantity", "unit_price", "discount")
+
+_CREATES = {
+    "execute register_customer": "customer_id",
+    "execute add_product": "product_id",
+    "execute place_order": "order_id",
+}
+_AS_RESOLVED = ("seq", "action_name", "object_name", *_CREATES.values(), "company_order_id")
+
+
+def fault_of(lines: list[dict]) -> str | None:
+    faults = {
+        "missing_value": lambda line: None in (line["quantity"], line["unit_price"]),
+        "invalid_discount": lambda line: not 0 <= (line["discount"] or 0) <= 100,
+        "invalid_quantity": lambda line: line["quantity"] < 1,
+    }
+    return next((name for name, shows in faults.items() if any(map(shows, lines))), None)
+
 
 def _key(text: str | None) -> str | None:
     return None if text is None else text.rstrip(" ").lower()
@@ -24,7 +42,7 @@ class Shop:
     def __init__(self, folder: str, capacity: int = 160, reuse_ids: bool = True):
         self.tables = {name: {row["id"]: row for row in read_rows(folder, name)} for name in EXPORTED_TABLES}
         self.log = [row for _, row in sorted({row["seq"]: row for row in read_rows(folder, "requests")}.items())]
-        self.products = self.tables["products"]
+        self.folder, self.products = folder, self.tables["products"]
         self.capacity, self.reuse_ids = capacity, reuse_ids
         self.highest_ever = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.moved = defaultdict(Counter)
@@ -55,6 +73,47 @@ class Shop:
             outcomes += [{name: row[name] for name in header} | result for row, result in zip(rows, results)]
         return outcomes
 
+    def apply_with_follow_ups(self) -> list[dict]:
+        """Apply both logs as one, filling in each row's null ids from its origin when its statement runs."""
+        later = {row["seq"]: row for row in read_rows(self.folder, "follow_ups")}
+        statements, created, outcomes = defaultdict(list), {}, []
+        for _, row in sorted((later | {row["seq"]: row for row in self.log}).items()):
+            kind, follows_up = _kind(row), "origin_seq" in row
+            if follows_up and kind == "execute place_order" and "discount" not in (row["column_names"] or []):
+                row["discount"] = 0
+            handler = self.edit_lines if follows_up and kind == "update order_details" else self.multi_row.get(kind)
+            statements[handler, (row["statement_id"], row["order_id"]) if handler else row["seq"]].append(row)
+        for (handler, _), rows in statements.items():
+            for row in rows:
+                row |= {name: key for name, key in created.get(row.get("origin_seq"), {}).items() if row[name] is None}
+            single = self.single_row.get(_kind(rows[0]), lambda _: {"outcome": "skipped"})
+            for row, result in zip(rows, handler(rows) if handler else [single(rows[0])]):
+                if result["outcome"] == "production_ordered":
+                    result["new_company_order_id"] = max(self.tables["company_orders"])
+                if name := _CREATES.get(_kind(row)):
+                    ids = {name: result.get("new_id"), "company_order_id": result.get("new_company_order_id")}
+                    created[row["seq"]] = ids
+                outcomes.append(result | {name: row[name] for name in _AS_RESOLVED})
+        return outcomes
+
+    def edit_lines(self, requests: list[dict]) -> list[dict]:
+        draft, results = {}, []
+        for row in requests:
+            named = [draft.get(line["id"], line) for line in self.where("order_details", "order_id", row["order_id"])]
+            assigned = {name: row[name] for name in EDITABLE if name in (row["column_names"] or [])}
+            lines = [line | assigned for line in named if line["product_id"] == row["product_id"]]
+            if problem := fault_of(lines) if lines else "absent":
+                results.append({"outcome": problem})
+                continue
+            draft |= {line["id"]: line for line in lines}
+            priced = [line for line in lines if line["discount"] is not None]
+            total = sum(line["quantity"] * line["unit_price"] * (1 - line["discount"] / 100) for line in priced)
+            results.append({"outcome": "updated", "line_total": total if priced else None})
+        if {result["outcome"] for result in results} <= {"updated", "absent"}:
+            self.tables["order_details"] |= draft
+            return results
+        return [{"outcome": result["outcome"].replace("updated", "rolled_back")} for result in results]
+
     def insert(self, table: str, **values) -> int:
         highest = max(self.tables[table], default=0) if self.reuse_ids else self.highest_ever[table]
         self.highest_ever[table] = highest + 1
@@ -209,8 +268,9 @@ class Shop:
             | {name: row[name] if name in (row["column_names"] or []) else value for name, value in defaults.items()}
             for row in requests
         ]
-        stored = self.where("order_details", "order_id", lines[0]["order_id"])
-        held = Counter(line["product_id"] for line in lines + stored)
+        orders = {line["order_id"] for line in lines}
+        stored = [line for order in orders for line in self.where("order_details", "order_id", order)]
+        held = Counter((line["order_id"], line["product_id"]) for line in lines + stored)
         faults = [self._line_fault(line, held) for line in lines]
         if any(faults):
             return [{"outcome": fault or "rolled_back"} for fault in faults]
@@ -225,7 +285,7 @@ class Shop:
             return "unknown_order"
         if line["product_id"] not in self.products:
             return "unknown_product"
-        if held[line["product_id"]] > 1:
+        if held[line["order_id"], line["product_id"]] > 1:
             return "duplicate_line"
         if _bad_discount(line):
             return "invalid_discount"
