@@ -33,7 +33,12 @@ def flag_known(rows: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFram
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two frames of distinct rows hold the same ones."""
-    return one.unionByName(other).groupBy(one.columns).count().where(F.col("count") == 1).isEmpty()
+    return differing_rows(one, other).isEmpty()
+
+
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that only one of two frames of distinct rows holds."""
+    return one.unionByName(other).groupBy(one.columns).count().where(F.col("count") == 1).drop("count")
 
 
 def _with_key_types_of(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:

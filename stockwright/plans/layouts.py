@@ -36,7 +36,8 @@ class Layout(NamedTuple):
         """Write bucketed rows to a new folder. Every task makes a file for each bucket that it has rows of."""
         options = {"path": SharedPath(rows.sparkSession, folder).uri, "maxRecordsPerFile": rows_per_file}
         for column in self.bloom_filters:
-            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            # Parquet leaves the filter out where it has a dictionary, which costs far more to read.
+            options |= {f"parquet.bloom.filter.enabled#{column}": True, f"parquet.enable.dictionary#{column}": False}
             if rows_per_file:
                 options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_file
         writer = rows.write.options(**options).bucketBy(self.buckets, self.bucket_by)
@@ -51,8 +52,8 @@ class Layout(NamedTuple):
         if not spark.catalog.tableExists(name):
             location = uri.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {self._clauses()} LOCATION '{location}'")
-            if self.partition_by:
-                spark.catalog.recoverPartitions(name)
+        if self.partition_by:
+            spark.catalog.recoverPartitions(name)
         return name
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -62,6 +62,13 @@ def running_total(rows: DataFrame, key: Sequence[str], order: str, value: str, n
     return blocks.withColumn(name, F.coalesce(total, "_carried")).drop(BLOCK, POSITION, "_carried")
 
 
+def running_max(rows: DataFrame, key: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest `value` among the rows of the same key, up to and including each row."""
+    blocks = _with_carried(ordered_blocks(rows, [*key, order]), key, {"_carried": F.max(value)}, F.max)
+    so_far = Window.partitionBy(*key, BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    return blocks.withColumn(name, F.greatest(F.max(value).over(so_far), "_carried")).drop(BLOCK, POSITION, "_carried")
+
+
 def latest_before(rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
     """Add, for each of `values`, the last one that is not null among the earlier rows of the same key."""
     last_known = partial(F.last, ignorenulls=True)

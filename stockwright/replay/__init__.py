@@ -10,7 +10,7 @@ one before was cancelled are guessed as a whole chain. A link that is guessed wr
 which just the products and days concerned are followed again.
 
     slices     the requests of one slice of the log, and the stored rows that they name
-    history    what exists when, and which cancellations, completions and inserts succeed
+    history    what exists when, and which cancellations, completions, inserts and edits succeed
     stock      stock and factory hours through time, and so which orders are accepted
     deletions  which deletions find their target unused
     passes     repeats the three above until they agree
@@ -18,4 +18,9 @@ which just the products and days concerned are followed again.
     effects    the new lines, and all changes to the tables
     outcomes   one row per request
     log        the job, which commits slice by slice
+
+Follow-ups name rows by the request that created them, edit lines, and use freed ids again:
+
+    targets     keys for new rows, the ids that they get, and the row that each request means
+    follow_ups  the job, whose passes also guess those targets
 """

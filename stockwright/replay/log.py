@@ -1,6 +1,10 @@
 """The replay job: settles each slice of the log and commits its effects."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright import policy
 from stockwright.plans.joins import lookup
@@ -12,7 +16,7 @@ from stockwright.replay.outcomes import request_outcomes
 from stockwright.replay.passes import settle
 from stockwright.replay.slices import cut_log, is_replayed, prepare_slice
 from stockwright.sources.changes import append
-from stockwright.sources.inserts import highest_id
+from stockwright.sources.inserts import assign_ids, highest_id
 from stockwright.sources.store import Store, open_output
 from stockwright.sources.tables import Tables
 from stockwright.workflows.runner import request_log
@@ -43,27 +47,39 @@ def replay_request_log(
     """
     store = open_output(spark, output, REPLAY_LEDGER).start_from(source)
     log = request_log(spark, source, requests).where(is_replayed())
-    if REPLAY_LEDGER in store:
-        log = lookup(log, store.read(REPLAY_LEDGER), "seq", "left_anti")
-    if REPLAY_LEDGER not in store or not log.isEmpty():
-        with scratch_space(spark):
+    return replay_in_slices(store, REPLAY_LEDGER, log, slice_size, partial(_replay_slice, store, capacity))
+
+
+def replay_in_slices(
+    store: Store, ledger: str, log: DataFrame, slice_size: int, commit_slice: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Hand the requests that the ledger lacks to `commit_slice`, a slice at a time, and return the ledger."""
+    if ledger in store:
+        log = lookup(log, store.read(ledger), "seq", "left_anti")
+    if ledger not in store or not log.isEmpty():
+        with scratch_space(store.spark):
             for part in cut_log(log, slice_size):
-                _replay_slice(store, part, capacity)
-    return store.read(REPLAY_LEDGER)
+                commit_slice(part)
+    return store.read(ledger)
 
 
-def _replay_slice(store: Store, log: DataFrame, capacity: int) -> None:
+def _replay_slice(store: Store, capacity: int, log: DataFrame) -> None:
     tables = Tables(store.read)
     with scratch_space(store.spark):
-        batch = prepare_slice(tables, log, _highest_ids_ever(store, tables))
+        batch = prepare_slice(tables, log, _highest_ids_ever(store, tables)).with_log(log)
         settled = settle(batch, capacity)
         priced = effects.price(tables, batch, settled)
+        priced = priced._replace(new_lines=_number_lines(priced.new_lines, batch.highest_ids["order_details"]))
         growth = effects.inserts_and_updates(tables, settled, priced)
         changes = [*growth, *effects.removals(batch, settled)]
         outcomes = append(REPLAY_LEDGER, request_outcomes(batch, settled, priced))
         store.commit([outcomes, *changes], highest_ids=_highest_ids_ever(store, tables.after(growth)))
 
 
+def _number_lines(lines: DataFrame, highest: int) -> DataFrame:
+    return assign_ids(lines.withColumn("place", F.struct("turn", "seq")), F.lit(True), "place", {"id": highest})
+
+
 def _highest_ids_ever(store: Store, tables: Tables) -> dict[str, int]:
     remembered = store.marks.get("highest_ids", {})
     present = concurrently(store.spark, highest_id, [tables[name] for name in _GROWING_TABLES])
