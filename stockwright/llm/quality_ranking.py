@@ -53,11 +53,11 @@ class Examples(NamedTuple):
 
     @classmethod
     def of(cls, sample: DataFrame) -> "Examples":
-        """Collect a sample with a bounded number of ids. Of several texts under one id, one is taken."""
+        """Collect a sample with a bounded number of ids, at 2 kB each. Of several texts under one id, one is taken."""
         inputs = _with_statistics(sample)
         described = inputs.mapInArrow(_describe, inputs.select("doc_id").schema.add("features", "binary"))
         table = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-        both = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, 2, WIDTH)
+        both = np.frombuffer(b"".join(table["features"].to_pylist()), np.float16).reshape(-1, 2, WIDTH)
         return cls(table["doc_id"].to_numpy(), both[:, 0], both[:, 1])
 
     def ranker(self, winners: np.ndarray, losers: np.ndarray) -> Ranker:
@@ -195,7 +195,7 @@ def _features(batch: pa.RecordBatch, alter: Callable[[bytes], bytes] = bytes) ->
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _BYTES_AT_ONCE):
-        both = np.hstack([_features(batch), _features(batch, scrambled)])
+        both = np.hstack([_features(batch), _features(batch, scrambled)]).astype(np.float16)
         yield pa.record_batch({"doc_id": batch["doc_id"], "features": pa.array([row.tobytes() for row in both])})
 
 
