@@ -19,6 +19,7 @@ from stockwright.registry import Job, job
 from stockwright.sources.keys import CUSTOMERS, DAYS, ORDERS, PRODUCTS, Keys, Subject, select_keys
 from stockwright.sources.tables import Source, open_tables
 
+_ANSWER = "function_name string, lookup_key string, answer double"
 _OF_PRODUCTS = (production_cost, current_price, product_average_rating, stock_coverage_days, pending_production)
 _NEED_THE_TIME = (stock_coverage_days, days_since_last_order)
 
@@ -61,6 +62,5 @@ def look_up(
         (ORDERS, orders, order_value, order_shippability),
         (DAYS, days, daily_production_load),
     ]
-    if not (asked := [partial(answers, *question) for question in questions if question[1] is not None]):
-        raise ValueError("Name some products, customers, orders or days.")
-    return reduce(DataFrame.union, side_by_side(spark, *asked))
+    asked = side_by_side(spark, *(partial(answers, *question) for question in questions if question[1] is not None))
+    return reduce(DataFrame.union, asked) if asked else spark.createDataFrame([], _ANSWER)

@@ -32,12 +32,11 @@ class Layout(NamedTuple):
         """The bucket in which Spark puts a row."""
         return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
 
-    def write(self, rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    def write(self, rows: DataFrame, folder: str, rows_per_file: int = 0, **options) -> None:
         """Write bucketed rows to a new folder. Every task makes a file for each bucket that it has rows of."""
-        options = {"path": SharedPath(rows.sparkSession, folder).uri, "maxRecordsPerFile": rows_per_file}
+        options |= {"path": SharedPath(rows.sparkSession, folder).uri, "maxRecordsPerFile": rows_per_file}
         for column in self.bloom_filters:
-            # Parquet leaves the filter out where it has a dictionary, which costs far more to read.
-            options |= {f"parquet.bloom.filter.enabled#{column}": True, f"parquet.enable.dictionary#{column}": False}
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
             if rows_per_file:
                 options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_file
         writer = rows.write.options(**options).bucketBy(self.buckets, self.bucket_by)

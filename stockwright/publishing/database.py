@@ -37,6 +37,10 @@ LAYOUTS = {
     "reviews": Layout("product_id"),
     "company_orders": Layout("product_id", partition_by=[MONTH], sort_by=["order_date"], bloom_filters=["product_id"]),
 }
+# Parquet writes no Bloom filter beside a dictionary, and writers that run at the same time share this choice.
+_NO_DICTIONARIES = {
+    f"parquet.enable.dictionary#{column}": False for layout in LAYOUTS.values() for column in layout.bloom_filters
+}
 # A join reads a bucket in one task. The upper limit is Spark's own.
 ROWS_PER_BUCKET = 4 * ROWS_PER_FILE
 _BUCKET_RANGE = (2, 2**16)
@@ -57,7 +61,7 @@ def write_database(
         def write(name: str) -> None:
             rows_per_file = min(sizes[name], math.ceil(rows_per_bucket * ROWS_PER_FILE / ROWS_PER_BUCKET))
             rows = _in_file_order(tables[name].select(*EXPORTED_TABLES[name]), layouts[name])
-            layouts[name].write(rows, published.reserve(f"{name}.parquet"), rows_per_file)
+            layouts[name].write(rows, published.reserve(f"{name}.parquet"), rows_per_file, **_NO_DICTIONARIES)
 
         concurrently(spark, write, sorted(LAYOUTS, key=sizes.get, reverse=True))
         database = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(as_of), **layouts)
