@@ -110,6 +110,13 @@ def test_claims_are_served_in_turn(spark, monkeypatch):
     assert_rows(claims.winning_claims(spark.createDataFrame(rows, "claimant long, scope long, item long")), expected)
 
 
+def test_a_claimant_that_loses_in_one_scope_wins_nothing_in_another(spark):
+    wanted = {1: [(1, 1)], 2: [(1, 1), (1, 2)], 3: [(1, 2), (1, 3)], 4: [(1, 3), (2, 1)], 5: [(2, 1)]}
+    rows = [(claimant, *resource) for claimant, resources in wanted.items() for resource in resources]
+    won = claims.winning_claims(spark.createDataFrame(rows, "claimant long, scope long, item long"))
+    assert_rows(won.select("claimant", "scope", "item"), [row for row in rows if row[0] in (1, 3, 5)])
+
+
 @pytest.mark.parametrize("min_shared", [1, 2])
 def test_companions_in_baskets_of_every_size(spark, monkeypatch, min_shared):
     monkeypatch.setattr(cooccurrence, "SMALL_BASKET", 4)
