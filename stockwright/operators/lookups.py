@@ -39,7 +39,7 @@ def look_up(
 
     Unknown keys get answers too, and rows that refer to them count. An unknown product costs 0, and
     its coverage is null if it has sold. On a database made by `store_database`, a few keys read
-    only their own months, buckets and row groups.
+    only their own months, buckets, files and row groups.
     """
     tables = open_tables(spark, source, with_months=True)
 

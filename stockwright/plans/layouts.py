@@ -20,6 +20,7 @@ class Layout(NamedTuple):
 
     Tables with equally many buckets join on those columns without a shuffle, and a filter on a few
     values reads only their buckets. `sort_by` and `bloom_filters` let readers skip within a bucket.
+    For each column in `indexes`, the owner of the folder keeps a table of the files that hold each value.
     """
 
     bucket_by: str | None = None
@@ -27,6 +28,7 @@ class Layout(NamedTuple):
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
+    indexes: Sequence[str] = ()
 
     def bucket(self) -> Column:
         """The bucket in which Spark puts a row."""

@@ -2,7 +2,8 @@
 
 Dated tables are partitioned by month. Every table is bucketed by the key through which it is mostly
 read, and orders and lines share their buckets, so joining them needs no shuffle. A second way into a
-table is served inside the buckets, by the order of the rows and by Bloom filters. No row is stored twice.
+table is served inside the buckets, by the order of the rows and by Bloom filters. The two largest tables
+also get indexes that name the files of each key. No row is stored twice.
 """
 
 import math
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from stockwright import policy
 from stockwright.operators.lookups import look_up
+from stockwright.plans.indexes import Index
 from stockwright.plans.layouts import Layout
 from stockwright.plans.threads import concurrently
 from stockwright.publishing.catalog import catalog_members
 from stockwright.publishing.clustered import ROWS_PER_FILE
 from stockwright.publishing.folders import publication
 from stockwright.registry import job
-from stockwright.sources.database import CATALOG_FOLDER, StoredDatabase, attach_database
+from stockwright.sources.database import CATALOG_FOLDER, StoredDatabase, attach_database, index_folder
 from stockwright.sources.keys import KeySet
 from stockwright.sources.schemas import EXPORTED_TABLES, MONTH
 from stockwright.sources.tables import Source, Tables, open_tables
@@ -32,8 +34,16 @@ LAYOUTS = {
     "product_elements": Layout("product_id", sort_by=["product_id"], bloom_filters=["component_id"]),
     "customers": Layout("id"),
     "addresses": Layout("id"),
-    "customer_orders": Layout("id", partition_by=[MONTH], sort_by=["customer_id"], bloom_filters=["id", "customer_id"]),
-    "order_details": Layout("order_id", sort_by=["product_id"], bloom_filters=["order_id", "product_id"]),
+    "customer_orders": Layout(
+        "id",
+        partition_by=[MONTH],
+        sort_by=["customer_id"],
+        bloom_filters=["id", "customer_id"],
+        indexes=["id", "customer_id"],
+    ),
+    "order_details": Layout(
+        "order_id", sort_by=["product_id"], bloom_filters=["order_id", "product_id"], indexes=["product_id"]
+    ),
     "reviews": Layout("product_id"),
     "company_orders": Layout("product_id", partition_by=[MONTH], sort_by=["order_date"], bloom_filters=["product_id"]),
 }
@@ -57,15 +67,20 @@ def write_database(
     layouts = {name: LAYOUTS[name]._replace(buckets=_buckets(sizes[name], rows_per_bucket)) for name in LAYOUTS}
 
     with publication(spark, output, "database") as published:
+        folders = {name: published.reserve(f"{name}.parquet") for name in LAYOUTS}
+        catalog_folder = published.reserve(CATALOG_FOLDER)
 
         def write(name: str) -> None:
             rows_per_file = min(sizes[name], math.ceil(rows_per_bucket * ROWS_PER_FILE / ROWS_PER_BUCKET))
             rows = _in_file_order(tables[name].select(*EXPORTED_TABLES[name]), layouts[name])
-            layouts[name].write(rows, published.reserve(f"{name}.parquet"), rows_per_file, **_NO_DICTIONARIES)
+            layouts[name].write(rows, folders[name], rows_per_file, **_NO_DICTIONARIES)
+            for column in layouts[name].indexes:
+                written = spark.read.schema(rows.schema).parquet(folders[name])
+                Index(column, layouts[name]).write(written, index_folder(catalog_folder, name, column))
 
         concurrently(spark, write, sorted(LAYOUTS, key=sizes.get, reverse=True))
         database = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(as_of), **layouts)
-        database.save(spark, published.reserve(CATALOG_FOLDER))
+        database.save(spark, catalog_folder)
     return database
 
 

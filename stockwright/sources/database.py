@@ -2,6 +2,7 @@
 
     <folder>/<table>.parquet/              the ten tables
     <folder>/_catalog/definitions.json     their types and layouts, and the SQL of the views and functions
+    <folder>/_catalog/<table>.<column>/    the files of a table that hold each value of an indexed column
 
 No metastore or server is involved. The definitions name no path and no database, so the folder can
 be moved or copied, and attached under any name.
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.plans.files import SharedPath
+from stockwright.plans.indexes import Index
 from stockwright.plans.layouts import Layout
 from stockwright.sources.schemas import DATED_TABLES, EXPORTED_TABLES, MONTH, table_path
 
@@ -71,6 +73,14 @@ class StoredDatabase(NamedTuple):
         """A table, followed by its month if it is partitioned by that."""
         return spark.table(self._files(spark, table))
 
+    def index(self, spark: SparkSession, table: str, column: str) -> tuple[Index, DataFrame] | None:
+        """The index over a column with its entries, or None if there is none."""
+        index = Index(column, self.layouts[table])
+        folder = index_folder(f"{self.folder.rstrip('/')}/{CATALOG_FOLDER}", table, column)
+        if column not in index.of.indexes or not SharedPath(spark, folder).exists():
+            return None
+        return index, index.layout.read(spark, folder, index.schema)
+
     def attach(self, spark: SparkSession, name: str) -> None:
         """Define the tables, views and functions in a database of the session, replacing earlier ones."""
         views = []
@@ -103,6 +113,10 @@ def attach_database(spark: SparkSession, folder: str, name: str = "shop") -> Non
     database.attach(spark, name)
 
 
+def index_folder(catalog_folder: str, table: str, column: str) -> str:
+    return f"{catalog_folder}/{table}.{column}"
+
+
 def by_month(table: str) -> Member:
     """The view of a dated table with the first day of each row's month."""
     return Member(f"{table}_by_month", f"AS SELECT *, trunc(order_date, 'month') AS {MONTH} FROM {{{table}}}")

@@ -3,7 +3,8 @@
 A job that runs on the narrowed tables answers for just those keys. The keys reach the scans, below
 every join and aggregate: a few as a list, which prunes partitions, buckets and row groups, and many
 as ranges ahead of a join. Keys that only another table can tell, such as the orders of a customer,
-are read first and then pushed down in the same way.
+are read first and then pushed down in the same way. Where a stored database has an index over the
+column, a list of keys opens only the files that hold them.
 """
 
 import inspect
@@ -89,6 +90,14 @@ class KeySet:
             rows = rows.where(self._admits(MONTH, lambda day: day.replace(day=1)))
         return rows.join(self.rows.toDF(column), column, "left_semi") if self._ranges else rows
 
+    def find_in(self, tables: Tables, name: str, column: str) -> DataFrame:
+        """As `keep`, through the table's index over `column` if there is one and the keys are few."""
+        rows = tables[name]
+        if not self._ranges and (found := tables.find_index(name, column)):
+            index, entries = found
+            rows = index.narrow(rows, self.keep(entries, column))
+        return self.keep(rows, column)
+
     def _admits(self, column: str, coarsen: Callable = lambda key: key) -> Column:
         if self._ranges:
             return reduce(or_, (F.col(column).between(*map(coarsen, ends)) for ends in self._ranges))
@@ -115,10 +124,10 @@ def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Key
 
     def narrowed(name: str) -> DataFrame:
         if name == subject.table:
-            return asked.rows.toDF("id").join(asked.keep(stored[name], "id"), "id", "left")
+            return asked.rows.toDF("id").join(asked.find_in(stored, name, "id"), "id", "left")
         column, through = subject.reach[name]
         wanted = KeySet(tables[through[0]].select(through[1])) if through else asked
-        return wanted.keep(stored[name], column)
+        return wanted.find_in(stored, name, column)
 
     tables = Tables(narrowed)
     return Selection(asked.rows.toDF(subject.key), tables)

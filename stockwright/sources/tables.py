@@ -6,17 +6,22 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.plans.indexes import Index
 from stockwright.sources.changes import Change
 from stockwright.sources.database import StoredDatabase
 from stockwright.sources.schemas import EXPORTED_TABLES, INPUT_TABLES, KEY_NAMES, MONTH, schema_of, table_path
 from stockwright.sources.store import Store
 
+# Takes a table's name and a column, and gives the index over that with its entries, if there is one.
+FindIndex = Callable[[str, str], tuple[Index, DataFrame] | None]
+
 
 class Tables:
     """DataFrames by table name: `tables["products"]`. A table is opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], find_index: FindIndex = lambda name, column: None):
         self._open_table = open_table
+        self.find_index = find_index
         self._opened: dict[str, DataFrame] = {}
         self._opening = threading.RLock()
 
@@ -73,4 +78,8 @@ def open_tables(spark: SparkSession, source: Source, *, with_months: bool = Fals
             return database.read(spark, name) if with_months else database.read(spark, name).drop(MONTH)
         return scan_table(spark, source, name)
 
-    return Tables(open_table)
+    def find_index(name: str, column: str) -> tuple[Index, DataFrame] | None:
+        is_as_stored = database and name in EXPORTED_TABLES and name not in store
+        return database.index(spark, name, column) if is_as_stored else None
+
+    return Tables(open_table, find_index)
