@@ -29,6 +29,8 @@ from stockwright.sources.schemas import INPUT_TABLES, MONTH, schema_of, table_pa
 # This many increments of one tier are rewritten as one of the next tier, which keeps the number of
 # folders behind a table logarithmic in the number of commits.
 MERGE_FANOUT = 8
+# Readers skip a folder's rewritten files by name. A folder that would have more than this many is copied whole.
+MAX_REWRITTEN_FILES = 10_000
 
 
 def _file_name() -> Column:
@@ -134,12 +136,14 @@ class Store:
     def _without(self, deletion: Change, part: _Part) -> list[_Part]:
         rows, file = self._scan(part), _file_name()
         matches = lookup(rows.select(*deletion.key, file.alias("_file")), deletion.rows, deletion.key, "left_semi")
-        files = [name for (name,) in matches.select("_file").distinct().collect()]
+        files = [name for (name,) in matches.select("_file").distinct().take(MAX_REWRITTEN_FILES + 1)]
         if not files:
             return [part]
         rest = part._replace(rewritten=[*part.rewritten, *files])
-        copy = self._write(Change(deletion.table, deletion.applied_to(rows.where(file.isin(files))), key=part.key))
-        return [*([rest] if len(rest.rewritten) < len(rows.inputFiles()) else []), copy._replace(tier=part.tier)]
+        keeps_rest = len(rest.rewritten) <= min(MAX_REWRITTEN_FILES, len(rows.inputFiles()) - 1)
+        copied = rows.where(file.isin(files)) if keeps_rest else rows
+        copy = self._write(Change(deletion.table, deletion.applied_to(copied), key=part.key))
+        return [*([rest] if keeps_rest else []), copy._replace(tier=part.tier)]
 
     def _write(self, change: Change) -> _Part:
         part = _Part(

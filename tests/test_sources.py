@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwright import Store, open_tables
 from stockwright.operators.constraints import audit_table_constraints
 from stockwright.sources import store as store_module
-from stockwright.sources.changes import append, replace, upsert
+from stockwright.sources.changes import append, delete, replace, upsert
 from stockwright.sources.inserts import append_with_defaults, assign_ids
 from stockwright.sources.profile import SchemaMismatch, scan_typed_tables
 from stockwright.sources.schemas import EXPORTED_TABLES, FOREIGN_KEYS, table_path
@@ -66,6 +66,18 @@ def test_many_small_commits_stay_correct_and_get_merged(spark, output, monkeypat
     assert len(store.folders("log")) == len(store.folders("latest")) == 4
 
 
+def test_a_folder_with_too_many_rewritten_files_is_copied_whole(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_REWRITTEN_FILES", 3)
+    store, left = Store(spark, output), set(range(80))
+    store.commit([replace("rows", spark.range(0, 80, 1, 8))])
+    (original,) = store.folders("rows")
+    for keys, still_used in ([0, 10], True), ([1, 20], True), ([30], False):
+        store.commit([delete("rows", spark.createDataFrame([(key,) for key in keys], "id long"))])
+        left -= set(keys)
+        assert_rows(Store(spark, output).read("rows"), [(key,) for key in left])
+        assert (original in store.folders("rows")) == still_used
+
+
 def test_a_failed_write_changes_no_table(spark, output):
     Store(spark, output).commit([replace("one", spark.range(1))], note="first")
     broken = spark.range(1).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("id"))
