@@ -17,6 +17,7 @@ which just the products and days concerned are followed again.
     prices     the cost of a product's components at any moment
     effects    the new lines, and all changes to the tables
     outcomes   one row per request
+    ledgers    what an output has seen, so that a stopped replay goes on
     log        the job, which commits slice by slice
 
 Follow-ups name rows by the request that created them, edit lines, and use freed ids again:

@@ -1,29 +1,27 @@
 """The replay job: settles each slice of the log and commits its effects."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import policy
-from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import scratch_space
 from stockwright.plans.threads import concurrently
 from stockwright.registry import job
 from stockwright.replay import effects
+from stockwright.replay.follow_ups import replay_reusing_ids
+from stockwright.replay.ledgers import REPLAY_LEDGER, SLICE_SIZE, replay_in_slices
 from stockwright.replay.outcomes import request_outcomes
 from stockwright.replay.passes import settle
-from stockwright.replay.slices import cut_log, is_replayed, prepare_slice
+from stockwright.replay.slices import is_replayed, prepare_slice
 from stockwright.sources.changes import append
 from stockwright.sources.inserts import assign_ids, highest_id
 from stockwright.sources.store import Store, open_output
 from stockwright.sources.tables import Tables
 from stockwright.workflows.runner import request_log
 
-REPLAY_LEDGER = "replay_outcomes"
-SLICE_SIZE = 1_000_000_000
-
+_OUTCOME = ("seq", "action_name", "object_name", "outcome", "new_id", "unit_price")
 _GROWING_TABLES = ("products", "customers", "addresses", "customer_orders", "order_details", "company_orders")
 
 
@@ -36,6 +34,7 @@ def replay_request_log(
     requests: str | None = None,
     slice_size: int = SLICE_SIZE,
     capacity: int = policy.DAILY_CAPACITY_HOURS,
+    reuse_ids: bool = False,
 ) -> DataFrame:
     """Rebuild the database by applying every logged procedure call and edit in order of arrival.
 
@@ -44,25 +43,18 @@ def replay_request_log(
     out twice, even if its row has been deleted. Deletions are refused while other rows refer to
     their target. Each slice of the log is one version of `output`, and a stopped replay resumes
     after the last one.
+
+    With `reuse_ids`, a new id is its table's highest at that moment plus one, at the cost of more
+    passes. `replay_follow_ups` can then go on in the same `output` once the follow-ups have come.
     """
     store = open_output(spark, output, REPLAY_LEDGER).start_from(source)
     log = request_log(spark, source, requests).where(is_replayed())
+    if reuse_ids:
+        ledger = replay_reusing_ids(store, log, None, slice_size, capacity)
+        return ledger.where(is_replayed()).select(*_OUTCOME)
     return replay_in_slices(store, REPLAY_LEDGER, log, slice_size, partial(_replay_slice, store, capacity))
 
 
-def replay_in_slices(
-    store: Store, ledger: str, log: DataFrame, slice_size: int, commit_slice: Callable[[DataFrame], None]
-) -> DataFrame:
-    """Hand the requests that the ledger lacks to `commit_slice`, a slice at a time, and return the ledger."""
-    if ledger in store:
-        log = lookup(log, store.read(ledger), "seq", "left_anti")
-    if ledger not in store or not log.isEmpty():
-        with scratch_space(store.spark):
-            for part in cut_log(log, slice_size):
-                commit_slice(part)
-    return store.read(ledger)
-
-
 def _replay_slice(store: Store, capacity: int, log: DataFrame) -> None:
     tables = Tables(store.read)
     with scratch_space(store.spark):
