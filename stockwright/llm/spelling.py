@@ -103,7 +103,8 @@ def near_pairs(vocabulary: DataFrame, words_per_block: int = WORDS_PER_BLOCK) ->
     cuts = np.array(placed.approxQuantile("path", shares, 0.1 / blocks) if shares else [], np.int64)
     routed = placed.mapInArrow(partial(_route, cuts), f"{columns}, block bigint, lives_here boolean").drop("salt")
     met = routed.groupBy("block").applyInArrow(_search_block, "word string, n bigint, near string, near_n bigint")
-    is_first_of_two = (F.length("word") > F.length("near")) | (F.col("word") > F.col("near"))
+    longer_by = F.length("word") - F.length("near")
+    is_first_of_two = (longer_by > 0) | ((longer_by == 0) & (F.col("word") > F.col("near")))
     return met.where(is_first_of_two & (F.levenshtein("word", "near", 1) == 1))
 
 
