@@ -12,6 +12,7 @@ from stockwright.sources.store import Store
 from stockwright.streaming.runner import Pace
 
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS |= {kind | None: reader for kind, reader in _READERS.items()}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,6 +60,8 @@ def _add_job_options(command: argparse.ArgumentParser, function: Job) -> None:
             command.add_argument("--interval", help="keep running, looking for new files this often")
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
+        elif parameter.default is parameter.empty:
+            command.add_argument(flag, required=True)
         else:
             reader = _READERS.get(parameter.annotation, str)
             command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")

@@ -5,12 +5,10 @@ The functions are SQL, not Python. Spark rewrites a call into one join with the
 """
 
 from datetime import datetime
-from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import policy
-from stockwright.functions.periods import first_day_within
 from stockwright.publishing.definitions import AVAILABILITY_CHECK, FUNCTIONS, PRICED_PRODUCTS, VIEWS
 from stockwright.publishing.folders import Publication, publication
 from stockwright.registry import job
@@ -20,15 +18,14 @@ from stockwright.sources.store import Store
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
-def catalog_members(as_of: datetime) -> list[Member]:
+def catalog_members() -> list[Member]:
     """The 13 views and 10 functions, with the views behind them, each after those that it uses."""
     members = [Member(name, f"AS {query}") for name, query in {"priced_products": PRICED_PRODUCTS, **VIEWS}.items()]
-    dates = {"today": as_of.date(), "window_start": first_day_within(as_of, policy.SALES_WINDOW_DAYS)}
     for name, function in FUNCTIONS.items():
-        values = Template(function.values).substitute({key: f"DATE '{day}'" for key, day in dates.items()})
+        values = Member(f"{name}_values", f"(key, value) AS {function.values}")
         found = f"SELECT if(count(*) = 0, {function.fallback}, max(v.value)) FROM {{{name}_values}} v"
         body = f"(wanted {function.key_type}) RETURNS {function.returns} RETURN ({found} WHERE v.key = wanted)"
-        members += [Member(f"{name}_values", f"(key, value) AS {values}"), Member(name, body, is_function=True)]
+        members += [values, Member(name, body, is_function=True)]
     return [*members, Member("check_availability", AVAILABILITY_CHECK, is_function=True)]
 
 
@@ -37,7 +34,7 @@ def register_catalog(spark: SparkSession, source: Source, *, as_of: datetime = p
     tables = open_tables(spark, source)
     for name in EXPORTED_TABLES:
         tables[name].createOrReplaceTempView(name)
-    define(spark, None, [*map(by_month, DATED_TABLES), *catalog_members(as_of)])
+    define(spark, None, [*map(by_month, DATED_TABLES), *catalog_members()], as_of)
 
 
 def deploy_catalog(spark: SparkSession, export: str, database: str, *, as_of: datetime = policy.AS_OF) -> None:
@@ -48,13 +45,13 @@ def deploy_catalog(spark: SparkSession, export: str, database: str, *, as_of: da
     """
     stored, tables = StoredDatabase.find(spark, export), open_tables(spark, export)
     layouts = stored.layouts if stored else {}
-    StoredDatabase.new(export, tables.__getitem__, catalog_members(as_of), **layouts).attach(spark, database)
+    StoredDatabase.new(export, tables.__getitem__, catalog_members(), as_of, **layouts).attach(spark, database)
 
 
 def stage_database(published: Publication, tables: Tables, as_of: datetime) -> StoredDatabase:
     """Stage the ten tables as a plain export, with the definitions that let later applications attach it."""
     published.stage({f"{name}.parquet": tables[name] for name in EXPORTED_TABLES})
-    stored = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(as_of))
+    stored = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(), as_of)
     stored.save(published.spark, published.reserve(CATALOG_FOLDER))
     return stored
 

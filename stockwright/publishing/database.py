@@ -79,7 +79,7 @@ def write_database(
                 Index(column, layouts[name]).write(written, index_folder(catalog_folder, name, column))
 
         concurrently(spark, write, sorted(LAYOUTS, key=sizes.get, reverse=True))
-        database = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(as_of), **layouts)
+        database = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(), as_of, **layouts)
         database.save(spark, catalog_folder)
     return database
 
@@ -126,9 +126,11 @@ def store_database(
 
 
 @job
-def query_database(spark: SparkSession, source: str, *, sql: str = "SHOW VIEWS IN shop") -> DataFrame:
+def query_database(
+    spark: SparkSession, source: str, *, sql: str = "SHOW VIEWS IN shop", as_of: datetime | None = None
+) -> DataFrame:
     """Run Spark SQL on a stored database, whose tables, views and functions go by `shop.<name>`."""
-    attach_database(spark, source, "shop")
+    attach_database(spark, source, "shop", as_of=as_of)
     return spark.sql(sql)
 
 

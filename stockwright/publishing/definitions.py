@@ -1,7 +1,7 @@
 """The views and functions of the SQL catalog, as Spark SQL that can be stored.
 
 Each gives what the job of the same name gives. `{name}` stands for a table or an earlier view, and
-`$today` and `$window_start` for dates that follow from `as_of`. Periods are taken from `order_month`,
+`{today}` and `{window_start}` for dates that follow from `as_of`. Periods are taken from `order_month`,
 so that a filter on them prunes the partitions of a stored database.
 """
 
@@ -99,7 +99,8 @@ FUNCTIONS = {
                bigint(current_stock / ((units * 1000000 div {policy.SALES_WINDOW_DAYS}) / 1000000)) AS days
         FROM (SELECT product_id, nullif(sum(quantity), 0) AS units
               FROM {{order_details}} l JOIN {{customer_orders_by_month}} o ON o.id = l.order_id
-              WHERE order_date >= $window_start AND order_month >= trunc($window_start, 'month') GROUP BY product_id)
+              WHERE order_date >= {{window_start}} AND order_month >= trunc({{window_start}}, 'month')
+              GROUP BY product_id)
         LEFT JOIN {{products}} p ON p.id = product_id WHERE units IS NOT NULL""",
     ),
     "pending_production": Function(
@@ -125,7 +126,7 @@ FUNCTIONS = {
     "days_since_last_order": Function(
         "INT",
         "null",
-        "SELECT customer_id, datediff($today, max(order_date)) AS days FROM {customer_orders} GROUP BY ALL",
+        "SELECT customer_id, datediff({today}, max(order_date)) AS days FROM {customer_orders} GROUP BY ALL",
     ),
     "daily_production_load": Function(
         "BIGINT",

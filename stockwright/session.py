@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from stockwright.sources.database import attach_database
 
 # `spark.stockwright.database.shop=/data/shop` attaches a stored database to every session that is built here.
 DATABASE_SETTING = "spark.stockwright.database."
+# "Now" for the functions of those databases, such as 2026-03-01T08:00.
+AS_OF_SETTING = "spark.stockwright.asOf"
 
 RECOMMENDED_SETTINGS = {
     # Joins on hot keys rely on adaptive execution to split oversized partitions.
@@ -55,6 +58,7 @@ def build_session(
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     named = {key: folder for key, folder in conf.getAll() if key.startswith(DATABASE_SETTING)}
+    as_of = datetime.fromisoformat(conf.get(AS_OF_SETTING)) if conf.contains(AS_OF_SETTING) else None
     for name, folder in (named | dict(databases or {})).items():
-        attach_database(spark, folder, name.removeprefix(DATABASE_SETTING))
+        attach_database(spark, folder, name.removeprefix(DATABASE_SETTING), as_of=as_of)
     return spark

@@ -3,18 +3,24 @@
     <folder>/<table>.parquet/              the ten tables
     <folder>/_catalog/definitions.json     their types and layouts, and the SQL of the views and functions
     <folder>/_catalog/<table>.<column>/    the files of a table that hold each value of an indexed column
+    <folder>/_added/<revision>.json        the views and functions that users have added
 
 No metastore or server is involved. The definitions name no path and no database, so the folder can
 be moved or copied, and attached under any name.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright import policy
+from stockwright.functions.periods import first_day_within
 from stockwright.plans.files import SharedPath
 from stockwright.plans.indexes import Index
 from stockwright.plans.layouts import Layout
@@ -22,15 +28,51 @@ from stockwright.sources.schemas import DATED_TABLES, EXPORTED_TABLES, MONTH, ta
 
 CATALOG_FOLDER = "_catalog"
 _DEFINITIONS = "definitions.json"
+_ADDED_FOLDER = "_added"
+
+# Besides tables and members, a definition may name the current day and the first one of the sales window.
+DATE_NAMES = ("today", "window_start")
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
 class Member(NamedTuple):
-    """A view or a function. In its `sql`, `{name}` stands for a table or for an earlier member."""
+    """A view or a function. In its `sql`, `{name}` stands for a table, another member or one of the `DATE_NAMES`."""
 
     name: str
     sql: str
     is_function: bool = False
 
+    @property
+    def kind(self) -> str:
+        return "function" if self.is_function else "view"
+
+    @property
+    def uses(self) -> set[str]:
+        return set(_PLACEHOLDER.findall(self.sql))
+
+
+class Additions(NamedTuple):
+    """The `members` that users have added to a database, and those `dropped` since. They outlast deployments."""
+
+    revision: int = 0
+    members: Sequence[Member] = ()
+    dropped: Sequence[Member] = ()
+
+    @classmethod
+    def latest(cls, spark: SparkSession, folder: str) -> "Additions":
+        added = f"{folder.rstrip('/')}/{_ADDED_FOLDER}"
+        files = (re.fullmatch(r"(\d+)\.json", name) for name in SharedPath(spark, added).child_names())
+        if not (revision := max((int(file[1]) for file in files if file), default=0)):
+            return cls()
+        stored = json.loads(SharedPath(spark, f"{added}/{revision}.json").read_text())
+        return cls(revision, **{part: [Member(**member) for member in listed] for part, listed in stored.items()})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Raises `FileExistsError` if someone else has saved this revision meanwhile."""
+        stored = {part: [member._asdict() for member in getattr(self, part)] for part in ("members", "dropped")}
+        file = SharedPath(spark, f"{folder.rstrip('/')}/{_ADDED_FOLDER}/{self.revision}.json")
+        file.publish_text(json.dumps(stored, indent=1))
+
 
 class StoredDatabase(NamedTuple):
     """The tables in `folder`, with what was defined over them. Each deployment has its own `version`."""
@@ -40,15 +82,22 @@ class StoredDatabase(NamedTuple):
     schemas: Mapping[str, str]
     layouts: Mapping[str, Layout]
     members: Sequence[Member]
+    as_of: datetime
 
     @classmethod
     def new(
-        cls, folder: str, table: Callable[[str], DataFrame], members: Sequence[Member], **layouts: Layout
+        cls,
+        folder: str,
+        table: Callable[[str], DataFrame],
+        members: Sequence[Member],
+        as_of: datetime,
+        **layouts: Layout,
     ) -> "StoredDatabase":
         """Describe tables that are written to `folder`. Those without a layout are plain Parquet."""
         columns = {name: table(name).select(*declared).dtypes for name, declared in EXPORTED_TABLES.items()}
         schemas = {name: ", ".join(map(" ".join, typed)) for name, typed in columns.items()}
-        return cls(folder, uuid.uuid4().hex, schemas, dict.fromkeys(EXPORTED_TABLES, Layout()) | layouts, members)
+        layouts = dict.fromkeys(EXPORTED_TABLES, Layout()) | layouts
+        return cls(folder, uuid.uuid4().hex, schemas, layouts, members, as_of)
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str) -> "StoredDatabase | None":
@@ -57,12 +106,19 @@ class StoredDatabase(NamedTuple):
             return None
         stored = json.loads(file.read_text())
         layouts = {name: Layout(**layout) for name, layout in stored["layouts"].items()}
-        members = [Member(**member) for member in stored["members"]]
-        return cls(folder, stored["version"], stored["schemas"], layouts, members)
+        members, as_of = [Member(**member) for member in stored["members"]], datetime.fromisoformat(stored["as_of"])
+        return cls(folder, stored["version"], stored["schemas"], layouts, members, as_of)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredDatabase":
+        if database := cls.find(spark, folder):
+            return database
+        raise FileNotFoundError(f"No database is stored in {folder}.")
 
     def save(self, spark: SparkSession, catalog_folder: str) -> None:
         stored = {
             "version": self.version,
+            "as_of": self.as_of.isoformat(),
             "schemas": self.schemas,
             "layouts": {name: layout._asdict() for name, layout in self.layouts.items()},
             "members": [member._asdict() for member in self.members],
@@ -81,18 +137,31 @@ class StoredDatabase(NamedTuple):
             return None
         return index, index.layout.read(spark, folder, index.schema)
 
-    def attach(self, spark: SparkSession, name: str) -> None:
-        """Define the tables, views and functions in a database of the session, replacing earlier ones."""
+    def built_in(self) -> list[Member]:
+        """The views of the tables, in which `{<table>_files}` stands for the files, and the deployed members."""
         views = []
         for table, columns in EXPORTED_TABLES.items():
-            listed, files = ", ".join(columns), self._files(spark, table)
+            listed, files = ", ".join(columns), f"{{{table}_files}}"
             views.append(Member(table, f"AS SELECT {listed} FROM {files}"))
             if MONTH in self.layouts[table].partition_by:
                 views.append(by_month(table)._replace(sql=f"AS SELECT {listed}, {MONTH} FROM {files}"))
             elif table in DATED_TABLES:
                 views.append(by_month(table))
+        return [*views, *self.members]
+
+    def attach(self, spark: SparkSession, name: str) -> None:
+        """Define the tables, views and functions in a database of the session, replacing earlier ones."""
+        added = Additions.latest(spark, self.folder)
+        self.create(spark, name, [*self.built_in(), *added.members])
+        for member in added.dropped:
+            spark.sql(f"DROP {member.kind} IF EXISTS {qualified(name, member.name)}")
+
+    def create(self, spark: SparkSession, name: str, members: Sequence[Member]) -> None:
+        """Define some members in a database of the session. Only the tables that they use are opened."""
+        used = {used for member in members for used in member.uses}
+        files = {alias: self._files(spark, table) for table in EXPORTED_TABLES if (alias := f"{table}_files") in used}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}")
-        define(spark, name, [*views, *self.members])
+        define(spark, name, members, self.as_of, **files)
 
     def _files(self, spark: SparkSession, table: str) -> str:
         layout, folder = self.layouts[table], table_path(self.folder, table)
@@ -102,15 +171,14 @@ class StoredDatabase(NamedTuple):
         return layout.register(spark, folder, schema, self.version)
 
 
-def attach_database(spark: SparkSession, folder: str, name: str = "shop") -> None:
+def attach_database(spark: SparkSession, folder: str, name: str = "shop", *, as_of: datetime | None = None) -> None:
     """Make a stored database usable from SQL, as in `SELECT shop.order_value(id) FROM shop.customer_orders`.
 
-    Nothing is written. Attach it again to see a newer deployment in the same folder.
+    `as_of` is "now" for its definitions, by default as when it was deployed. Nothing is written.
+    Attach it again to see a newer deployment or newer definitions in the same folder.
     """
-    database = StoredDatabase.find(spark, folder)
-    if database is None:
-        raise FileNotFoundError(f"No database is stored in {folder}.")
-    database.attach(spark, name)
+    database = StoredDatabase.open(spark, folder)
+    database._replace(as_of=as_of or database.as_of).attach(spark, name)
 
 
 def index_folder(catalog_folder: str, table: str, column: str) -> str:
@@ -122,12 +190,24 @@ def by_month(table: str) -> Member:
     return Member(f"{table}_by_month", f"AS SELECT *, trunc(order_date, 'month') AS {MONTH} FROM {{{table}}}")
 
 
-def define(spark: SparkSession, database: str | None, members: Sequence[Member]) -> None:
-    """Create or replace members in a database, or without one as temporary ones."""
-    names = {name: qualified(database, name) for name in (*EXPORTED_TABLES, *(member.name for member in members))}
+def in_order_of_use(members: Sequence[Member], wanted: Iterable[str]) -> list[Member]:
+    """The `wanted` members and all that they rest on, each after those that it uses. A circle raises `ValueError`."""
+    by_name, uses, pending = {member.name: member for member in members}, {}, list(wanted)
+    while pending:
+        if (name := pending.pop()) not in uses:
+            uses[name] = sorted(by_name[name].uses & by_name.keys())
+            pending += uses[name]
+    return [by_name[name] for name in TopologicalSorter(uses).static_order()]
+
+
+def define(spark: SparkSession, database: str | None, members: Sequence[Member], as_of: datetime, **names: str) -> None:
+    """Create or replace members in a database, or without one as temporary ones. Other braces stay as they are."""
+    days = as_of.date(), first_day_within(as_of, policy.SALES_WINDOW_DAYS)
+    own = {name: qualified(database, name) for name in (*EXPORTED_TABLES, *(member.name for member in members))}
+    names = own | {name: f"DATE '{day}'" for name, day in zip(DATE_NAMES, days)} | names
     for member in members:
-        kind = f"{'' if database else 'TEMPORARY'} {'FUNCTION' if member.is_function else 'VIEW'}"
-        spark.sql(f"CREATE OR REPLACE {kind} {names[member.name]} {member.sql.format_map(names)}")
+        sql = _PLACEHOLDER.sub(lambda found: names.get(found[1], found[0]), member.sql)
+        spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} {member.kind} {own[member.name]} {sql}")
 
 
 def qualified(database: str | None, name: str) -> str:
