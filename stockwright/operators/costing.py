@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.plans.joins import lookup
-from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.keys import PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
@@ -64,7 +64,7 @@ def current_price(spark: SparkSession, source: Source) -> DataFrame:
     return priced_products(open_tables(spark, source)).select("product_id", "current_price")
 
 
-@job
+@job_with_filters("products", through=["product_elements", "components"])
 def product_cost_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Labor, component and total cost of each product that has a bill of materials."""
     return (
@@ -80,7 +80,7 @@ def product_cost_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("products", "components", through=["product_elements"])
 def bill_of_materials(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's recipe: its components, how many of each and what they cost."""
     tables = open_tables(spark, source)
@@ -91,7 +91,7 @@ def bill_of_materials(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("components")
 def supplier_price_list(spark: SparkSession, source: Source) -> DataFrame:
     """Every component with its supplier and price, whether or not a product uses it."""
     return open_tables(spark, source)["components"].select("supplier_name", "component_name", "unit_price")

@@ -13,6 +13,7 @@ from stockwright.functions.rules import first_that_applies
 from stockwright.operators.orders import valued_orders
 from stockwright.plans.joins import flag_known
 from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.keys import ORDERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
@@ -47,7 +48,7 @@ def order_shippability(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("customer_orders", through=["addresses"])
 def shipment_status(spark: SparkSession, source: Source) -> DataFrame:
     """Carrier and destination of every shipment."""
     tables = open_tables(spark, source)

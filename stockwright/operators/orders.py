@@ -7,6 +7,7 @@ from stockwright.functions.money import line_net
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import customer_name
 from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.keys import ORDERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
@@ -44,7 +45,7 @@ def order_value(spark: SparkSession, source: Source) -> DataFrame:
     return valued_orders(open_tables(spark, source)).select("order_id", "order_value")
 
 
-@job
+@job_with_filters("customer_orders", "customers", "products", through=["order_details"])
 def order_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line with its customer, product, frozen price and final amount."""
     return _described_lines(open_tables(spark, source), customer_name()).select(
@@ -60,7 +61,7 @@ def order_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("customer_orders", "customers", "products", through=["order_details"])
 def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer ordered and when, without prices."""
     return _described_lines(open_tables(spark, source), "first_name", "last_name").select(
@@ -68,7 +69,7 @@ def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("customer_orders", "customers", "products", through=["order_details"])
 def purchase_history(spark: SparkSession, source: Source) -> DataFrame:
     """All purchases with price, discount and final value, newest first."""
     # The line id breaks ties, so that a busy day is sorted by many tasks and not by one.

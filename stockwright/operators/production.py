@@ -11,6 +11,7 @@ from stockwright.operators.sales import in_known_category
 from stockwright.plans.joins import lookup
 from stockwright.plans.ordered import running_total
 from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.keys import DAYS, PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
@@ -71,13 +72,13 @@ def pending_production(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("company_orders", "products")
 def production_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Open production orders with the product to make and how many."""
     return booked_work(open_tables(spark, source)).select("company_order_id", "product_name", "quantity")
 
 
-@job
+@job_with_filters("company_orders", "products")
 def production_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """Hours and estimated completion of each production order, oldest first.
 
@@ -100,7 +101,7 @@ def production_schedule(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("company_orders", "products", "categories", through=["product_elements", "components"])
 def production_cost_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Ordered production and its cost at today's prices per month and category, newest month first."""
     tables = open_tables(spark, source)

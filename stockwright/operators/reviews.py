@@ -7,6 +7,7 @@ from stockwright.functions.numbers import star_rating
 from stockwright.functions.text import customer_name
 from stockwright.operators.sales import dated_lines
 from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.keys import PRODUCTS, job_per_key
 from stockwright.sources.tables import Source, open_tables
 
@@ -34,7 +35,7 @@ def product_average_rating(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-@job
+@job_with_filters("customers", "products", through=["reviews"])
 def product_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Every review with the names of its product and author."""
     tables = open_tables(spark, source)

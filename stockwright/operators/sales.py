@@ -14,6 +14,7 @@ from stockwright.functions.money import line_net
 from stockwright.functions.periods import month_label, quarter_label, sunday_week, year_label
 from stockwright.plans.ordered import top_per_group
 from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.tables import Source, Tables, open_tables
 
 _PERIODS = {"sales_year": F.year, "sales_quarter": F.quarter, "sales_month": F.month, "sales_week": sunday_week}
@@ -78,13 +79,13 @@ def sales_by_period(
     return merged.select(*periods, "product_name", "total_quantity", revenue)
 
 
-@job
+@job_with_filters("customer_orders", "products", through=["order_details"])
 def weekly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False) -> DataFrame:
     """Units and revenue per week and product name. Weeks start on Sunday and restart each year."""
     return sales_by_period(open_tables(spark, source), ["sales_year", "sales_week"], by_product_id, exact)
 
 
-@job
+@job_with_filters("customer_orders", "products", through=["order_details"])
 def monthly_sales(
     spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False
 ) -> DataFrame:
@@ -92,7 +93,7 @@ def monthly_sales(
     return sales_by_period(open_tables(spark, source), ["sales_year", "sales_month"], by_product_id, exact)
 
 
-@job
+@job_with_filters("customer_orders", "products", through=["order_details"])
 def quarterly_sales(
     spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False
 ) -> DataFrame:
@@ -100,20 +101,20 @@ def quarterly_sales(
     return sales_by_period(open_tables(spark, source), ["sales_year", "sales_quarter"], by_product_id, exact)
 
 
-@job
+@job_with_filters("customer_orders", "products", through=["order_details"])
 def yearly_sales(spark: SparkSession, source: Source, *, by_product_id: bool = False, exact: bool = False) -> DataFrame:
     """Units and revenue per calendar year and product name."""
     return sales_by_period(open_tables(spark, source), ["sales_year"], by_product_id, exact)
 
 
-@job
+@job_with_filters("products", through=["order_details"])
 def product_sales_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Units ever sold of each product. Unsold products are left out."""
     tables = open_tables(spark, source)
     return tables.keyed("products", "product_name").join(units_sold(tables), "product_id")
 
 
-@job
+@job_with_filters("customer_orders", through=["order_details"])
 def weekly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Units and revenue per category and week, both by whole orders and by the category's own lines.
 

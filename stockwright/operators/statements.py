@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.exact_money import as_money, line_cents, no_cents, sum_cents
-from stockwright.registry import job
+from stockwright.sources.filters import job_with_filters
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
@@ -27,7 +27,7 @@ def account_entries(tables: Tables) -> DataFrame:
     return valued.select("customer_id", "order_id", F.inline(entries))
 
 
-@job
+@job_with_filters("customers", through=["customer_orders", "order_details"])
 def customer_statements(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer was charged and paid in each month with an entry, and what they owed at its end.
 

@@ -120,7 +120,8 @@ class Selection(NamedTuple):
 
 def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Keys) -> Selection:
     """In the subject's own table every key gets a row, which is null but for the `id` if the key is unknown."""
-    stored, asked = open_tables(spark, source, with_months=True), KeySet(_as_column(spark, subject, keys))
+    stored = open_tables(spark, source, with_months=True)
+    asked = KeySet(key_column(spark, keys, subject.key, subject.key_type))
 
     def narrowed(name: str) -> DataFrame:
         if name == subject.table:
@@ -133,12 +134,13 @@ def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Key
     return Selection(asked.rows.toDF(subject.key), tables)
 
 
-def _as_column(spark: SparkSession, subject: Subject, keys: Keys) -> DataFrame:
+def key_column(spark: SparkSession, keys: Keys, name: str, key_type: str = "bigint") -> DataFrame:
+    """Keys in any form as the one column `key`. Of a DataFrame with several columns, that called `name` counts."""
     if not isinstance(keys, DataFrame):
         values = keys.split(",") if isinstance(keys, str) else [str(key) for key in keys if key is not None]
         keys = spark.createDataFrame(values, "string")
-    column = keys if len(keys.columns) == 1 else keys.select(subject.key)
-    return column.toDF("key").select(F.col("key").cast(subject.key_type))
+    column = keys if len(keys.columns) == 1 else keys.select(name)
+    return column.toDF("key").select(F.col("key").cast(key_type))
 
 
 def job_per_key(subject: Subject, fallback: int | None = None) -> Callable[[Job], Job]:
