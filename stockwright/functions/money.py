@@ -1,8 +1,10 @@
 """Amounts derived from the columns of an order line."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from stockwright.functions.exact_money import as_money, line_cents, no_cents
+
 
 def line_gross() -> Column:
     """A line's amount before its discount."""
@@ -16,3 +18,63 @@ def line_net() -> Column:
     revenue.
     """
     return line_gross() * (1 - F.col("discount") / 100)
+
+
+class Money:
+    """How a job reckons with amounts: as doubles. A null amount is unknown, and sums skip it."""
+
+    def line(self) -> Column:
+        """A line's amount after its discount."""
+        return line_net()
+
+    def total(self, amount: Column, over: WindowSpec | None = None) -> Column:
+        """The sum over a group or a window, which is unknown if all its amounts are."""
+        return _over(F.sum(amount), over)
+
+    def times(self, amount: Column, count: Column) -> Column:
+        return amount * count
+
+    def or_zero(self, amount: Column) -> Column:
+        return F.coalesce(amount, F.lit(0.0))
+
+    def result(self, name: str, amount: Column | None = None) -> Column:
+        """An amount, by default the column `name`, as it appears in a job's result."""
+        return F.col(name) if amount is None else amount.alias(name)
+
+
+class ExactMoney(Money):
+    """The same in fixed point, with results as `decimal(38,8)`.
+
+    An amount is a struct around its cents. That tells an unknown amount, which sums skip, from one
+    whose cents have overflowed, which spoils every sum and fails the job if it reaches a result.
+    """
+
+    def line(self) -> Column:
+        return F.when(F.isnotnull("discount"), _amount(line_cents()))
+
+    def total(self, amount: Column, over: WindowSpec | None = None) -> Column:
+        known, intact = _over(F.count(amount), over), _over(F.count(amount["cents"]), over)
+        return F.when(known > 0, _amount(F.when(intact == known, _over(F.try_sum(amount["cents"]), over))))
+
+    def times(self, amount: Column, count: Column) -> Column:
+        return F.when(amount.isNotNull(), _amount(F.try_multiply(amount["cents"], count)))
+
+    def or_zero(self, amount: Column) -> Column:
+        return F.coalesce(amount, _amount(no_cents()))
+
+    def result(self, name: str, amount: Column | None = None) -> Column:
+        amount = F.col(name) if amount is None else amount
+        return F.when(amount.isNotNull(), as_money(amount["cents"], name)).alias(name)
+
+
+def money_for(exact: bool) -> Money:
+    """The arithmetic behind a job's option `exact`."""
+    return ExactMoney() if exact else Money()
+
+
+def _amount(cents: Column) -> Column:
+    return F.struct(cents.alias("cents"))
+
+
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright import policy
-from stockwright.functions.numbers import or_zero
+from stockwright.functions.money import Money, money_for
 from stockwright.functions.periods import days_until
 from stockwright.functions.text import match_key
 from stockwright.operators.orders import valued_orders
@@ -20,27 +20,27 @@ from stockwright.sources.tables import Source, Tables, open_tables
 _PLACE = ["address_line_1", "city", "country"]
 
 
-def customer_activity(tables: Tables) -> DataFrame:
+def customer_activity(tables: Tables, money: Money = Money()) -> DataFrame:
     """`last_order_date`, `order_count` and `total_spent` of each customer id that has orders."""
     return (
-        valued_orders(tables)
+        valued_orders(tables, money)
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order_date"),
             F.count("*").alias("order_count"),
-            F.sum("order_value").alias("total_spent"),
+            money.total(F.col("order_value")).alias("total_spent"),
         )
     )
 
 
 @job_per_key(CUSTOMERS)
-def customer_total_spent(spark: SparkSession, source: Source) -> DataFrame:
-    """Total value of each customer's orders, 0 if they have none."""
-    tables = open_tables(spark, source)
+def customer_total_spent(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
+    """Total value of each customer's orders, 0 if they have none. With `exact` it is summed in fixed point."""
+    tables, money = open_tables(spark, source), money_for(exact)
     return (
         tables.keyed("customers")
-        .join(customer_activity(tables), "customer_id", "left")
-        .select("customer_id", or_zero("total_spent"))
+        .join(customer_activity(tables, money), "customer_id", "left")
+        .select("customer_id", money.result("total_spent", money.or_zero(F.col("total_spent"))))
     )
 
 

@@ -1,9 +1,12 @@
-"""Orders and their lines, valued at the prices frozen when they were entered."""
+"""Orders and their lines, valued at the prices frozen when they were entered.
+
+With `exact`, amounts are a `decimal(38,8)` whose digits do not depend on the order of adding.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.money import line_net
+from stockwright.functions.money import Money, money_for
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import customer_name
 from stockwright.registry import job
@@ -12,18 +15,18 @@ from stockwright.sources.keys import ORDERS, job_per_key
 from stockwright.sources.tables import Source, Tables, open_tables
 
 
-def valued_orders(tables: Tables) -> DataFrame:
+def valued_orders(tables: Tables, money: Money = Money()) -> DataFrame:
     """Every order, keyed by `order_id`, with its `order_value` and `order_quantity` (0 without lines)."""
     totals = (
         tables["order_details"]
         .groupBy("order_id")
-        .agg(F.sum(line_net()).alias("order_value"), F.sum("quantity").alias("order_quantity"))
+        .agg(money.total(money.line()).alias("order_value"), F.sum("quantity").alias("order_quantity"))
     )
     return (
         tables["customer_orders"]
         .withColumnRenamed("id", "order_id")
         .join(totals, "order_id", "left")
-        .withColumns({name: or_zero(name) for name in ("order_value", "order_quantity")})
+        .withColumns({"order_value": money.or_zero(F.col("order_value")), "order_quantity": or_zero("order_quantity")})
     )
 
 
@@ -40,14 +43,16 @@ def _described_lines(tables: Tables, *customer_columns: Column | str) -> DataFra
 
 
 @job_per_key(ORDERS)
-def order_value(spark: SparkSession, source: Source) -> DataFrame:
+def order_value(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """Value of each order after discounts; 0 if it has no line with a known discount."""
-    return valued_orders(open_tables(spark, source)).select("order_id", "order_value")
+    money = money_for(exact)
+    return valued_orders(open_tables(spark, source), money).select("order_id", money.result("order_value"))
 
 
 @job_with_filters("customer_orders", "customers", "products", through=["order_details"])
-def order_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
+def order_lines_summary(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """Every order line with its customer, product, frozen price and final amount."""
+    money = money_for(exact)
     return _described_lines(open_tables(spark, source), customer_name()).select(
         "order_id",
         "order_date",
@@ -57,7 +62,7 @@ def order_lines_summary(spark: SparkSession, source: Source) -> DataFrame:
         "quantity",
         F.col("unit_price").alias("base_unit_price"),
         "discount",
-        line_net().alias("final_line_total"),
+        money.result("final_line_total", money.line()),
     )
 
 
@@ -70,8 +75,9 @@ def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @job_with_filters("customer_orders", "customers", "products", through=["order_details"])
-def purchase_history(spark: SparkSession, source: Source) -> DataFrame:
+def purchase_history(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """All purchases with price, discount and final value, newest first."""
+    money = money_for(exact)
     # The line id breaks ties, so that a busy day is sorted by many tasks and not by one.
     return (
         _described_lines(open_tables(spark, source), customer_name())
@@ -83,25 +89,26 @@ def purchase_history(spark: SparkSession, source: Source) -> DataFrame:
             "quantity",
             F.col("unit_price").alias("base_unit_price"),
             F.col("discount").alias("discount_percent"),
-            line_net().alias("final_value"),
+            money.result("final_value", money.line()),
         )
     )
 
 
 @job
-def daily_payments(spark: SparkSession, source: Source) -> DataFrame:
+def daily_payments(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """Money received per day and how long customers took to pay.
 
     Payments carry no amount, so each is valued from the order that it paid for.
     """
+    money = money_for(exact)
     return (
-        valued_orders(open_tables(spark, source))
+        valued_orders(open_tables(spark, source), money)
         .where(F.col("payment.payment_date").isNotNull())
         .withColumn("paid_on", F.to_date("payment.payment_date"))
         .groupBy("paid_on")
         .agg(
             F.count("*").alias("payments"),
-            F.sum("order_value").alias("amount"),
+            money.result("amount", money.total(F.col("order_value"))),
             F.avg(F.datediff("paid_on", "order_date")).alias("average_days_to_pay"),
         )
     )

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.exact_money import as_money, line_cents, sum_cents
-from stockwright.functions.money import line_net
+from stockwright.functions.money import Money, money_for
 from stockwright.functions.periods import month_label, quarter_label, sunday_week, year_label
 from stockwright.plans.ordered import top_per_group
 from stockwright.registry import job
@@ -30,9 +29,14 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def units_and_revenue() -> list[Column]:
+def units_and_revenue(money: Money = Money()) -> list[Column]:
     """`total_quantity` and `total_revenue` of a group of lines."""
-    return [F.sum("quantity").alias("total_quantity"), F.sum(line_net()).alias("total_revenue")]
+    return [F.sum("quantity").alias("total_quantity"), money.total(money.line()).alias("total_revenue")]
+
+
+def _added_up(money: Money) -> list[Column]:
+    """`units_and_revenue` of a group of such groups."""
+    return [*sums("total_quantity"), money.total(F.col("total_revenue")).alias("total_revenue")]
 
 
 def dated_lines(tables: Tables) -> DataFrame:
@@ -65,17 +69,13 @@ def sales_by_period(
     in which no line has a known discount. With `exact` it is a `decimal(38,8)` whose digits do not
     depend on the order of adding, and the job fails if it overflows.
     """
-    of_lines, of_products = units_and_revenue(), sums("total_quantity", "total_revenue")
-    revenue = F.col("total_revenue")
-    if exact:
-        of_lines = [of_lines[0], F.count("discount").alias("priced"), sum_cents(line_cents()).alias("cents")]
-        of_products = [*sums("total_quantity", "priced"), sum_cents("cents").alias("cents")]
-        revenue = F.when(F.col("priced") > 0, as_money(F.col("cents"), "total_revenue")).alias("total_revenue")
-    per_product = dated_lines(tables).groupBy(*period_columns(*periods), "product_id").agg(*of_lines)
+    money = money_for(exact)
+    revenue = money.result("total_revenue")
+    per_product = dated_lines(tables).groupBy(*period_columns(*periods), "product_id").agg(*units_and_revenue(money))
     named = per_product.join(tables.keyed("products", "product_name"), "product_id")
     if by_product_id:
         return named.select(*periods, "product_id", "product_name", "total_quantity", revenue)
-    merged = named.groupBy(*periods, "product_name").agg(*of_products)
+    merged = named.groupBy(*periods, "product_name").agg(*_added_up(money))
     return merged.select(*periods, "product_name", "total_quantity", revenue)
 
 
@@ -115,21 +115,21 @@ def product_sales_volume(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @job_with_filters("customer_orders", through=["order_details"])
-def weekly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_category_sales(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """Units and revenue per category and week, both by whole orders and by the category's own lines.
 
     `revenue` adds the value of the whole order once for each of its lines in the category, so it
-    does not add up to takings. `line_revenue` does.
+    does not add up to takings. `line_revenue` does. With `exact` both are summed in fixed point.
     """
-    tables = open_tables(spark, source)
+    tables, money = open_tables(spark, source), money_for(exact)
     # Lines outside any known category stay, under a null name, because they add to their order's value.
     per_order = (
         tables["order_details"]
         .join(product_categories(tables), "product_id", "left")
         .groupBy("order_id", "category_name")
-        .agg(F.count("*").alias("line_count"), *units_and_revenue())
+        .agg(F.count("*").alias("line_count"), *units_and_revenue(money))
     )
-    order_value = F.coalesce(F.sum("total_revenue").over(Window.partitionBy("order_id")), F.lit(0.0))
+    order_value = money.or_zero(money.total(F.col("total_revenue"), Window.partitionBy("order_id")))
     return (
         per_order.withColumn("order_value", order_value)
         .where(F.col("category_name").isNotNull())
@@ -137,8 +137,8 @@ def weekly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("category_name", "sales_year", "sales_week")
         .agg(
             F.sum("total_quantity").alias("quantity_sold"),
-            F.sum(F.col("order_value") * F.col("line_count")).alias("revenue"),
-            F.sum("total_revenue").alias("line_revenue"),
+            money.result("revenue", money.total(money.times(F.col("order_value"), F.col("line_count")))),
+            money.result("line_revenue", money.total(F.col("total_revenue"))),
         )
     )
 
@@ -160,21 +160,22 @@ def best_sellers_by_category(spark: SparkSession, source: Source, *, top: int =
 
 
 @job
-def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
+def sales_rollup(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """Orders, customers, units and revenue of each category by month, quarter, year and all time.
 
     The distinct counts are exact. A customer counts toward a period in the first of its months in
-    which they bought, so only small monthly totals are ever repeated for the four periods.
+    which they bought, so only small monthly totals are ever repeated for the four periods. With `exact`,
+    the revenue of a period is that of its parts to the last digit.
     """
-    tables = open_tables(spark, source)
+    tables, money = open_tables(spark, source), money_for(exact)
     orders = tables.keyed("customer_orders", "customer_id", F.trunc("order_date", "month").alias("month"))
-    totals = sums("total_quantity", "total_revenue")
+    totals = _added_up(money)
     previous_month = F.lag("month").over(Window.partitionBy("category_id", "customer_id").orderBy("month"))
     monthly = (
         tables["order_details"]
         .join(product_categories(tables), "product_id")
         .groupBy("order_id", "category_id")
-        .agg(*units_and_revenue())
+        .agg(*units_and_revenue(money))
         .join(orders, "order_id")
         .groupBy("category_id", "customer_id", "month")
         .agg(F.count("*").alias("order_count"), *totals)
@@ -190,6 +191,7 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
         monthly.withColumn("sales_period", F.explode(_periods_of("month")))
         .groupBy("category_id", "sales_period")
         .agg(*sums("order_count"), customer_count, *totals)
+        .withColumn("total_revenue", money.result("total_revenue"))
     )
 
 
