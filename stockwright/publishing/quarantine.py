@@ -4,9 +4,12 @@ Parents are split before their children, so a rejection spreads down every chain
 one row cannot tell, namely clashing keys and lost parents, is found from a few narrow columns. The
 whole rows are then read once, and written to both sides and counted in that one pass. They are
 shuffled only if the offenders are too many to broadcast.
+
+A batch of new rows is split in the same way, and also asks the database that it is meant for. Its ids
+are pushed into the scans of that, and of the other stored rows only the unique keys are read.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from graphlib import TopologicalSorter
 from operator import or_
@@ -25,8 +28,9 @@ from stockwright.plans.lineage import materialize, scratch_space
 from stockwright.plans.threads import concurrently
 from stockwright.publishing.folders import publication
 from stockwright.registry import RuleViolation, job
+from stockwright.sources.keys import KeySet
 from stockwright.sources.schemas import EXPORTED_TABLES, FOREIGN_KEYS, table_path
-from stockwright.sources.tables import Source, open_tables
+from stockwright.sources.tables import Source, Tables, open_tables, scan_table
 
 KEPT = "kept"
 QUARANTINED = "quarantined"
@@ -48,16 +52,57 @@ def quarantine_export(
     `<output>/quarantined/<table>` has the others with their reason, and `<output>/counts` how many
     there are of both. With `strict`, any bad row fails the job and nothing is published.
     """
-    tables, kept, counts = open_tables(spark, source), {}, []
+    tables = open_tables(spark, source)
+    return _split_tables(spark, {name: tables[name] for name in EXPORTED_TABLES}, None, output, strict)
+
+
+@job
+def quarantine_batch(
+    spark: SparkSession,
+    source: str | Mapping[str, DataFrame],
+    output: str | None = None,
+    *,
+    into: Source,
+    strict: bool = False,
+) -> DataFrame:
+    """As `quarantine_export`, for new rows of any of the tables that are to be added to the database `into`.
+
+    An id or a unique key that a stored row holds is a `duplicate_key`, and a reference may lead to a
+    stored row or to a kept new one. The kept rows can thus be appended without breaking a rule, and
+    `into` itself is only read. `source` is a folder with some of the tables, or DataFrames by table
+    name, such as the `quarantined_rows` of an earlier run once they or their parents are mended.
+    """
+    if isinstance(source, str):
+        present = [name for name in EXPORTED_TABLES if SharedPath(spark, table_path(source, name)).exists()]
+        if not present:
+            raise FileNotFoundError(f"{source} holds none of the tables.")
+        source = {name: scan_table(spark, source, name) for name in present}
+    if not source or source.keys() - EXPORTED_TABLES.keys():
+        raise ValueError(f"A batch consists of some of the tables {[*EXPORTED_TABLES]}, not of {[*source]}.")
+    return _split_tables(spark, source, open_tables(spark, into), output, strict)
+
+
+def quarantined_rows(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The rows that a run set aside, without their reason, for each table that has any."""
+    names = spark.read.parquet(f"{output}/{COUNTS}").where("quarantined_rows > 0").select("table_name").collect()
+    return {name: spark.read.parquet(f"{output}/{QUARANTINED}/{name}").drop(REASON) for (name,) in names}
+
+
+def _split_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], stored: Tables | None, output: str | None, strict: bool
+) -> DataFrame:
+    kept, counts = {}, []
     with scratch_space(spark), publication(spark, output, "quarantine") as published:
         good, bad = published.reserve(KEPT), published.reserve(QUARANTINED)
 
         def split_table(name: str) -> tuple[str, int, int]:
-            sizes = split_rows(with_reasons(name, tables[name], kept), table_path(good, name), f"{bad}/{name}")
+            judged = with_reasons(name, tables[name], kept, stored)
+            sizes = split_rows(judged, table_path(good, name), f"{bad}/{name}")
             kept[name] = spark.read.schema(tables[name].schema).parquet(table_path(good, name))
             return name, *sizes
 
-        generations = TopologicalSorter({name: [key.parent for key in keys] for name, keys in _REFERENCES.items()})
+        parents = {name: [key.parent for key in _REFERENCES[name] if key.parent in tables] for name in tables}
+        generations = TopologicalSorter(parents)
         generations.prepare()
         while ready := generations.get_ready():
             counts += concurrently(spark, split_table, ready)
@@ -73,7 +118,7 @@ def quarantine_export(
         rejected = spark.read.schema(ids.add(REASON, "string")).parquet(f"{published.root}/{QUARANTINED}/{name}")
         return accepted.withColumn(REASON, F.lit(KEPT)).union(rejected).select(F.lit(name), "id", REASON)
 
-    return reduce(DataFrame.union, map(outcomes, EXPORTED_TABLES)).toDF("table_name", "row_id", "outcome")
+    return reduce(DataFrame.union, map(outcomes, tables)).toDF("table_name", "row_id", "outcome")
 
 
 def split_rows(judged: DataFrame, kept_folder: str, quarantine_folder: str) -> tuple[int, int]:
@@ -88,12 +133,19 @@ def split_rows(judged: DataFrame, kept_folder: str, quarantine_folder: str) -> t
     return tally.get.get(KEPT, 0), tally.get.get(QUARANTINED, 0)
 
 
-def with_reasons(name: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of one table with their `REASON`, given the `kept` rows of its parents."""
+def with_reasons(name: str, rows: DataFrame, kept: Mapping[str, DataFrame], stored: Tables | None = None) -> DataFrame:
+    """The rows of one table with their `REASON`, given the `kept` rows of its parents and any `stored` tables."""
     suspects = {"id": _clashing_ids(name, rows)}
+    if stored is not None:
+        suspects["id"] = suspects["id"].union(_taken_ids(name, rows, stored)).distinct()
     for key in _REFERENCES[name]:
-        named = rows.select(F.col(key.column).alias("id")).dropna().distinct()
-        suspects[key.column] = named.join(kept[key.parent], "id", "left_anti")
+        lost = rows.select(F.col(key.column).alias("id")).dropna().distinct()
+        if key.parent in kept:
+            lost = lost.join(kept[key.parent], "id", "left_anti")
+        if stored is not None:
+            sought = KeySet(lost)
+            lost = sought.rows.toDF("id").join(sought.find_in(stored, key.parent, "id"), "id", "left_anti")
+        suspects[key.column] = lost
     offenders = materialize(reduce(DataFrame.union, (ids.withColumn("of", F.lit(of)) for of, ids in suspects.items())))
 
     flagged = rows
@@ -113,15 +165,30 @@ def with_reasons(name: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> D
 def _clashing_ids(name: str, rows: DataFrame) -> DataFrame:
     clashing = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
     for key in UNIQUE_KEYS.get(name, []):
-        values = rows.select("id", *key).dropna()
-        comparable = (match_key(column) if kind == "string" else column for column, kind in values.dtypes[1:])
-        holders = values.select("id", F.struct(*comparable).alias("key"))
+        holders = _key_holders(rows, key)
         shared = holders.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("holders"))
         later = lookup(holders, materialize(shared.where(F.col("holders") > 1)), "key").where("id > first")
         clashing = clashing.union(later.select("id"))
     return clashing.distinct()
 
 
+def _taken_ids(name: str, rows: DataFrame, stored: Tables) -> DataFrame:
+    """The ids of the new rows whose id or unique key a stored row holds."""
+    taken = KeySet(rows.select("id")).find_in(stored, name, "id").select("id")
+    for key in UNIQUE_KEYS.get(name, []):
+        claims = materialize(_key_holders(rows, key))
+        held = _key_holders(stored[name], key).join(claims, "key", "left_semi").select("key").distinct()
+        taken = taken.union(lookup(claims, held, "key", "left_semi").select("id"))
+    return taken
+
+
+def _key_holders(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`(id, key)` of the rows that have all parts of a unique key, in the form in which it is compared."""
+    values = rows.select("id", *key).dropna()
+    comparable = (match_key(column) if kind == "string" else column for column, kind in values.dtypes[1:])
+    return values.select("id", F.struct(*comparable).alias("key"))
+
+
 def _lacks_a_value(name: str) -> Column:
     lacks = [F.isnull(column) for column in EXPORTED_TABLES[name] if column not in OPTIONAL_COLUMNS.get(name, ())]
     if name == "customer_orders":
