@@ -11,19 +11,22 @@ the cuts, to send each word to the blocks that it can reach, and then inside eve
 """
 
 import math
+import string
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.corpus import staged
+from stockwright.llm.corpus import ROW_KEY, keyed_texts, staged, with_findings
+from stockwright.llm.expressions import let
 from stockwright.llm.text import lower_ascii, ranges_of_size, sums_before, text_or_empty
 from stockwright.plans.joins import lookup
 
 LETTER_RUN = "[A-Za-zÀ-ÿ]+"
+_RUN_OR_GAP = f"{LETTER_RUN}|[^A-Za-zÀ-ÿ]+"
 
 # One level of the trie each: a common letter with a rare one. Other characters are dealt out by code point.
 LETTER_GROUPS = ("ez", "tq", "ax", "oj", "ik", "nv", "sb", "hp", "ry", "dg", "lf", "cw", "um")
@@ -80,6 +83,46 @@ def group_variants(
     return _with_roots(formed).select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every row with each variant in its `text` replaced by its `root` among the `groups`, and `n_respelled`.
+
+    A word in capitals, or with a capital first, stays so, and all else in a text stays as it is. Null
+    and empty texts are unchanged, a text may have any length, repeated rows are all mended, other
+    columns pass through, and an empty table gives an empty one. Of two roots for a word the first counts.
+    """
+    variants = staged(groups.where(F.col("word") != F.col("root")).groupBy("word").agg(F.min("root").alias("root")))
+    shortest = variants.agg(F.min(F.length("word"))).first()[0]
+    pieces = F.regexp_extract_all("text", F.lit(_RUN_OR_GAP), 0)
+    placed = keyed_texts(docs).select(ROW_KEY, F.posexplode(pieces).alias("place", "piece"))
+    words = placed.where(F.length("piece") >= F.lit(shortest)).withColumn("word", lower_ascii(F.col("piece")))
+    fix = F.struct("place", _cased_like(F.col("piece"), F.col("root")).alias("spelling"))
+    fixes = lookup(words, variants, "word").groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(fix)).alias("fixes"))
+
+    mended = F.when(F.isnull("fixes"), F.col("doc.text")).otherwise(let(pieces, partial(_mended, F.col("fixes"))))
+    count = F.coalesce(F.array_size("fixes"), F.lit(0)).cast("long")
+    return with_findings(docs, staged(fixes), {"text": mended, "n_respelled": count})
+
+
+def _cased_like(model: Column, word: Column) -> Column:
+    def upper(text: Column) -> Column:
+        return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+    capitalised = F.overlay(word, upper(F.substring(word, 1, 1)), 1)
+    in_capitals = model.rlike("[A-Z]") & (model == upper(model))
+    return F.when(in_capitals, upper(word)).when(model.rlike("^[A-Z]"), capitalised).otherwise(word)
+
+
+def _mended(fixes: Column, pieces: Column) -> Column:
+    """The pieces end to end, with each of the sorted `fixes` in its place."""
+
+    def up_to_and_with(fix: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(fixes, number - 1)["place"] + 1, F.lit(0))
+        return F.concat_ws("", F.slice(pieces, start + 1, fix["place"] - start), fix["spelling"])
+
+    rest = F.slice(pieces, F.element_at(fixes, -1)["place"] + 2, F.size(pieces))
+    return F.concat_ws("", F.transform(fixes, up_to_and_with), rest)
+
+
 def _with_roots(formed: DataFrame) -> DataFrame:
     """Each step doubles the length of the chains followed, and counts grow geometrically along a chain."""
     words = staged(formed.withColumns({"root": F.coalesce("form", "word"), "moved": F.col("form").isNotNull()}))

@@ -1,13 +1,14 @@
 """Spelling variants equal those of comparing every word with every other. All words are made up."""
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
 import pytest
 
-from stockwright.llm.spelling import group_variants, letter_runs, near_pairs, search_trie, trie_paths
+from stockwright.llm.spelling import group_variants, letter_runs, near_pairs, respell, search_trie, trie_paths
 from tests.llm.brute_force import letter_runs_of, one_edit_apart, spelling_variants
 from tests.llm.support import columns_of, documents, odd_rows
 
@@ -77,3 +78,33 @@ def test_the_search_spends_one_surplus_and_one_deficit_at_most():
 def test_a_form_has_to_be_commoner(spark):
     with pytest.raises(ValueError, match="dominance"):
         group_variants(occurrences(spark, {}), dominance=1)
+
+
+def test_respelling_equals_a_substitution_word_by_word(spark):
+    roots = {"tekst": "text", "twice": "thrice", "one": "a", "École": "Ècole", "go": "went", "tea": "tee"}
+    rows = [*odd_rows(), (20, "Tekst, TEKST;tekst😀teKst2 teksts\ntekst"), (21, "tekst")]
+    listed = [*roots.items(), ("tekst", "then"), ("same", "same"), ("line", None), (None, "lost")]
+
+    def substitute(found: re.Match) -> str:
+        written = found[0].encode()
+        if (root := roots.get(written.lower().decode())) is None:
+            return found[0]
+        case = bytes.upper if written.isupper() else bytes.capitalize if written[:1].isupper() else bytes
+        return case(root.encode()).decode()
+
+    def expected(doc_id: int | None, text: str | None) -> tuple:
+        changed = sum(run in roots for run in letter_runs_of(text))
+        return doc_id, text and re.sub("[A-Za-zÀ-ÿ]+", substitute, text), changed
+
+    docs = documents(spark, rows)
+    respelled = respell(docs, spark.createDataFrame(listed, "word string, root string"))
+    found = respelled.collect()
+    assert respelled.columns == [*docs.columns, "n_respelled"] and {row.word for row in found} == {"mine"}
+    assert Counter((row.doc_id, row.text, row.n_respelled) for row in found) == Counter(expected(*row) for row in rows)
+
+
+@pytest.mark.parametrize("texts", [["a wardrobe"] * 9 + ["Wardrbe!"], ["a wardrobe"], []])
+def test_a_corpus_is_respelled_by_its_own_groups(spark, texts):
+    docs = documents(spark, list(enumerate(texts)))
+    respelled = respell(docs, group_variants(letter_runs(docs), min_count=1))
+    assert [row.text for row in respelled.orderBy("doc_id").collect()] == [one.replace("rbe", "robe") for one in texts]
