@@ -11,14 +11,14 @@ Words are runs of anything but ASCII punctuation, blanks and controls, with A-Z
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm.corpus import ROW_KEY, keyed_texts, read_texts, staged
-from stockwright.llm.expressions import indices, let
+from stockwright.llm.corpus import ROW_KEY, keyed_texts, packed, read_texts, staged, with_findings
+from stockwright.llm.expressions import indices, let, offsets, span
 from stockwright.llm.license_notices import NOTICES, PHRASES, Notice
 from stockwright.llm.text import lower_ascii
 from stockwright.plans.joins import lookup
@@ -60,6 +60,62 @@ def scan_licenses(
     `score` is 1 with a phrase, or else the best containment, or else 0. A null text is an empty one,
     a text may have any length, other columns are ignored, and an empty table gives an empty one.
     """
+    return _scan(docs, notices, phrases, min_containment).drop(ROW_KEY)
+
+
+def mark_licenses(
+    docs: DataFrame,
+    notices: Sequence[Notice] = NOTICES,
+    phrases: Mapping[str, str] = PHRASES,
+    min_containment: float = MIN_CONTAINMENT,
+) -> DataFrame:
+    """Every row of `scan_licenses` with its own columns, its labels as `licenses`, and its `notice_spans`.
+
+    Those are the `(start, end, label, containment)` of the blocks that hold a notice, in code points
+    from 0 with the end excluded, so that the evidence can be shown or cut out. Both lists may be empty.
+    """
+    found = _scan(docs, notices, phrases, min_containment).where(F.size("labels") > 0)
+    findings = staged(found.select(ROW_KEY, "labels", "notices").distinct())
+    spans = F.when(F.size("notices") > 0, _block_spans(F.col("text"), F.col("notices")))
+    columns = {"licenses": F.coalesce("labels", F.array()), "notice_spans": F.coalesce(spans, F.array())}
+    return with_findings(docs, findings, columns)
+
+
+def drop_licensed(
+    docs: DataFrame,
+    refused: Collection[str],
+    notices: Sequence[Notice] = NOTICES,
+    phrases: Mapping[str, str] = PHRASES,
+    min_containment: float = MIN_CONTAINMENT,
+) -> DataFrame:
+    """The rows, unchanged and repeated or not, in which `scan_licenses` finds none of the `refused` labels.
+
+    A label that no notice or phrase gives raises `ValueError`, since a misspelt one would refuse nothing.
+    """
+    if unknown := set(refused) - {notice.label for notice in notices} - set(phrases.values()):
+        raise ValueError(f"No notice or phrase has the labels {sorted(unknown)}.")
+    is_refused = F.arrays_overlap("labels", F.lit(sorted(refused)).cast("array<string>"))
+    barred = staged(_scan(docs, notices, phrases, min_containment).where(is_refused).select(ROW_KEY).distinct())
+    return lookup(packed(docs), barred, ROW_KEY, "left_anti").select("doc.*")
+
+
+def _block_spans(text: Column, findings: Column) -> Column:
+    def located(sizes: Column, starts: Column) -> Column:
+        def of(one: Column) -> Column:
+            start, described = starts[one["block"]], (one[name].alias(name) for name in ("label", "containment"))
+            return span(start, start + sizes[one["block"]], *described)
+
+        return F.transform(findings, of)
+
+    def strides(sizes: Column) -> Column:
+        endings = F.regexp_extract_all(text, F.lit(BLOCK_END), 0)
+        return F.transform(endings, lambda ending, block: sizes[block] + F.length(ending))
+
+    lengths = F.transform(F.split(text, BLOCK_END), lambda block: F.length(block))
+    return let(lengths, lambda sizes: let(offsets(strides(sizes)), lambda starts: located(sizes, starts)))
+
+
+def _scan(docs: DataFrame, notices: Sequence[Notice], phrases: Mapping[str, str], min_containment: float) -> DataFrame:
     read = _read(docs, notices, phrases)
     labels, families = (
         F.lit(names).cast("array<string>")
@@ -75,6 +131,7 @@ def scan_licenses(
     )
     scanned = lookup(read.drop("blocks"), found, ROW_KEY, "left")
     return scanned.withColumn("notices", F.coalesce("notices", F.array())).select(
+        ROW_KEY,
         "doc_id",
         "n_words",
         "places",

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from stockwright.llm.license_notices import NOTICES, PHRASES, Notice
-from stockwright.llm.licenses import license_report, matching_blocks, scan_licenses
+from stockwright.llm.licenses import drop_licensed, license_report, mark_licenses, matching_blocks, scan_licenses
 from tests.llm.brute_force import terms_of
 from tests.llm.support import columns_of, documents, odd_rows, stored
 
@@ -92,3 +92,42 @@ def test_the_report_equals_brute_force(spark, tiny):
         matched = {NOTICES[which].label for owner, _, which, _ in matches if owner == doc_id}
         labels = set(found[doc_id].labels.split(",")) - {""}
         assert base <= labels <= base | matched and bool(labels) == bool(base | matched)
+
+
+MARKED = [
+    (20, "Olé 😀 first.\r\nLICENSED under the\nBSD license\n--\nMore prose!\nAll rights reserved"),
+    *[(21, "All rights are reserved.\nThe end.")] * 2,
+    (21, "It is cc by nc, says a phrase."),
+    (None, "A line.\n" * 5000 + "Licensed under the BSD License.\n"),
+]
+
+
+def test_marks_point_at_the_blocks_that_hold_a_notice(spark):
+    docs = documents(spark, [*odd_rows(), *MARKED])
+    marked = mark_licenses(docs)
+    assert marked.columns == [*docs.columns, "licenses", "notice_spans"]
+    found = Counter(
+        (",".join(row.licenses), *((one.label, row.text[one.start : one.end]) for one in row.notice_spans))
+        for row in marked.collect()
+    )
+    reserved = "all-rights-reserved"
+    assert found == {
+        ("",): len(odd_rows()),
+        (f"{reserved},bsd", ("bsd", "LICENSED under the\nBSD license"), (reserved, "All rights reserved")): 1,
+        (reserved, (reserved, "All rights are reserved")): 2,
+        ("cc-by-nc",): 1,
+        ("bsd", ("bsd", "Licensed under the BSD License")): 1,
+    }
+
+
+def test_only_rows_with_a_refused_label_are_dropped(spark):
+    docs = documents(spark, [*odd_rows(), *MARKED])
+    kept = drop_licensed(docs, {"all-rights-reserved", "gpl"})
+    assert kept.columns == docs.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter([*odd_rows(), *MARKED[3:]])
+    with pytest.raises(ValueError, match="GPL"):
+        drop_licensed(docs, ["GPL"])
+
+
+def test_an_empty_table_has_nothing_to_mark_or_drop(spark):
+    assert mark_licenses(drop_licensed(documents(spark, []), [])).collect() == []
