@@ -67,6 +67,16 @@ def build_index(
     return staged(shards.select(F.monotonically_increasing_id().alias("shard"), "*"))
 
 
+def further_shards(index: DataFrame, docs: DataFrame, *, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> DataFrame:
+    """The rows to append to a stored index so that it also holds `docs`, which are read as in `build_index`.
+
+    A shard stores no statistic of the corpus, so the old ones stay as they are, and the grown index
+    gives the scores of one that was built all at once.
+    """
+    first = index.agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+    return build_index(docs, documents_per_shard=documents_per_shard).withColumn("shard", F.col("shard") + first)
+
+
 def search(
     index: DataFrame,
     queries: DataFrame,
@@ -81,7 +91,10 @@ def search(
     Equal scores go by `doc_id`, and a term counts as often as its query has it. Repeated query rows
     count once, different texts under one id make one query, and queries without an id or without
     terms find nothing. Other columns are ignored, and an empty table on either side gives an empty one.
+    An index in which two shards have one number raises `ValueError`.
     """
+    if not index.groupBy("shard").count().where(F.col("count") > 1).isEmpty():
+        raise ValueError("Two shards of the index have the same number. Add documents through `further_shards`.")
     sizes = index.select(F.size(F.array_remove("lengths", 0)).alias("n_docs"), total(F.col("lengths")).alias("n_terms"))
     n_docs, n_terms = (max(value or 0, 1) for value in sizes.groupBy().sum().first())
     n_bundles = max(math.ceil(queries.select("item_id").distinct().count() / queries_per_bundle), 1)

@@ -11,6 +11,7 @@ from stockwright.llm.lexical_search import (
     Bm25,
     benchmark_matches,
     build_index,
+    further_shards,
     rank_documents,
     search,
 )
@@ -85,3 +86,14 @@ def test_the_query_equals_its_sql(spark, sample):
     found = benchmark_matches(spark, sample)
     assert columns_of(found) == COLUMNS
     assert sorted(map(tuple, found.collect())) == sorted(by_sql(sample, "documents benchmark", BENCHMARK_MATCHES_SQL))
+
+
+def test_an_index_that_grew_in_batches_scores_like_one_built_at_once(spark, output):
+    build_index(documents(spark, [])).write.parquet(output)
+    for batch in (DOCUMENTS[:100], DOCUMENTS[100:]):
+        added = further_shards(spark.read.parquet(output), documents(spark, batch), documents_per_shard=60)
+        added.write.parquet(output, mode="append")
+    found = search(spark.read.parquet(output), items(spark, QUERIES), 7)
+    assert sorted(map(tuple, found.collect())) == brute_force(DOCUMENTS, QUERIES, 7)
+    with pytest.raises(ValueError, match="same number"):
+        search(spark.read.parquet(output).union(added), items(spark, QUERIES), 7)
