@@ -130,7 +130,8 @@ def spanning_links(
         (F.col("low.wildcard") != 0) | (F.col("low.bundle") <= F.col("high.bundle")),
         (F.size(ones) * F.size(others) > _PAIRS_IN_JOIN) | any_near,
     ]
-    matches = low.join(high, conditions).select(ones.alias("ones"), others.alias("others"))
+    # Spark sizes both sides by the stored bundles, not by their many variants, and would broadcast one of them.
+    matches = low.join(high.hint("merge"), conditions).select(ones.alias("ones"), others.alias("others"))
     return matches.hint("rebalance").mapInArrow(partial(_verify, max_distance), "node bigint, link bigint")
 
 
@@ -206,7 +207,7 @@ def drop_near_duplicates(
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
     groups = _grouped(docs, shingle_words, max_distance, anchors).groupBy("component")
     keepers = staged(groups.agg(F.min(precedence)[ROW_KEY].alias(ROW_KEY)).select(ROW_KEY))
-    return packed(docs).dropDuplicates([ROW_KEY]).join(keepers, ROW_KEY).select("doc.*")
+    return packed(docs).dropDuplicates([ROW_KEY]).join(keepers.hint("merge"), ROW_KEY).select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
