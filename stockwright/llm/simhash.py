@@ -180,7 +180,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, anchors: in
     anchors = cheapest_anchors(distinct.count(), max_distance) if anchors is None else anchors
     links = staged(spanning_links(distinct, max_distance, anchors=anchors))
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
-    labelled = lookup(printed, labels, "fingerprint", "left")
+    labelled = lookup(printed, labels.hint("merge"), "fingerprint", "left")
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
@@ -194,7 +194,8 @@ def near_duplicate_groups(
     """
     grouped = staged(_grouped(docs, shingle_words, max_distance, anchors).drop(ROW_KEY))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, names, "component").select("doc_id", "fingerprint", "component_id")
+    # Both sides have up to a row per document, however small their compressed files are.
+    return lookup(grouped, names.hint("merge"), "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
