@@ -63,14 +63,17 @@ def unshipped_orders(spark: SparkSession, source: Source, *, as_of: datetime = p
     waiting = tables.keyed("customer_orders", "customer_id", "order_date", "shipment_id").where(
         F.col("shipment_id").isNull()
     )
+    # A task hashes only its share of the waiting orders, and the far more numerous lines stream past unsorted.
     line_totals = (
         tables["order_details"]
-        .join(waiting, "order_id", "left_semi")
+        .join(waiting.hint("shuffle_hash"), "order_id", "left_semi")
         .join(tables.keyed("products", "current_stock"), "product_id", "left")
         .groupBy("order_id")
         .agg(F.sum(line_net()).alias("order_value"), F.count_if(_exceeds_stock()).alias("short_lines"))
+        .hint("shuffle_hash")
     )
-    addressed = tables["addresses"].select("customer_id").distinct()
+    # Ids compress so well that Spark would give every task those of all customers.
+    addressed = tables["addresses"].select("customer_id").distinct().hint("shuffle_hash")
     status = first_that_applies(
         empty=F.col("short_lines").isNull(),
         no_address=~F.col("has_address"),

@@ -139,3 +139,10 @@ def test_a_workflow_clears_its_scratch_space_and_nothing_else(spark, tiny, setti
     settings({SHARED_FOLDER_SETTING: str(shared)})
     assert cancel_orders(spark, tiny, output).count() > 0
     assert [path.name for path in shared.iterdir()] == ["someone_elses_file"]
+
+
+def test_the_work_list_sorts_no_lines_and_broadcasts_no_customers(spark, export, settings, capsys):
+    source = export(customer_orders=[{}], order_details=[{}], products=[{}], addresses=[{}])
+    assert "BroadcastHashJoin [customer_id" not in plan_of(JOBS["unshipped_orders"](spark, source), capsys)
+    settings(NOTHING_IS_SMALL)
+    assert "SortMergeJoin [order_id" not in plan_of(JOBS["unshipped_orders"](spark, source), capsys)
