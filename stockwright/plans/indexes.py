@@ -30,11 +30,11 @@ class Index(NamedTuple):
     def schema(self) -> str:
         return f"{self.column} bigint, file int, written_by int"
 
-    def write(self, table: DataFrame, folder: str) -> None:
+    def write(self, table: DataFrame, folder: str, **options) -> None:
         """Store one entry for each id and each file of `table` that holds it, however often. Nulls get none."""
         key = F.col(self.column).cast("bigint")
         entries = table.select(key, self._file().alias("file"), _written_by().alias("written_by")).dropna().distinct()
-        self.layout.write(entries.repartition(self.layout.buckets, self.column), folder)
+        self.layout.write(entries.repartition(self.layout.buckets, self.column), folder, **options)
 
     def narrow(self, table: DataFrame, entries: DataFrame) -> DataFrame:
         """The rows of `table` in the files that some of the index's `entries` name, and perhaps others.

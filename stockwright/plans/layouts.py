@@ -34,13 +34,16 @@ class Layout(NamedTuple):
         """The bucket in which Spark puts a row."""
         return F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))
 
-    def write(self, rows: DataFrame, folder: str, rows_per_file: int = 0, **options) -> None:
-        """Write bucketed rows to a new folder. Every task makes a file for each bucket that it has rows of."""
+    def write(self, rows: DataFrame, folder: str, rows_per_file: int = 0, keys_per_file: int = 0, **options) -> None:
+        """Write bucketed rows to a new folder. Every task makes a file for each bucket that it has rows of.
+
+        Bloom filters are sized for `keys_per_file`, or else for `rows_per_file`.
+        """
         options |= {"path": SharedPath(rows.sparkSession, folder).uri, "maxRecordsPerFile": rows_per_file}
         for column in self.bloom_filters:
             options[f"parquet.bloom.filter.enabled#{column}"] = True
-            if rows_per_file:
-                options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_file
+            if expected := keys_per_file or rows_per_file:
+                options[f"parquet.bloom.filter.expected.ndv#{column}"] = expected
         writer = rows.write.options(**options).bucketBy(self.buckets, self.bucket_by)
         name = _table_name(uuid.uuid4().hex)
         writer.sortBy(*self._order()).saveAsTable(name, "parquet", partitionBy=[*self.partition_by])

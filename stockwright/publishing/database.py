@@ -19,7 +19,6 @@ from stockwright.plans.indexes import Index
 from stockwright.plans.layouts import Layout
 from stockwright.plans.threads import concurrently
 from stockwright.publishing.catalog import catalog_members
-from stockwright.publishing.clustered import ROWS_PER_FILE
 from stockwright.publishing.folders import publication
 from stockwright.registry import job
 from stockwright.sources.database import CATALOG_FOLDER, StoredDatabase, attach_database, index_folder
@@ -51,8 +50,10 @@ LAYOUTS = {
 _NO_DICTIONARIES = {
     f"parquet.enable.dictionary#{column}": False for layout in LAYOUTS.values() for column in layout.bloom_filters
 }
-# A join reads a bucket in one task. The upper limit is Spark's own.
-ROWS_PER_BUCKET = 4 * ROWS_PER_FILE
+# A join sorts a whole bucket in one task, which Spark cannot split, at about 100 bytes a row.
+ROWS_PER_BUCKET = 2_000_000
+_FILES_PER_BUCKET = 4
+# The upper limit is Spark's own.
 _BUCKET_RANGE = (2, 2**16)
 
 
@@ -71,12 +72,16 @@ def write_database(
         catalog_folder = published.reserve(CATALOG_FOLDER)
 
         def write(name: str) -> None:
-            rows_per_file = min(sizes[name], math.ceil(rows_per_bucket * ROWS_PER_FILE / ROWS_PER_BUCKET))
+            rows_per_file = min(sizes[name], math.ceil(rows_per_bucket / _FILES_PER_BUCKET))
             rows = _in_file_order(tables[name].select(*EXPORTED_TABLES[name]), layouts[name])
-            layouts[name].write(rows, folders[name], rows_per_file, **_NO_DICTIONARIES)
+            keys_per_file = rows_per_file
+            if layouts[name].partition_by:
+                keys_per_file = min(rows_per_file, math.ceil(_fullest_month(tables[name]) / layouts[name].buckets))
+            layouts[name].write(rows, folders[name], rows_per_file, keys_per_file, **_NO_DICTIONARIES)
             for column in layouts[name].indexes:
                 written = spark.read.schema(rows.schema).parquet(folders[name])
-                Index(column, layouts[name]).write(written, index_folder(catalog_folder, name, column))
+                folder = index_folder(catalog_folder, name, column)
+                Index(column, layouts[name]).write(written, folder, **_NO_DICTIONARIES)
 
         concurrently(spark, write, sorted(LAYOUTS, key=sizes.get, reverse=True))
         database = StoredDatabase.new(published.root, tables.__getitem__, catalog_members(), as_of, **layouts)
@@ -90,6 +95,11 @@ def _buckets(row_count: int, rows_per_bucket: int) -> int:
     return min(2 ** math.ceil(math.log2(max(row_count / rows_per_bucket, fewest))), most)
 
 
+def _fullest_month(rows: DataFrame) -> int:
+    """The most rows that any month has. Each month has a file per bucket, and each file its own Bloom filters."""
+    return rows.groupBy(F.trunc("order_date", "month")).count().agg(F.max("count")).first()[0] or 0
+
+
 def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:
     """Each task gets a stretch of the layout, so files are few and do not overlap, and a hot key is shared out."""
     if layout.partition_by:

@@ -24,6 +24,8 @@ from stockwright.sources.tables import Source, Tables, open_tables
 # At most this many keys, or else this many ranges of them, are brought to the application.
 MAX_LISTED_KEYS = 1000
 MAX_RANGES = 16
+# Up to this many keys, Spark chooses how to join them, and usually broadcasts them.
+MANY_KEYS = 1_000_000
 
 # A DataFrame with the key column or with just one, any values, or values with commas between them.
 Keys = DataFrame | Iterable | str
@@ -76,19 +78,24 @@ DAYS = Subject(
 
 
 class KeySet:
-    """The distinct values of one column, less null, and the cheapest exact way to keep the rows that hold one."""
+    """The distinct values of one column, less null, and the cheapest exact way to keep the rows that hold one.
 
-    def __init__(self, values: DataFrame):
+    Keys `from_table` are in proportion to the rows that they name, so a task can hash its share and sort no rows.
+    """
+
+    def __init__(self, values: DataFrame, from_table: bool = False):
         self.rows = materialize(values.toDF("key").dropna().distinct())
         self._listed = [key for (key,) in self.rows.take(MAX_LISTED_KEYS + 1)]
         self._ranges = self._covering_ranges() if len(self._listed) > MAX_LISTED_KEYS else []
+        is_hashed = from_table and self._ranges and self.rows.count() > MANY_KEYS
+        self._join_side = self.rows.hint("shuffle_hash") if is_hashed else self.rows
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` holds one of the keys."""
         rows = rows.where(self._admits(column))
         if column == "order_date" and MONTH in rows.columns:
             rows = rows.where(self._admits(MONTH, lambda day: day.replace(day=1)))
-        return rows.join(self.rows.toDF(column), column, "left_semi") if self._ranges else rows
+        return rows.join(self._join_side.toDF(column), column, "left_semi") if self._ranges else rows
 
     def find_in(self, tables: Tables, name: str, column: str) -> DataFrame:
         """As `keep`, through the table's index over `column` if there is one and the keys are few."""
@@ -127,7 +134,7 @@ def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Key
         if name == subject.table:
             return asked.rows.toDF("id").join(asked.find_in(stored, name, "id"), "id", "left")
         column, through = subject.reach[name]
-        wanted = KeySet(tables[through[0]].select(through[1])) if through else asked
+        wanted = KeySet(tables[through[0]].select(through[1]), from_table=True) if through else asked
         return wanted.find_in(stored, name, column)
 
     tables = Tables(narrowed)
