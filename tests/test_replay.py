@@ -5,6 +5,7 @@ import pytest
 
 from stockwright import Store
 from stockwright.plans import folds
+from stockwright.replay import log as replay_log
 from stockwright.replay.log import replay_request_log
 from stockwright.sources.schemas import EXPORTED_TABLES
 from stockwright.workflows.cancellation import RETAINED_PAYMENTS
@@ -112,3 +113,22 @@ def test_a_chain_that_is_guessed_wrong_still_ends_in_the_serial_history(spark, e
     result = replay_request_log(spark, source, output)
     assert result.where("outcome = 'cancelled'").count() == 4
     assert_replayed(result, source, Store(spark, output))
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(None, [1000]), ("20m", [1000]), ("1k", []), ("-1", [])])
+def test_a_replay_broadcasts_only_tiny_tables(spark, empty, output, settings, monkeypatch, capsys, limit, broadcast):
+    if limit:
+        settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    before, found = spark.conf.getAll, []
+
+    def join_and_stop(*_):
+        for size in (1000, 500_000):
+            spark.range(10**9).join(spark.range(size), "id").explain()
+            found.extend([size] if "BroadcastHashJoin" in capsys.readouterr().out else [])
+        raise InterruptedError
+
+    monkeypatch.setattr(replay_log, "_replay_slice", join_and_stop)
+    with pytest.raises(InterruptedError):
+        replay_request_log(spark, empty, output)
+    assert found == broadcast
+    assert spark.conf.getAll == before
