@@ -22,6 +22,19 @@ from stockwright.sources.tables import Source, open_tables
 _ANSWER = "function_name string, lookup_key string, answer double"
 _OF_PRODUCTS = (production_cost, current_price, product_average_rating, stock_coverage_days, pending_production)
 _NEED_THE_TIME = (stock_coverage_days, days_since_last_order)
+# By key, the tables that more than one function reads, with the columns that they use.
+_SHARED = {
+    PRODUCTS.key: {
+        "products": ["id", "labor_price", "margin", "current_stock"],
+        "product_elements": ["product_id", "component_id", "quantity"],
+    },
+    CUSTOMERS.key: {"customers": ["id"], "customer_orders": ["id", "customer_id", "order_date"]},
+    ORDERS.key: {
+        "customer_orders": ["id"],
+        "order_details": ["order_id", "product_id", "quantity", "unit_price", "discount"],
+    },
+    DAYS.key: {},
+}
 
 
 @job
@@ -44,7 +57,7 @@ def look_up(
     tables = open_tables(spark, source, with_months=True)
 
     def answers(subject: Subject, keys: Keys, *functions: Job) -> DataFrame:
-        chosen = select_keys(spark, tables, subject, keys)
+        chosen = select_keys(spark, tables, subject, keys, **_SHARED[subject.key])
 
         def answer(function: Job) -> DataFrame:
             values = function(spark, tables, keys=chosen, **({"as_of": as_of} if function in _NEED_THE_TIME else {}))

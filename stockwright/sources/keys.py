@@ -8,7 +8,7 @@ column, a list of keys opens only the files that hold them.
 """
 
 import inspect
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce, wraps
 from operator import or_
 from typing import NamedTuple
@@ -86,8 +86,9 @@ class KeySet:
     def __init__(self, values: DataFrame, from_table: bool = False):
         self.rows = materialize(values.toDF("key").dropna().distinct())
         self._listed = [key for (key,) in self.rows.take(MAX_LISTED_KEYS + 1)]
-        self._ranges = self._covering_ranges() if len(self._listed) > MAX_LISTED_KEYS else []
-        is_hashed = from_table and self._ranges and self.rows.count() > MANY_KEYS
+        self.is_listed = len(self._listed) <= MAX_LISTED_KEYS
+        self._ranges = {} if self.is_listed else self._covering_ranges()
+        is_hashed = from_table and sum(self._ranges.values()) > MANY_KEYS
         self._join_side = self.rows.hint("shuffle_hash") if is_hashed else self.rows
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
@@ -110,12 +111,13 @@ class KeySet:
             return reduce(or_, (F.col(column).between(*map(coarsen, ends)) for ends in self._ranges))
         return F.col(column).isin(sorted(set(map(coarsen, self._listed))))
 
-    def _covering_ranges(self) -> list[tuple]:
-        """The first and last key in each of some equally wide stretches, so that large gaps are left out."""
+    def _covering_ranges(self) -> dict[tuple, int]:
+        """`(first key, last key): number of keys` of some equally wide stretches, so that large gaps are left out."""
         number = (F.unix_date("key") if self.rows.dtypes == [("key", "date")] else F.col("key")).cast("double")
         lowest, highest = self.rows.agg(F.min(number), F.max(number)).first()
         stretch = F.width_bucket(number, F.lit(lowest), F.lit(highest), MAX_RANGES - 1)
-        return sorted(row[1:] for row in self.rows.groupBy(stretch).agg(F.min("key"), F.max("key")).collect())
+        stretches = self.rows.groupBy(stretch).agg(F.min("key"), F.max("key"), F.count("*")).collect()
+        return dict(sorted(((first, last), count) for _, first, last, count in stretches))
 
 
 class Selection(NamedTuple):
@@ -125,8 +127,14 @@ class Selection(NamedTuple):
     tables: Tables
 
 
-def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Keys) -> Selection:
-    """In the subject's own table every key gets a row, which is null but for the `id` if the key is unknown."""
+def select_keys(
+    spark: SparkSession, source: Source, subject: Subject, keys: Keys, **shared: Sequence[str]
+) -> Selection:
+    """In the subject's own table every key gets a row, which is null but for the `id` if the key is unknown.
+
+    With too many keys to list, each use of a narrowed table is a scan of the stored one. `shared` names the
+    tables that several jobs will read, and the columns that they need, so that these rows are found only once.
+    """
     stored = open_tables(spark, source, with_months=True)
     asked = KeySet(key_column(spark, keys, subject.key, subject.key_type))
 
@@ -134,10 +142,17 @@ def select_keys(spark: SparkSession, source: Source, subject: Subject, keys: Key
         if name == subject.table:
             return asked.rows.toDF("id").join(asked.find_in(stored, name, "id"), "id", "left")
         column, through = subject.reach[name]
+        if through and column == "id" and not asked.is_listed:
+            # The job's own join picks these rows. Gathering their ids first would repeat that scan and that join.
+            return stored[name]
         wanted = KeySet(tables[through[0]].select(through[1]), from_table=True) if through else asked
         return wanted.find_in(stored, name, column)
 
-    tables = Tables(narrowed)
+    def found_once(name: str) -> DataFrame:
+        rows = narrowed(name)
+        return materialize(rows.select(*shared[name])) if name in shared and not asked.is_listed else rows
+
+    tables = Tables(found_once)
     return Selection(asked.rows.toDF(subject.key), tables)
 
 
