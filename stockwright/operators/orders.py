@@ -78,10 +78,11 @@ def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
 def purchase_history(spark: SparkSession, source: Source, *, exact: bool = False) -> DataFrame:
     """All purchases with price, discount and final value, newest first."""
     money = money_for(exact)
-    # The line id breaks ties, so that a busy day is sorted by many tasks and not by one.
+    # Ties are broken, so that a busy day is sorted by many tasks and not by one. The report's own columns
+    # do that for free, whereas the line id would have to be carried through every shuffle.
     return (
         _described_lines(open_tables(spark, source), customer_name())
-        .orderBy(F.desc("order_date"), "line_id")
+        .orderBy(F.desc("order_date"), "customer_name", "product_name", "quantity", "unit_price", "discount")
         .select(
             "customer_name",
             "order_date",

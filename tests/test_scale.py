@@ -4,6 +4,7 @@ import math
 import pickle
 import random
 import re
+from datetime import date
 from functools import partial, reduce
 from itertools import accumulate, batched
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockwright import open_tables
+from stockwright.crosschecks import crosscheck_sql
 from stockwright.plans.folds import Border, Fold, chain_summaries, settle_borders
 from stockwright.plans.joins import lookup
 from stockwright.plans.lineage import SHARED_FOLDER_SETTING
@@ -22,6 +24,7 @@ from stockwright.sources.schemas import INPUT_TABLES, table_path
 from stockwright.workflows.admission import SELL_FROM_SHELF
 from stockwright.workflows.cancellation import cancel_orders
 from stockwright.workflows.product_edits import EDIT_IN_ORDER
+from tests.support.compare import assert_rows, duckdb_over
 
 JOBS = all_jobs()
 ANALYTICS = [name for name, function in JOBS.items() if ".operators." in function.__module__]
@@ -68,6 +71,32 @@ def test_filters_and_column_choices_reach_the_scans(spark, tiny, capsys):
     assert "review:string" not in plan_of(JOBS["product_scorecard"](spark, tiny), capsys, "formatted")
 
 
+def test_purchase_history_carries_no_line_id_through_its_shuffles(spark, tiny, capsys):
+    plan = plan_of(JOBS["purchase_history"](spark, tiny), capsys, "formatted")
+    assert "Exchange" in plan and "line_id" not in plan
+
+
+def test_the_purchases_of_one_giant_order_are_sorted_by_many_tasks(spark, export, many_blocks):
+    products = [{"product_name": f"Stool {n}"} for n in range(4)]
+    lines = [{"product_id": 1 + n % 4, "quantity": 1 + n % 25} for n in range(800)]
+    source = export(customers=[{}], customer_orders=[{}], products=products, order_details=lines)
+    tasks = [task for (task,) in JOBS["purchase_history"](spark, source).select(F.spark_partition_id()).collect()]
+    assert len(tasks) == len(lines) and max(map(tasks.count, set(tasks))) < len(lines) / 4
+
+
+def test_purchase_history_keeps_nulls_and_equal_rows_newest_first(spark, export, many_blocks):
+    source = export(
+        customers=[{}, {"first_name": None}],
+        products=[{}, {"product_name": None}, {"id": 1}],
+        customer_orders=[{}, {"order_date": None}, {"customer_id": 2, "order_date": date(2025, 6, 1)}],
+        order_details=[{}, {"id": 1}, {"id": None, "discount": None}, {"product_id": None}]
+        + [{"order_id": key, "product_id": 2} for key in (2, 3, None)],
+    )
+    history = JOBS["purchase_history"](spark, source)
+    assert [row.order_date for row in history.collect()] == [date(2025, 6, 1), *[date(2025, 5, 12)] * 6, None]
+    assert_rows(history, duckdb_over(source).sql(crosscheck_sql()["purchase_history"]).fetchall())
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS["best_sellers_by_category"](spark, tiny), capsys))
 
