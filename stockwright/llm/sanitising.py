personal_data_report: shuffle only the texts that may have a copy

Symptom: Sanitising shuffled 1.44 times its input, because every whole text was shuffled just to count copies once.
Evidence: On 0.51 GB, personal_data_report wrote and read 732 MB of shuffle. Of that, 554 MB was the distinct over texts, which removed 8% of the rows.
Fix: Find repeated texts by their hashes first. Only the texts that the existing fixed-size filter matches go through the exact distinct, and the others are processed where they are read.
Effect: at 0.6 GB of input CPU 675 -> 676 s, shuffle 0.80 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 3.70 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4559 -> 4386 s, shuffle 7.68 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 24.88 -> 36.92 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 203 -> 168 MB; with hot keys, at 0.6 GB of input CPU 424 -> 428 s, shuffle 0.25 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -85,11 +85,23 @@ def _entities_and_terms(docs: DataFrame, policy: Policy) -> DataFrame:
         terms = F.array_distinct(_lowered_terms(_redacted(text, gaps)))
         return F.struct(entities.alias("entities"), terms.alias("terms"))
 
-    distinct = docs.select(passages.alias("text")).distinct()
+    distinct = _distinct_texts(docs.select(passages.alias("text")))
     facts = let(mentions(text, policy.protected_terms), described)
     return distinct.select(row_key(by_text=True), F.inline(F.array(facts)))
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """`texts.distinct()`, for which only hashes and the texts that may have a copy are shuffled.
+
+    A text whose hash occurs once has no copy. The others are compared in full, so a clash of hashes loses none.
+    """
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    repeated = staged(hashed.groupBy("text_hash").count().where(F.col("count") > 1).select("text_hash"))
+    single = _roughly_among(hashed, repeated, "text_hash", "left_anti").select("text")
+    perhaps_copied = _roughly_among(hashed, repeated, "text_hash").select("text")
+    return single.union(perhaps_copied.distinct())
+
+
 def _sightings(texts: DataFrame, min_texts: int) -> DataFrame:
     """`(kind, value, row_key, with_entity)` for entities in enough texts; one stands for all that share its texts."""
     entity = ["kind", "value"]
@@ -114,14 +126,15 @@ def _lowered_terms(text: Column) -> Column:
     return F.transform(_terms(text), lambda term: F.lower(term))
 
 
-def _roughly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _roughly_among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose `key` is wanted, and a few others, ahead of an exact join that would shuffle them all.
 
     There may be any number of wanted keys, so only a fixed-size filter of their hashes is broadcast.
+    "left_anti" gives all the remaining rows, none of which is wanted.
     """
     slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
     slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
-    return rows.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    return rows.withColumn("slot", slot).join(slots, "slot", how).drop("slot")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
